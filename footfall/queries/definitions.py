@@ -50,9 +50,10 @@ def texts(line_break: str = " nnn ") -> str:
     return rf"""{WORDS}, docs AS (
     SELECT DISTINCT * FROM bronze_texts
 ), cleaned AS (
+    -- Unicode lower-cases a dotted capital I to i and a combining dot, which DuckDB leaves out.
     SELECT doc_id, batch_id, regexp_replace(regexp_replace(regexp_replace(
-               lower(replace(text, chr(10), '{line_break}')), '[^a-z'']', ' ', 'g'), '''s\b', '', 'g'),
-               ' +', ' ', 'g') AS clean
+               lower(replace(replace(text, chr(10), '{line_break}'), 'İ', 'i' || chr(775))),
+               '[^a-z'']', ' ', 'g'), '''s\b', '', 'g'), ' +', ' ', 'g') AS clean
     FROM docs
 ), tokens AS (
     SELECT *, regexp_replace(regexp_replace(raw, '^''([a-z])', '\1'), '([a-z])''$', '\1') AS word

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.models.predictors import Predictor
-from footfall.plans.analyze import catch_up, grow_dictionary
+from footfall.plans.analyze import analyze_uploads, catch_up, grow_dictionary
 from footfall.plans.ingest import ingest
 from footfall.plans.warehouse import Intake, Warehouse
 from footfall.sources.datasets import SCHEMAS
@@ -26,3 +26,11 @@ def learn_from_arrivals(inbox: Inbox, dictionary: DictionaryTable, predictor: Pr
 def profile_arrivals(inbox: Inbox, warehouse: Warehouse, predictor: Predictor | None = None) -> StreamingQuery:
     """Add each arriving text to silver and gold exactly once, growing the dictionary on the way."""
     return inbox.start(inbox.read(SCHEMAS["bronze_texts"]), lambda texts: catch_up(texts, warehouse, predictor))
+
+
+def profile_uploads(
+    inbox: Inbox, intake: Intake, warehouse: Warehouse, predictor: Predictor | None = None
+) -> StreamingQuery:
+    """Take each arriving upload all the way to gold, in a warehouse keyed by upload and member."""
+    uploads = inbox.read(SCHEMAS["uploads"])
+    return inbox.start(uploads, lambda arrival: analyze_uploads(arrival, intake, warehouse, predictor))
