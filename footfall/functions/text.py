@@ -12,7 +12,7 @@ LINE_MARKER = "nnn"
 TOKEN = "[a-z']+"
 NOT_TOKEN = "[^a-z']"
 POSSESSIVE = "'s(?![a-z])"
-EDGE_APOSTROPHE = r"\A'(?=[a-z])|(?<=[a-z])'\z"
+EDGE_APOSTROPHE = "'(?:(?<![a-z']')(?=[a-z])|(?<=[a-z]')(?![a-z']))"
 MARKER_TOKEN = f"(?<![a-z'])'?{LINE_MARKER}'?(?![a-z'])"
 VOWEL_GROUP = "[aeiouy]+"
 
@@ -58,7 +58,7 @@ def lines_of(text: Column | str) -> Column:
 
 
 def bare_word(token: Column) -> Column:
-    """A token without the quotation apostrophes at its edges. Few tokens need the regex."""
+    """A token, or several with spaces between, without a quotation apostrophe at either edge."""
     return F.when(token.contains("'"), F.regexp_replace(token, EDGE_APOSTROPHE, "")).otherwise(token)
 
 

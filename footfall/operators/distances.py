@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from footfall.functions.meter import FEET
 from footfall.functions.vectors import both_distances, rates
 from footfall.operators.joins import TILE_ROWS, lookup, tiled_pairs
-from footfall.operators.ordering import running
+from footfall.operators.ordering import at_most, running
 from footfall.operators.profiles import by_foot
-from footfall.operators.statistics import per_foot, standings
+from footfall.operators.statistics import per_foot
 from footfall.scratch import materialize
 
 # With this many pairs, an estimated share has a standard error below 0.001.
@@ -72,30 +72,21 @@ def matrix_summary(profiles: DataFrame) -> DataFrame:
     rates. It is also the greatest of the signed sums of differences, so the farthest profile is an
     extreme of one of 16 signed sums of the rates.
     """
-    directions = _signed_sums()
-    corpus = profiles.agg(
-        F.struct(
-            F.count("*").alias("n"),
-            F.map_from_arrays(F.lit(list(FEET)), F.array(*map(F.sum, FEET))).alias("sums"),
-            F.array(*map(F.min, directions)).alias("least"),
-            F.array(*map(F.max, directions)).alias("greatest"),
-        )
-    )
-    corpus = materialize(corpus).scalar()
+    profiles, directions = materialize(profiles.select("doc_id", *FEET)), _signed_sums()
+    least, greatest = profiles.agg(F.array(*map(F.min, directions)), F.array(*map(F.max, directions))).first()
+    farthest = F.greatest(*[span for own, low, high in zip(directions, least, greatest) for span in (own - low, high - own)])
+
     rate, n_below, sum_below = F.col("rate"), F.col("n_at_most"), F.col("sum_at_most")
-    n, least, greatest = F.col("corpus.n"), F.col("corpus.least"), F.col("corpus.greatest")
     to_lower = rate * n_below - sum_below
-    to_higher = F.col("corpus.sums")[F.col("foot")] - sum_below - rate * (n - n_below)
-    spans = [F.greatest(own - least[index], greatest[index] - own) for index, own in enumerate(directions)]
-    mean = F.least(F.greatest(F.try_divide("summed", n - 1), F.lit(0.0)), "max_distance")
+    to_higher = F.col("sum_all") - sum_below - rate * (F.col("n_all") - n_below)
+    mean = F.col("mean")
     return (
-        standings(profiles)
-        .withColumn("corpus", corpus)
+        at_most(by_foot(profiles, "doc_id"), "foot", "rate")
         .groupBy("doc_id")
-        .agg(F.sum(to_lower + to_higher).alias("summed"), *per_foot("rate"))
-        .withColumn("corpus", corpus)
-        .withColumn("max_distance", F.when(n > 1, F.greatest(*spans)))
-        .select("doc_id", F.when(n > 1, mean).alias("mean_distance"), "max_distance")
+        .agg(F.sum(F.try_divide(to_lower + to_higher, F.col("n_all") - 1)).alias("mean"), *per_foot("rate"))
+        .withColumn("max_distance", F.when(mean.isNotNull(), farthest))
+        # Rounding noise in the sums must not take the mean outside its bounds.
+        .select("doc_id", F.least(F.abs(mean), "max_distance").alias("mean_distance"), "max_distance")
     )
 
 

@@ -26,7 +26,7 @@ def nearest(points: DataFrame, k: int = 5, thoroughness: float = 1.0, cell_point
     vector only the first ``k + 1`` can be anyone's neighbours, and one search serves them all, so a
     crowd of copies costs no more than a single text.
     """
-    points = points.select("doc_id", "features")
+    points = materialize(points.select("doc_id", "features"))
     eligible = top_per_group(points, ["features"], ["doc_id"], k + 1)
     eligible = materialize(eligible.select("doc_id", "features", (F.col("rank") == 1).alias("asks")))
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.scratch import materialize
 from footfall.session import shuffle_partitions
 
+MAX_BANDS = 10_000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str = "rank"
@@ -64,3 +68,40 @@ def running(
         .drop("earlier")
     )
     return sliced.join(F.broadcast(carried), part, "left").withColumns(results).drop("slice", "carry")
+
+
+def at_most(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Add the number and sum of the group's values up to each row's own, and of all of them.
+
+    The columns are ``n_at_most``, ``sum_at_most``, ``n_all`` and ``sum_all``. Groups must be a fixed few and
+    values finite doubles; the rows are read three times.
+
+    Values are cut into bands at estimated quantiles, and are put in order only within their band. A value
+    common enough to unbalance a band is itself a cut, and every cut is a band of its own that needs no order.
+    """
+    n_bands = min(2 * shuffle_partitions(rows.sparkSession), MAX_BANDS)
+    cuts = rows.approxQuantile(value, [band / n_bands for band in range(1, n_bands)], 0.25 / n_bands) or [0.0]
+    splits = sorted({-math.inf, *cuts, *[math.nextafter(cut, math.inf) for cut in cuts], math.inf})
+    # Adding zero turns -0.0, which the bucketizer would put below 0.0, into 0.0.
+    banded = Bucketizer(splits=[split + 0.0 for split in splits], inputCol=value, outputCol="band").transform(
+        rows.withColumn(value, F.col(value) + 0.0)
+    )
+
+    whole_group = Window.partitionBy(group)
+    bands = banded.groupBy(group, "band").agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
+    totals = bands.select(
+        group,
+        "band",
+        *[F.sum(name).over(whole_group.orderBy("band")).alias(f"{name}_at_most") for name in ("n", "sum")],
+        *[F.sum(name).over(whole_group).alias(f"{name}_all") for name in ("n", "sum")],
+    )
+    salt = F.when(F.col(value).isin(cuts), F.hash(*rows.columns))
+    band = Window.partitionBy(group, "band", "salt")
+    in_order = band.orderBy(value)
+    whole_band = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    corrected = {
+        name: F.col(name) - (F.sum(term).over(whole_band) - F.sum(term).over(in_order))
+        for name, term in (("n_at_most", F.lit(1)), ("sum_at_most", F.col(value)))
+    }
+    joined = banded.join(F.broadcast(totals), [group, "band"]).withColumn("salt", salt)
+    return joined.withColumns(corrected).drop("band", "salt")

@@ -133,8 +133,12 @@ def nearest_candidates(
     if space is None:
         return points.sparkSession.createDataFrame([], schema)
 
+    # Both steps cut a cell into the same blocks, so the search always covers the block that gave a bound.
+    block_points = max(BLOCK_POINTS, 4 * k)
+
     def set_out(cell: pa.Table) -> pa.Table:
-        bound = _neighbour_bounds(as_matrix(cell["features"]) @ space.axes, k)
+        cell = cell.sort_by("doc_id")
+        bound = _neighbour_bounds(as_matrix(cell["features"]) @ space.axes, k, block_points)
         asking = cell.select(["doc_id", "features"]).append_column("bound", [bound]).filter(cell["asks"])
         if not len(asking):
             return asking.append_column("cell", pa.array([], pa.int64()))
@@ -143,11 +147,12 @@ def nearest_candidates(
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(visitors) or not len(residents):
-            return pa.table({"doc_id": [], "neighbour_id": [], "distance": []}, _CANDIDATES)
+            return _CANDIDATES.empty_table()
+        residents = residents.sort_by("doc_id")
         asking, offered = as_matrix(visitors["features"]), as_matrix(residents["features"])
         ids, bound = residents["doc_id"].to_numpy(), visitors["bound"].to_numpy()
         found = []
-        for rows, block in _blocks(asking @ space.axes, thoroughness * bound + SLACK, offered @ space.axes, norm=2):
+        for rows, block in _blocks(asking @ space.axes, thoroughness * bound + SLACK, offered @ space.axes, 2, block_points):
             a, b = _close_entries(asking[rows], offered[block], bound[rows], k)
             distances = np.linalg.norm(asking[rows[a]] - offered[block[b]], axis=1)
             found.append(_keep_nearest(rows[a], ids[block[b]], distances, k))
@@ -179,19 +184,19 @@ def _by_cell(rows: DataFrame):
 
 
 def _blocks(
-    visitors: np.ndarray, reach: np.ndarray, residents: np.ndarray, norm: int
+    visitors: np.ndarray, reach: np.ndarray, residents: np.ndarray, norm: int, size: int = BLOCK_POINTS
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of some visitors and of a block of residents, covering every pair that is within reach."""
     if not len(residents):
         return
-    blocks = Cells.fit(residents, BLOCK_POINTS)
+    blocks = Cells.fit(residents, size)
     members = dict(by_cell(np.arange(len(residents)), blocks.home(residents)))
     for start in range(0, len(visitors), VISITORS_AT_ONCE):
         chunk = slice(start, start + VISITORS_AT_ONCE)
         for block, rows in by_cell(*blocks.within(visitors[chunk], reach[chunk], norm)):
             # Only equal vectors can overfill a block.
-            for part in range(0, len(members[block]), BLOCK_POINTS):
-                yield start + rows, members[block][part : part + BLOCK_POINTS]
+            for part in range(0, len(members[block]), size):
+                yield start + rows, members[block][part : part + size]
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,13 +206,12 @@ def _squared_distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
     return a @ (-2 * b.T) + b_squared + a_squared[:, None], 1e-13 * (a_squared + b_squared.max())
 
 
-def _neighbour_bounds(points: np.ndarray, k: int) -> np.ndarray:
-    """For each point, a distance within which it surely has ``k`` neighbours."""
+def _neighbour_bounds(points: np.ndarray, k: int, block_points: int) -> np.ndarray:
+    """For each point, the distance within which its own block holds ``k`` neighbours, if it does."""
     bounds = np.full(len(points), np.inf)
-    if len(points) >= k:
-        everyone = np.arange(len(points))
-        for _, block in by_cell(everyone, Cells.fit(points, max(2 * BLOCK_POINTS, 8 * k)).home(points)):
-            squared, error = _squared_distances(points[block], points[block if len(block) >= k else everyone])
+    for _, block in by_cell(np.arange(len(points)), Cells.fit(points, block_points).home(points)):
+        if len(block) >= k:
+            squared, error = _squared_distances(points[block], points[block])
             bounds[block] = np.sqrt(np.partition(squared, k - 1, axis=1)[:, k - 1].clip(0) + error)
     return bounds
 

@@ -1,6 +1,6 @@
 """Questions about whole stress strings and about scanned lines.
 
-The operators on stress strings expect ``doc_id`` and ``stress`` and work row by row, with no shuffle.
+The operators on stress strings expect ``doc_id`` and ``stress``, and never move a string between tasks.
 """
 
 from __future__ import annotations
@@ -103,15 +103,9 @@ def regularity(silver: DataFrame) -> DataFrame:
 
 def gram_shares(silver: DataFrame, by: str, size: int = 4) -> DataFrame:
     """Each group's rhythms of ``size`` syllables, with their ``share`` and their ``lift`` over the corpus."""
-    counts = (
-        silver.select("doc_id", by, F.explode(grams_of("stress", size)).alias("gram"))
-        .groupBy("doc_id", by, "gram")
-        .count()
-        .groupBy(by, "gram")
-        .agg(F.sum("count").alias("n_occurrences"), F.count("*").alias("n_docs"))
-    )
+    per_group = _gram_counts(silver, size, by).groupBy(by, "gram")
     # A group has at most 3**size rows, and so has the table of overall shares.
-    counts = materialize(counts)
+    counts = materialize(per_group.agg(F.sum("count").alias("n_occurrences"), F.count("*").alias("n_docs")))
     n = F.col("n_occurrences")
     overall = counts.groupBy("gram").agg(F.sum(n).alias("n_overall"))
     everything = counts.agg(F.sum(n)).scalar()
@@ -126,9 +120,9 @@ def gram_shares(silver: DataFrame, by: str, size: int = 4) -> DataFrame:
 def fingerprints(silver: DataFrame, size: int = 3) -> DataFrame:
     """``features``: the share of each possible rhythm of ``size`` syllables, for texts that have any."""
     possible = ["".join(digits) for digits in product("012", repeat=size)]
-    shares = [F.count_if(F.col("gram") == gram) / F.count("*") for gram in possible]
-    grams = silver.select("doc_id", F.explode(grams_of("stress", size)).alias("gram"))
-    return grams.groupBy("doc_id").agg(F.array(*shares).alias("features"))
+    count = F.col("count")
+    shares = [F.sum(F.when(F.col("gram") == gram, count).otherwise(0)) / F.sum(count) for gram in possible]
+    return _gram_counts(silver, size).groupBy("doc_id").agg(F.array(*shares).alias("features"))
 
 
 def audit(silver: DataFrame) -> DataFrame:
@@ -190,3 +184,8 @@ def dominant_meter(lines: DataFrame) -> DataFrame:
             F.coalesce(-F.col("best.minus_lines") / F.col("n_lines"), F.lit(0.0)).alias("share"),
         )
     )
+
+
+def _gram_counts(silver: DataFrame, size: int, *kept: str) -> DataFrame:
+    grams = silver.select("doc_id", *kept, F.explode(grams_of("stress", size)).alias("gram"))
+    return grams.groupBy(grams.columns).count()

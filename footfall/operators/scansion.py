@@ -70,10 +70,16 @@ def look_up_tokens(
 def to_silver(
     documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUMENT_KEY, line_barriers: bool = True
 ) -> DataFrame:
-    """Each document with its clean ``text`` and its ``stress`` string; one without tokens gives no row."""
-    tokens = look_up_tokens(documents, dictionary, lambda rows: tokenize(rows, key, line_barriers))
-    carried = [name for name in documents.columns if name not in (*key, "text")]
-    return _assemble(tokens, key, carried).select(*key, *carried, "text", "stress")
+    """Each document with its clean ``text``, its ``stress`` string and its ``n_guessed`` tokens.
+
+    Other columns pass through. A document without tokens gives no row.
+    """
+
+    def split(rows: DataFrame) -> DataFrame:
+        return _explode_with_heading(rows.dropDuplicates(list(key)), tokens_of("text", line_barriers), key)
+
+    scanned = _assemble(look_up_tokens(documents, dictionary, split), key, n_guessed="guess")
+    return scanned.select(*key, "heading.*", "stress", "n_guessed")
 
 
 def to_lines(documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
@@ -81,17 +87,17 @@ def to_lines(documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = D
 
     Lines cannot be recovered from a stored stress string, where an unresolved word looks like a break.
     """
+    line_key = [*key, "index"]
 
     def split(rows: DataFrame) -> DataFrame:
-        lines = rows.dropDuplicates(list(key)).select(*key, F.posexplode(lines_of("text")).alias("line_no", "text"))
-        return explode_tokens(lines, tokens_in("text"))
+        lines = rows.dropDuplicates(list(key)).select(*key, F.posexplode(lines_of("text")).alias("index", "text"))
+        return _explode_with_heading(lines, tokens_in("text"), line_key)
 
     tokens = look_up_tokens(documents, dictionary, split)
-    flagged = tokens.withColumn("n_unresolved", (F.col("resolved_by") == "unresolved").cast("int"))
-    return _assemble(flagged, [*key, "line_no"], summed=["n_unresolved"]).select(
+    return _assemble(tokens, line_key, n_unresolved="unresolved").select(
         *key,
-        (F.col("line_no") + 1).alias("line_no"),
-        F.col("text").alias("line_text"),
+        (F.col("index") + 1).alias("line_no"),
+        F.col("heading.text").alias("line_text"),
         "stress",
         F.col("n_unresolved").cast("int"),
     )
@@ -101,13 +107,14 @@ def rescan(silver: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUME
     """The key and the ``stress`` that the dictionary gives each stored clean text today."""
 
     def split(rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(list(key)).select(*key, F.posexplode(F.split("text", " ")).alias("pos", "word"))
+        words = F.posexplode(F.split("text", " ")).alias("pos", "word")
+        return rows.dropDuplicates(list(key)).select(*key, words, F.lit(None).cast("string").alias("heading"))
 
     table = entries(dictionary).select("word", "stress")
     words = lookup(split(silver), table, ["word"], sample=split(silver.sample(HOT_KEY_SAMPLE, seed=0)))
     # Empty pieces add nothing, but keep a text without words in the result.
     stress = F.coalesce(F.when(F.col("word") == "", ""), _barrier_at_marker(), "stress", F.lit(BARRIER))
-    return _assemble(words.withColumn("stress", stress), key).select(*key, "stress")
+    return _assemble(words.withColumn("stress", stress), key).drop("heading")
 
 
 def to_gold(silver: DataFrame, key: Sequence[str] = DOCUMENT_KEY, patterns: Patterns = FEET) -> DataFrame:
@@ -120,34 +127,40 @@ def _barrier_at_marker() -> Column:
     return F.when(F.col("word") == LINE_MARKER, BARRIER)
 
 
-def _assemble(
-    tokens: DataFrame, key: Sequence[str], carried: Sequence[str] = (), summed: Sequence[str] = ()
-) -> DataFrame:
-    """Join tokens back into one ``text`` and one ``stress`` per key, in the order of ``pos``.
+def _explode_with_heading(rows: DataFrame, tokens: Column, key: Sequence[str]) -> DataFrame:
+    """The token rows of each text that has any, after one row whose ``heading`` describes the whole text.
 
-    Tokens are first joined into passages, so no list of tokens grows with the length of a book.
-    Carried columns ride on the first token alone, which keeps the other token rows narrow.
+    The heading holds the clean ``text`` and the other columns, so token rows repeat only the key and
+    their words need not be gathered again. To the lookup, the heading row is a marker.
+    """
+    headed = F.when(F.size("text") > 0, F.concat(F.array(F.array_join("text", " ")), "text"))
+    carried = [name for name in rows.columns if name not in (*key, "text")]
+    first, word = F.col("pos") == 0, F.col("word")
+    return explode_tokens(rows.withColumn("text", tokens), headed).select(
+        *key,
+        "pos",
+        *[F.when(first, LINE_MARKER).otherwise(F.col(name)).alias(name) for name in ("raw", "word")],
+        F.when(first, F.struct(*carried, word.alias("text"))).alias("heading"),
+    )
+
+
+def _assemble(tokens: DataFrame, key: Sequence[str], **tallies: str) -> DataFrame:
+    """One row per key with its ``heading`` and its tokens' ``stress`` in the order of ``pos``.
+
+    Each of ``tallies`` counts the tokens that a rule resolved. Tokens are first joined into passages,
+    so no list of tokens grows with the length of a book.
     """
 
     def join_pieces(pieces: DataFrame, *group: Column | str) -> DataFrame:
-        return (
-            pieces.groupBy(*group)
-            .agg(
-                F.sort_array(F.collect_list(F.struct("pos", "text", "stress"))).alias("pieces"),
-                *[F.first(name, ignorenulls=True).alias(name) for name in carried],
-                *[F.sum(name).alias(name) for name in summed],
-            )
-            .withColumns({"text": F.array_join("pieces.text", " "), "stress": F.array_join("pieces.stress", "")})
-            .drop("pieces")
+        in_order = F.sort_array(F.collect_list(F.struct("pos", "stress")))
+        return pieces.groupBy(*group).agg(
+            F.array_join(in_order["stress"], "").alias("stress"),
+            # Unlike first(), a list does not copy the text it holds for every further row.
+            F.get(F.collect_list("heading"), 0).alias("heading"),
+            *[F.sum(name).alias(name) for name in tallies],
         )
 
-    words = tokens.select(
-        *key,
-        "pos",
-        F.col("word").alias("text"),
-        "stress",
-        *[F.when(F.col("pos") == 0, F.col(name)).alias(name) for name in carried],
-        *summed,
-    )
-    passages = join_pieces(words, *key, F.expr(f"pos div {PASSAGE_TOKENS}").alias("passage"))
+    counted = {name: (F.col("resolved_by") == rule).cast("int") for name, rule in tallies.items()}
+    pieces = tokens.withColumns({"stress": F.when(F.isnull("heading"), F.col("stress")), **counted})
+    passages = join_pieces(pieces, *key, F.expr(f"pos div {PASSAGE_TOKENS}").alias("passage"))
     return join_pieces(passages.withColumnRenamed("passage", "pos"), *key)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.meter import FEET
 from footfall.functions.names import batch_month
-from footfall.operators.joins import lookup
-from footfall.operators.ordering import running
+from footfall.operators.ordering import at_most
 from footfall.operators.profiles import by_foot
+from footfall.scratch import materialize
 
 # Quantile sketches misplace a value by at most one part in this many of the group.
 QUANTILE_ACCURACY = 2000
@@ -97,22 +97,11 @@ def rate_quantiles(profiles: DataFrame, by: str, percents: Sequence[int] = (5, 2
     return by_foot(profiles, by).groupBy(by, "foot").agg(F.count("*").alias("n_texts"), *named)
 
 
-def standings(profiles: DataFrame) -> DataFrame:
-    """Each ``doc_id, foot, rate`` with the number and the sum of that foot's rates that do not exceed it.
-
-    Equal rates are counted together before they are put in order, so a common rate is one row there.
-    """
-    rows = by_foot(profiles, "doc_id")
-    sums = {"n_at_most": F.col("count"), "sum_at_most": F.col("count") * F.col("rate")}
-    ladder = running(rows.groupBy("foot", "rate").count(), ["foot"], ["rate"], sums)
-    return lookup(rows, ladder.drop("count"), ["foot", "rate"], "inner")
-
-
 def percentiles(profiles: DataFrame) -> DataFrame:
     """For each profile and foot, the exact share of profiles whose rate is at most its own."""
-    counts = standings(profiles).groupBy("doc_id").agg(*per_foot("n_at_most"))
-    counted = counts.withColumn("n", profiles.agg(F.count("*")).scalar())
-    return counted.select("doc_id", *[(F.col(foot) / F.col("n")).alias(f"{foot}_pct") for foot in FEET])
+    standings = at_most(by_foot(materialize(profiles.select("doc_id", *FEET)), "doc_id"), "foot", "rate")
+    shares = standings.withColumn("share", F.col("n_at_most") / F.col("n_all")).groupBy("doc_id")
+    return shares.agg(*per_foot("share")).withColumnsRenamed({foot: f"{foot}_pct" for foot in FEET})
 
 
 def per_foot(value: str) -> list[Column]:

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.names import batch_day, batch_month
-from footfall.functions.text import LINE_MARKER, bare_word, tokens_of
+from footfall.functions.text import tokens_of
 from footfall.functions.vectors import total
-from footfall.operators.dictionary import conflicts, usable_rows
+from footfall.operators.dictionary import conflicts
 from footfall.operators.joins import lookup
 from footfall.operators.scansion import DOCUMENT_KEY, explode_tokens, look_up_tokens, tokenize
 from footfall.scratch import materialize
@@ -29,30 +29,10 @@ def unknown_tokens(documents: DataFrame, dictionary: DataFrame, key: Sequence[st
     return tokens.where(F.col("resolved_by") == "unresolved").drop("stress", "resolved_by")
 
 
-def spellings(documents: DataFrame, dictionary: DataFrame, *by: Column) -> DataFrame:
-    """The distinct tokens of each group, markers aside: ``raw, word, unknown`` and the least ``batch_id``.
-
-    Tokens are reduced to distinct spellings before they meet the dictionary, so the joins have the
-    size of the vocabulary and no frequent word can skew them. Repeated documents change nothing.
-    """
-    known = usable_rows(dictionary).select("word").distinct()
-    as_written = known.select(F.col("word").alias("raw"), F.lit(True).alias("raw_known"))
-    return (
-        _all_tokens(documents.select("batch_id", "text"))
-        .groupBy("raw", *by)
-        .agg(F.min("batch_id").alias("batch_id"))
-        .withColumn("word", bare_word(F.col("raw")))
-        .where(F.col("word") != LINE_MARKER)
-        .join(as_written, "raw", "left")
-        .join(known.withColumn("word_known", F.lit(True)), "word", "left")
-        .withColumn("unknown", F.coalesce("raw_known", "word_known").isNull())
-        .drop("raw_known", "word_known")
-    )
-
-
 def unknown_words(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each unknown word once, with the first batch that needed it: ``word, batch_id``."""
-    unknown = spellings(documents, dictionary).where("unknown")
+    tokens = look_up_tokens(spread(documents.select("batch_id", "text")), dictionary, _all_tokens)
+    unknown = tokens.where(F.col("resolved_by") == "unresolved")
     return unknown.groupBy("word").agg(F.min("batch_id").alias("batch_id"))
 
 
@@ -122,27 +102,24 @@ def coverage(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def growth(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each batch day, the words and unknown words first seen on it, with running totals."""
-    firsts = (
-        spellings(documents, dictionary)
+    # There is one row per calendar day, so the windows need no partitioning. Days are numbered because
+    # Spark finds the least number by hashing, but the least string only by sorting all tokens.
+    by_day = Window.orderBy("batch_day")
+    dated = documents.select(batch_day().alias("batch_day"), "text")
+    days = dated.select("batch_day").distinct().withColumn("day_no", F.row_number().over(by_day))
+
+    rule, day_no, events = F.col("resolved_by"), F.col("day_no"), ["new_words", "new_unknown"]
+    first_seen = (
+        look_up_tokens(lookup(spread(dated), days, ["batch_day"]), dictionary, _all_tokens)
+        .where(rule != "marker")
         .groupBy("word")
-        .agg(
-            F.min(batch_day()).alias("new_words"),
-            F.min(F.when(F.col("unknown"), batch_day())).alias("new_unknown"),
-        )
-        .unpivot([], ["new_words", "new_unknown"], "event", "batch_day")
-        .where(F.col("batch_day").isNotNull())
-    )
-    every_day = documents.select(F.lit("document").alias("event"), batch_day().alias("batch_day"))
-    daily = (
-        firsts.unionByName(every_day)
-        .groupBy("batch_day")
-        .agg(*[F.count_if(F.col("event") == name).alias(name) for name in ("new_words", "new_unknown")])
-    )
-    # One row per calendar day is left, so the running sums need no partitioning.
-    so_far = Window.orderBy("batch_day")
-    return daily.withColumns(
-        {"total_words": F.sum("new_words").over(so_far), "total_unknown": F.sum("new_unknown").over(so_far)}
+        .agg(F.min(day_no).alias("new_words"), F.min(F.when(rule == "unresolved", day_no)).alias("new_unknown"))
+        .unpivot([], events, "event", "day_no")
+        .groupBy("day_no")
+        .agg(*[F.count_if(F.col("event") == event).alias(event) for event in events])
     )
+    totals = {"total_words": F.sum("new_words").over(by_day), "total_unknown": F.sum("new_unknown").over(by_day)}
+    return days.join(first_seen, "day_no", "left").drop("day_no").fillna(0).withColumns(totals)
 
 
 def estimate_size(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -152,7 +129,7 @@ def estimate_size(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     rule = F.col("resolved_by")
     monthly = materialize(
-        look_up_tokens(documents.select(batch_month().alias("batch_month"), "text"), dictionary, _all_tokens)
+        look_up_tokens(spread(documents).withColumn("batch_month", batch_month()), dictionary, _all_tokens)
         .where(rule != "marker")
         .groupBy("batch_month")
         .agg(
@@ -168,7 +145,7 @@ def estimate_size(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def _all_tokens(documents: DataFrame) -> DataFrame:
     """Tokens for questions that copies cannot affect, and that so need no shuffle of the texts."""
-    return explode_tokens(spread(documents), tokens_of("text"))
+    return explode_tokens(documents, tokens_of("text"))
 
 
 def _usage(tokens: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from footfall.sources.dictionary import DictionaryTable
 def grow_dictionary(documents: DataFrame, dictionary: DictionaryTable, predictor: Predictor | None) -> None:
     """Ask the predictor once about each word that the dictionary lacks, and append its answers."""
     if predictor is not None:
-        answers = materialize(predictor(unknown_words(documents, dictionary.read())))
+        answers = predictor(unknown_words(documents, dictionary.read()))
         guessed = answers.where(F.col("stress").isNotNull())
         dictionary.append(guessed.select("word", "stress", F.lit(GUESSED).alias("origin"), "batch_id"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -73,6 +73,10 @@ class Warehouse:
         """The three tables as folders of one root."""
         return cls.at(spark, f"{root}/dictionary", f"{root}/silver", f"{root}/gold", key_fields)
 
+    def counting_guesses(self) -> Warehouse:
+        """The same warehouse, with silver also recording how many tokens of each text were guessed."""
+        return replace(self, silver=replace(self.silver, schema=f"{self.silver.schema}, n_guessed BIGINT"))
+
     @property
     def key(self) -> list[str]:
         """The columns that identify a document."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.meter import FEET, rate_columns
 from footfall.functions.names import title_of
 from footfall.models.stress import SuffixModel
-from footfall.operators.scansion import look_up_tokens, to_silver
+from footfall.operators.scansion import to_silver
 from footfall.plans.analyze import analyze, analyze_pages, analyze_uploads, batch_summary, catch_up, write_silver
 from footfall.plans.warehouse import FILE_KEY_FIELDS, Intake, Warehouse
 from footfall.queries import inputs
@@ -31,11 +31,9 @@ CORPUS_PROFILES_SQL = f"{TEXTS} SELECT doc_id, batch_id, title, stress, {rates_o
 
 def analyze_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with no outside predictor: stresses are guessed from dictionary words that end alike."""
-    warehouse, documents = inputs.new_warehouse(spark, data_dir), inputs.bronze(spark, data_dir)
-    analyze(documents, warehouse, SuffixModel.fit(warehouse.dictionary.read()).predict)
-    tokens = look_up_tokens(documents, warehouse.dictionary.read())
-    guessed = tokens.groupBy("doc_id").agg(F.count_if(F.col("resolved_by") == "guess").alias("n_guessed"))
-    return warehouse.read().join(guessed, "doc_id").select("doc_id", "title", "stress", "n_guessed", *FEET)
+    warehouse = inputs.new_warehouse(spark, data_dir).counting_guesses()
+    analyze(inputs.bronze(spark, data_dir), warehouse, SuffixModel.fit(warehouse.dictionary.read()).predict)
+    return warehouse.read().select("doc_id", "title", "stress", "n_guessed", *FEET)
 
 
 MODEL_PROFILES_SQL = f"""{TEXTS}, modelled AS (
