@@ -53,6 +53,6 @@ def both_distances(a: Vector, b: Vector) -> list[Column]:
     return [manhattan(a, b).alias("manhattan"), euclidean(a, b).alias("euclidean")]
 
 
-def comparable(distance: Column | str) -> Column:
-    """A distance as it is used for ordering and for comparison with a radius."""
-    return F.round(distance, DECIMALS)
+def comparable(distance: str) -> Column:
+    """A distance rounded for ordering and for comparison with a radius; ``round`` would take a slow decimal detour."""
+    return F.floor(F.col(distance) * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS

@@ -12,12 +12,12 @@ from footfall.operators.landmarks import draw_landmarks
 from footfall.operators.profiles import with_features
 from footfall.scratch import materialize
 
-SEED_VECTORS = 4096
+SEED_VECTORS = 2048
 SEED_ATTEMPTS = 6
 MAX_PASSES = 100
 
 # Passes end once fewer than this share of the profiles would change cluster.
-SETTLED_SHARE = 0.005
+SETTLED_SHARE = 0.01
 
 
 def cluster(profiles: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:

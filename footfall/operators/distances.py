@@ -16,6 +16,7 @@ from footfall.operators.ordering import at_most, running
 from footfall.operators.profiles import by_foot
 from footfall.operators.statistics import per_foot
 from footfall.scratch import materialize
+from footfall.session import shuffle_partitions
 
 # With this many pairs, an estimated share has a standard error below 0.001.
 SAMPLED_PAIRS = 400_000
@@ -45,7 +46,8 @@ def to_references(profiles: DataFrame, references: DataFrame, bundle_rows: int =
     """Both distances from every profile to every reference, whose id becomes ``reference_id``.
 
     References need ``doc_id`` and the five rates; their other columns label the result. They are packed
-    into bundles of bounded size, and each profile looks up each bundle and unpacks it.
+    into bundles of bounded size, and each profile looks up each bundle and unpacks it. If there are
+    several bundles, profiles are also hashed into strips, so that no task meets all of them.
     """
     labels = [name for name in references.columns if name not in ("doc_id", *FEET)]
     references = materialize(references.withColumnRenamed("doc_id", "reference_id"))
@@ -53,9 +55,11 @@ def to_references(profiles: DataFrame, references: DataFrame, bundle_rows: int =
     bundles = references.groupBy(F.pmod(F.hash(*references.columns), n_bundles).alias("bundle")).agg(
         F.collect_list(F.struct("*")).alias("references")
     )
-    requests = profiles.select("doc_id", *FEET, F.explode(F.sequence(F.lit(0), F.lit(n_bundles - 1))).alias("bundle"))
+    n_strips = 1 if n_bundles == 1 else shuffle_partitions(profiles.sparkSession)
+    strip = F.pmod(F.hash("doc_id"), n_strips).alias("strip")
+    requests = profiles.select("doc_id", *FEET, strip, _each_below(n_bundles).alias("bundle"))
     return (
-        lookup(requests, bundles, ["bundle"], "inner")
+        lookup(requests, bundles.withColumn("strip", _each_below(n_strips)), ["bundle", "strip"], "inner")
         .select("doc_id", *FEET, F.explode("references").alias("reference"))
         .select(
             "doc_id",
@@ -102,8 +106,8 @@ def distribution(
     seated = running(shuffled, ["ring"], ["lot", "doc_id"], {"seat": F.lit(1)})
     seated = materialize(seated.select("seat", F.struct(*FEET).alias("a")))
     n = max(seated.count(), 2)
-    steps = F.sequence(F.lit(0), F.lit(min(math.ceil(pairs / n), n - 1) - 1))
-    partners = seated.select("seat", F.col("a").alias("b"), F.explode(steps).alias("step"))
+    steps = _each_below(min(math.ceil(pairs / n), n - 1))
+    partners = seated.select("seat", F.col("a").alias("b"), steps.alias("step"))
     partners = partners.select(((F.col("seat") + F.col("step")) % n + 1).alias("seat"), "b")
     measured = partners.join(seated, "seat").select(*both_distances(rates("a."), rates("b.")))
     shares = [
@@ -118,6 +122,11 @@ def distribution(
     return measured.agg(F.array(*shares).alias("shares")).select(F.inline("shares"))
 
 
+def _each_below(n: int) -> Column:
+    """A generator of one row for each number from 0 to ``n - 1``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
 def _signed_sums() -> list[Column]:
     """The rates added up under every choice of signs, leaving out those that only mirror another."""
     first, *others = FEET

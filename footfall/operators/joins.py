@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    sample: DataFrame | None = None,
+    sample: Callable[[float], DataFrame] | None = None,
+    home: Sequence[str] = (),
 ) -> DataFrame:
     """Join many rows to a table that has one row per key; ``how`` is ``left`` or ``inner``.
 
@@ -44,8 +45,9 @@ def lookup(
     Otherwise the most frequent keys, as many as fit the limit, are answered by broadcast, and only
     the rows of the rare keys are shuffled, among which no key can be hot.
 
-    Frequencies come from ``sample``, by default one row in a hundred. They decide only which way
-    a row takes, never its result.
+    Frequencies are counted on a small share of the rows, which ``sample`` may supply more cheaply. They
+    decide only which way a row takes, never its result. If the rows are partitioned by the columns
+    ``home``, the shuffled ones are sent back there, so that grouping the result moves no others.
     """
     on = list(on)
     limit = broadcast_limit(rows.sparkSession)
@@ -53,13 +55,13 @@ def lookup(
     if (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= limit:
         return rows.join(F.broadcast(table), on, how)
 
-    sample = rows.sample(HOT_KEY_SAMPLE, seed=0) if sample is None else sample
-    frequent = sample.groupBy(on).count().orderBy(F.desc("count")).limit(limit // HOT_ROW_BYTES)
+    sampled = sample(HOT_KEY_SAMPLE) if sample else rows.sample(HOT_KEY_SAMPLE, seed=0)
+    frequent = sampled.groupBy(on).count().orderBy(F.desc("count")).limit(limit // HOT_ROW_BYTES)
     head = frequent.select(on).join(table, on, how)
     head = materialize(head.where(row_bytes(head) <= HOT_ROW_BYTES))
     common = rows.join(F.broadcast(head), on)
     rare = rows.join(F.broadcast(head.select(on)), on, "left_anti").join(table, on, how)
-    return common.unionByName(rare)
+    return common.unionByName(rare.repartition(*home) if home else rare)
 
 
 def tiled_pairs(rows: DataFrame, group: str, identity: str, tile_rows: int = TILE_ROWS) -> DataFrame:

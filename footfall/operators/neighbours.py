@@ -22,16 +22,17 @@ BOX_DELEGATES = 3
 def nearest(points: DataFrame, k: int = 5, thoroughness: float = 1.0, cell_points: int | None = None) -> DataFrame:
     """Each point's ``k`` nearest others: ``doc_id, neighbour_rank, neighbour_id`` and Euclidean ``distance``.
 
-    The result is exact at full ``thoroughness``; ties go to the lower id. Of the documents that share a
-    vector only the first ``k + 1`` can be anyone's neighbours, and one search serves them all, so a
-    crowd of copies costs no more than a single text.
+    At full ``thoroughness`` the result is exact, and distances that agree to nine decimals are ranked by id.
+    Of the documents that share a vector only the first ``k + 1`` can be anyone's neighbours, and one search
+    serves them all, so a crowd of copies costs no more than a single text.
     """
     points = materialize(points.select("doc_id", "features"))
     eligible = top_per_group(points, ["features"], ["doc_id"], k + 1)
     eligible = materialize(eligible.select("doc_id", "features", (F.col("rank") == 1).alias("asks")))
 
     candidates = nearest_candidates(eligible, k + 1, thoroughness, cell_points)
-    best = top_per_group(candidates, ["doc_id"], [comparable("distance"), "neighbour_id"], k + 1)
+    closeness = comparable("distance") if thoroughness >= 1 else F.col("distance")
+    best = top_per_group(candidates, ["doc_id"], [closeness, "neighbour_id"], k + 1)
     lists = best.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "distance"))).alias("found")
     )

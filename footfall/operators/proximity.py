@@ -1,9 +1,8 @@
 """Radius and nearest-neighbour self-joins that never compare all pairs.
 
-*Points* have the array ``features`` and the whole number ``doc_id``. A bounded sample of them fixes the
-cells. Spark shuffles each point to its own cell as a resident, and to the cells within its reach as a
-visitor. A task compares the visitors of one cell with its residents, which it cuts into blocks by the
-same method. The sample affects only the balance of the work, never an exact result.
+*Points* are materialized rows with the array ``features`` and the whole number ``doc_id``. A bounded sample
+of them fixes the cells. Spark shuffles each point to its own cell as a resident, and to the cells within
+its reach as a visitor. The sample affects only the balance of the work, never an exact result.
 """
 
 from __future__ import annotations
@@ -14,44 +13,41 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.vectors import DECIMALS
-from footfall.operators.cells import Cells, as_matrix, by_cell
+from footfall.functions.vectors import comparable
+from footfall.operators.blocks import SLACK, nearest_residents, neighbour_bounds, within_radius
+from footfall.operators.cells import Cells, as_matrix
 from footfall.session import shuffle_partitions
 
-MIN_CELL_POINTS, MAX_CELL_POINTS = 1024, 65_536
+MIN_CELL_POINTS, MAX_CELL_POINTS = 256, 65_536
+CELLS_PER_TASK = 4
 SAMPLE_PER_CELL = 32
+MIN_SAMPLE_POINTS = 256
 MAX_SAMPLE_VALUES = 8_000_000
-BLOCK_POINTS = 256
-VISITORS_AT_ONCE = 8192
 
-# Searches reach this much farther than they must, to find distances that are equal once rounded.
-SLACK = 2 * 10.0**-DECIMALS
+Rows = pa.Table | pa.RecordBatch
 
 
 @dataclass(frozen=True)
 class Space:
-    """Cells over the points' coordinates on the given axes.
-
-    A further, vanishingly short coordinate is hashed from the id. It lets cuts separate equal vectors.
-    """
+    """Cells over the points' coordinates on the given axes."""
 
     cells: Cells
     axes: np.ndarray
 
     @classmethod
     def fit(cls, points: DataFrame, rotate: bool, cell_points: int | None = None) -> Space | None:
-        """Cells for materialized points, or None without points; ``rotate`` aligns them with the data."""
+        """Cells for the points, or None if there are none; ``rotate`` aligns the axes with the data."""
         n, dimensions = points.agg(F.count("*"), F.max(F.size("features"))).first()
         if not n:
             return None
         if cell_points is None:
-            per_task = n / (2 * shuffle_partitions(points.sparkSession))
-            cell_points = min(max(per_task, MIN_CELL_POINTS), MAX_CELL_POINTS)
-        wanted = min(max(SAMPLE_PER_CELL * n / cell_points, 4096), MAX_SAMPLE_VALUES / dimensions)
+            even_share = n / (CELLS_PER_TASK * shuffle_partitions(points.sparkSession))
+            cell_points = min(max(even_share, MIN_CELL_POINTS), MAX_CELL_POINTS)
+        wanted = min(max(SAMPLE_PER_CELL * n / cell_points, MIN_SAMPLE_POINTS), MAX_SAMPLE_VALUES / dimensions)
         drawn = F.pmod(F.xxhash64("features", "doc_id"), math.ceil(n / wanted)) == 0
         sample = points.where(drawn).select("doc_id", "features").toArrow().sort_by("doc_id")
 
@@ -61,62 +57,63 @@ class Space:
         per_cell = max(cell_points * len(sample) / n, min(cell_points, SAMPLE_PER_CELL / 2))
         return cls(Cells.fit(_coordinates(sample, axes), per_cell), axes)
 
-    def residents(self, points: DataFrame) -> DataFrame:
-        """The points with the ``cell`` they lie in."""
+    def vectors(self, points: Rows) -> np.ndarray:
+        """The points' features on this space's axes; rotation changes no Euclidean distance."""
+        return _rotated(points, self.axes)
+
+    def home(self, points: Rows) -> np.ndarray:
+        """The cell of each point."""
+        return self.cells.home(_coordinates(points, self.axes)).astype(np.int32)
+
+    def visits(self, points: Rows, reach: np.ndarray, norm: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers, and the cells within the reach of those rows."""
+        rows, cells = self.cells.within(_coordinates(points, self.axes), reach + SLACK, norm)
+        return rows, cells.astype(np.int32)
 
-        def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.append_column("cell", pa.array(self.cells.home(_coordinates(batch, self.axes))))
+    def settle(self, points: DataFrame) -> DataFrame:
+        """Add the ``cell`` that each point lies in."""
 
-        return points.mapInArrow(settle, _plus(points.schema, "cell BIGINT"))
+        def add_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.append_column("cell", pa.array(self.home(batch))) for batch in batches)
 
-    def visits(self, points: pa.Table | pa.RecordBatch, reach: np.ndarray, norm: int) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and the cells within their reach."""
-        return self.cells.within(_coordinates(points, self.axes), reach + SLACK, norm)
+        return points.mapInArrow(add_cell, _plus(points.schema, "cell INT"))
 
 
 def pairs_within(
     points: DataFrame, radius: float, cell_points: int | None = None, shared_ids: bool = False
 ) -> DataFrame:
-    """Every two materialized points within a Manhattan radius: the structs ``a`` and ``b``, and ``distance``.
+    """Every two points within a Manhattan radius: the structs ``a`` and ``b``, and ``distance``.
 
     ``a`` has the lower ``doc_id``; points with the same id form no pair. If many points share ids, pass
     ``shared_ids``, so that a point stays away from cells in which no id is higher than its own.
     """
-    point = StructType([field for field in points.schema if field.name != "features"])
+    point = points.drop("features").schema
     schema = StructType().add("a", point).add("b", point).add("distance", "double")
     space = Space.fit(points, rotate=False, cell_points=cell_points)
     if space is None:
         return points.sparkSession.createDataFrame([], schema)
-    highest = np.full(len(space.cells.cut), np.iinfo(np.int64).max)
+    highest_id = np.full(len(space.cells.cut), np.iinfo(np.int64).max)
     if shared_ids:
-        for cell, doc_id in space.residents(points).groupBy("cell").agg(F.max("doc_id")).collect():
-            highest[cell] = doc_id
+        for cell, doc_id in space.settle(points).groupBy("cell").agg(F.max("doc_id")).collect():
+            highest_id[cell] = doc_id
 
     def travel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, cells = space.visits(batch, np.full(len(batch), radius), norm=1)
-            at_home = cells == space.cells.home(_coordinates(batch, space.axes))[rows]
-            useful = at_home | (batch["doc_id"].to_numpy()[rows] < highest[cells])
+            at_home = cells == space.home(batch)[rows]
+            useful = at_home | (batch["doc_id"].to_numpy()[rows] < highest_id[cells])
             visits = batch.take(rows[useful]).append_column("cell", pa.array(cells[useful]))
             yield visits.append_column("at_home", pa.array(at_home[useful]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell = pa.Table.from_batches(batches).combine_chunks()
-        features, ids = as_matrix(cell["features"]), cell["doc_id"].to_numpy()
-        described = cell.select(point.names).to_struct_array().combine_chunks()
-        home = np.flatnonzero(cell["at_home"].to_numpy())
-        for visitors, block in _blocks(features, np.full(len(cell), radius + SLACK), features[home], norm=1):
-            residents = home[block]
-            distances = sum(np.abs(a[:, None] - b) for a, b in zip(features[visitors].T, features[residents].T))
-            a, b = np.nonzero((distances <= radius + SLACK) & (ids[visitors, None] < ids[residents]))
-            if len(a):
-                found = [described.take(visitors[a]), described.take(residents[b]), distances[a, b]]
-                yield pa.record_batch(found, names=schema.names)
-
-    visits = points.mapInArrow(travel, _plus(points.schema, "cell BIGINT, at_home BOOLEAN"))
-    pairs = _by_cell(visits).applyInArrow(compare, schema)
-    return pairs.where((F.col("distance") <= radius - SLACK) | (F.round("distance", DECIMALS) <= radius))
+        present = pa.Table.from_batches(batches)
+        described = present.select(point.names).to_struct_array().combine_chunks()
+        home = np.flatnonzero(present["at_home"].to_numpy())
+        for a, b, distances in within_radius(space.vectors(present), present["doc_id"].to_numpy(), home, radius):
+            yield pa.record_batch([described.take(a), described.take(b), distances], names=schema.names)
+
+    visits = points.mapInArrow(travel, _plus(points.schema, "cell INT, at_home BOOLEAN"))
+    return _by_cell(visits).applyInArrow(compare, schema).where(comparable("distance") <= radius)
 
 
 def nearest_candidates(
@@ -124,113 +121,52 @@ def nearest_candidates(
 ) -> DataFrame:
     """Rows ``doc_id, neighbour_id, distance`` among which are the ``k`` nearest of each point that ``asks``.
 
-    The points are materialized; distances are Euclidean, and a point is its own neighbour. A point first
-    finds ``k`` neighbours at home, which bounds how far away better ones can be, and then visits every cell
-    within that bound. With ``thoroughness`` below 1 it goes only that part of the way, and may miss some.
+    Distances are Euclidean, and a point is its own neighbour. A point first finds ``k`` neighbours at home,
+    which bounds how far away better ones can be, and then visits every cell within that bound. With
+    ``thoroughness`` below 1 it goes only that part of the way, and may miss some.
     """
     schema = "doc_id BIGINT, neighbour_id BIGINT, distance DOUBLE"
     space = Space.fit(points, rotate=True, cell_points=cell_points)
     if space is None:
         return points.sparkSession.createDataFrame([], schema)
 
-    # Both steps cut a cell into the same blocks, so the search always covers the block that gave a bound.
-    block_points = max(BLOCK_POINTS, 4 * k)
-
-    def set_out(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("doc_id")
-        bound = _neighbour_bounds(as_matrix(cell["features"]) @ space.axes, k, block_points)
-        asking = cell.select(["doc_id", "features"]).append_column("bound", [bound]).filter(cell["asks"])
-        if not len(asking):
-            return asking.append_column("cell", pa.array([], pa.int64()))
-        rows, cells = space.visits(asking, thoroughness * asking["bound"].to_numpy(), norm=2)
-        return asking.take(rows).append_column("cell", [cells])
+    def set_out(residents: pa.Table) -> pa.Table:
+        residents = residents.sort_by("doc_id")
+        bounds = neighbour_bounds(space.vectors(residents), k)
+        rows, cells = space.visits(residents, thoroughness * bounds, norm=2)
+        visits = residents.drop_columns("cell").take(rows)
+        return visits.append_column("bound", [bounds[rows]]).append_column("cell", [cells]).filter(visits["asks"])
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        if not len(visitors) or not len(residents):
-            return _CANDIDATES.empty_table()
-        residents = residents.sort_by("doc_id")
-        asking, offered = as_matrix(visitors["features"]), as_matrix(residents["features"])
-        ids, bound = residents["doc_id"].to_numpy(), visitors["bound"].to_numpy()
-        found = []
-        for rows, block in _blocks(asking @ space.axes, thoroughness * bound + SLACK, offered @ space.axes, 2, block_points):
-            a, b = _close_entries(asking[rows], offered[block], bound[rows], k)
-            distances = np.linalg.norm(asking[rows[a]] - offered[block[b]], axis=1)
-            found.append(_keep_nearest(rows[a], ids[block[b]], distances, k))
-        if not found:
-            return _CANDIDATES.empty_table()
-        rows, neighbours, distances = _keep_nearest(*map(np.concatenate, zip(*found)), k)
-        return pa.table([visitors["doc_id"].take(rows), neighbours, distances], schema=_CANDIDATES)
+        if not len(visitors):
+            return pa.table({})
+        residents, bounds = residents.sort_by("doc_id"), visitors["bound"].to_numpy()
+        a, b, _ = nearest_residents(space.vectors(visitors), bounds, space.vectors(residents), k, thoroughness)
+        distances = np.linalg.norm(as_matrix(visitors["features"])[a] - as_matrix(residents["features"])[b], axis=1)
+        ids = {"doc_id": visitors["doc_id"].take(a), "neighbour_id": residents["doc_id"].take(b)}
+        return pa.table({**ids, "distance": distances})
 
-    residents = space.residents(points)
-    visitors = _by_cell(residents).applyInArrow(set_out, "doc_id BIGINT, features ARRAY<DOUBLE>, bound DOUBLE, cell BIGINT")
-    return _by_cell(visitors).cogroup(_by_cell(residents)).applyInArrow(search, schema)
+    settled = space.settle(points)
+    travelling = _by_cell(settled).applyInArrow(set_out, _plus(points.schema, "bound DOUBLE, cell INT"))
+    return _by_cell(travelling).cogroup(_by_cell(settled)).applyInArrow(search, schema)
 
 
-_CANDIDATES = pa.schema([("doc_id", pa.int64()), ("neighbour_id", pa.int64()), ("distance", pa.float64())])
+def _rotated(points: Rows, axes: np.ndarray) -> np.ndarray:
+    """Unlike a BLAS product, this rounds a row the same way wherever it stands, so equal vectors stay equal."""
+    return np.einsum("ij,jk->ik", as_matrix(points["features"]), axes)
 
 
-def _coordinates(points: pa.Table | pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
+def _coordinates(points: Rows, axes: np.ndarray) -> np.ndarray:
+    """The rotated features and a vanishingly short coordinate hashed from the id, to cut between equal vectors."""
     # Multiplying by the golden ratio's share of 2**64 scatters consecutive ids.
     scattered = points["doc_id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return np.column_stack([as_matrix(points["features"]) @ axes, scattered / 2.0**64 * SLACK / 100])
+    return np.column_stack([_rotated(points, axes), scattered / 2.0**64 * SLACK / 100])
 
 
 def _plus(schema: StructType, fields: str) -> StructType:
     return StructType([*schema, *StructType.fromDDL(fields)])
 
 
-def _by_cell(rows: DataFrame):
-    return rows.repartition(shuffle_partitions(rows.sparkSession), "cell").groupBy("cell")
-
-
-def _blocks(
-    visitors: np.ndarray, reach: np.ndarray, residents: np.ndarray, norm: int, size: int = BLOCK_POINTS
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of some visitors and of a block of residents, covering every pair that is within reach."""
-    if not len(residents):
-        return
-    blocks = Cells.fit(residents, size)
-    members = dict(by_cell(np.arange(len(residents)), blocks.home(residents)))
-    for start in range(0, len(visitors), VISITORS_AT_ONCE):
-        chunk = slice(start, start + VISITORS_AT_ONCE)
-        for block, rows in by_cell(*blocks.within(visitors[chunk], reach[chunk], norm)):
-            # Only equal vectors can overfill a block.
-            for part in range(0, len(members[block]), size):
-                yield start + rows, members[block][part : part + size]
-
-
-def _squared_distances(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All squared distances by one matrix product, and for each row a bound on their rounding error."""
-    a, b = a - b[0], b - b[0]
-    a_squared, b_squared = (a * a).sum(axis=1), (b * b).sum(axis=1)
-    return a @ (-2 * b.T) + b_squared + a_squared[:, None], 1e-13 * (a_squared + b_squared.max())
-
-
-def _neighbour_bounds(points: np.ndarray, k: int, block_points: int) -> np.ndarray:
-    """For each point, the distance within which its own block holds ``k`` neighbours, if it does."""
-    bounds = np.full(len(points), np.inf)
-    for _, block in by_cell(np.arange(len(points)), Cells.fit(points, block_points).home(points)):
-        if len(block) >= k:
-            squared, error = _squared_distances(points[block], points[block])
-            bounds[block] = np.sqrt(np.partition(squared, k - 1, axis=1)[:, k - 1].clip(0) + error)
-    return bounds
-
-
-def _close_entries(a: np.ndarray, b: np.ndarray, bound: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers in ``a`` and ``b`` of the pairs that may be within the bound and among a row's nearest."""
-    squared, error = _squared_distances(a, b)
-    close = squared <= ((bound + SLACK) ** 2 + error)[:, None]
-    if len(crowded := np.flatnonzero(close.sum(axis=1) > 2 * k)):
-        kth = np.sqrt(np.partition(squared[crowded], k - 1, axis=1)[:, k - 1].clip(0) + error[crowded])
-        close[crowded] &= squared[crowded] <= ((kth + SLACK) ** 2 + error[crowded])[:, None]
-    return np.nonzero(close)
-
-
-def _keep_nearest(
-    rows: np.ndarray, neighbours: np.ndarray, distances: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's first ``k`` candidates by rounded distance, then by id."""
-    order = np.lexsort((neighbours, np.floor(distances * 10.0**DECIMALS + 0.5), rows))
-    place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-    kept = order[place < k]
-    return rows[kept], neighbours[kept], distances[kept]
+def _by_cell(rows: DataFrame) -> GroupedData:
+    """Deal the cells out in turn; hashing so few keys would load the tasks unevenly."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "cell").groupBy("cell")

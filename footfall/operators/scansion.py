@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from footfall.functions.meter import BARRIER, FEET, Patterns, rate_columns
 from footfall.functions.names import title_of
 from footfall.functions.text import LINE_MARKER, bare_word, lines_of, tokens_in, tokens_of
-from footfall.operators.dictionary import by_bare_word, entries, written_forms
-from footfall.operators.joins import HOT_KEY_SAMPLE, lookup
+from footfall.functions.vectors import manhattan, rates
+from footfall.operators.dictionary import by_bare_word, entries, is_guess, written_forms
+from footfall.operators.joins import lookup
 
 DOCUMENT_KEY = ("doc_id",)
 PASSAGE_TOKENS = 4096
 
+Splitter = Callable[[DataFrame], DataFrame]
+
 
 def tokenize(documents: DataFrame, key: Sequence[str] = DOCUMENT_KEY, line_barriers: bool = True) -> DataFrame:
     """One row per token: ``pos`` from 0, ``raw`` as written and ``word`` without edge apostrophes."""
@@ -34,17 +37,16 @@ def explode_tokens(rows: DataFrame, tokens: Column) -> DataFrame:
 
 
 def look_up_tokens(
-    documents: DataFrame, dictionary: DataFrame, split: Callable[[DataFrame], DataFrame] = tokenize
+    documents: DataFrame, dictionary: DataFrame, split: Splitter = tokenize, regroup_by: Sequence[str] = ()
 ) -> DataFrame:
     """The documents' tokens with their ``stress`` and the rule that gave it, ``resolved_by``.
 
     The first rule that applies wins: ``marker`` for a line break, ``exact`` for the token as written,
     ``bare`` for its word, ``guess``, and otherwise ``unresolved``. Markers and unresolved tokens
-    give one barrier each.
+    give one barrier each. Pass the document key as ``regroup_by`` if the tokens will be grouped by it.
     """
     table = by_bare_word(dictionary)
-    tokens = split(documents)
-    joined = lookup(tokens, table, ["word"], sample=split(documents.sample(HOT_KEY_SAMPLE, seed=0)))
+    joined = _join_words(documents, split, table, regroup_by)
 
     forms = written_forms()
     as_written = (
@@ -61,7 +63,7 @@ def look_up_tokens(
         "unresolved": F.lit(BARRIER),
     }
     return joined.select(
-        *tokens.columns,
+        *[name for name in joined.columns if name not in (*forms, "guess")],
         F.coalesce(*rules.values()).alias("stress"),
         F.coalesce(*[F.when(found.isNotNull(), rule) for rule, found in rules.items()]).alias("resolved_by"),
     )
@@ -78,7 +80,7 @@ def to_silver(
     def split(rows: DataFrame) -> DataFrame:
         return _explode_with_heading(rows.dropDuplicates(list(key)), tokens_of("text", line_barriers), key)
 
-    scanned = _assemble(look_up_tokens(documents, dictionary, split), key, n_guessed="guess")
+    scanned = _assemble(look_up_tokens(documents, dictionary, split, key), key, n_guessed="guess")
     return scanned.select(*key, "heading.*", "stress", "n_guessed")
 
 
@@ -93,7 +95,7 @@ def to_lines(documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = D
         lines = rows.dropDuplicates(list(key)).select(*key, F.posexplode(lines_of("text")).alias("index", "text"))
         return _explode_with_heading(lines, tokens_in("text"), line_key)
 
-    tokens = look_up_tokens(documents, dictionary, split)
+    tokens = look_up_tokens(documents, dictionary, split, key)
     return _assemble(tokens, line_key, n_unresolved="unresolved").select(
         *key,
         (F.col("index") + 1).alias("line_no"),
@@ -103,6 +105,18 @@ def to_lines(documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = D
     )
 
 
+def guess_sensitivity(documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
+    """Each document's ``n_guessed`` tokens, and the Manhattan ``shift`` of its profile if they stayed unresolved."""
+
+    def profiles(known: DataFrame, name: str) -> DataFrame:
+        scanned = to_silver(documents.select(*key, "text"), known, key)
+        return scanned.select(*key, "n_guessed", F.struct(*rate_columns("stress")).alias(name))
+
+    unaided = profiles(dictionary.where(~is_guess(dictionary)), "unaided").drop("n_guessed")
+    both = profiles(dictionary, "aided").join(unaided, list(key))
+    return both.select(*key, "n_guessed", manhattan(rates("aided."), rates("unaided.")).alias("shift"))
+
+
 def rescan(silver: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
     """The key and the ``stress`` that the dictionary gives each stored clean text today."""
 
@@ -110,8 +124,7 @@ def rescan(silver: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUME
         words = F.posexplode(F.split("text", " ")).alias("pos", "word")
         return rows.dropDuplicates(list(key)).select(*key, words, F.lit(None).cast("string").alias("heading"))
 
-    table = entries(dictionary).select("word", "stress")
-    words = lookup(split(silver), table, ["word"], sample=split(silver.sample(HOT_KEY_SAMPLE, seed=0)))
+    words = _join_words(silver, split, entries(dictionary).select("word", "stress"), key)
     # Empty pieces add nothing, but keep a text without words in the result.
     stress = F.coalesce(F.when(F.col("word") == "", ""), _barrier_at_marker(), "stress", F.lit(BARRIER))
     return _assemble(words.withColumn("stress", stress), key).drop("heading")
@@ -123,6 +136,11 @@ def to_gold(silver: DataFrame, key: Sequence[str] = DOCUMENT_KEY, patterns: Patt
     return silver.select(*key, "batch_id", title, *rate_columns("stress", patterns))
 
 
+def _join_words(documents: DataFrame, split: Splitter, table: DataFrame, home: Sequence[str]) -> DataFrame:
+    """Join tokens to a table of words. Sampling documents, not tokens, finds the frequent words cheaply."""
+    return lookup(split(documents), table, ["word"], "left", lambda share: split(documents.sample(share, 0)), home)
+
+
 def _barrier_at_marker() -> Column:
     return F.when(F.col("word") == LINE_MARKER, BARRIER)
 

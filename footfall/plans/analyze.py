@@ -7,13 +7,12 @@ if the predictor would answer differently next time, and a document is finished
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models.predictors import Predictor
 from footfall.operators.dictionary import GUESSED
+from footfall.operators.joins import lookup
 from footfall.operators.scansion import to_gold, to_silver
 from footfall.operators.vocabulary import unknown_words
 from footfall.plans.ingest import ingest
@@ -33,31 +32,18 @@ def grow_dictionary(documents: DataFrame, dictionary: DictionaryTable, predictor
 
 
 def write_silver(
-    documents: DataFrame,
-    warehouse: Warehouse,
-    predictor: Predictor | None = None,
-    line_barriers: bool = True,
-    batch_ids: Sequence[str] = (),
+    documents: DataFrame, warehouse: Warehouse, predictor: Predictor | None = None, line_barriers: bool = True
 ) -> DataFrame:
     """Grow the dictionary, replace the documents' batches in silver, and return their silver rows."""
-    grow_dictionary(documents, warehouse.dictionary, predictor)
-    scanned = to_silver(documents, warehouse.dictionary.read(), warehouse.key, line_barriers)
-    return warehouse.silver.replace_batches(scanned, batch_ids)
+    return warehouse.silver.replace_batches(_scan(documents, warehouse, predictor, line_barriers))
 
 
 def analyze(
-    documents: DataFrame,
-    warehouse: Warehouse,
-    predictor: Predictor | None = None,
-    line_barriers: bool = True,
-    batch_ids: Sequence[str] = (),
+    documents: DataFrame, warehouse: Warehouse, predictor: Predictor | None = None, line_barriers: bool = True
 ) -> None:
-    """Analyze whole batches, replacing what silver and gold hold of them.
-
-    ``batch_ids`` names batches to replace even if none of their documents gives a row any more.
-    """
-    silver = write_silver(documents, warehouse, predictor, line_barriers, batch_ids)
-    warehouse.gold.replace_batches(to_gold(silver, warehouse.key), batch_ids)
+    """Analyze whole batches, replacing what silver and gold hold of them."""
+    silver = write_silver(documents, warehouse, predictor, line_barriers)
+    warehouse.gold.replace_batches(to_gold(silver, warehouse.key))
 
 
 def catch_up(
@@ -65,25 +51,27 @@ def catch_up(
 ) -> None:
     """Finish those of the documents that are not in gold yet, and leave every stored row alone.
 
-    This adds part of a batch, and restarts a run that stopped between its writes. A document that
-    already reached silver is not scanned again: its profile comes from the stored stress string.
+    This adds part of a batch, and restarts a run that stopped between its writes. What is left to do is
+    found from keys alone. A document that already reached silver is not scanned again: its profile
+    comes from the stored stress string.
     """
     key, silver, gold = warehouse.key, warehouse.silver, warehouse.gold
-    reached_silver = silver.near(documents).select(*key, F.lit(True).alias("in_silver"))
+    if silver.is_new() and gold.is_new():
+        analyze(documents, warehouse, predictor, line_barriers)
+        return
+    keys = documents.select(*key, "batch_id")
     unfinished = materialize(
-        documents.dropDuplicates(key)
-        .join(gold.near(documents).select(key), key, "left_anti")
-        .join(reached_silver, key, "left")
-        .fillna(False, "in_silver")
+        keys.dropDuplicates(key)
+        .join(gold.near(keys).select(key), key, "left_anti")
+        .join(silver.near(keys).select(*key, F.lit(True).alias("in_silver")), key, "left")
     )
-    states = {row.in_silver for row in unfinished.select("in_silver").distinct().collect()}
-    if True in states:
+    n_unfinished, n_in_silver = unfinished.agg(F.count("*"), F.count("in_silver")).first()
+    if n_in_silver:
         halfway = unfinished.where("in_silver")
-        gold.append(to_gold(silver.near(halfway).join(halfway.select(key), key, "left_semi"), key))
-    if False in states:
-        fresh = unfinished.where(~F.col("in_silver")).select(*key, "batch_id", "file_path", "text")
-        grow_dictionary(fresh, warehouse.dictionary, predictor)
-        scanned = materialize(to_silver(fresh, warehouse.dictionary.read(), key, line_barriers))
+        gold.append(to_gold(lookup(silver.near(halfway), halfway.select(key), key, "inner"), key))
+    if n_unfinished > n_in_silver:
+        fresh = lookup(documents, unfinished.where(F.isnull("in_silver")).select(key), key, "inner")
+        scanned = materialize(_scan(fresh, warehouse, predictor, line_barriers))
         silver.append(scanned)
         gold.append(to_gold(scanned, key))
 
@@ -99,7 +87,7 @@ def analyze_pages(
     pages: DataFrame, batch_id: str, warehouse: Warehouse, predictor: Predictor | None = None
 ) -> None:
     """Analyze the latest fetch of each url as one batch."""
-    analyze(materialize(web.as_documents(pages, batch_id)), warehouse, predictor, batch_ids=[batch_id])
+    analyze(materialize(web.as_documents(pages, batch_id)), warehouse, predictor)
 
 
 def batch_summary(warehouse: Warehouse) -> DataFrame:
@@ -112,3 +100,9 @@ def batch_summary(warehouse: Warehouse) -> DataFrame:
         .fillna(0, ["silver_rows", "gold_rows", "stress_length"])
         .select("batch_id", "silver_rows", "gold_rows", "stress_length", "mean_iamb")
     )
+
+
+def _scan(documents: DataFrame, warehouse: Warehouse, predictor: Predictor | None, line_barriers: bool) -> DataFrame:
+    grow_dictionary(documents, warehouse.dictionary, predictor)
+    described = documents.select(*warehouse.key, "batch_id", "file_path", "text")
+    return to_silver(described, warehouse.dictionary.read(), warehouse.key, line_barriers)

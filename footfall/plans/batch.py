@@ -44,7 +44,8 @@ def run_batch(
 
     Silver is always Parquet, and a rerun replaces the batch in it. Gold follows ``save_mode``: ``append``
     adds or replaces this batch alone, ``overwrite`` replaces the whole table, ``ignore`` leaves an
-    existing table as it is, and ``error`` refuses one.
+    existing table as it is, and ``error`` refuses one. A batch without files changes nothing, so
+    results outlive their source files.
     """
     required = {"batch_id": batch_id, "source": source, "dictionary": dictionary, "silver": silver, "gold": gold}
     required |= {"input_format": input_format, "output_format": output_format}
@@ -59,11 +60,13 @@ def run_batch(
     whole_files = str(options.pop("wholetext", True)).lower() == "true"
     # The texts are read twice, and opening many small files is the slow part.
     documents = materialize(read_batch(spark, source, batch_id, input_format, options))
-    profiles = to_gold(write_silver(documents, warehouse, predictor, whole_files, [batch_id]))
+    if documents.isEmpty():
+        return warehouse
+    profiles = to_gold(write_silver(documents, warehouse, predictor, whole_files))
     if save_mode == "overwrite":
         warehouse.gold.overwrite(profiles)
     elif save_mode == "append" or warehouse.gold.is_new():
-        warehouse.gold.replace_batches(profiles, [batch_id])
+        warehouse.gold.replace_batches(profiles)
     return warehouse
 
 

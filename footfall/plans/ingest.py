@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from footfall.plans.warehouse import FILE_FIELDS, Intake
 from footfall.scratch import materialize
+from footfall.session import side_by_side
 from footfall.sources.feed import parse_feed
 from footfall.sources.tables import BatchTable, KeyedTable
-from footfall.sources.uploads import ARCHIVE, BAD_ARCHIVE, FILE_KEY, archive_members, screen, text_files
+from footfall.sources.uploads import BAD_ARCHIVE, FILE_KEY, archive_members, screen, text_files, unreadable_archives
 
 OBJECT_NAME = ["batch_id", "file_name"]
 
@@ -19,34 +20,28 @@ OBJECT_NAME = ["batch_id", "file_name"]
 def land(uploads: DataFrame, intake: Intake) -> DataFrame:
     """Keep the exact bytes of accepted uploads, quarantine the others, and return the accepted ones."""
     screened = materialize(screen(uploads))
-    accepted = screened.where(F.col("reason").isNull())
-    intake.landing.append_missing(accepted)
-    intake.quarantine.append_missing(screened.where(F.col("reason").isNotNull()))
-    return accepted
-
-
-def extract(accepted: DataFrame, intake: Intake) -> DataFrame:
-    """The single files of accepted uploads. Archives that cannot be read are quarantined."""
-    members = materialize(archive_members(accepted))
-    unreadable = members.where(F.col("status") == BAD_ARCHIVE).select(
-        "upload_id",
-        "batch_id",
-        "received_at",
-        F.col("archive_name").alias("file_name"),
-        F.lit(ARCHIVE).alias("content_type"),
-        F.col("status").alias("reason"),
+    accepted, refused = screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason"))
+    side_by_side(
+        uploads.sparkSession,
+        lambda: intake.landing.append_missing(accepted),
+        lambda: intake.quarantine.append_missing(refused),
     )
-    intake.quarantine.append_missing(unreadable)
-    return text_files(accepted, members)
+    return accepted
 
 
 def ingest(uploads: DataFrame, intake: Intake) -> DataFrame:
-    """Take uploads through landing into bronze, and return their files.
+    """Take uploads through landing into bronze, quarantine unreadable archives, and return the files.
 
     Every zone skips what it already holds, so a rerun adds nothing and completes an interrupted run.
     """
-    files = extract(land(uploads, intake), intake)
-    intake.bronze.append_missing(files)
+    accepted = land(uploads, intake)
+    members = materialize(archive_members(accepted))
+    files = text_files(accepted, members)
+    side_by_side(
+        uploads.sparkSession,
+        lambda: intake.bronze.append_missing(files),
+        lambda: intake.quarantine.append_missing(unreadable_archives(members)),
+    )
     return files
 
 

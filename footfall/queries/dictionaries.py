@@ -12,6 +12,14 @@ from footfall.scratch import fresh_folder
 from footfall.sources.datasets import read_table, table_path
 
 
+def phonemes_to_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stress that the pronouncing lexicon allows for a word, not only that of its first reading."""
+    return dictionary.readings(read_table(spark, data_dir, "pronunciations")).select("word", "stress").distinct()
+
+
+ALL_READINGS_SQL = f"{WORDS} SELECT DISTINCT word, stress FROM readings"
+
+
 def build_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the pronouncing lexicon into a stored dictionary of each word's first reading."""
     built = dictionary.from_pronunciations(read_table(spark, data_dir, "pronunciations"))

@@ -11,10 +11,11 @@ from footfall.functions.text import VOWEL_GROUP
 from footfall.models.phonemes import PhonemeModel, spoken_readings
 from footfall.models.predictors import Predictor, from_function
 from footfall.models.stress import StressModel, SuffixModel, cross_validate
+from footfall.operators import scansion
 from footfall.operators.dictionary import confusion, from_pronunciations
 from footfall.operators.vocabulary import unknown_words
 from footfall.queries import inputs
-from footfall.queries.definitions import DEFAULT_STRESS, TEXTS, WORDS
+from footfall.queries.definitions import DEFAULT_STRESS, MANHATTAN, TEXTS, WORDS, rates_of
 from footfall.scratch import fresh_folder, materialize
 from footfall.sources.datasets import read_table
 
@@ -99,6 +100,22 @@ FROM lexicon l JOIN guesses g USING (word) GROUP BY l.stress, g.stress
 """
 
 
+def guess_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each text's profile rests on guessed words, to tell which profiles a better predictor would move."""
+    return scansion.guess_sensitivity(inputs.bronze(spark, data_dir), inputs.dictionary_and_guesses(spark, data_dir))
+
+
+GUESS_SHIFTS_SQL = f"""{TEXTS}, unaided AS (
+    SELECT doc_id, count(*) FILTER (resolved_by = 'guess') AS n_guessed,
+           string_agg(if(resolved_by = 'guess', '9', stress), '' ORDER BY pos) AS stress
+    FROM resolved GROUP BY doc_id
+)
+SELECT doc_id, n_guessed, {MANHATTAN} AS shift
+FROM (SELECT doc_id, {rates_of("stress")} FROM scanned) a
+JOIN (SELECT doc_id, n_guessed, {rates_of("stress")} FROM unaided) b USING (doc_id)
+"""
+
+
 def _unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_words(inputs.bronze(spark, data_dir), inputs.dictionary(spark, data_dir)).select("word")
 

@@ -22,6 +22,17 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_TEXTS_SQL = f"{TEXTS} SELECT doc_id, clean FROM cleaned"
 
 
+def cleaning_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text after every single cleaning step, to trace why a word was split or lost."""
+    return (
+        distinct_documents(inputs.bronze(spark, data_dir))
+        .select("doc_id", text.mark_lines("text").alias("lines_marked"))
+        .withColumn("separators_split", text.split_separators("lines_marked"))
+        .withColumn("letters_kept", text.keep_letters("separators_split"))
+        .withColumn("possessives_dropped", text.drop_possessives("letters_kept"))
+    )
+
+
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's tokens in order, as written and without edge apostrophes."""
     return scansion.tokenize(inputs.bronze(spark, data_dir).select("doc_id", "text"))

@@ -9,6 +9,15 @@ from footfall.queries import inputs
 from footfall.queries.definitions import TEXTS
 
 
+def filter_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a word that the dictionary lacks occurs, so that an editor can look it up in context."""
+    unknown = vocabulary.unknown_tokens(inputs.bronze(spark, data_dir), inputs.dictionary(spark, data_dir))
+    return unknown.select("doc_id", "pos", "word")
+
+
+UNKNOWN_TOKENS_SQL = f"{TEXTS} SELECT doc_id, pos, word FROM unknowns"
+
+
 def unknown_sets(spark: SparkSession, data_dir: str, min_words: int = 2) -> DataFrame:
     """Each text's words that the dictionary lacks, as the work list for a predictor."""
     return vocabulary.unknown_sets(inputs.bronze(spark, data_dir), inputs.dictionary(spark, data_dir), min_words)

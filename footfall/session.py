@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A megabyte of text is a second of scansion, so even small shuffle outputs are worth sharing out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Let Spark delete checkpoint files once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,7 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 Result = TypeVar("Result")
 
@@ -40,8 +42,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores, as it may sit in one row group. A large one is left in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimate < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return rows.repartition(cores) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

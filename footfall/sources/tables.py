@@ -59,17 +59,13 @@ class Table(ABC):
             return self.read()
         return self.read(self._folders_of(rows))
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows whose key is not stored."""
-        return rows.join(self.near(rows).select(*self.key), list(self.key), "left_anti")
-
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be new."""
         self._write(rows, "append")
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored, so that repeating the call adds nothing."""
-        self.append(self.missing(rows))
+        self.append(rows.join(self.near(rows).select(*self.key), list(self.key), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows, replacing those with the same key."""
@@ -79,11 +75,11 @@ class Table(ABC):
         rows = materialize(self._conform(rows))
         if folders := self._folders_of(rows):
             kept = self.read(folders).join(rows.select(*self.key), list(self.key), "left_anti")
-            self._write(kept.unionByName(rows), "overwrite", partitionOverwriteMode="dynamic")
+            self._write(kept.unionByName(rows), "overwrite")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._write(rows, "overwrite", scope="static")
 
     @abstractmethod
     def _new_layout(self) -> str:
@@ -110,16 +106,13 @@ class Table(ABC):
         return {row[0] for row in rows.select(self._folder()).distinct().collect()}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
-
-    def _clear(self, layout: str, folder: str) -> None:
-        nothing = no_rows(self.spark, self.schema)
-        write_rows(nothing, f"{self.path}/{layout}={folder}", self.format, "overwrite", options=self.options)
+        schema = StructType.fromDDL(self.schema)
+        return rows.select(schema.names).to(schema)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        layout = self._layout()
+    def _write(self, rows: DataFrame, mode: str, scope: str = "dynamic") -> None:
+        layout, options = self._layout(), {**self.options, "partitionOverwriteMode": scope}
         placed = self._conform(rows).withColumn(layout, self._folder_in(layout))
-        write_rows(placed, self.path, self.format, mode, [layout], {**self.options, **options}, self._sort_order())
+        write_rows(placed, self.path, self.format, mode, [layout], options, self._sort_order())
 
 
 class KeyedTable(Table):
@@ -143,11 +136,12 @@ class BatchTable(Table):
     def create(self) -> None:
         """Give a table without rows one empty file, so that other tools can find its schema."""
         if self.is_new():
-            self._clear(self._layout(), UNDATED)
+            folder = f"{self.path}/{self._layout()}={UNDATED}"
+            write_rows(no_rows(self.spark, self.schema), folder, self.format, options=self.options)
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The stored rows of one batch."""
-        return self.near(self._as_rows([batch_id]))
+        return self.near(self.spark.range(1, numPartitions=1).select(F.lit(batch_id).alias("batch_id")))
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the folders, and in the range of batches, that ``rows`` touch."""
@@ -159,48 +153,32 @@ class BatchTable(Table):
         folders, firsts, lasts = zip(*spans)
         return self.read(folders).where(F.col("batch_id").between(min(firsts), max(lasts)))
 
-    def replace_batches(self, rows: DataFrame, batch_ids: Sequence[str] = ()) -> DataFrame:
+    def replace_batches(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of their batches, and return them without their lineage.
 
-        A batch in ``batch_ids`` is emptied if it has no rows. A new batch is appended and one that is
-        already stored just so is skipped; only a batch that changed has its folder written again.
+        A new batch is appended and one that is already stored just so is skipped; only a batch that
+        changed has its folder written again. A batch that is not among the rows is never touched.
         """
         if self.is_new():
             self.append(rows)
             return self.read()
-        rows = materialize(self._conform(rows))
-        wanted = _digests(rows, "wanted").join(self._as_rows(batch_ids), "batch_id", "full")
-        changes = materialize(
-            wanted.join(_digests(self.near(wanted), "stored"), "batch_id", "left").where(
-                ~F.col("wanted").eqNullSafe(F.col("stored"))
-            )
-        )
-        folder = self._folder()
-        outdated = dict(changes.groupBy(folder).agg(F.count("stored") > 0).collect())
-        if outdated:
-            batches = changes.select("batch_id")
-            incoming = lookup(rows, batches, ["batch_id"], "inner")
-            stale = [name for name, has_old_rows in outdated.items() if has_old_rows]
-            if stale:
-                self._rewrite(stale, batches, incoming.where(folder.isin(stale)))
-            if len(stale) < len(outdated):
-                self.append(incoming.where(~folder.isin(stale)))
+        rows, folder = materialize(self._conform(rows)), self._folder()
+        compared = _digests(rows, "wanted").join(_digests(self.near(rows), "stored"), "batch_id", "left")
+        changes = materialize(compared.where(~F.col("wanted").eqNullSafe(F.col("stored"))))
+        touched = dict(changes.groupBy(folder).agg(F.count("stored") > 0).collect())
+        if not touched:
+            return rows
+
+        batches = changes.select("batch_id", F.lit(True).alias("changed"))
+        incoming = lookup(rows, batches, ["batch_id"], "inner")
+        stale = [name for name, holds_old_rows in touched.items() if holds_old_rows]
+        if stale:
+            kept = lookup(self.read(stale), batches, ["batch_id"]).where(F.isnull("changed"))
+            self._write(kept.unionByName(incoming.where(folder.isin(stale))), "overwrite")
+        if len(stale) < len(touched):
+            self.append(incoming.where(~folder.isin(stale)))
         return rows
 
-    def _rewrite(self, folders: list[str], batches: DataFrame, incoming: DataFrame) -> None:
-        """Write the folders again, with ``incoming`` in place of what they hold of ``batches``."""
-        marked = lookup(self.read(folders), batches.withColumn("replaced", F.lit(True)), ["batch_id"])
-        content = marked.where(F.col("replaced").isNull()).drop("replaced").unionByName(incoming)
-        emptied, layout = set(folders) - self._folders_of(content), self._layout()
-        self._write(content, "overwrite", partitionOverwriteMode="dynamic")
-        # A dynamic overwrite passes over a folder that gets no row.
-        for name in emptied:
-            self._clear(layout, name)
-
-    def _as_rows(self, batch_ids: Sequence[str]) -> DataFrame:
-        listed = F.lit(sorted(set(batch_ids))).cast("array<string>")
-        return self.spark.range(0, 1, 1, 1).select(F.explode(listed).alias("batch_id"))
-
     def _new_layout(self) -> str:
         usual = "day" if self.spark.sparkContext.defaultParallelism >= DAILY_FROM_CORES else "month"
         period = self.spark.conf.get(PERIOD_SETTING, usual)

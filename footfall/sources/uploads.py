@@ -55,6 +55,19 @@ def archive_members(accepted: DataFrame, with_content: bool = True) -> DataFrame
     return members.withColumn("file_name", base_name("member_path")).withColumn("status", status)
 
 
+def unreadable_archives(members: DataFrame) -> DataFrame:
+    """The archives among ``members`` that could not be read, described like refused uploads."""
+    return members.where(F.col("status") == BAD_ARCHIVE).select(
+        "upload_id",
+        "batch_id",
+        "received_at",
+        F.col("archive_name").alias("file_name"),
+        F.lit(ARCHIVE).alias("content_type"),
+        F.col("status").alias("reason"),
+        F.lit(None).cast("string").alias("body"),
+    )
+
+
 def text_files(accepted: DataFrame, members: DataFrame) -> DataFrame:
     """Plain uploads, as member 0, and archive members in one table, without sidecars."""
     plain = accepted.where(F.col("content_type") == PLAIN_TEXT).withColumns(

@@ -85,6 +85,12 @@ def test_a_batch_without_files_gives_no_rows(run):
     assert run(FIRST, {}, predictor=stress_everything).read().isEmpty()
 
 
+@pytest.mark.parametrize("save_mode", ["append", "overwrite"])
+def test_results_outlive_their_source_files(run, tmp_path, save_mode):
+    run(FIRST, {"1.txt": "the cat"})
+    assert rows_of(run(FIRST, {}, source=str(tmp_path / "elsewhere"), save_mode=save_mode).read(), "doc_id") == [(1,)]
+
+
 @pytest.mark.parametrize("wrong", [{"gold": ""}, {"silver": None}, {"save_mode": "merge"}, {"input_format": "pdf"}])
 def test_a_wrong_call_is_refused_before_anything_is_written(run, tmp_path, wrong):
     before = data_files(tmp_path)

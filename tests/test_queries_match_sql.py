@@ -29,12 +29,14 @@ SPECIFIED = {
     scansion.line_scansion: scansion.SCANNED_LINES_SQL,
     scansion.find_lines: scansion.PENTAMETER_LINES_SQL,
     scansion.dominant_meter: scansion.DOMINANT_METER_SQL,
+    dictionaries.phonemes_to_stress: dictionaries.ALL_READINGS_SQL,
     dictionaries.build_dictionary: dictionaries.LEXICON_STRESSES_SQL,
     dictionaries.compact_dictionary: dictionaries.ENTRIES_SQL,
     dictionaries.parse_predictions: dictionaries.PARSED_PREDICTIONS_SQL,
     dictionaries.dictionary_union: dictionaries.ENTRIES_AND_GUESSES_SQL,
     dictionaries.dictionary_upsert: dictionaries.MERGED_ENTRIES_SQL,
     dictionaries.grow_dictionary: dictionaries.ADDED_WORDS_SQL,
+    vocabulary.filter_unknown: vocabulary.UNKNOWN_TOKENS_SQL,
     vocabulary.unknown_sets: vocabulary.UNKNOWN_SETS_SQL,
     vocabulary.top_unknown_words: vocabulary.TOP_UNKNOWN_WORDS_SQL,
     vocabulary.dictionary_conflicts: vocabulary.CONFLICTS_SQL,
@@ -44,6 +46,7 @@ SPECIFIED = {
     prediction.predict_custom: prediction.FIRST_VOWEL_GUESSES_SQL,
     prediction.stress_model_holdout: prediction.SUFFIX_ACCURACY_SQL,
     prediction.prediction_audit: prediction.GUESS_CONFUSION_SQL,
+    prediction.guess_sensitivity: prediction.GUESS_SHIFTS_SQL,
     rhythm.pattern_rate: rhythm.IAMBIC_RUN_RATES_SQL,
     rhythm.profile_patterns: rhythm.CLASSICAL_RATES_SQL,
     rhythm.rolling_profile: rhythm.STRETCH_RATES_SQL,

@@ -4,6 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from footfall.operators.dictionary import entries
@@ -47,9 +48,16 @@ def test_a_new_batch_is_appended_and_an_unchanged_one_is_not_written(spark, tabl
     assert data_files(table.path) > before and table.read().count() == 5
 
 
-def test_a_named_batch_without_rows_is_emptied(spark, table):
-    table.replace_batches(frame(spark), [MARCH, APRIL, "20250101000000"])
-    assert rows_of(table.read()) == [(3, MARCH_LATER, "1")]
+def test_replacing_with_no_rows_changes_nothing(spark, table):
+    before = data_files(table.path)
+    table.replace_batches(frame(spark))
+    table.upsert(frame(spark))
+    assert data_files(table.path) == before
+
+
+def test_rows_that_lack_a_column_are_refused(spark, table):
+    with pytest.raises(AnalysisException):
+        table.append(frame(spark, (9, MARCH, "0")).drop("stress"))
 
 
 def test_reading_one_batch_prunes_folders_and_pushes_the_filter_down(table):
