@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
-from footfall.scratch import materialize
+from footfall.scratch import materialize, measure
 
 TASK_EDGES = 1_000_000
 
@@ -24,8 +24,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """
     merges = []
     while True:
-        edges = materialize(_to_stars(edges, task_edges))
-        if edges.count() <= task_edges:
+        edges, n_edges = measure(_to_stars(edges, task_edges), F.count("*"))
+        if n_edges <= task_edges:
             break
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         for end in ("a", "b"):

@@ -15,7 +15,7 @@ from footfall.operators.joins import TILE_ROWS, lookup, tiled_pairs
 from footfall.operators.ordering import at_most, running
 from footfall.operators.profiles import by_foot
 from footfall.operators.statistics import per_foot
-from footfall.scratch import materialize
+from footfall.scratch import measure
 from footfall.session import shuffle_partitions
 
 # With this many pairs, an estimated share has a standard error below 0.001.
@@ -50,8 +50,8 @@ def to_references(profiles: DataFrame, references: DataFrame, bundle_rows: int =
     several bundles, profiles are also hashed into strips, so that no task meets all of them.
     """
     labels = [name for name in references.columns if name not in ("doc_id", *FEET)]
-    references = materialize(references.withColumnRenamed("doc_id", "reference_id"))
-    n_bundles = max(1, math.ceil(references.count() / bundle_rows))
+    references, n = measure(references.withColumnRenamed("doc_id", "reference_id"), F.count("*"))
+    n_bundles = max(1, math.ceil(n / bundle_rows))
     bundles = references.groupBy(F.pmod(F.hash(*references.columns), n_bundles).alias("bundle")).agg(
         F.collect_list(F.struct("*")).alias("references")
     )
@@ -76,9 +76,10 @@ def matrix_summary(profiles: DataFrame) -> DataFrame:
     rates. It is also the greatest of the signed sums of differences, so the farthest profile is an
     extreme of one of 16 signed sums of the rates.
     """
-    profiles, directions = materialize(profiles.select("doc_id", *FEET)), _signed_sums()
-    least, greatest = profiles.agg(F.array(*map(F.min, directions)), F.array(*map(F.max, directions))).first()
-    farthest = F.greatest(*[span for own, low, high in zip(directions, least, greatest) for span in (own - low, high - own)])
+    directions = _signed_sums()
+    extremes = F.array(*map(F.min, directions)), F.array(*map(F.max, directions))
+    profiles, least, greatest = measure(profiles.select("doc_id", *FEET), *extremes)
+    spans = [F.greatest(own - low, high - own) for own, low, high in zip(directions, least, greatest)]
 
     rate, n_below, sum_below = F.col("rate"), F.col("n_at_most"), F.col("sum_at_most")
     to_lower = rate * n_below - sum_below
@@ -88,7 +89,7 @@ def matrix_summary(profiles: DataFrame) -> DataFrame:
         at_most(by_foot(profiles, "doc_id"), "foot", "rate")
         .groupBy("doc_id")
         .agg(F.sum(F.try_divide(to_lower + to_higher, F.col("n_all") - 1)).alias("mean"), *per_foot("rate"))
-        .withColumn("max_distance", F.when(mean.isNotNull(), farthest))
+        .withColumn("max_distance", F.when(mean.isNotNull(), F.greatest(*spans)))
         # Rounding noise in the sums must not take the mean outside its bounds.
         .select("doc_id", F.least(F.abs(mean), "max_distance").alias("mean_distance"), "max_distance")
     )
@@ -104,8 +105,9 @@ def distribution(
     """
     shuffled = profiles.select(F.lit(0).alias("ring"), F.xxhash64("doc_id").alias("lot"), "doc_id", *FEET)
     seated = running(shuffled, ["ring"], ["lot", "doc_id"], {"seat": F.lit(1)})
-    seated = materialize(seated.select("seat", F.struct(*FEET).alias("a")))
-    n = max(seated.count(), 2)
+    seated, n = measure(seated.select("seat", F.struct(*FEET).alias("a")), F.count("*"))
+    # A lone profile's neighbour is then an empty seat.
+    n = max(n, 2)
     steps = _each_below(min(math.ceil(pairs / n), n - 1))
     partners = seated.select("seat", F.col("a").alias("b"), steps.alias("step"))
     partners = partners.select(((F.col("seat") + F.col("step")) % n + 1).alias("seat"), "b")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from footfall.functions.vectors import total
-from footfall.scratch import materialize
+from footfall.scratch import materialize, measure
 from footfall.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.footfall.broadcastBytes"
@@ -51,8 +51,8 @@ def lookup(
     """
     on = list(on)
     limit = broadcast_limit(rows.sparkSession)
-    table = materialize(table)
-    if (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= limit:
+    table, size = measure(table, F.sum(row_bytes(table)))
+    if (size or 0) <= limit:
         return rows.join(F.broadcast(table), on, how)
 
     sampled = sample(HOT_KEY_SAMPLE) if sample else rows.sample(HOT_KEY_SAMPLE, seed=0)

@@ -17,7 +17,7 @@ from footfall.operators.landmarks import draw_landmarks, draw_per_group, weighte
 from footfall.operators.profiles import with_features
 from footfall.operators.scaling import NORMS, LandmarkMap, principal_axes
 from footfall.operators.statistics import covariance_matrix, moments
-from footfall.scratch import materialize
+from footfall.scratch import materialize, measure
 from footfall.session import shuffle_partitions, spread
 
 LANDMARKS = 384
@@ -97,10 +97,11 @@ def embed_groups(profiles: DataFrame, by: str = "batch_id", landmarks: int = LAN
     """
     points = with_features(profiles).select("doc_id", by, "title", "features")
     sizes = points.groupBy(by).count().where(F.col("count") > landmarks)
-    sized = materialize(lookup(points, sizes, [by]))
-    placed = _scale_whole(sized.where(F.col("count").isNull()).drop("count"), by)
-    large = sized.where(F.col("count").isNotNull())
-    return placed if large.isEmpty() else placed.unionByName(_scale_in_parcels(large, by, landmarks))
+    sized, n_in_large = measure(lookup(points, sizes, [by]), F.count("count"))
+    placed = _scale_whole(sized.where(F.isnull("count")), by)
+    if n_in_large:
+        placed = placed.unionByName(_scale_in_parcels(sized.where(F.isnotnull("count")), by, landmarks))
+    return placed
 
 
 def _scale_whole(points: DataFrame, by: str) -> DataFrame:

@@ -13,7 +13,7 @@ from footfall.operators.components import connected_components
 from footfall.operators.joins import lookup
 from footfall.operators.ordering import running, top_per_group
 from footfall.operators.proximity import nearest_candidates, pairs_within
-from footfall.scratch import materialize
+from footfall.scratch import materialize, measure
 
 # How many vectors of a grid box are compared with other boxes at first.
 BOX_DELEGATES = 3
@@ -73,11 +73,12 @@ def families(points: DataFrame, radius: float, cell_points: int | None = None) -
     members = materialize(lookup(boxed, first_in_box, ["box"], "inner").drop("box"))
 
     vectors = members.select(F.col("node").alias("doc_id"), "features").distinct()
-    ranked = materialize(top_per_group(vectors, ["doc_id"], ["features"], BOX_DELEGATES + 1))
     delegate = F.col("rank") <= BOX_DELEGATES
+    ranked = top_per_group(vectors, ["doc_id"], ["features"], BOX_DELEGATES + 1)
+    ranked, n_crowded_boxes = measure(ranked, F.count_if(~delegate))
     members = _merge(members, pairs_within(ranked.where(delegate).drop("rank"), radius, cell_points))
 
-    if not ranked.where(~delegate).isEmpty():
+    if n_crowded_boxes:
         members = _number_by_size(members)
         vectors = materialize(members.select(F.col("node").alias("doc_id"), "features").distinct())
         members = _merge(members, pairs_within(vectors, radius, cell_points, shared_ids=True))

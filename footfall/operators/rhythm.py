@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.meter import BARRIER, FEET, Patterns, beats_only, count_matches, grams_of, rate_columns
 from footfall.functions.text import LINE_MARKER, matches_whole
-from footfall.scratch import materialize
+from footfall.scratch import measure
 
 # Feet that a whole line can be built from; a line of spondees has no meter.
 LINE_FEET = ("anapest", "dactyl", "iamb", "trochee")
@@ -103,12 +103,12 @@ def regularity(silver: DataFrame) -> DataFrame:
 
 def gram_shares(silver: DataFrame, by: str, size: int = 4) -> DataFrame:
     """Each group's rhythms of ``size`` syllables, with their ``share`` and their ``lift`` over the corpus."""
-    per_group = _gram_counts(silver, size, by).groupBy(by, "gram")
-    # A group has at most 3**size rows, and so has the table of overall shares.
-    counts = materialize(per_group.agg(F.sum("count").alias("n_occurrences"), F.count("*").alias("n_docs")))
     n = F.col("n_occurrences")
+    per_group = _gram_counts(silver, size, by).groupBy(by, "gram")
+    counts = per_group.agg(F.sum("count").alias("n_occurrences"), F.count("*").alias("n_docs"))
+    counts, everything = measure(counts, F.sum(n))
+    # A group has at most 3**size rows, and so has the table of overall counts.
     overall = counts.groupBy("gram").agg(F.sum(n).alias("n_overall"))
-    everything = counts.agg(F.sum(n)).scalar()
     return (
         counts.withColumn("share", n / F.sum(n).over(Window.partitionBy(by)))
         .join(overall, "gram")

@@ -16,7 +16,7 @@ from footfall.functions.vectors import total
 from footfall.operators.dictionary import conflicts
 from footfall.operators.joins import lookup
 from footfall.operators.scansion import DOCUMENT_KEY, explode_tokens, look_up_tokens, tokenize
-from footfall.scratch import materialize
+from footfall.scratch import materialize, measure
 from footfall.session import spread
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
@@ -51,7 +51,7 @@ def unknown_sets(
 
 def top_unknown_words(documents: DataFrame, dictionary: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` missing words that would resolve the most tokens, with the running share they resolve."""
-    usage = materialize(_usage(unknown_tokens(documents, dictionary)))
+    usage, n_unknown = measure(_usage(unknown_tokens(documents, dictionary)), F.sum("n_tokens"))
     order = [F.desc("n_tokens"), "word"]
     leaders = Window.orderBy(*order)
     return (
@@ -62,9 +62,8 @@ def top_unknown_words(documents: DataFrame, dictionary: DataFrame, k: int = 100)
             "word",
             "n_tokens",
             "n_docs",
-            F.sum("n_tokens").over(leaders).alias("cumulative_share"),
+            (F.sum("n_tokens").over(leaders) / n_unknown).alias("cumulative_share"),
         )
-        .withColumn("cumulative_share", F.col("cumulative_share") / usage.agg(F.sum("n_tokens")).scalar())
     )
 
 

@@ -17,7 +17,7 @@ from footfall.operators.scansion import to_gold, to_silver
 from footfall.operators.vocabulary import unknown_words
 from footfall.plans.ingest import ingest
 from footfall.plans.warehouse import Intake, Warehouse
-from footfall.scratch import materialize
+from footfall.scratch import materialize, measure
 from footfall.sources import uploads as upload_source
 from footfall.sources import web
 from footfall.sources.dictionary import DictionaryTable
@@ -60,12 +60,12 @@ def catch_up(
         analyze(documents, warehouse, predictor, line_barriers)
         return
     keys = documents.select(*key, "batch_id")
-    unfinished = materialize(
+    unfinished = (
         keys.dropDuplicates(key)
         .join(gold.near(keys).select(key), key, "left_anti")
         .join(silver.near(keys).select(*key, F.lit(True).alias("in_silver")), key, "left")
     )
-    n_unfinished, n_in_silver = unfinished.agg(F.count("*"), F.count("in_silver")).first()
+    unfinished, n_unfinished, n_in_silver = measure(unfinished, F.count("*"), F.count("in_silver"))
     if n_in_silver:
         halfway = unfinished.where("in_silver")
         gold.append(to_gold(lookup(silver.near(halfway), halfway.select(key), key, "inner"), key))

@@ -12,7 +12,7 @@ from footfall.models.predictors import Predictor
 from footfall.operators.scansion import to_gold
 from footfall.plans.analyze import write_silver
 from footfall.plans.warehouse import Warehouse
-from footfall.scratch import materialize
+from footfall.scratch import measure
 from footfall.sources.files import lower_keys, read_documents, read_texts
 from footfall.sources.formats import check_save_mode, exists, no_rows
 
@@ -59,8 +59,8 @@ def run_batch(
     options = lower_keys(reader_options)
     whole_files = str(options.pop("wholetext", True)).lower() == "true"
     # The texts are read twice, and opening many small files is the slow part.
-    documents = materialize(read_batch(spark, source, batch_id, input_format, options))
-    if documents.isEmpty():
+    documents, n_documents = measure(read_batch(spark, source, batch_id, input_format, options), F.count("*"))
+    if not n_documents:
         return warehouse
     profiles = to_gold(write_silver(documents, warehouse, predictor, whole_files))
     if save_mode == "overwrite":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.operators.dictionary import STORED, compare, entries
 from footfall.operators.scansion import rescan, to_gold
 from footfall.plans.warehouse import DOCUMENT_KEY_FIELDS, GOLD_FIELDS, Warehouse
-from footfall.scratch import materialize
+from footfall.scratch import materialize, measure
 from footfall.sources.dictionary import DictionaryTable, read_dictionary
 from footfall.sources.formats import exists, read_rows
 from footfall.sources.tables import KeyedTable
@@ -33,8 +33,8 @@ def upsert_dictionary(dictionary: DictionaryTable, source: DataFrame) -> DataFra
     Guesses need no rewrite, because a supplied entry outranks them.
     """
     supplied = entries(dictionary.read().where(F.col("origin") == STORED))
-    outcome = materialize(compare(supplied, source))
-    if not outcome.where(F.col("action").isin("inserted", "updated")).isEmpty():
+    outcome, n_changes = measure(compare(supplied, source), F.count_if(F.col("action").isin("inserted", "updated")))
+    if n_changes:
         dictionary.replace_supplied(outcome)
     return outcome
 

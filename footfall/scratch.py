@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,3 +36,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measure(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The materialized rows, followed by the values of small aggregates that are observed in the same pass.
+
+    The values are taken from the finished plan. An ``Observation`` would wait for a listener event,
+    which a busy cluster is allowed to drop.
+    """
+    named = F.struct(*[aggregate.alias(str(index)) for index, aggregate in enumerate(aggregates)])
+    observed = rows.observe("measures", F.to_json(named, {"ignoreNullFields": "false"}))
+    stored = materialize(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply("measures").getString(0)
+    return stored, *json.loads(values).values()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.joins import lookup
-from footfall.scratch import materialize
+from footfall.scratch import measure
 from footfall.sources.formats import list_names, no_rows, read_rows, write_rows
 
 PERIOD_SETTING = "spark.footfall.layout.period"
@@ -57,7 +57,7 @@ class Table(ABC):
         """The stored rows that could share a key with ``rows``; other folders are not even listed."""
         if self.is_new():
             return self.read()
-        return self.read(self._folders_of(rows))
+        return self.read({row[0] for row in rows.select(self._folder()).distinct().collect()})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be new."""
@@ -72,8 +72,8 @@ class Table(ABC):
         if self.is_new():
             self.append(rows)
             return
-        rows = materialize(self._conform(rows))
-        if folders := self._folders_of(rows):
+        rows, folders = measure(self._conform(rows), F.collect_set(self._folder()))
+        if folders:
             kept = self.read(folders).join(rows.select(*self.key), list(self.key), "left_anti")
             self._write(kept.unionByName(rows), "overwrite")
 
@@ -102,9 +102,6 @@ class Table(ABC):
     def _folder(self) -> Column:
         return self._folder_in(self._layout())
 
-    def _folders_of(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self._folder()).distinct().collect()}
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
         return rows.select(schema.names).to(schema)
@@ -145,13 +142,7 @@ class BatchTable(Table):
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the folders, and in the range of batches, that ``rows`` touch."""
-        if self.is_new():
-            return self.read()
-        spans = rows.groupBy(self._folder()).agg(F.min("batch_id"), F.max("batch_id")).collect()
-        if not spans:
-            return self.read(())
-        folders, firsts, lasts = zip(*spans)
-        return self.read(folders).where(F.col("batch_id").between(min(firsts), max(lasts)))
+        return self.read() if self.is_new() else self._read_extent(*rows.agg(*self._extent()).first())
 
     def replace_batches(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of their batches, and return them without their lineage.
@@ -162,16 +153,19 @@ class BatchTable(Table):
         if self.is_new():
             self.append(rows)
             return self.read()
-        rows, folder = materialize(self._conform(rows)), self._folder()
-        compared = _digests(rows, "wanted").join(_digests(self.near(rows), "stored"), "batch_id", "left")
-        changes = materialize(compared.where(~F.col("wanted").eqNullSafe(F.col("stored"))))
-        touched = dict(changes.groupBy(folder).agg(F.count("stored") > 0).collect())
+        folder = self._folder()
+        rows, *extent = measure(self._conform(rows), *self._extent())
+        compared = _digests(rows, "wanted").join(_digests(self._read_extent(*extent), "stored"), "batch_id", "left")
+        changes, touched, stale = measure(
+            compared.where(~F.col("wanted").eqNullSafe(F.col("stored"))),
+            F.collect_set(folder),
+            F.collect_set(F.when(F.isnotnull("stored"), folder)),
+        )
         if not touched:
             return rows
 
         batches = changes.select("batch_id", F.lit(True).alias("changed"))
         incoming = lookup(rows, batches, ["batch_id"], "inner")
-        stale = [name for name, holds_old_rows in touched.items() if holds_old_rows]
         if stale:
             kept = lookup(self.read(stale), batches, ["batch_id"]).where(F.isnull("changed"))
             self._write(kept.unionByName(incoming.where(folder.isin(stale))), "overwrite")
@@ -179,6 +173,13 @@ class BatchTable(Table):
             self.append(incoming.where(~folder.isin(stale)))
         return rows
 
+    def _extent(self) -> list[Column]:
+        """Aggregates for the folders, of which the calendar allows only so many, and the first and last batch."""
+        return [F.collect_set(self._folder()), F.min("batch_id"), F.max("batch_id")]
+
+    def _read_extent(self, folders: Collection[str], first: str | None, last: str | None) -> DataFrame:
+        return self.read(folders).where(F.col("batch_id").between(first, last))
+
     def _new_layout(self) -> str:
         usual = "day" if self.spark.sparkContext.defaultParallelism >= DAILY_FROM_CORES else "month"
         period = self.spark.conf.get(PERIOD_SETTING, usual)
