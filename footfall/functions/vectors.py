@@ -54,5 +54,5 @@ def both_distances(a: Vector, b: Vector) -> list[Column]:
 
 
 def comparable(distance: str) -> Column:
-    """A distance rounded for ordering and for comparison with a radius; ``round`` would take a slow decimal detour."""
+    """A distance cut to ``DECIMALS``, half up, for ordering and for comparison with a radius."""
     return F.floor(F.col(distance) * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS

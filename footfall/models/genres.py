@@ -82,7 +82,8 @@ class VerseModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> VerseModel:
         """Learn from rows with ``features`` and ``is_poetry``. Without both kinds, all texts score alike."""
-        labelled = examples.select(array_to_vector(F.col("features")).alias("features"), F.col("is_poetry").cast("double").alias("label"))
+        features = array_to_vector(F.col("features")).alias("features")
+        labelled = examples.select(features, F.col("is_poetry").cast("double").alias("label"))
         share = labelled.agg(F.avg("label")).first()[0]
         if share in (None, 0.0, 1.0):
             return cls([0.0] * len(VERSE_PATTERNS), 0.5 if share is None else share)

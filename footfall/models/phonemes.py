@@ -54,9 +54,9 @@ class PhonemeModel:
         stressed = self.stress.predict(words).drop("level")
         runs = apply_rules(_runs(stressed), _contexts(), self.sounds).withColumnRenamed("answer", "sound")
 
-        known = F.col("sound").isNotNull()
-        letters = F.when(~known, F.regexp_extract_all("letters", F.lit(GRAPHEME), 0))
-        pieces = runs.select(*words.columns, "run_no", "sound", F.posexplode_outer(letters).alias("piece_no", "letters"))
+        graphemes = F.when(F.isnull("sound"), F.regexp_extract_all("letters", F.lit(GRAPHEME), 0))
+        unseen = F.posexplode_outer(graphemes).alias("piece_no", "letters")
+        pieces = runs.select(*words.columns, "run_no", "sound", unseen)
         alone = self.sounds.where(F.col("level") == len(_contexts()) - 1).select("context", "answer")
         spelled = lookup(pieces.withColumn("context", _contexts()[-1]), alone, ["context"])
 

@@ -19,6 +19,14 @@ GUESSED = "guessed"
 # How a pronouncing lexicon numbers further readings of a word, as in READ(1).
 VARIANT_ENDING = r"\(([0-9]+)\)\z"
 
+# The four ways to write a word, as in tis, 'tis, o' and 'n', each with the SQL test that raw is word written so.
+WRITTEN_FORMS = {
+    "plain": "raw = word",
+    "opened": "raw = chr(39) || word",
+    "closed": "raw = word || chr(39)",
+    "quoted": "raw = chr(39) || word || chr(39)",
+}
+
 
 def is_guess(dictionary: DataFrame) -> Column:
     """Whether a row of the dictionary was guessed rather than supplied."""
@@ -60,34 +68,21 @@ def entries(dictionary: DataFrame) -> DataFrame:
 def by_bare_word(dictionary: DataFrame) -> DataFrame:
     """The dictionary keyed so that one join answers every question about a token.
 
-    A bare word can be written in four ways. Its row holds the entry for each of them (``plain``,
-    ``leading`` for 'tis, ``trailing`` for o', ``quoted`` for 'n') and its ``guess``.
+    A bare word's row holds the entry for each of its ``WRITTEN_FORMS``, and its ``guess``.
     """
-    guessed, stress = F.col("guessed"), F.col("stress")
     written = usable_rows(dictionary).select(
         F.col("word").alias("raw"),
         bare_word(F.col("word")).alias("word"),
         "stress",
         is_guess(dictionary).alias("guessed"),
     )
-    forms = written_forms()
+    columns = {form: f"{test} AND NOT guessed" for form, test in WRITTEN_FORMS.items()}
+    columns["guess"] = "raw = word AND guessed"
     return written.groupBy("word").agg(
-        *[F.min(F.when(test & ~guessed, stress)).alias(form) for form, test in forms.items()],
-        F.min(F.when(forms["plain"] & guessed, stress)).alias("guess"),
+        *[F.expr(f"min(stress) FILTER (WHERE {test}) AS {name}") for name, test in columns.items()]
     )
 
 
-def written_forms() -> dict[str, Column]:
-    """For each way of writing a word, the test that the column ``raw`` is ``word`` written that way."""
-    raw, word, mark = F.col("raw"), F.col("word"), F.lit("'")
-    return {
-        "plain": raw == word,
-        "leading": raw == F.concat(mark, word),
-        "trailing": raw == F.concat(word, mark),
-        "quoted": raw == F.concat(mark, word, mark),
-    }
-
-
 def conflicts(dictionary: DataFrame) -> DataFrame:
     """Words stored with more than one stress: ``word, stresses``."""
     return (

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from footfall.functions.vectors import total
 from footfall.scratch import materialize, measure
 from footfall.session import shuffle_partitions
 
@@ -27,8 +26,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def row_bytes(rows: DataFrame) -> Column:
     """The size of each row: a slot per column, and the content of those that vary in length."""
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
-    contents = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying]
-    return total([F.lit(8 * len(rows.columns)).cast("bigint"), *contents])
+    contents = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]
+    return F.expr(" + ".join([f"{8 * len(rows.columns)}L", *contents]))
 
 
 def lookup(

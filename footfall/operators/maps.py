@@ -139,7 +139,7 @@ def _place_parcels(parcels: DataFrame, by: str, scale: Callable[..., np.ndarray]
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = [batch[name] for name in ("members", "drawn") if name in batch.column_names]
-            places = [scale(*[pa.RecordBatch.from_struct_array(rows.values) for rows in parcel]) for parcel in zip(*lists)]
+            places = [scale(*map(_as_batch, parcel)) for parcel in zip(*lists)]
             members = batch["members"].flatten()
             group = batch[by].take(np.repeat(np.arange(len(batch)), list(map(len, places))))
             columns = [members.field("doc_id"), group, members.field("title"), *np.concatenate(places).T]
@@ -147,3 +147,7 @@ def _place_parcels(parcels: DataFrame, by: str, scale: Callable[..., np.ndarray]
 
     group_type = parcels.schema[by].dataType.simpleString()
     return parcels.mapInArrow(unpack, f"doc_id BIGINT, {by} {group_type}, title STRING, x DOUBLE, y DOUBLE")
+
+
+def _as_batch(structs: pa.ListScalar) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(structs.values)

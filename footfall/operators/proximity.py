@@ -152,7 +152,7 @@ def nearest_candidates(
 
 
 def _rotated(points: Rows, axes: np.ndarray) -> np.ndarray:
-    """Unlike a BLAS product, this rounds a row the same way wherever it stands, so equal vectors stay equal."""
+    """Unlike a BLAS product, this treats a row the same wherever it stands, so equal vectors stay equal."""
     return np.einsum("ij,jk->ik", as_matrix(points["features"]), axes)
 
 

@@ -15,12 +15,22 @@ from footfall.functions.meter import BARRIER, FEET, Patterns, rate_columns
 from footfall.functions.names import title_of
 from footfall.functions.text import LINE_MARKER, bare_word, lines_of, tokens_in, tokens_of
 from footfall.functions.vectors import manhattan, rates
-from footfall.operators.dictionary import by_bare_word, entries, is_guess, written_forms
-from footfall.operators.joins import lookup
+from footfall.operators.dictionary import WRITTEN_FORMS, by_bare_word, entries, is_guess
+from footfall.operators.joins import broadcast_limit, lookup
+from footfall.session import input_bytes
 
 DOCUMENT_KEY = ("doc_id",)
 PASSAGE_TOKENS = 4096
 
+# The stress that each rule gives a token, or null. The first rule that gives one applies.
+RULES = {
+    "marker": f"if(word = '{LINE_MARKER}', '{BARRIER}', NULL)",
+    "exact": "CASE " + " ".join(f"WHEN {test} THEN {form}" for form, test in WRITTEN_FORMS.items()) + " END",
+    "bare": "plain",
+    "guess": "guess",
+    "unresolved": f"'{BARRIER}'",
+}
+
 Splitter = Callable[[DataFrame], DataFrame]
 
 
@@ -41,32 +51,15 @@ def look_up_tokens(
 ) -> DataFrame:
     """The documents' tokens with their ``stress`` and the rule that gave it, ``resolved_by``.
 
-    The first rule that applies wins: ``marker`` for a line break, ``exact`` for the token as written,
-    ``bare`` for its word, ``guess``, and otherwise ``unresolved``. Markers and unresolved tokens
-    give one barrier each. Pass the document key as ``regroup_by`` if the tokens will be grouped by it.
+    The rule is ``marker`` for a line break, ``exact`` for the token as written, ``bare`` for its word,
+    ``guess`` or ``unresolved``. Pass the document key as ``regroup_by`` if the tokens will be grouped by it.
     """
-    table = by_bare_word(dictionary)
+    table = by_bare_word(_relevant_rows(dictionary, documents, split))
     joined = _join_words(documents, split, table, regroup_by)
-
-    forms = written_forms()
-    as_written = (
-        F.when(forms["plain"], F.col("plain"))
-        .when(forms["leading"], F.col("leading"))
-        .when(forms["trailing"], F.col("trailing"))
-        .otherwise(F.col("quoted"))
-    )
-    rules = {
-        "marker": _barrier_at_marker(),
-        "exact": as_written,
-        "bare": F.col("plain"),
-        "guess": F.col("guess"),
-        "unresolved": F.lit(BARRIER),
-    }
-    return joined.select(
-        *[name for name in joined.columns if name not in (*forms, "guess")],
-        F.coalesce(*rules.values()).alias("stress"),
-        F.coalesce(*[F.when(found.isNotNull(), rule) for rule, found in rules.items()]).alias("resolved_by"),
-    )
+    applied = " ".join(f"WHEN {stress} IS NOT NULL THEN '{rule}'" for rule, stress in RULES.items())
+    return joined.selectExpr(
+        "*", f"coalesce({', '.join(RULES.values())}) AS stress", f"CASE {applied} END AS resolved_by"
+    ).drop(*WRITTEN_FORMS, "guess")
 
 
 def to_silver(
@@ -126,7 +119,7 @@ def rescan(silver: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUME
 
     words = _join_words(silver, split, entries(dictionary).select("word", "stress"), key)
     # Empty pieces add nothing, but keep a text without words in the result.
-    stress = F.coalesce(F.when(F.col("word") == "", ""), _barrier_at_marker(), "stress", F.lit(BARRIER))
+    stress = F.coalesce(F.when(F.col("word") == "", ""), F.expr(RULES["marker"]), "stress", F.lit(BARRIER))
     return _assemble(words.withColumn("stress", stress), key).drop("heading")
 
 
@@ -136,15 +129,20 @@ def to_gold(silver: DataFrame, key: Sequence[str] = DOCUMENT_KEY, patterns: Patt
     return silver.select(*key, "batch_id", title, *rate_columns("stress", patterns))
 
 
+def _relevant_rows(dictionary: DataFrame, documents: DataFrame, split: Splitter) -> DataFrame:
+    """Cut a dictionary that outweighs the documents down to their words, so that a small batch stays cheap."""
+    size = input_bytes(dictionary)
+    if size <= broadcast_limit(documents.sparkSession) or size <= input_bytes(documents):
+        return dictionary
+    spellings = split(documents).select(F.explode(F.array("raw", "word")).alias("word")).distinct()
+    return lookup(dictionary, spellings, ["word"], "inner")
+
+
 def _join_words(documents: DataFrame, split: Splitter, table: DataFrame, home: Sequence[str]) -> DataFrame:
     """Join tokens to a table of words. Sampling documents, not tokens, finds the frequent words cheaply."""
     return lookup(split(documents), table, ["word"], "left", lambda share: split(documents.sample(share, 0)), home)
 
 
-def _barrier_at_marker() -> Column:
-    return F.when(F.col("word") == LINE_MARKER, BARRIER)
-
-
 def _explode_with_heading(rows: DataFrame, tokens: Column, key: Sequence[str]) -> DataFrame:
     """The token rows of each text that has any, after one row whose ``heading`` describes the whole text.
 

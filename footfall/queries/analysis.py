@@ -90,7 +90,8 @@ def uploads_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole path in one run: from base64 uploads through landing, bronze and silver to gold."""
     intake = Intake.under(spark, fresh_folder(spark, "intake"))
     warehouse = inputs.new_warehouse(spark, data_dir, FILE_KEY_FIELDS)
-    analyze_uploads(read_table(spark, data_dir, "uploads"), intake, warehouse, inputs.outside_predictor(spark, data_dir))
+    uploads = read_table(spark, data_dir, "uploads")
+    analyze_uploads(uploads, intake, warehouse, inputs.outside_predictor(spark, data_dir))
     return warehouse.gold.read()
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,17 +37,35 @@ def build_session(name: str = "footfall", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways to split work that is heavy on CPU but too light in bytes for Spark to size."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of what has to be read to compute the rows. It may steer a plan, but bounds nothing."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores, as it may sit in one row group. A large one is left in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return rows.repartition(cores) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if input_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

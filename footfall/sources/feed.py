@@ -10,7 +10,7 @@ from footfall.functions.text import matches_whole
 # A record is one JSON object in which each of these fields is a string.
 RECORD_FIELDS = ("name", "text")
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 JSON_SPACE = r"[ \t\r\n]*+"
 
 

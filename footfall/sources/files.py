@@ -5,30 +5,38 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources.formats import read_rows
 
 LINE_ENDING = r"\r\n|\n|\r"
+COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 def read_texts(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Each non-empty file under a folder as one row: ``doc_id, file_name, path, text``.
 
-    A file named ``<number>.txt`` has that number as its id, any other a hash of its URI. Options go to
-    Spark's text source, and ``encoding`` is honoured too.
+    A file named ``<number>.txt`` has that number as its id, any other a hash of its URI. Compressed files
+    are unpacked. Options go to Spark's file sources, and ``encoding`` is honoured too.
     """
-    options = lower_keys(options)
+    options = {"recursivefilelookup": "true", **lower_keys(options), "wholetext": "true"}
     encoding = options.pop("encoding", None)
-    files = spark.read.format("text").options(**{"recursivefilelookup": True, **options, "wholetext": True})
-    name, uri, text = F.col("_metadata.file_name"), F.col("_metadata.file_path"), F.col("value")
-    number = F.regexp_extract(name, r"\A(0|-?[1-9][0-9]*)\.txt\z", 1).try_cast("bigint")
-    return files.load(path).select(
-        F.coalesce(number, F.xxhash64(uri)).alias("doc_id"),
-        name.alias("file_name"),
-        uri.alias("path"),
-        (F.decode(text.cast("binary"), encoding) if encoding else text).alias("text"),
+    name, uri, content = F.col("_metadata.file_name"), F.col("_metadata.file_path"), F.col("content")
+
+    def files(format: str, column: str, wanted: Column) -> DataFrame:
+        listed = spark.read.format(format).options(**options).load(path).where(wanted)
+        return listed.select(name, uri.alias("path"), F.col(column).cast("binary").alias("content"))
+
+    # Only the text source unpacks, but the binary one opens a small file three times as fast.
+    compressed = name.rlike(COMPRESSED_NAME)
+    found = files("binaryFile", "content", ~compressed).unionByName(files("text", "value", compressed))
+    number = F.regexp_extract("file_name", r"\A(0|-?[1-9][0-9]*)\.txt\z", 1).try_cast("bigint")
+    return found.select(
+        F.coalesce(number, F.xxhash64("path")).alias("doc_id"),
+        "file_name",
+        "path",
+        (F.decode(content, encoding) if encoding else content.cast("string")).alias("text"),
     )
 
 

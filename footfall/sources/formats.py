@@ -1,4 +1,4 @@
-"""Reading and writing rows in a caller's format so that every value survives the round trip."""
+"""Reading and writing rows in a caller's format so that every value comes back unchanged."""
 
 from __future__ import annotations
 

@@ -17,11 +17,6 @@ FILE_KEY = ("upload_id", "member_no")
 BAD_ARCHIVE = "bad_archive"
 
 
-def decode_body(body: Column | str) -> Column:
-    """The bytes of a standard padded base64 body, which may be wrapped in lines; otherwise null."""
-    return F.when(_is_base64(body), F.unbase64(_unwrapped(body)))
-
-
 def screen(uploads: DataFrame) -> DataFrame:
     """Each upload once, with its ``batch_id`` and either its decoded ``content`` or the ``reason`` to refuse it.
 

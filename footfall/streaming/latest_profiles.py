@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.meter import FEET
 from footfall.plans.maintenance import title_table, version_order
+from footfall.session import setting, shuffle_partitions
 from footfall.sources.datasets import SCHEMAS
 from footfall.sources.tables import KeyedTable
 from footfall.streaming.inbox import Inbox
@@ -18,18 +23,27 @@ def latest_profile_table(spark: SparkSession, path: str) -> KeyedTable:
     return title_table(spark, path, "n_versions BIGINT")
 
 
-def follow_titles(inbox: Inbox, table: KeyedTable) -> StreamingQuery:
+def follow_titles(inbox: Inbox, table: KeyedTable, state_partitions: int | None = None) -> StreamingQuery:
     """Upsert the titles that each arrival changes.
 
     Spark's state store holds the ids seen and one row per title. It emits totals rather than increments,
     so a replay writes the same rows again. Use the RocksDB provider, which keeps that state off the heap.
+    The first start fixes ``state_partitions`` for good; by default they are the session's shuffle partitions.
     """
+    rows = inbox.read(SCHEMAS["gold_profiles"])
     latest = F.max_by(F.struct("doc_id", "batch_id", *FEET), version_order())
     titles = (
-        inbox.read(SCHEMAS["gold_profiles"])
+        rows.mapInArrow(_drop_nearby_copies, rows.schema)
         .dropDuplicates(["doc_id"])
         .groupBy("title")
         .agg(latest.alias("latest"), F.count("*").alias("n_versions"))
         .select("title", "latest.*", "n_versions")
     )
-    return inbox.start(titles, table.upsert, "update")
+    with setting(inbox.spark, "spark.sql.shuffle.partitions", state_partitions or shuffle_partitions(inbox.spark)):
+        return inbox.start(titles, table.upsert, "update")
+
+
+def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In a stream Spark shuffles every copy of a row to one task, so most are dropped where they are read."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["doc_id"].to_numpy(), return_index=True)[1])

@@ -52,7 +52,8 @@ def test_a_rerun_replaces_its_own_batch_and_leaves_the_others(run, tmp_path):
     run(FIRST, {}, predictor=stress_everything)
     assert data_files(tmp_path) == before
     stored = run(SECOND, {"2.txt": "upon", "3.txt": "!"})
-    assert rows_of(stored.read(), "doc_id", "batch_id", "stress", "iamb") == [(1, FIRST, "01", 0.5), (2, SECOND, "01", 0.5)]
+    expected = [(1, FIRST, "01", 0.5), (2, SECOND, "01", 0.5)]
+    assert rows_of(stored.read(), "doc_id", "batch_id", "stress", "iamb") == expected
     assert stored.silver.read().count() == stored.gold.read().count() == 2
 
 

@@ -39,7 +39,8 @@ def test_sample_is_balanced_representative_and_repeatable(spark, larger_dir):
     sizes = Counter(everyone.genre)
     assert Counter(row[2] for row in sample) == {genre: min(size, 100) for genre, size in sizes.items()}
     assert sum(row[3] for row in sample) == pytest.approx(len(everyone))
-    whole, drawn = (frame.groupby("genre")[list(FEET)] for frame in (everyone, everyone.loc[[row[0] for row in sample]]))
+    whole = everyone.groupby("genre")[list(FEET)]
+    drawn = everyone.loc[[row[0] for row in sample]].groupby("genre")[list(FEET)]
     assert ((drawn.mean() - whole.mean()).abs() <= whole.std(ddof=0) / 2).all(axis=None)
     assert rows_of(balanced_sample(profiles.orderBy(F.desc("iamb")).repartition(3), "genre")) == sample
     assert rows_of(balanced_sample(profiles, "genre", seed=1)) != sample
@@ -50,5 +51,6 @@ def test_constant_rates_have_no_correlation_and_no_t_value(spark):
     vectors[:, 4] = np.arange(21) / 50
     profiles = gold_rows(spark, vectors, ["a"] * 10 + ["b"] * 10 + ["alone"]).repartition(4)
     assert set(rows_of(statistics.foot_correlation(profiles), "covariance", "correlation")) == {(0.0, None)}
-    assert rows_of(statistics.contrast(profiles, "batch_id", "a", "b").where("t_value IS NOT NULL"), "foot") == [("iamb",)]
-    assert set(rows_of(statistics.contrast(profiles, "batch_id", "a", "alone"), "t_value", "effect_size")) == {(None, None)}
+    with_many, with_one = (statistics.contrast(profiles, "batch_id", "a", other) for other in ("b", "alone"))
+    assert rows_of(with_many.where("t_value IS NOT NULL"), "foot") == [("iamb",)]
+    assert set(rows_of(with_one, "t_value", "effect_size")) == {(None, None)}

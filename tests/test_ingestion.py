@@ -11,6 +11,7 @@ from footfall.plans.analyze import analyze_uploads
 from footfall.plans.ingest import NamedBronze, ingest, land, take_feed
 from footfall.plans.warehouse import FILE_FIELDS, FILE_KEY_FIELDS, Intake
 from footfall.queries import analysis, ingestion, inputs
+from footfall.session import setting
 from footfall.sources import archives
 from footfall.sources.datasets import read_table
 from footfall.sources.feed import parse_feed
@@ -18,7 +19,7 @@ from footfall.sources.uploads import screen
 from footfall.sources.web import page_texts
 from tests import brute_force
 from tests.awkward_tables import BOOKS, FEED, NOON, PAGES
-from tests.support import archive_bytes, assert_same_rows, data_files, rows_of, setting, tar_bytes
+from tests.support import archive_bytes, assert_same_rows, data_files, rows_of, tar_bytes
 
 
 def digest(file):
@@ -110,7 +111,8 @@ def test_last_write_to_a_name_wins(spark, data_dir):
         writes[file["batch_id"], file["file_name"]].append(file)
     for name, files in writes.items():
         last = max(files, key=lambda file: (file["received_at"], file["upload_id"], file["member_no"]))
-        expected.append((*name, last["upload_id"], last["member_no"], digest(last), len(files), len(set(map(digest, files)))))
+        counts = len(files), len(set(map(digest, files)))
+        expected.append((*name, last["upload_id"], last["member_no"], digest(last), *counts))
     assert_same_rows(rows_of(ingestion.bronze_upsert_by_name(spark, data_dir)), expected)
 
 
@@ -131,7 +133,8 @@ def test_an_earlier_write_that_arrives_late_does_not_win(spark, tmp_path):
 
 
 def test_feed_verdicts(spark, data_dir):
-    expected = [(row["record_id"], *brute_force.feed_record(row["line"])) for row in brute_force.table(data_dir, "json_feed")]
+    feed = brute_force.table(data_dir, "json_feed")
+    expected = [(row["record_id"], *brute_force.feed_record(row["line"])) for row in feed]
     assert_same_rows(rows_of(ingestion.scan_json_feed(spark, data_dir)), expected)
 
 

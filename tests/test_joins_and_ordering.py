@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from footfall.operators.components import connected_components
 from footfall.operators.joins import BROADCAST_SETTING, lookup, tiled_pairs
 from footfall.operators.ordering import running, top_per_group
-from tests.support import plan_of, rows_of, setting
+from footfall.session import setting
+from tests.support import plan_of, rows_of
 
 
 def skewed(spark, n):
@@ -30,6 +31,7 @@ def test_lookup_beyond_the_broadcast_limit_leaves_a_hot_key_where_it_is(spark):
     with setting(spark, BROADCAST_SETTING, 1000), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         joined = lookup(skewed(spark, 40_000).repartition(8), table, ["key"])
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert "SortMergeJoin" in plan_of(joined)
     assert sum(sizes) == 40_000 and len([size for size in sizes if size > 1000]) >= 8
 
 

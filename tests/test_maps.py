@@ -41,7 +41,8 @@ def test_scaling_beats_the_best_stretched_projection(spark, request, folder, que
 
 def test_classical_scaling_and_placing_new_texts(spark, larger_dir):
     vectors = matrix_of(inputs.profiles(spark, larger_dir), *FEET)
-    assert np.allclose(matrix_of(maps.embed_euclidean(spark, larger_dir), "x", "y"), principal_projection(vectors), atol=1e-10)
+    embedded = matrix_of(maps.embed_euclidean(spark, larger_dir), "x", "y")
+    assert np.allclose(embedded, principal_projection(vectors), atol=1e-10)
     stored = sorted({(row["doc_id"], row["stress"]) for row in brute_force.table(larger_dir, "silver_texts")})
     new = np.array([brute_force.rates(stress) for _, stress in stored if stress])
     placed = matrix_of(maps.place_new_texts(spark, larger_dir), "x", "y")

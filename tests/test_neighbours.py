@@ -12,7 +12,8 @@ from footfall.operators.joins import BROADCAST_SETTING
 from footfall.operators.profiles import distinct_documents, with_features
 from footfall.operators.rhythm import fingerprints
 from footfall.queries import inputs, similarity
-from tests.support import assert_same_rows, data_folder, distance_matrix, gold_rows, rows_of, setting
+from footfall.session import setting
+from tests.support import assert_same_rows, data_folder, distance_matrix, gold_rows, rows_of
 
 
 @pytest.fixture(scope="module")

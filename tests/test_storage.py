@@ -1,5 +1,6 @@
 """Files, formats and stored tables: what is written comes back, and a change touches little else."""
 
+import gzip
 import random
 
 import pyarrow.parquet as pq
@@ -11,12 +12,13 @@ from footfall.operators.dictionary import entries
 from footfall.plans import maintenance
 from footfall.plans.warehouse import Warehouse
 from footfall.queries import inputs
+from footfall.session import setting
 from footfall.sources.datasets import read_table
 from footfall.sources.dictionary import DictionaryTable, read_dictionary
 from footfall.sources.files import read_documents, read_lines, read_texts
 from footfall.sources.formats import read_rows, write_rows
 from footfall.sources.tables import BUCKETS_SETTING, PERIOD_SETTING, BatchTable, KeyedTable
-from tests.support import assert_same_rows, data_files, plan_of, rows_of, setting
+from tests.support import assert_same_rows, data_files, plan_of, rows_of
 
 SCHEMA = "doc_id BIGINT, batch_id STRING, stress STRING"
 MARCH, MARCH_LATER, APRIL = "20240315093000", "20240315093001", "20240401000000"
@@ -107,7 +109,8 @@ def test_partition_columns_and_writer_options(spark, tmp_path):
     rows = frame(spark, (1, "2024", "01"), (2, "2024", "01"), (3, "2024", "001"))
     write_rows(rows, str(tmp_path), partition_by="batch_id, stress", options={"compression": "gzip"})
     files = sorted(data_files(tmp_path))
-    assert [str(path.parent.relative_to(tmp_path)) for path in files] == ["batch_id=2024/stress=001", "batch_id=2024/stress=01"]
+    folders = [str(path.parent.relative_to(tmp_path)) for path in files]
+    assert folders == ["batch_id=2024/stress=001", "batch_id=2024/stress=01"]
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"GZIP"}
     assert rows_of(read_rows(spark, str(tmp_path), SCHEMA)) == rows_of(rows)
 
@@ -123,6 +126,13 @@ def test_files_are_read_whole_or_by_lines(spark, tmp_path):
     assert rows_of(read_lines(spark, str(tmp_path))) == [*lines, (2, 1, " é "), (3, 1, " é "), (4, 1, "")]
 
 
+def test_compressed_files_are_unpacked(spark, tmp_path):
+    (tmp_path / "ode.txt.gz").write_bytes(gzip.compress(b"the\ncat"))
+    (tmp_path / "elegy.txt").write_text("a mat")
+    texts = read_texts(spark, str(tmp_path))
+    assert rows_of(texts, "file_name", "text") == [("elegy.txt", "a mat"), ("ode.txt.gz", "the\ncat")]
+
+
 def test_reader_options_and_names_that_are_no_numbers(spark, tmp_path):
     for name in ("7.txt", "007.txt", "ode.txt", "ode.md"):
         (tmp_path / name).write_bytes("café|a\nb|".encode("latin-1"))
@@ -135,7 +145,7 @@ def test_an_older_dictionary_is_read_and_compacting_twice_changes_nothing(spark,
     rows = [("cat", "1"), ("cat", "1"), ("cat", None), ("upon", "1"), ("upon", "01")]
     spark.createDataFrame(rows, "dictWord STRING, stress STRING").write.parquet(old)
     guesses = [("cat", "0", "guessed", MARCH), ("blorp", "1", "guessed", MARCH)]
-    DictionaryTable(spark, old).append(spark.createDataFrame(guesses, "word STRING, stress STRING, origin STRING, batch_id STRING"))
+    DictionaryTable(spark, old).append(spark.createDataFrame(guesses, ["word", "stress", "origin", "batch_id"]))
     maintenance.compact_dictionary(spark, old, once)
     maintenance.compact_dictionary(spark, once, twice)
     expected = [guesses[1], ("cat", "1", "stored", None), ("upon", "01", "stored", None)]
@@ -147,7 +157,8 @@ def test_an_older_dictionary_is_read_and_compacting_twice_changes_nothing(spark,
 def test_merging_a_lexicon_twice_changes_nothing_and_keeps_guesses(spark, dictionary, tmp_path):
     stored = DictionaryTable(spark, str(tmp_path))
     stored.append(dictionary)
-    stored.append(spark.createDataFrame([("blorp", "0", "guessed"), ("snarf", "0", "guessed")], ["word", "stress", "origin"]))
+    guesses = [("blorp", "0", "guessed"), ("snarf", "0", "guessed")]
+    stored.append(spark.createDataFrame(guesses, ["word", "stress", "origin"]))
     source = spark.createDataFrame([("upon", "1"), ("blorp", "1")], ["word", "stress"])
     maintenance.upsert_dictionary(stored, source)
     merged = dict(rows_of(entries(stored.read()), "word", "stress"))
@@ -170,7 +181,8 @@ def test_backfill_keeps_unchanged_rows_and_is_done_after_one_run(spark, dictiona
     rows = [(1, MARCH, "a.txt", "the cat", "01"), (2, MARCH, "b.txt", "upon nnn", "99")]
     maintenance.restore(warehouse, spark.createDataFrame(rows, warehouse.silver.schema))
     assert rows_of(maintenance.backfill(warehouse, dictionary)) == [(2, "99")]
-    assert rows_of(warehouse.read(), "doc_id", "text", "stress", "iamb") == [(1, "the cat", "01", 1 / 2), (2, "upon nnn", "019", 1 / 3)]
+    expected = [(1, "the cat", "01", 1 / 2), (2, "upon nnn", "019", 1 / 3)]
+    assert rows_of(warehouse.read(), "doc_id", "text", "stress", "iamb") == expected
     before = data_files(tmp_path)
     assert maintenance.backfill(warehouse, dictionary).isEmpty()
     assert data_files(tmp_path) == before
@@ -182,5 +194,6 @@ def test_batches_stored_later_appear_under_the_published_names(spark, tmp_path):
     question = "SELECT t.batch_id, stress, iamb FROM texts t JOIN rates USING (doc_id)"
     assert rows_of(spark.sql(question)) == []
     for doc_id, batch_id in enumerate([MARCH, APRIL]):
-        maintenance.restore(warehouse, spark.createDataFrame([(doc_id, batch_id, "a", "upon", "01")], warehouse.silver.schema))
+        silver = spark.createDataFrame([(doc_id, batch_id, "a", "upon", "01")], warehouse.silver.schema)
+        maintenance.restore(warehouse, silver)
     assert rows_of(spark.sql(question)) == [(MARCH, "01", 0.5), (APRIL, "01", 0.5)]

@@ -90,7 +90,8 @@ def test_a_word_added_once_is_not_asked_again(spark, sample_dir, inbox):
         answered.extend(rows_of(answers.where("stress IS NOT NULL"), "word", "stress"))
         return answers
 
-    deliver(inputs.bronze(spark, sample_dir), "doc_id", inbox, lambda box: learn_from_arrivals(box, dictionary, predictor))
+    texts = inputs.bronze(spark, sample_dir)
+    deliver(texts, "doc_id", inbox, lambda box: learn_from_arrivals(box, dictionary, predictor))
     expected = sorted(row[:2] for row in run_sql(dictionaries.ADDED_WORDS_SQL, sample_dir).fetchall())
     assert rows_of(dictionary.guesses(), "word", "stress") == sorted(answered) == expected
 
