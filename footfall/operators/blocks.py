@@ -14,7 +14,7 @@ from footfall.functions.vectors import DECIMALS
 from footfall.operators.cells import Cells, by_cell
 
 BLOCK_POINTS = 256
-VISITORS_AT_ONCE = 16_384
+VISITORS_AT_ONCE = 8192
 
 # Searches reach this much farther than they must, to find distances that are equal once rounded.
 SLACK = 2 * 10.0**-DECIMALS
@@ -24,9 +24,11 @@ Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def within_radius(vectors: np.ndarray, ids: np.ndarray, home: np.ndarray, radius: float) -> Iterator[Matches]:
     """Rows ``a``, rows ``b`` from ``home`` with a higher id, and their Manhattan distance up to the radius."""
-    reach = np.full(len(vectors), radius + SLACK)
-    for visitors, block in _meetings(vectors, reach, vectors[home], 1, BLOCK_POINTS // 2):
+    seekers = np.flatnonzero(ids < ids[home].max())
+    reach = np.full(len(seekers), radius + SLACK)
+    for rows, block in _meetings(vectors[seekers], reach, vectors[home], 1, BLOCK_POINTS // 2):
         residents = home[block]
+        visitors = seekers[rows][ids[seekers[rows]] < ids[residents].max()]
         distances = sum(np.abs(x[:, None] - y) for x, y in zip(vectors[visitors].T, vectors[residents].T))
         a, b = np.nonzero((distances <= radius + SLACK) & (ids[visitors, None] < ids[residents]))
         if len(a):

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.vectors import comparable
-from footfall.operators.blocks import SLACK, nearest_residents, neighbour_bounds, within_radius
+from footfall.operators.blocks import SLACK, VISITORS_AT_ONCE, nearest_residents, neighbour_bounds, within_radius
 from footfall.operators.cells import Cells, as_matrix
 from footfall.session import shuffle_partitions
 
-MIN_CELL_POINTS, MAX_CELL_POINTS = 256, 65_536
+MIN_CELL_POINTS = 256
+MAX_CELL_VALUES = 250_000
 CELLS_PER_TASK = 4
 SAMPLE_PER_CELL = 32
 MIN_SAMPLE_POINTS = 256
@@ -46,7 +47,7 @@ class Space:
             return None
         if cell_points is None:
             even_share = n / (CELLS_PER_TASK * shuffle_partitions(points.sparkSession))
-            cell_points = min(max(even_share, MIN_CELL_POINTS), MAX_CELL_POINTS)
+            cell_points = min(max(even_share, MIN_CELL_POINTS), MAX_CELL_VALUES / dimensions)
         wanted = min(max(SAMPLE_PER_CELL * n / cell_points, MIN_SAMPLE_POINTS), MAX_SAMPLE_VALUES / dimensions)
         drawn = F.pmod(F.xxhash64("features", "doc_id"), math.ceil(n / wanted)) == 0
         sample = points.where(drawn).select("doc_id", "features").toArrow().sort_by("doc_id")
@@ -130,12 +131,13 @@ def nearest_candidates(
     if space is None:
         return points.sparkSession.createDataFrame([], schema)
 
-    def set_out(residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by("doc_id")
-        bounds = neighbour_bounds(space.vectors(residents), k)
-        rows, cells = space.visits(residents, thoroughness * bounds, norm=2)
-        visits = residents.drop_columns("cell").take(rows)
-        return visits.append_column("bound", [bounds[rows]]).append_column("cell", [cells]).filter(visits["asks"])
+    def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        residents = pa.Table.from_batches(batches).drop_columns("cell").sort_by("doc_id")
+        bounded = residents.append_column("bound", [neighbour_bounds(space.vectors(residents), k)])
+        for asking in bounded.filter(bounded["asks"]).to_batches(VISITORS_AT_ONCE):
+            if len(asking):
+                rows, cells = space.visits(asking, thoroughness * asking["bound"].to_numpy(), norm=2)
+                yield asking.take(rows).append_column("cell", pa.array(cells))
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(visitors):

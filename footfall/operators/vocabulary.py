@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.names import batch_day, batch_month
-from footfall.functions.text import tokens_of
+from footfall.functions.text import bare_word, matches_whole, tokens_of
 from footfall.functions.vectors import total
 from footfall.operators.dictionary import conflicts
 from footfall.operators.joins import lookup
@@ -31,8 +31,7 @@ def unknown_tokens(documents: DataFrame, dictionary: DataFrame, key: Sequence[st
 
 def unknown_words(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each unknown word once, with the first batch that needed it: ``word, batch_id``."""
-    tokens = look_up_tokens(spread(documents.select("batch_id", "text")), dictionary, _all_tokens)
-    unknown = tokens.where(F.col("resolved_by") == "unresolved")
+    unknown = look_up_tokens(spread(documents), dictionary, _spellings).where(F.col("resolved_by") == "unresolved")
     return unknown.groupBy("word").agg(F.min("batch_id").alias("batch_id"))
 
 
@@ -101,24 +100,25 @@ def coverage(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def growth(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each batch day, the words and unknown words first seen on it, with running totals."""
-    # There is one row per calendar day, so the windows need no partitioning. Days are numbered because
-    # Spark finds the least number by hashing, but the least string only by sorting all tokens.
-    by_day = Window.orderBy("batch_day")
-    dated = documents.select(batch_day().alias("batch_day"), "text")
-    days = dated.select("batch_day").distinct().withColumn("day_no", F.row_number().over(by_day))
-
-    rule, day_no, events = F.col("resolved_by"), F.col("day_no"), ["new_words", "new_unknown"]
+    rule, day, events = F.col("resolved_by"), batch_day(), ["new_words", "new_unknown"]
     first_seen = (
-        look_up_tokens(lookup(spread(dated), days, ["batch_day"]), dictionary, _all_tokens)
+        look_up_tokens(spread(documents), dictionary, _spellings)
         .where(rule != "marker")
         .groupBy("word")
-        .agg(F.min(day_no).alias("new_words"), F.min(F.when(rule == "unresolved", day_no)).alias("new_unknown"))
-        .unpivot([], events, "event", "day_no")
-        .groupBy("day_no")
+        .agg(F.min(day).alias("new_words"), F.min(F.when(rule == "unresolved", day)).alias("new_unknown"))
+        .unpivot([], events, "event", "batch_day")
+        .where(F.isnotnull("batch_day"))
+    )
+    daily = (
+        first_seen.unionByName(documents.select(F.lit("document").alias("event"), day.alias("batch_day")))
+        .groupBy("batch_day")
         .agg(*[F.count_if(F.col("event") == event).alias(event) for event in events])
     )
-    totals = {"total_words": F.sum("new_words").over(by_day), "total_unknown": F.sum("new_unknown").over(by_day)}
-    return days.join(first_seen, "day_no", "left").drop("day_no").fillna(0).withColumns(totals)
+    # One row per calendar day is left, so the running sums need no partitioning.
+    so_far = Window.orderBy("batch_day")
+    return daily.withColumns(
+        {"total_words": F.sum("new_words").over(so_far), "total_unknown": F.sum("new_unknown").over(so_far)}
+    )
 
 
 def estimate_size(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -147,6 +147,26 @@ def _all_tokens(documents: DataFrame) -> DataFrame:
     return explode_tokens(documents, tokens_of("text"))
 
 
+def _spellings(documents: DataFrame) -> DataFrame:
+    """Each distinct token once, with its least ``batch_id``, so that only the vocabulary meets the dictionary.
+
+    Spark finds the least number by hashing but the least string only by sorting, so well-formed batch ids
+    are compared as numbers. Any other id keeps rows of its own.
+    """
+    well_formed, batch_id = matches_whole("batch_id", "[1-9][0-9]{13}"), F.col("batch_id")
+    numbered = documents.select(
+        F.when(well_formed, batch_id.try_cast("bigint")).alias("number"),
+        F.when(~well_formed, batch_id).alias("batch_id"),
+        "text",
+    )
+    return (
+        _all_tokens(numbered)
+        .groupBy("raw", "batch_id")
+        .agg(F.min("number").cast("string").alias("least"))
+        .select("raw", bare_word(F.col("raw")).alias("word"), F.coalesce("batch_id", "least").alias("batch_id"))
+    )
+
+
 def _usage(tokens: DataFrame) -> DataFrame:
     """Each word's ``n_tokens`` and ``n_docs``, counted per document first so that hot words stay cheap."""
     per_document = tokens.groupBy("doc_id", "word").count()

@@ -81,6 +81,10 @@ class Table(ABC):
         """Make the rows the whole content of the table."""
         self._write(rows, "overwrite", scope="static")
 
+    def compact(self, folders: Collection[str] | None = None) -> None:
+        """Merge the small files that many appends leave, in all folders or in the given ones."""
+        self._write(self.read(folders), "overwrite")
+
     @abstractmethod
     def _new_layout(self) -> str:
         """The name of the partition column for a table that does not exist yet."""

@@ -28,7 +28,7 @@ SMALL_DICTIONARY = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
@@ -36,6 +36,7 @@ def spark():
         # Tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -50,6 +50,14 @@ def test_a_new_batch_is_appended_and_an_unchanged_one_is_not_written(spark, tabl
     assert data_files(table.path) > before and table.read().count() == 5
 
 
+def test_compaction_merges_files_and_keeps_rows(spark, table):
+    table.append(frame(spark, (5, MARCH, "0"), (6, APRIL, "0")))
+    before = rows_of(table.read())
+    table.compact(["202403"])
+    assert rows_of(table.read()) == before
+    assert sorted(path.parent.name[-2:] for path in data_files(table.path)) == ["03", "04", "04"]
+
+
 def test_replacing_with_no_rows_changes_nothing(spark, table):
     before = data_files(table.path)
     table.replace_batches(frame(spark))
@@ -188,10 +196,11 @@ def test_backfill_keeps_unchanged_rows_and_is_done_after_one_run(spark, dictiona
     assert data_files(tmp_path) == before
 
 
-def test_batches_stored_later_appear_under_the_published_names(spark, tmp_path):
+@pytest.mark.parametrize("prefix, permanent", [("session_", False), ("default.shared_", True)])
+def test_batches_stored_later_appear_under_the_published_names(spark, tmp_path, prefix, permanent):
     warehouse = Warehouse.under(spark, str(tmp_path))
-    warehouse.publish("texts", "rates")
-    question = "SELECT t.batch_id, stress, iamb FROM texts t JOIN rates USING (doc_id)"
+    warehouse.publish(f"{prefix}texts", f"{prefix}rates", permanent)
+    question = f"SELECT t.batch_id, stress, iamb FROM {prefix}texts t JOIN {prefix}rates USING (doc_id)"
     assert rows_of(spark.sql(question)) == []
     for doc_id, batch_id in enumerate([MARCH, APRIL]):
         silver = spark.createDataFrame([(doc_id, batch_id, "a", "upon", "01")], warehouse.silver.schema)

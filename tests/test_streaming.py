@@ -117,3 +117,14 @@ def test_an_older_profile_never_replaces_a_newer_one(spark, awkward_dir, inbox,
     for row in brute_force.table(awkward_dir, "gold_profiles"):
         titles.setdefault(row["title"], {})[row["batch_id"], row["doc_id"]] = tuple(row.values())
     assert_same_rows(rows_of(table.read()), [(*versions[max(versions)], len(versions)) for versions in titles.values()])
+
+
+def test_an_inbox_with_an_interval_keeps_watching(spark, tmp_path):
+    inbox, seen = Inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "progress"), "100 milliseconds"), []
+    spark.range(2).write.parquet(inbox.path)
+    stream = inbox.start(inbox.read("id BIGINT"), lambda arrival: seen.extend(rows_of(arrival)))
+    stream.processAllAvailable()
+    spark.range(2, 4).write.mode("append").parquet(inbox.path)
+    stream.processAllAvailable()
+    stream.stop()
+    assert sorted(seen) == [(0,), (1,), (2,), (3,)]
