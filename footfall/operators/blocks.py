@@ -24,7 +24,7 @@ Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def within_radius(vectors: np.ndarray, ids: np.ndarray, home: np.ndarray, radius: float) -> Iterator[Matches]:
     """Rows ``a``, rows ``b`` from ``home`` with a higher id, and their Manhattan distance up to the radius."""
-    seekers = np.flatnonzero(ids < ids[home].max())
+    seekers = np.flatnonzero(ids < ids[home].max(initial=ids.min()))
     reach = np.full(len(seekers), radius + SLACK)
     for rows, block in _meetings(vectors[seekers], reach, vectors[home], 1, BLOCK_POINTS // 2):
         residents = home[block]

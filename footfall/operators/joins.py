@@ -13,9 +13,11 @@ from footfall.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.footfall.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
-HOT_ROW_BYTES = 256
-HOT_KEY_SAMPLE = 0.01
 TILE_ROWS = 1024
+HOT_KEY_SAMPLE = 0.01
+
+# A frequent key is broadcast only if its row is at most this many times the average size.
+HOT_ROW_ALLOWANCE = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -50,14 +52,15 @@ def lookup(
     """
     on = list(on)
     limit = broadcast_limit(rows.sparkSession)
-    table, size = measure(table, F.sum(row_bytes(table)))
+    table, size, n_rows = measure(table, F.sum(row_bytes(table)), F.count("*"))
     if (size or 0) <= limit:
         return rows.join(F.broadcast(table), on, how)
 
+    allowance = HOT_ROW_ALLOWANCE * size // n_rows
     sampled = sample(HOT_KEY_SAMPLE) if sample else rows.sample(HOT_KEY_SAMPLE, seed=0)
-    frequent = sampled.groupBy(on).count().orderBy(F.desc("count")).limit(limit // HOT_ROW_BYTES)
+    frequent = sampled.groupBy(on).count().orderBy(F.desc("count")).limit(limit // allowance)
     head = frequent.select(on).join(table, on, how)
-    head = materialize(head.where(row_bytes(head) <= HOT_ROW_BYTES))
+    head = materialize(head.where(row_bytes(head) <= allowance))
     common = rows.join(F.broadcast(head), on)
     rare = rows.join(F.broadcast(head.select(on)), on, "left_anti").join(table, on, how)
     return common.unionByName(rare.repartition(*home) if home else rare)

@@ -22,13 +22,11 @@ def draw_landmarks(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
 
 
 def draw_per_group(points: DataFrame, by: str, size: int) -> DataFrame:
-    """One row per group with the list ``drawn``, for a task to pass to :func:`weighted_vectors`."""
-    drawn = top_per_group(_with_priority(points, by), [by], _by_priority(), size + 1)
-    landmark = F.struct("rank", "features", "count", "priority")
-    return drawn.groupBy(by).agg(F.sort_array(F.collect_list(landmark)).alias("drawn"))
+    """Each group's draw, which a task sorts by ``rank`` and passes to :func:`weighted_vectors`."""
+    return top_per_group(_with_priority(points, by), [by], _by_priority(), size + 1)
 
 
-def weighted_vectors(drawn: pa.Table | pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+def weighted_vectors(drawn: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` vectors and their weights. A rare one stands for the first priority left out."""
     threshold = drawn["priority"][size].as_py() if len(drawn) > size else 0.0
     chosen = drawn.slice(0, size)

@@ -112,15 +112,30 @@ def _scale_whole(points: DataFrame, by: str) -> DataFrame:
     return _place_parcels(_parcels(points, [by]), by, scale)
 
 
-def _scale_in_parcels(points: DataFrame, by: str, landmarks: int) -> DataFrame:
-    def scale(members: pa.RecordBatch, drawn: pa.RecordBatch) -> np.ndarray:
+def _scale_landmarks(points: DataFrame, by: str, landmarks: int) -> DataFrame:
+    """One row per group with its ``fitted`` landmarks: their features, weights and places."""
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        drawn = drawn.sort_by("rank")
         fitted = LandmarkMap.fit(*weighted_vectors(drawn, landmarks), norm=2)
-        return fitted.place(as_matrix(members["features"]))
+        chosen = drawn.select([by, "rank", "features"]).slice(0, landmarks)
+        return chosen.append_column("weight", [fitted.weights]).append_column("place", [fitted.places.tolist()])
+
+    schema = f"{_field(points, by)}, rank INT, features ARRAY<DOUBLE>, weight DOUBLE, place ARRAY<DOUBLE>"
+    scaled = draw_per_group(points, by, landmarks).groupBy(by).applyInArrow(fit, schema)
+    landmark = F.struct("rank", "features", "weight", "place")
+    return scaled.groupBy(by).agg(F.sort_array(F.collect_list(landmark)).alias("fitted"))
+
+
+def _scale_in_parcels(points: DataFrame, by: str, landmarks: int) -> DataFrame:
+    def scale(members: pa.RecordBatch, fitted: pa.RecordBatch) -> np.ndarray:
+        vectors, places = as_matrix(fitted["features"]), as_matrix(fitted["place"])
+        return LandmarkMap(vectors, fitted["weight"].to_numpy(), places, norm=2).place(as_matrix(members["features"]))
 
-    drawn = draw_per_group(points, by, landmarks)
     parcel = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("count") / PARCEL_ROWS))
     parcels = _parcels(points.withColumn("parcel", parcel), [by, "parcel"])
-    placed = materialize(_place_parcels(lookup(parcels, drawn, [by], "inner"), by, scale))
+    parcels = lookup(parcels, _scale_landmarks(points, by, landmarks), [by], "inner")
+    placed = materialize(_place_parcels(parcels, by, scale))
 
     centres = placed.groupBy(by).agg(F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
     shifted = {"x": F.col("x") - F.col("mean_x"), "y": F.col("y") - F.col("mean_y")}
@@ -134,19 +149,22 @@ def _parcels(points: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _place_parcels(parcels: DataFrame, by: str, scale: Callable[..., np.ndarray]) -> DataFrame:
-    """Unpack each parcel with the places that ``scale`` finds from its members and any ``drawn`` landmarks."""
+    """Unpack each parcel with the places that ``scale`` finds from its members and any ``fitted`` landmarks."""
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [batch[name] for name in ("members", "drawn") if name in batch.column_names]
+            lists = [batch[name] for name in ("members", "fitted") if name in batch.column_names]
             places = [scale(*map(_as_batch, parcel)) for parcel in zip(*lists)]
             members = batch["members"].flatten()
             group = batch[by].take(np.repeat(np.arange(len(batch)), list(map(len, places))))
             columns = [members.field("doc_id"), group, members.field("title"), *np.concatenate(places).T]
             yield pa.record_batch(columns, names=["doc_id", by, "title", "x", "y"])
 
-    group_type = parcels.schema[by].dataType.simpleString()
-    return parcels.mapInArrow(unpack, f"doc_id BIGINT, {by} {group_type}, title STRING, x DOUBLE, y DOUBLE")
+    return parcels.mapInArrow(unpack, f"doc_id BIGINT, {_field(parcels, by)}, title STRING, x DOUBLE, y DOUBLE")
+
+
+def _field(rows: DataFrame, name: str) -> str:
+    return f"`{name}` {rows.schema[name].dataType.simpleString()}"
 
 
 def _as_batch(structs: pa.ListScalar) -> pa.RecordBatch:

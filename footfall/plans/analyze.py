@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.text import tokens_of
 from footfall.models.predictors import Predictor
 from footfall.operators.dictionary import GUESSED
 from footfall.operators.joins import lookup
@@ -69,8 +70,11 @@ def catch_up(
     if n_in_silver:
         halfway = unfinished.where("in_silver")
         gold.append(to_gold(lookup(silver.near(halfway), halfway.select(key), key, "inner"), key))
-    if n_unfinished > n_in_silver:
-        fresh = lookup(documents, unfinished.where(F.isnull("in_silver")).select(key), key, "inner")
+    if n_unfinished == n_in_silver:
+        return
+    fresh = lookup(documents, unfinished.where(F.isnull("in_silver")).select(key), key, "inner")
+    # Texts without tokens never reach gold, so they look unfinished on every restart.
+    if not fresh.where(F.size(tokens_of("text", line_barriers)) > 0).isEmpty():
         scanned = materialize(_scan(fresh, warehouse, predictor, line_barriers))
         silver.append(scanned)
         gold.append(to_gold(scanned, key))

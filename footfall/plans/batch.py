@@ -53,7 +53,8 @@ def run_batch(
         raise ValueError(f"missing required argument: {', '.join(lacking)}")
     save_mode = check_save_mode(save_mode)
     warehouse = Warehouse.at(spark, dictionary, silver, gold, gold_format=output_format, gold_options=writer_options)
-    if save_mode.startswith("error") and not warehouse.gold.is_new():
+    gold_is_new = warehouse.gold.is_new()
+    if save_mode.startswith("error") and not gold_is_new:
         raise FileExistsError(f"{gold} already holds profiles")
 
     options = lower_keys(reader_options)
@@ -65,7 +66,7 @@ def run_batch(
     profiles = to_gold(write_silver(documents, warehouse, predictor, whole_files))
     if save_mode == "overwrite":
         warehouse.gold.overwrite(profiles)
-    elif save_mode == "append" or warehouse.gold.is_new():
+    elif save_mode == "append" or gold_is_new:
         warehouse.gold.replace_batches(profiles)
     return warehouse
 

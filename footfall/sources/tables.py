@@ -2,11 +2,13 @@
 
 New rows are appended. Changed rows cost a dynamic overwrite of just the folders they lie in.
 A table has one writer at a time. Its layout is chosen when it is first written and is afterwards
-read off its folder names, so a session with other settings cannot mix two layouts.
+read off its folder names, so a session with other settings cannot mix two layouts, and a location
+that holds anything else is refused.
 """
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -25,6 +27,7 @@ BUCKETS_SETTING = "spark.footfall.layout.buckets"
 # How many leading digits of a batch id name its folder.
 PERIOD_DIGITS = {"month": 6, "day": 8, "hour": 10, "second": 14}
 UNDATED = "undated"
+FOLDER_NAME = re.compile(rf"(batch_({'|'.join(PERIOD_DIGITS)})|bucket_of_\d+)=(\d+|{UNDATED})")
 
 # From this many cores on, a session is taken to handle enough data to fill a folder per day.
 DAILY_FROM_CORES = 64
@@ -97,7 +100,10 @@ class Table(ABC):
         return list(self.key)
 
     def _folder_names(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if "=" in name]
+        names = list_names(self.spark, self.path)
+        if not all(map(FOLDER_NAME.fullmatch, names)):
+            raise ValueError(f"{self.path} holds files that are not part of such a table")
+        return names
 
     def _layout(self) -> str:
         names = self._folder_names()

@@ -69,7 +69,7 @@ def empty_dir(spark, tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables.ROWS, []))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     """Typical data, data made of edge cases, and tables without rows, in turn."""
     return request.getfixturevalue(request.param)

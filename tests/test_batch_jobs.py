@@ -100,6 +100,12 @@ def test_a_wrong_call_is_refused_before_anything_is_written(run, tmp_path, wrong
     assert data_files(tmp_path) == before
 
 
+def test_a_location_with_other_files_is_never_overwritten(run, tmp_path):
+    with pytest.raises(ValueError, match="not part of such a table"):
+        run(FIRST, {"1.txt": "the cat"}, gold=str(tmp_path / "bronze"), save_mode="overwrite")
+    assert (tmp_path / "bronze" / FIRST / "1.txt").exists()
+
+
 def test_each_new_word_is_asked_and_stored_once(spark, warehouse):
     calls = spark.sparkContext.accumulator(0)
     predictor = from_function(lambda: lambda word: calls.add(1) or ["AH1"])

@@ -1,5 +1,7 @@
 """Every query that has SQL beside it returns what that SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.queries import (
@@ -79,6 +81,18 @@ SPECIFIED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run a few at a time: on such small tables a query mostly waits."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), SPECIFIED[query], data_dir)
+
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in SPECIFIED if query in selected}
+
+
 @pytest.mark.parametrize("query", SPECIFIED)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), SPECIFIED[query], data_dir)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
