@@ -1,7 +1,8 @@
-"""Bounded, weighted and repeatable samples of the distinct ``features`` vectors in a table.
+"""Bounded, weighted and repeatable samples of the distinct ``features`` vectors of profiles.
 
-This is priority sampling (Duffield, Lund and Thorup, 2007). A vector that many texts share is sure to be
-drawn, but only once, so copies cannot crowd the others out, and the weights stay unbiased.
+This is priority sampling (Duffield, Lund and Thorup, 2007), with an importance that grows with a vector's
+number of texts and its squared distance from the mean (Bachem, Lucic and Krause, 2018). A crowd of copies is
+sure to be drawn, but only once, and so is a lone outlier that would dominate any squared error.
 """
 
 from __future__ import annotations
@@ -11,31 +12,51 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.meter import FEET
+from footfall.functions.vectors import squared_euclidean, total
 from footfall.operators.cells import as_matrix
+from footfall.operators.joins import lookup
 from footfall.operators.ordering import top_per_group
 
 
 def draw_landmarks(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``size`` vectors, and how many texts each stands for."""
-    drawn = _with_priority(points).orderBy(*_by_priority()).limit(size + 1).toArrow()
+    vectors = points.groupBy("features").count().withColumn("cloud", points.agg(_cloud()).scalar())
+    drawn = _with_priority(vectors).orderBy(*_by_priority()).limit(size + 1).toArrow()
     return weighted_vectors(drawn, size) if len(drawn) else (np.empty((0, 0)), np.empty(0))
 
 
 def draw_per_group(points: DataFrame, by: str, size: int) -> DataFrame:
     """Each group's draw, which a task sorts by ``rank`` and passes to :func:`weighted_vectors`."""
-    return top_per_group(_with_priority(points, by), [by], _by_priority(), size + 1)
+    vectors = lookup(points.groupBy(by, "features").count(), points.groupBy(by).agg(_cloud()), [by], "inner")
+    return top_per_group(_with_priority(vectors), [by], _by_priority(), size + 1)
 
 
 def weighted_vectors(drawn: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``size`` vectors and their weights. A rare one stands for the first priority left out."""
+    """The first ``size`` vectors and their weights; the first priority left out tells how lucky each was."""
     threshold = drawn["priority"][size].as_py() if len(drawn) > size else 0.0
     chosen = drawn.slice(0, size)
-    return as_matrix(chosen["features"]), np.maximum(chosen["count"].to_numpy(), threshold)
+    luck = np.maximum(threshold / chosen["importance"].to_numpy(), 1)
+    return as_matrix(chosen["features"]), chosen["count"].to_numpy() * luck
 
 
-def _with_priority(points: DataFrame, *group: str) -> DataFrame:
+def _elements(array: str) -> list[Column]:
+    return [F.col(array)[index] for index in range(len(FEET))]
+
+
+def _cloud() -> Column:
+    rates = _elements("features")
+    variance = total(map(F.var_pop, rates))
+    return F.struct(F.array(*map(F.avg, rates)).alias("mean"), variance.alias("variance")).alias("cloud")
+
+
+def _with_priority(vectors: DataFrame) -> DataFrame:
+    remoteness = F.try_divide(squared_euclidean(_elements("features"), _elements("cloud.mean")), "cloud.variance")
+    # Whole powers of two keep the draw from depending on the last digits of the mean.
+    factor = F.pow(2, F.rint(F.log2(1 + F.coalesce(remoteness, F.lit(0.0)))))
     uniform = (F.shiftrightunsigned(F.xxhash64("features"), 11) + 1) / 2.0**53
-    return points.groupBy(*group, "features").count().withColumn("priority", F.col("count") / uniform)
+    weighed = vectors.withColumn("importance", F.col("count") * factor).drop("cloud")
+    return weighed.withColumn("priority", F.col("importance") / uniform)
 
 
 def _by_priority() -> list[Column]:

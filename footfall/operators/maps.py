@@ -75,7 +75,7 @@ def embed(profiles: DataFrame, metric: str = "euclidean", landmarks: int = LANDM
     """
     if metric not in NORMS:
         raise ValueError(f"unknown metric {metric!r}; use one of {', '.join(NORMS)}")
-    points = with_features(profiles)
+    points = materialize(with_features(profiles))
     vectors, weights = draw_landmarks(points, landmarks)
     if not len(vectors):
         return points.drop("features").withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})

@@ -87,6 +87,15 @@ def test_batches_too_large_for_one_task(spark):
     assert_batch_maps_beat_projections(vectors, batches, places)
 
 
+@pytest.mark.parametrize("scale", [embed, embed_groups])
+def test_a_few_outliers_beside_a_tight_crowd_are_not_overlooked(spark, scale):
+    random = np.random.default_rng(0)
+    vectors = np.vstack([random.normal(0.1, 1e-6, (2500, 5)), random.uniform(0, 0.5, (5, 5))])
+    targets = distance_matrix(vectors, 2)
+    places = matrix_of(scale(gold_rows(spark, vectors)), "x", "y")
+    assert error(places, targets) <= 0.5 * error(principal_projection(vectors), targets)
+
+
 @pytest.mark.parametrize("scale", [embed, embed_groups])
 def test_maps_do_not_depend_on_partitioning(spark, scale):
     profiles = gold_rows(spark, np.random.default_rng(0).uniform(0, 0.3, (900, 5)), ["a"] * 800 + ["b"] * 100)
