@@ -103,8 +103,8 @@ def distribution(
     All profiles are seated on a ring in hashed order and each is compared with its next few neighbours,
     as many as make up ``pairs``. Every profile takes part equally often, and every pair is equally likely.
     """
-    shuffled = profiles.select(F.lit(0).alias("ring"), F.xxhash64("doc_id").alias("lot"), "doc_id", *FEET)
-    seated = running(shuffled, ["ring"], ["lot", "doc_id"], {"seat": F.lit(1)})
+    shuffled = profiles.select(F.xxhash64("doc_id").alias("lot"), "doc_id", *FEET)
+    seated = running(shuffled, [], ["lot", "doc_id"], {"seat": F.lit(1)})
     seated, n = measure(seated.select("seat", F.struct(*FEET).alias("a")), F.count("*"))
     # A lone profile's neighbour is then an empty seat.
     n = max(n, 2)

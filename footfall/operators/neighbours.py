@@ -97,7 +97,7 @@ def _merge(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def _number_by_size(members: DataFrame) -> DataFrame:
     """Renumber nodes from the smallest up. Lower numbers do the searching, so the largest does none."""
-    sizes = members.groupBy("node").agg(F.lit(0).alias("all"), F.count("*").alias("size"))
-    numbers = running(sizes, ["all"], ["size", "node"], {"number": F.lit(1)}).select("node", "number")
+    sizes = members.groupBy("node").count()
+    numbers = running(sizes, [], ["count", "node"], {"number": F.lit(1)}).select("node", "number")
     numbered = lookup(members, numbers, ["node"], "inner")
     return materialize(numbered.select("doc_id", "features", F.col("number").alias("node")))

@@ -38,13 +38,14 @@ def running(
 
     ``sums`` maps the name of each new column to the non-null value it adds up. If ``previous`` names
     columns, the struct ``previous`` holds their values in the row before, and is null in the first.
-    ``group`` and ``order`` must not be null and must identify a row.
+    ``group``, which may be empty, and ``order`` must not be null and must identify a row.
 
     Rows are range-partitioned into slices and summed slice by slice. Only a group that straddles a
     slice boundary needs a carry, so there are fewer carries than slices and they can be broadcast.
     """
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    sliced = materialize(ranged.withColumns({"slice": F.spark_partition_id(), "whole": F.lit(0)}))
+    group = group or ["whole"]
     part = ["slice", *group]
     before = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy(*part).orderBy(*order)
@@ -67,7 +68,7 @@ def running(
         .where(F.col("earlier") > 0)
         .drop("earlier")
     )
-    return sliced.join(F.broadcast(carried), part, "left").withColumns(results).drop("slice", "carry")
+    return sliced.join(F.broadcast(carried), part, "left").withColumns(results).drop("slice", "whole", "carry")
 
 
 def at_most(rows: DataFrame, group: str, value: str) -> DataFrame:

@@ -15,6 +15,7 @@ from footfall.functions.text import bare_word, matches_whole, tokens_of
 from footfall.functions.vectors import total
 from footfall.operators.dictionary import conflicts
 from footfall.operators.joins import lookup
+from footfall.operators.ordering import running
 from footfall.operators.scansion import DOCUMENT_KEY, explode_tokens, look_up_tokens, tokenize
 from footfall.scratch import materialize, measure
 from footfall.session import spread
@@ -114,11 +115,7 @@ def growth(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
         .groupBy("batch_day")
         .agg(*[F.count_if(F.col("event") == event).alias(event) for event in events])
     )
-    # One row per calendar day is left, so the running sums need no partitioning.
-    so_far = Window.orderBy("batch_day")
-    return daily.withColumns(
-        {"total_words": F.sum("new_words").over(so_far), "total_unknown": F.sum("new_unknown").over(so_far)}
-    )
+    return running(daily, [], ["batch_day"], {"total_words": F.col("new_words"), "total_unknown": F.col("new_unknown")})
 
 
 def estimate_size(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
