@@ -6,7 +6,6 @@ column, which is null where it has no guess. The ``predict`` method of every mod
 
 from __future__ import annotations
 
-import os
 import re
 import select
 import subprocess
@@ -58,9 +57,10 @@ def from_function(load: Callable[[], SoundOut]) -> Predictor:
 def from_program(command: Sequence[str], timeout: float = 60.0) -> Predictor:
     """A predictor around an outside program, which every executor must be able to run.
 
-    The program reads one word per line. For each it writes and flushes one line: the phonemes separated
-    by spaces, or a line starting with ``!`` if it has no guess. If it dies or is silent for ``timeout``
-    seconds, that word is lost and the program is started again for the next.
+    The program reads one word per line. For each it writes and flushes a line ``word,answer``, the answer
+    being stress digits or phonemes, or the word alone if it has no guess. Other lines are taken for log
+    messages. If it dies or gives no answer for ``timeout`` seconds, that word is lost and the program is
+    started again for the next.
     """
     return from_function(lambda: _Program(list(command), timeout))
 
@@ -70,39 +70,43 @@ class _Program:
 
     def __init__(self, command: list[str], timeout: float) -> None:
         self.command, self.timeout = command, timeout
-        self.process = self._start()
+        self._start()
 
     def __call__(self, word: str) -> list[str]:
         if self.process.poll() is not None:
             self.close()
-            self.process = self._start()
+            self._start()
         try:
             self.process.stdin.write(f"{word}\n".encode())
-            answer = self._read_line()
+            fields = next(line for line in self._lines() if line[0] == word)
         except (OSError, EOFError):
             self.close()
             raise
-        if answer.startswith("!"):
-            raise LookupError(answer)
-        return answer.split()
+        if len(fields) != 2:
+            raise LookupError(f"no usable guess for {word!r}")
+        return fields[1].split()
 
     def close(self) -> None:
         """End the process and release its pipes."""
         with self.process:
             self.process.kill()
 
-    def _start(self) -> subprocess.Popen:
-        return subprocess.Popen(self.command, stdin=subprocess.PIPE, stdout=subprocess.PIPE, bufsize=0)
-
-    def _read_line(self) -> str:
-        deadline, line = time.monotonic() + self.timeout, b""
-        while not line.endswith(b"\n"):
-            if not select.select([self.process.stdout], [], [], max(deadline - time.monotonic(), 0))[0]:
-                raise TimeoutError("the predictor gave no answer")
-            if not (received := os.read(self.process.stdout.fileno(), 1 << 16)):
-                raise EOFError("the predictor ended")
-            line += received
-        return line.decode(errors="replace")
+    def _start(self) -> None:
+        self.process = subprocess.Popen(self.command, stdin=subprocess.PIPE, stdout=subprocess.PIPE, bufsize=0)
+        self.unread = b""
+
+    def _lines(self) -> Iterator[list[str]]:
+        """The fields of each line that the program writes before the timeout."""
+        deadline = time.monotonic() + self.timeout
+        while (remaining := deadline - time.monotonic()) > 0:
+            if b"\n" in self.unread:
+                line, self.unread = self.unread.split(b"\n", 1)
+                yield line.decode(errors="replace").rstrip().split(",")
+            elif select.select([self.process.stdout], [], [], remaining)[0]:
+                if not (received := self.process.stdout.read(1 << 16)):
+                    raise EOFError("the predictor ended")
+                self.unread += received
+        raise TimeoutError("the predictor gave no answer")
 
 
 def _stress_or_none(sound_out: SoundOut, word: str) -> str | None:

@@ -15,7 +15,7 @@ from footfall.queries import classification, inputs, prediction
 from tests import brute_force
 from tests.support import data_folder, gold_rows, rows_of
 
-# A made-up predictor program that refuses, dies or hangs on certain words, and logs each start.
+# A made-up predictor program that chatters, refuses, dies or hangs on certain words, and records each start.
 PROGRAM = """
 import sys, time
 open(sys.argv[1], "a").write("started\\n")
@@ -25,7 +25,8 @@ for line in sys.stdin:
         sys.exit(1)
     if word == "hang":
         time.sleep(60)
-    print("! no idea" if word == "refuse" else "" if word == "hmm" else "HH AH0 L OW1", flush=True)
+    print(f"warning 210: slow on {word}, retrying", flush=True)
+    print(word + {"refuse": "", "hmm": ",", "w1": ",01"}.get(word, ",HH AH0 L OW1"), flush=True)
 """
 
 
