@@ -1,6 +1,6 @@
 """The main job: texts in; a larger dictionary, silver and gold out.
 
-Documents need the warehouse's key, ``batch_id``, ``file_path`` and ``text``. The three tables are always
+Documents need the warehouse's key, ``batch_id``, ``file_path`` and ``text``. Dictionary, silver and gold are
 written in that order, each from what the one before holds. So all of them rest on the same guesses, even
 if the predictor would answer differently next time, and a document is finished once it is in gold.
 """
@@ -27,7 +27,8 @@ from footfall.sources.dictionary import DictionaryTable
 def grow_dictionary(documents: DataFrame, dictionary: DictionaryTable, predictor: Predictor | None) -> None:
     """Ask the predictor once about each word that the dictionary lacks, and append its answers."""
     if predictor is not None:
-        answers = predictor(unknown_words(documents, dictionary.read()))
+        # Without the checkpoint, Spark could push the filter down and so run the predictor a second time.
+        answers = materialize(predictor(unknown_words(documents, dictionary.read())))
         guessed = answers.where(F.col("stress").isNotNull())
         dictionary.append(guessed.select("word", "stress", F.lit(GUESSED).alias("origin"), "batch_id"))
 
@@ -87,9 +88,7 @@ def analyze_uploads(
     catch_up(upload_source.as_documents(ingest(uploads, intake)), warehouse, predictor)
 
 
-def analyze_pages(
-    pages: DataFrame, batch_id: str, warehouse: Warehouse, predictor: Predictor | None = None
-) -> None:
+def analyze_pages(pages: DataFrame, batch_id: str, warehouse: Warehouse, predictor: Predictor | None = None) -> None:
     """Analyze the latest fetch of each url as one batch."""
     analyze(materialize(web.as_documents(pages, batch_id)), warehouse, predictor)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.markup import html_to_text
+from footfall.functions.names import object_key
 from footfall.models.predictors import Predictor
 from footfall.operators.scansion import to_gold
 from footfall.plans.analyze import write_silver
@@ -85,5 +86,8 @@ def read_batch(
     else:
         text = html_to_text("text") if format == "html" else F.col("text")
         files = read_texts(spark, folder, options)
-        documents = files.select("doc_id", F.col("path").alias("file_path"), text.alias("text"))
+        # A number identifies a file only within one folder.
+        on_top = F.substring_index("path", "/", -2) == object_key(F.lit(batch_id), "file_name")
+        doc_id = F.when(on_top, F.col("doc_id")).otherwise(F.xxhash64("path"))
+        documents = files.select(doc_id.alias("doc_id"), F.col("path").alias("file_path"), text.alias("text"))
     return documents.withColumn("batch_id", F.lit(batch_id))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # A megabyte of text is a second of scansion, so even small shuffle outputs are worth sharing out.
+    # Scansion takes much CPU per byte, so even small shuffle outputs are worth sharing out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Let Spark delete checkpoint files once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -32,7 +32,7 @@ Result = TypeVar("Result")
 
 
 def build_session(name: str = "footfall", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Open a session. The library works in any session; this one only saves time and disk."""
+    """Open a session with the recommended settings, overridden by ``settings``. Any other session works too."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 

@@ -18,10 +18,11 @@ def read_texts(spark: SparkSession, path: str, options: Mapping[str, str] | None
     """Each non-empty file under a folder as one row: ``doc_id, file_name, path, text``.
 
     A file named ``<number>.txt`` has that number as its id, any other a hash of its URI. Compressed files
-    are unpacked. Options go to Spark's file sources, and ``encoding`` is honoured too.
+    are unpacked. Options go to Spark's file sources, except that ``encoding`` decodes the text
+    and ``lineSep`` names a separator to turn into line feeds.
     """
     options = {"recursivefilelookup": "true", **lower_keys(options), "wholetext": "true"}
-    encoding = options.pop("encoding", None)
+    encoding, separator = options.pop("encoding", None), options.pop("linesep", None)
     name, uri, content = F.col("_metadata.file_name"), F.col("_metadata.file_path"), F.col("content")
 
     def files(format: str, column: str, wanted: Column) -> DataFrame:
@@ -32,11 +33,12 @@ def read_texts(spark: SparkSession, path: str, options: Mapping[str, str] | None
     compressed = name.rlike(COMPRESSED_NAME)
     found = files("binaryFile", "content", ~compressed).unionByName(files("text", "value", compressed))
     number = F.regexp_extract("file_name", r"\A(0|-?[1-9][0-9]*)\.txt\z", 1).try_cast("bigint")
+    text = F.decode(content, encoding) if encoding else content.cast("string")
     return found.select(
         F.coalesce(number, F.xxhash64("path")).alias("doc_id"),
         "file_name",
         "path",
-        (F.decode(content, encoding) if encoding else content.cast("string")).alias("text"),
+        (F.replace(text, F.lit(separator), F.lit("\n")) if separator else text).alias("text"),
     )
 
 

@@ -37,8 +37,9 @@ def run(spark, warehouse, tmp_path):
 
     def run_with(batch_id, files, **options):
         for name, text in files.items():
-            (tmp_path / "bronze" / batch_id).mkdir(parents=True, exist_ok=True)
-            (tmp_path / "bronze" / batch_id / name).write_text(text)
+            path = tmp_path / "bronze" / batch_id / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(text)
         places = {name: getattr(warehouse, name).path for name in ("dictionary", "silver", "gold")}
         return run_batch(spark, batch_id, **{"source": str(tmp_path / "bronze"), **places, **options})
 
@@ -73,6 +74,7 @@ def test_gold_follows_the_format_and_mode_while_silver_always_grows(run, output_
     [
         ({}, "the\ncat", "091"),
         ({"reader_options": {"wholeText": "false"}}, "the\ncat", "01"),
+        ({"reader_options": {"wholeText": "false", "lineSep": "EOL"}}, "theEOLcat", "01"),
         ({"input_format": "html"}, "<nav>hello</nav><p>the<br>cat</p>", "091"),
         ({"input_format": "Csv"}, 'doc_id,file_path,text\n1,a,"the\ncat"\n', "091"),
         ({"input_format": "json"}, '{"doc_id": 1, "file_path": "a", "text": "the\\ncat"}', "091"),
@@ -82,6 +84,11 @@ def test_input_formats(run, options, content, stress):
     assert rows_of(run(FIRST, {"a": content}, **options).read(), "title", "stress") == [("a", stress)]
 
 
+def test_equal_names_in_subfolders_stay_separate_documents(run):
+    stored = run(FIRST, {"1.txt": "cat", "odes/1.txt": "upon", "elegies/1.txt": "happy"})
+    assert rows_of(stored.read(), "stress") == [("01",), ("1",), ("10",)]
+
+
 def test_a_batch_without_files_gives_no_rows(run):
     assert run(FIRST, {}, predictor=stress_everything).read().isEmpty()
 
@@ -106,9 +113,13 @@ def test_a_location_with_other_files_is_never_overwritten(run, tmp_path):
     assert (tmp_path / "bronze" / FIRST / "1.txt").exists()
 
 
-def test_each_new_word_is_asked_and_stored_once(spark, warehouse):
+@pytest.mark.parametrize("kind", ["function", "udf"])
+def test_each_new_word_is_asked_and_stored_once(spark, warehouse, kind):
     calls = spark.sparkContext.accumulator(0)
-    predictor = from_function(lambda: lambda word: calls.add(1) or ["AH1"])
+    predictor = {
+        "function": from_function(lambda: lambda word: calls.add(1) or ["AH1"]),
+        "udf": lambda words: words.withColumn("stress", F.udf(lambda word: calls.add(1) or "1")("word")),
+    }[kind]
     texts = documents(spark, (SECOND, "the blorp snarf"), (FIRST, "'snarf' snarf"), (FIRST, "the cat 'tis"))
     for _ in range(2):
         grow_dictionary(texts, warehouse.dictionary, predictor)
