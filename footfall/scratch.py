@@ -34,8 +34,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _ready_to_checkpoint(rows).checkpoint()
 
 
 def measure(rows: DataFrame, *aggregates: Column) -> tuple:
@@ -45,7 +44,13 @@ def measure(rows: DataFrame, *aggregates: Column) -> tuple:
     which a busy cluster is allowed to drop.
     """
     named = F.struct(*[aggregate.alias(str(index)) for index, aggregate in enumerate(aggregates)])
-    observed = rows.observe("measures", F.to_json(named, {"ignoreNullFields": "false"}))
-    stored = materialize(observed)
+    observed = _ready_to_checkpoint(rows).observe("measures", F.to_json(named, {"ignoreNullFields": "false"}))
+    stored = observed.checkpoint()
     values = observed._jdf.queryExecution().observedMetrics().apply("measures").getString(0)
     return stored, *json.loads(values).values()
+
+
+def _ready_to_checkpoint(rows: DataFrame) -> DataFrame:
+    """Name the columns anew: Spark cannot always join a checkpoint to rows whose columns it still shares."""
+    shared_folder(rows.sparkSession)
+    return rows.toDF(*rows.columns)

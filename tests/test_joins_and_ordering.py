@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.operators.components import connected_components
 from footfall.operators.joins import BROADCAST_SETTING, lookup, tiled_pairs
 from footfall.operators.ordering import running, top_per_group
+from footfall.queries import inputs
 from footfall.session import setting
 from tests.support import plan_of, rows_of
 
@@ -35,6 +36,14 @@ def test_lookup_beyond_the_broadcast_limit_leaves_a_hot_key_where_it_is(spark):
     assert sum(sizes) == 40_000 and len([size for size in sizes if size > 1000]) >= 8
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_lookup_in_a_table_derived_from_the_same_rows(spark, sample_dir, adaptive):
+    profiles = inputs.profiles(spark, sample_dir)
+    sizes = profiles.groupBy("batch_id").count().where("count > 1")
+    with setting(spark, "spark.sql.adaptive.enabled", adaptive):
+        assert rows_of(lookup(profiles, sizes, ["batch_id"])) == rows_of(profiles.join(sizes, "batch_id", "left"))
+
+
 def test_tiled_pairs_lists_each_pair_once_and_spreads_a_large_group(spark):
     rows = skewed(spark, 400)
     pairs = tiled_pairs(rows, "key", "id", tile_rows=16).select("a.id", "b.id", F.spark_partition_id()).collect()
