@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,6 +24,7 @@ _MARKUP = "(?is)" + "|".join(
         rf"(</?[a-z][^\s/>]*+){_ATTRIBUTES}(>)",
     ]
 )
+_LONG_NUMBER = re.compile("&#([0-9]{9,})")
 
 
 def _bare_tags(page: Column | str) -> Column:
@@ -53,8 +55,13 @@ def _without_furniture(page: Column) -> Column:
     return F.aggregate(pieces, start, advance, lambda state: state["kept"])
 
 
+def decode_references(text: str) -> str:
+    """Decode character references once. Overlong numbers are shortened first, as Python refuses to read them."""
+    return html.unescape(_LONG_NUMBER.sub(lambda number: "&#" + (number[1].lstrip("0")[:8] or "0"), text))
+
+
 def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+    return pa.array([text and decode_references(text) for text in texts.to_pylist()], pa.string())
 
 
 def html_to_text(page: Column | str) -> Column:

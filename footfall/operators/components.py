@@ -56,17 +56,17 @@ def _to_stars(edges: DataFrame, task_edges: int) -> DataFrame:
         held, n_held = [], 0
         for batch in batches:
             if n_held >= task_edges:
-                yield _stars(pa.Table.from_batches(held))
+                yield spanning_stars(pa.Table.from_batches(held))
                 held, n_held = [], 0
             held.append(batch)
             n_held += len(batch)
         if held:
-            yield _stars(pa.Table.from_batches(held))
+            yield spanning_stars(pa.Table.from_batches(held))
 
     return edges.select("a", "b").mapInArrow(shrink, "a BIGINT, b BIGINT")
 
 
-def _stars(edges: pa.Table) -> pa.RecordBatch:
+def spanning_stars(edges: pa.Table) -> pa.RecordBatch:
     """An edge from every node to the least node that these edges connect it with."""
     nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
