@@ -104,9 +104,12 @@ def _measure(page: Page) -> list[_Tally]:
         parent.tags += tally.tags + 1
         parent.has_title |= tally.has_title
 
+    # Beside an article with a title, those without one are comments or teasers.
+    has_story = any(element.tag == "article" and tally.has_title for element, tally, _ in family)
     for element, tally, parent in family:
+        remark = has_story and element.tag == "article" and not tally.has_title
         tally.article = element.number if element.tag == "article" and parent.article is None else parent.article
-        tally.furniture = parent.furniture or _is_furniture(element, tally, body.chars)
+        tally.furniture = parent.furniture or remark or _is_furniture(element, tally, body.chars)
         tally.linked = parent.linked or tally.furniture or (element.tag == "a" and "href" in element.attributes)
 
     for _, tally, parent in reversed(family):
