@@ -7,9 +7,8 @@ column, which is null where it has no guess. The ``predict`` method of every mod
 from __future__ import annotations
 
 import re
-import select
+import shlex
 import subprocess
-import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -21,6 +20,7 @@ from footfall.session import shuffle_partitions
 
 Predictor = Callable[[DataFrame], DataFrame]
 SoundOut = Callable[[str], Iterable[str]]
+Answers = dict[str, str | None]
 
 
 def from_answers(guesses: DataFrame) -> Predictor:
@@ -47,66 +47,72 @@ def from_function(load: Callable[[], SoundOut]) -> Predictor:
             if hasattr(sound_out, "close"):
                 sound_out.close()
 
-    def predictor(words: DataFrame) -> DataFrame:
-        dealt = words.repartition(shuffle_partitions(words.sparkSession), "word")
-        return dealt.mapInArrow(guess, StructType(list(words.schema)).add("stress", "string"))
-
-    return predictor
+    return _in_tasks(guess)
 
 
-def from_program(command: Sequence[str], timeout: float = 60.0) -> Predictor:
+def from_program(command: str | Sequence[str], timeout: float | None = 3600.0) -> Predictor:
     """A predictor around an outside program, which every executor must be able to run.
 
-    The program reads one word per line. For each it writes and flushes a line ``word,answer``, the answer
-    being stress digits or phonemes, or the word alone if it has no guess. Other lines are taken for log
-    messages. If it dies or gives no answer for ``timeout`` seconds, that word is lost and the program is
-    started again for the next.
+    The program is an ordinary filter, started once for each task. It reads one word per line and, whenever it likes,
+    prints lines ``word,answer``, the answer being stress digits or phonemes. A word that it skips gets no guess, and
+    other lines are taken for log messages. If it fails or runs for over ``timeout`` seconds, its answers so far
+    are kept and the other words are tried again in smaller groups, until only the words that it fails on are lost.
     """
-    return from_function(lambda: _Program(list(command), timeout))
+    command = shlex.split(command) if isinstance(command, str) else list(command)
 
+    def guess(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        answers = _ask_program(command, [word for batch in batches for word in batch["word"].to_pylist()], timeout)
+        for batch in batches:
+            yield batch.append_column("stress", pa.array(map(answers.get, batch["word"].to_pylist()), pa.string()))
 
-class _Program:
-    """A child process that answers word after word."""
+    return _in_tasks(guess)
 
-    def __init__(self, command: list[str], timeout: float) -> None:
-        self.command, self.timeout = command, timeout
-        self._start()
 
-    def __call__(self, word: str) -> list[str]:
-        if self.process.poll() is not None:
-            self.close()
-            self._start()
-        try:
-            self.process.stdin.write(f"{word}\n".encode())
-            fields = next(line for line in self._lines() if line[0] == word)
-        except (OSError, EOFError):
-            self.close()
-            raise
-        if len(fields) != 2:
-            raise LookupError(f"no usable guess for {word!r}")
-        return fields[1].split()
-
-    def close(self) -> None:
-        """End the process and release its pipes."""
-        with self.process:
-            self.process.kill()
-
-    def _start(self) -> None:
-        self.process = subprocess.Popen(self.command, stdin=subprocess.PIPE, stdout=subprocess.PIPE, bufsize=0)
-        self.unread = b""
-
-    def _lines(self) -> Iterator[list[str]]:
-        """The fields of each line that the program writes before the timeout."""
-        deadline = time.monotonic() + self.timeout
-        while (remaining := deadline - time.monotonic()) > 0:
-            if b"\n" in self.unread:
-                line, self.unread = self.unread.split(b"\n", 1)
-                yield line.decode(errors="replace").rstrip().split(",")
-            elif select.select([self.process.stdout], [], [], remaining)[0]:
-                if not (received := self.process.stdout.read(1 << 16)):
-                    raise EOFError("the predictor ended")
-                self.unread += received
-        raise TimeoutError("the predictor gave no answer")
+def _in_tasks(guess: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Predictor:
+    def predictor(words: DataFrame) -> DataFrame:
+        dealt = words.repartition(shuffle_partitions(words.sparkSession), "word")
+        return dealt.mapInArrow(guess, StructType(list(words.schema)).add("stress", "string"))
+
+    return predictor
+
+
+def _ask_program(command: list[str], words: list[str], timeout: float | None) -> Answers:
+    """Ask again after each failure, until only words that fail on their own are left.
+
+    A program that answers as it goes has stopped at the first open word, so that word is put last and one more run
+    settles the rest. If this brings no answer either, any word may be to blame, and the open words are halved.
+    """
+    stresses, waiting = {}, [words] if words else []
+    while waiting:
+        asked = waiting.pop()
+        answers, finished = _run_program(command, asked, timeout)
+        stresses |= answers
+        still_open = [word for word in asked if word not in answers]
+        if finished or (stresses and still_open in ([], asked[-1:])):
+            continue
+        if len(asked) > 1 and (answers or asked is words):
+            waiting.append(still_open[1:] + still_open[:1])
+        elif len(asked) == len(words) and not _run_program(command, [], timeout)[1]:
+            raise RuntimeError(f"{shlex.join(command)} fails even without any word")
+        elif half := len(still_open) // 2:
+            waiting += [still_open[half:], still_open[:half]]
+    return stresses
+
+
+def _run_program(command: list[str], words: list[str], timeout: float | None) -> tuple[Answers, bool]:
+    """The stress or refusal that one run of the program gives for each word it names, and whether it ended well."""
+    question = "".join(f"{word}\n" for word in words).encode()
+    try:
+        run = subprocess.run(command, input=question, stdout=subprocess.PIPE, timeout=timeout, check=False)
+        output, finished = run.stdout, run.returncode == 0
+    except subprocess.TimeoutExpired as stopped:
+        output, finished = stopped.stdout or b"", False
+    lines, asked, stresses = output.decode(errors="replace").split("\n"), set(words), {}
+    for word, *answer in (line.rstrip().split(",") for line in (lines if finished else lines[:-1])):
+        if word in asked and stresses.get(word) is None:
+            stresses[word] = re.sub("[^012]", "", answer[0]) if len(answer) == 1 else None
+    return stresses, finished
 
 
 def _stress_or_none(sound_out: SoundOut, word: str) -> str | None:
