@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.meter import BARRIER, CLASSICAL_FEET, FEET, beats_only, pattern_rate
 from footfall.functions.vectors import total
+from footfall.operators.cells import as_matrix
+from footfall.operators.joins import broadcast_limit
 from footfall.operators.statistics import covariance_matrix, moments
+from footfall.scratch import materialize, measure
 
 TEST_EVERY = 5
 
 # A genre's covariance is blended with the pooled one as if this many average texts had joined it.
 POOLING_TEXTS = 10
 VARIANCE_FLOOR = 1e-8
-MAX_GENRES = 64
+GENRE_BYTES = 512
+SCORES_AT_ONCE = 1 << 20
+LIKELIEST = "STRUCT<surprise: DOUBLE, genre: STRING>"
 
 # Verse repeats its feet, has short lines and leaves a blank line between stanzas.
 VERSE_PATTERNS = (*CLASSICAL_FEET.values(), BARRIER, 2 * BARRIER)
@@ -33,38 +40,61 @@ def data_split(label: str) -> Column:
 
 @dataclass(frozen=True)
 class GenreModel:
-    """Quadratic discriminant analysis: a Gaussian over the five rates for each genre, from one aggregate."""
+    """Quadratic discriminant analysis: a Gaussian over the five rates for each genre, however many there are.
 
-    genres: list[str]
-    counts: np.ndarray
-    means: np.ndarray
-    covariances: np.ndarray
+    ``genres`` has a row of moments for each genre, and ``pooled`` is their mean covariance.
+    """
+
+    genres: DataFrame
+    n_bytes: int
+    pooled: np.ndarray
 
     @classmethod
     def fit(cls, profiles: DataFrame) -> GenreModel:
-        """Learn from profiles with a ``genre``. Of very many genres, only the most frequent are modelled."""
-        summaries = profiles.groupBy("genre").agg(F.count("*").alias("n"), *moments())
-        rows = summaries.orderBy(F.desc("n"), "genre").take(MAX_GENRES)
-        return cls(
-            [row.genre for row in rows],
-            np.array([row.n for row in rows]),
-            np.array([row.mean for row in rows]),
-            np.array([covariance_matrix(row.covariances) for row in rows]),
-        )
-
-    def prediction(self) -> Column:
-        """The likeliest genre of a row's rates; null if there was nothing to learn from."""
-        if not self.genres:
-            return F.lit(None).cast("string")
-        pooled = np.average(self.covariances, axis=0, weights=self.counts)
-        scores = []
-        for n, mean, own in zip(self.counts, self.means, self.covariances):
-            covariance = (n * own + POOLING_TEXTS * pooled) / (n + POOLING_TEXTS) + VARIANCE_FLOOR * np.eye(len(FEET))
-            whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-            surprise = total(F.pow(_linear(row, -row @ mean), 2) for row in whitening) / 2
-            scores.append(float(np.log(n) + np.log(np.diag(whitening)).sum()) - surprise)
-        scores = F.array(*scores)
-        return F.element_at(F.lit(self.genres), F.array_position(scores, F.array_max(scores)).cast("int"))
+        """Learn from profiles with a ``genre``, in one aggregate."""
+        genres = profiles.groupBy("genre").agg(F.count("*").alias("n"), *moments())
+        n_covariances = len(FEET) * (len(FEET) + 1) // 2
+        pooled = [F.sum(F.col("n") * F.col("covariances")[index]) / F.sum("n") for index in range(n_covariances)]
+        genres, n_bytes, pooled = measure(genres, F.sum(F.octet_length("genre") + GENRE_BYTES), F.array(*pooled))
+        return cls(genres, n_bytes or 0, covariance_matrix(pooled))
+
+    def predict(self, profiles: DataFrame) -> DataFrame:
+        """Add the likeliest ``predicted_genre`` of each row's rates; null if there was nothing to learn from.
+
+        Genres go to the executors in as many blocks as the broadcast limit requires, each in its own pass.
+        """
+        spark = profiles.sparkSession
+        n_blocks = math.ceil(self.n_bytes / broadcast_limit(spark))
+        scored = profiles.withColumn("likeliest", F.lit(None).cast(LIKELIEST))
+        for block in range(n_blocks):
+            own = self.genres.where(F.pmod(F.hash("genre"), F.lit(n_blocks)) == block)
+            if genres := sorted(own.collect()):
+                earlier = materialize(scored) if block else scored
+                scored = earlier.withColumn("likeliest", F.least("likeliest", self._likeliest_of(spark, genres)))
+        return scored.withColumn("predicted_genre", F.col("likeliest.genre")).drop("likeliest")
+
+    def _likeliest_of(self, spark: SparkSession, genres: list[Row]) -> Column:
+        """The least ``surprise`` that one of the genres has at a row's rates, and that ``genre``."""
+        counts, means = np.array([row.n for row in genres]), np.array([row.mean for row in genres])
+        trust = (counts / (counts + POOLING_TEXTS))[:, None, None]
+        blended = trust * np.array([covariance_matrix(row.covariances) for row in genres]) + (1 - trust) * self.pooled
+        whitening = np.linalg.inv(np.linalg.cholesky(blended + VARIANCE_FLOOR * np.eye(len(FEET))))
+        constants = -np.log(counts) - np.log(np.einsum("gii->gi", whitening)).sum(axis=1)
+        shared = spark.sparkContext.broadcast((pa.array([row.genre for row in genres]), means, whitening, constants))
+
+        @F.arrow_udf(LIKELIEST)
+        def likeliest(features: pa.Array) -> pa.Array:
+            names, centres, whitenings, offsets = shared.value
+            least, best = [], []
+            for vectors in np.array_split(as_matrix(features), 1 + len(features) * len(names) // SCORES_AT_ONCE):
+                whitened = np.einsum("gij,ngj->ngi", whitenings, vectors[:, None] - centres)
+                surprises = (whitened * whitened).sum(axis=2) / 2 + offsets
+                least.append(surprises.min(axis=1))
+                best.append(surprises.argmin(axis=1))
+            columns = [pa.array(np.concatenate(least)), names.take(np.concatenate(best))]
+            return pa.StructArray.from_arrays(columns, ["surprise", "genre"])
+
+        return likeliest(F.array(*FEET))
 
 
 def verse_features(stress: Column | str) -> Column:
@@ -95,8 +125,3 @@ class VerseModel:
         linear = total(F.col("features")[index] * weight for index, weight in enumerate(self.weights))
         # The logistic curve that agrees with the regression line at one half.
         return 1 / (1 + F.exp(-4 * (linear + self.intercept - 0.5)))
-
-
-def _linear(weights: np.ndarray, constant: float) -> Column:
-    terms = [f"{foot} * {weight!r}D" for foot, weight in zip(FEET, weights.tolist())]
-    return F.expr(" + ".join([*terms, f"{float(constant)!r}D"]))

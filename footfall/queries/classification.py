@@ -22,7 +22,7 @@ def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = with_genre(inputs.profiles(spark, data_dir), inputs.labels(spark, data_dir), default=None)
     texts = texts.select("*", data_split("genre"))
     model = GenreModel.fit(texts.where(F.col("data_split") == "train"))
-    return texts.select("doc_id", "data_split", "genre", model.prediction().alias("predicted_genre"))
+    return model.predict(texts).select("doc_id", "data_split", "genre", "predicted_genre")
 
 
 def verse_detector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from footfall.functions.meter import FEET
 from footfall.models.clusters import cluster
+from footfall.models.genres import GenreModel
 from footfall.models.predictors import from_function, from_program
+from footfall.operators.joins import BROADCAST_SETTING
 from footfall.queries import classification, inputs, prediction
+from footfall.session import setting
 from tests import brute_force
 from tests.support import data_folder, gold_rows, rows_of
 
@@ -92,6 +96,32 @@ def test_an_outside_program_may_refuse_die_or_hang(spark, tmp_path):
     assert (tmp_path / "starts").read_text().count("\n") <= max(8, spark.sparkContext.defaultParallelism) + 2
 
 
+def test_a_plain_filter_is_started_once_per_task_and_need_not_flush(spark, tmp_path):
+    words = spark.range(60_000).selectExpr("concat('w', id) AS word")
+    predictor = from_program(["sh", "-c", f"echo >> {tmp_path}/starts; sed '/7/d; s/$/,10/'"], timeout=None)
+    assert dict(predictor(words).collect()) == {f"w{i}": None if "7" in str(i) else "10" for i in range(60_000)}
+    assert (tmp_path / "starts").read_text().count("\n") == max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_a_crash_that_loses_held_back_answers_costs_only_its_word(spark):
+    program = "import sys; print(*[f'{w},{1 // (w != \"w5\")}' for w in sys.stdin.read().split()], sep='\\n')"
+    words = spark.range(100).selectExpr("concat('w', id) AS word")
+    answers = dict(from_program([sys.executable, "-c", program])(words).collect())
+    assert answers == {f"w{i}": None if i == 5 else "1" for i in range(100)}
+    with pytest.raises(PythonException, match="fails even without any word"):
+        from_program("false")(words).collect()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 20_000])
+def test_every_genre_is_modelled_however_many_there_are(spark, broadcast_bytes):
+    random = np.random.default_rng(0)
+    vectors = np.tile(random.uniform(0, 1, (100, 5)), (10, 1)) + random.normal(0, 0.005, (1000, 5))
+    profiles = gold_rows(spark, vectors).selectExpr("*", "string(doc_id % 100) AS genre")
+    with setting(spark, BROADCAST_SETTING, broadcast_bytes):
+        predicted = GenreModel.fit(profiles.where("doc_id < 800")).predict(profiles.where("doc_id >= 800"))
+    assert predicted.where("genre = predicted_genre").count() == 200
+
+
 def test_clusters_are_as_tight_as_repeated_k_means(spark, larger_dir):
     vectors = np.array([row[1:] for row in rows_of(inputs.profiles(spark, larger_dir), "doc_id", *FEET)])
     _, labels, reported = map(np.array, zip(*rows_of(classification.cluster_profiles(spark, larger_dir))))
