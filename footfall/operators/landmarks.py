@@ -8,32 +8,21 @@ sure to be drawn, but only once, and so is a lone outlier that would dominate an
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.meter import FEET
 from footfall.functions.vectors import squared_euclidean, total
 from footfall.operators.cells import as_matrix
-from footfall.operators.joins import lookup
-from footfall.operators.ordering import top_per_group
 
 
 def draw_landmarks(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``size`` vectors, and how many texts each stands for."""
     vectors = points.groupBy("features").count().withColumn("cloud", points.agg(_cloud()).scalar())
     drawn = _with_priority(vectors).orderBy(*_by_priority()).limit(size + 1).toArrow()
-    return weighted_vectors(drawn, size) if len(drawn) else (np.empty((0, 0)), np.empty(0))
-
-
-def draw_per_group(points: DataFrame, by: str, size: int) -> DataFrame:
-    """Each group's draw, which a task sorts by ``rank`` and passes to :func:`weighted_vectors`."""
-    vectors = lookup(points.groupBy(by, "features").count(), points.groupBy(by).agg(_cloud()), [by], "inner")
-    return top_per_group(_with_priority(vectors), [by], _by_priority(), size + 1)
-
-
-def weighted_vectors(drawn: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``size`` vectors and their weights; the first priority left out tells how lucky each was."""
+    if not len(drawn):
+        return np.empty((0, 0)), np.empty(0)
+    # The first priority that is left out tells how lucky each drawn vector was.
     threshold = drawn["priority"][size].as_py() if len(drawn) > size else 0.0
     chosen = drawn.slice(0, size)
     luck = np.maximum(threshold / chosen["importance"].to_numpy(), 1)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,16 +12,18 @@ from pyspark.sql import functions as F
 from footfall.functions.vectors import rates, total
 from footfall.operators.cells import as_matrix
 from footfall.operators.joins import lookup
-from footfall.operators.landmarks import draw_landmarks, draw_per_group, weighted_vectors
 from footfall.operators.profiles import with_features
-from footfall.operators.scaling import NORMS, LandmarkMap, principal_axes
+from footfall.operators.scaling import NORMS, LandmarkMap, condense, principal_axes
 from footfall.operators.statistics import covariance_matrix, moments
 from footfall.scratch import materialize, measure
-from footfall.session import shuffle_partitions, spread
+from footfall.session import shuffle_partitions
 
 LANDMARKS = 384
-PARCEL_ROWS = 2048
-PLACE = "STRUCT<x: DOUBLE, y: DOUBLE>"
+PARCEL_ROWS = 1024
+MERGED_AT_ONCE = 128
+
+_SUMMARY = "ARRAY<STRUCT<features: ARRAY<DOUBLE>, weight: DOUBLE>>"
+_FITTED = "ARRAY<STRUCT<features: ARRAY<DOUBLE>, weight: DOUBLE, place: ARRAY<DOUBLE>>>"
 
 
 @dataclass(frozen=True)
@@ -68,104 +69,78 @@ def project(profiles: DataFrame, projection: Projection | None) -> DataFrame:
 
 
 def embed(profiles: DataFrame, metric: str = "euclidean", landmarks: int = LANDMARKS) -> DataFrame:
-    """Replace the rates by ``x`` and ``y``, chosen so that map distances come close to those of the metric.
-
-    Scaling all pairs would be quadratic. Instead a weighted sample of landmarks is scaled, and then every
-    profile finds its own best place among them, in its own task (de Silva and Tenenbaum, 2004).
-    """
-    if metric not in NORMS:
-        raise ValueError(f"unknown metric {metric!r}; use one of {', '.join(NORMS)}")
-    points = materialize(with_features(profiles))
-    vectors, weights = draw_landmarks(points, landmarks)
-    if not len(vectors):
-        return points.drop("features").withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
-    fitted = LandmarkMap.fit(vectors, weights, NORMS[metric])
-
-    @F.arrow_udf(PLACE)
-    def place(features: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(fitted.place(as_matrix(features)).T), names=["x", "y"])
-
-    placed = spread(points).withColumn("place", place("features"))
-    return placed.select("*", "place.*").drop("features", "place")
+    """Replace the rates by ``x`` and ``y``, centred, so that map distances come close to those of the metric."""
+    return _scale(profiles.withColumn("map", F.lit(0)), "map", metric, landmarks).drop("map")
 
 
 def embed_groups(profiles: DataFrame, by: str = "batch_id", landmarks: int = LANDMARKS) -> DataFrame:
-    """``doc_id``, the group, ``title`` and ``x, y`` on the group's own Euclidean map, centred on the origin.
-
-    A group of up to ``landmarks`` profiles is scaled as a whole. A larger one is never gathered: it is
-    cut into parcels, which are placed against the group's landmarks by different tasks.
-    """
-    points = with_features(profiles).select("doc_id", by, "title", "features")
-    sizes = points.groupBy(by).count().where(F.col("count") > landmarks)
-    sized, n_in_large = measure(lookup(points, sizes, [by]), F.count("count"))
-    placed = _scale_whole(sized.where(F.isnull("count")), by)
-    if n_in_large:
-        placed = placed.unionByName(_scale_in_parcels(sized.where(F.isnotnull("count")), by, landmarks))
-    return placed
-
-
-def _scale_whole(points: DataFrame, by: str) -> DataFrame:
-    def scale(members: pa.RecordBatch) -> np.ndarray:
-        vectors = as_matrix(members["features"])
-        return LandmarkMap.fit(vectors, np.ones(len(vectors)), norm=2).places
-
-    return _place_parcels(_parcels(points, [by]), by, scale)
-
-
-def _scale_landmarks(points: DataFrame, by: str, landmarks: int) -> DataFrame:
-    """One row per group with its ``fitted`` landmarks: their features, weights and places."""
-
-    def fit(drawn: pa.Table) -> pa.Table:
-        drawn = drawn.sort_by("rank")
-        fitted = LandmarkMap.fit(*weighted_vectors(drawn, landmarks), norm=2)
-        chosen = drawn.select([by, "rank", "features"]).slice(0, landmarks)
-        return chosen.append_column("weight", [fitted.weights]).append_column("place", [fitted.places.tolist()])
+    """``doc_id``, the group, ``title`` and ``x, y`` on the group's own Euclidean map, centred on the origin."""
+    return _scale(profiles, by, "euclidean", landmarks).select("doc_id", by, "title", "x", "y")
 
-    schema = f"{_field(points, by)}, rank INT, features ARRAY<DOUBLE>, weight DOUBLE, place ARRAY<DOUBLE>"
-    scaled = draw_per_group(points, by, landmarks).groupBy(by).applyInArrow(fit, schema)
-    landmark = F.struct("rank", "features", "weight", "place")
-    return scaled.groupBy(by).agg(F.sort_array(F.collect_list(landmark)).alias("fitted"))
 
+def _scale(profiles: DataFrame, by: str, metric: str, landmarks: int) -> DataFrame:
+    """Landmark scaling (de Silva and Tenenbaum, 2004) of each group, in linear time and without any sample.
 
-def _scale_in_parcels(points: DataFrame, by: str, landmarks: int) -> DataFrame:
-    def scale(members: pa.RecordBatch, fitted: pa.RecordBatch) -> np.ndarray:
-        vectors, places = as_matrix(fitted["features"]), as_matrix(fitted["place"])
-        return LandmarkMap(vectors, fitted["weight"].to_numpy(), places, norm=2).place(as_matrix(members["features"]))
-
-    parcel = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("count") / PARCEL_ROWS))
-    parcels = _parcels(points.withColumn("parcel", parcel), [by, "parcel"])
-    parcels = lookup(parcels, _scale_landmarks(points, by, landmarks), [by], "inner")
-    placed = materialize(_place_parcels(parcels, by, scale))
-
-    centres = placed.groupBy(by).agg(F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
-    shifted = {"x": F.col("x") - F.col("mean_x"), "y": F.col("y") - F.col("mean_y")}
-    return lookup(placed, centres, [by], "inner").withColumns(shifted).select(placed.columns)
-
-
-def _parcels(points: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key with its ``members`` in the order of their ids; the caller bounds their number."""
-    members = F.sort_array(F.collect_list(F.struct("doc_id", "title", "features"))).alias("members")
-    return points.repartition(shuffle_partitions(points.sparkSession), *key).groupBy(*key).agg(members)
-
-
-def _place_parcels(parcels: DataFrame, by: str, scale: Callable[..., np.ndarray]) -> DataFrame:
-    """Unpack each parcel with the places that ``scale`` finds from its members and any ``fitted`` landmarks."""
-
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = [batch[name] for name in ("members", "fitted") if name in batch.column_names]
-            places = [scale(*map(_as_batch, parcel)) for parcel in zip(*lists)]
-            members = batch["members"].flatten()
-            group = batch[by].take(np.repeat(np.arange(len(batch)), list(map(len, places))))
-            columns = [members.field("doc_id"), group, members.field("title"), *np.concatenate(places).T]
-            yield pa.record_batch(columns, names=["doc_id", by, "title", "x", "y"])
-
-    return parcels.mapInArrow(unpack, f"doc_id BIGINT, {_field(parcels, by)}, title STRING, x DOUBLE, y DOUBLE")
-
-
-def _field(rows: DataFrame, name: str) -> str:
-    return f"`{name}` {rows.schema[name].dataType.simpleString()}"
-
+    A group is cut into parcels. Each parcel is condensed to weighted means, and those are merged and condensed again
+    until one set of landmarks is left, so every profile counts in the position and weight of a landmark. The landmarks
+    are scaled, and then each parcel's profiles find their own best places among them. No task sees more than a parcel
+    or ``MERGED_AT_ONCE`` summaries.
+    """
+    if metric not in NORMS:
+        raise ValueError(f"unknown metric {metric!r}; use one of {', '.join(NORMS)}")
 
-def _as_batch(structs: pa.ListScalar) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(structs.values)
+    @F.arrow_udf(_SUMMARY)
+    def summarize(sets: pa.Array) -> pa.Array:
+        return _lists([condense(*_columns(members), landmarks) for members in sets], ["features", "weight"])
+
+    @F.arrow_udf(_FITTED)
+    def fit(sets: pa.Array) -> pa.Array:
+        fitted = (LandmarkMap.fit(*_columns(summary), NORMS[metric]) for summary in sets)
+        return _lists([(one.vectors, one.weights, one.places) for one in fitted], ["features", "weight", "place"])
+
+    @F.arrow_udf("ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>")
+    def place(parcels: pa.Array, fitted: pa.Array) -> pa.Array:
+        maps = (LandmarkMap(*_columns(one), NORMS[metric]) for one in fitted)
+        return _lists([one.place(as_matrix(parcel.values)).T for one, parcel in zip(maps, parcels)], ["x", "y"])
+
+    own = F.transform("members.features", lambda features: F.struct(features, F.lit(1.0)))
+    parcels = _parcels(with_features(profiles), by).withColumn("summary", summarize(own))
+    parcels, last_part = measure(parcels, F.max("part"))
+    summaries = parcels.drop("members")
+    while last_part:
+        merged = F.flatten(F.sort_array(F.collect_list(F.struct("part", "summary")))["summary"])
+        summaries = summaries.groupBy(by, F.floor(F.col("part") / MERGED_AT_ONCE).alias("merged_part")).agg(merged)
+        summaries = summaries.toDF(by, "part", "summary").withColumn("summary", summarize("summary"))
+        last_part //= MERGED_AT_ONCE
+
+    tasks = shuffle_partitions(profiles.sparkSession)
+    fitted = summaries.repartition(tasks, by).select(by, fit("summary").alias("fitted"))
+    located = lookup(parcels.select(by, "members"), fitted, [by], "inner")
+    located = located.withColumn("places", place("members.features", "fitted"))
+    placed = materialize(located.select(by, F.inline(F.arrays_zip("members", "places"))))
+    centres = placed.groupBy(by).agg(F.struct(*[F.avg(f"places.{axis}").alias(axis) for axis in "xy"]).alias("centre"))
+    centred = [(F.col("places")[axis] - F.col("centre")[axis]).alias(axis) for axis in "xy"]
+    return lookup(placed, centres, [by], "inner").select(by, "members.*", *centred)
+
+
+def _parcels(points: DataFrame, by: str) -> DataFrame:
+    """Each group's numbered ``part``s, with about ``PARCEL_ROWS`` ``members`` each in the order of their ids."""
+    n_parts = points.groupBy(by).agg(F.ceil(F.count("*") / PARCEL_ROWS).alias("n_parts")).where(F.col("n_parts") > 1)
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1)))
+    member = F.struct("doc_id", *[name for name in points.columns if name not in (by, "doc_id")])
+    dealt = lookup(points, n_parts, [by]).withColumn("part", part)
+    gathered = dealt.repartition(shuffle_partitions(points.sparkSession), by, "part").groupBy(by, "part")
+    return gathered.agg(F.sort_array(F.collect_list(member)).alias("members"))
+
+
+def _columns(structs: pa.ListScalar) -> list[np.ndarray]:
+    """The fields of a list of structs as vectors or, where they hold lists, as matrices."""
+    return [as_matrix(field) if field.type.num_fields else field.to_numpy() for field in structs.values.flatten()]
+
+
+def _lists(rows: list, names: list[str]) -> pa.Array:
+    """The reverse of :func:`_columns`, for many rows."""
+    fields = [np.concatenate(parts) for parts in zip(*rows)]
+    fields = [pa.array(field.tolist() if field.ndim > 1 else field) for field in fields]
+    ends = np.cumsum([0, *(len(row[0]) for row in rows)])
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, names))

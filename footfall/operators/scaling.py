@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,32 @@ def principal_axes(covariance: np.ndarray) -> np.ndarray:
     return axes * np.sign(axes[np.abs(axes).argmax(axis=0), [0, 1]])
 
 
+def condense(vectors: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` weighted means that stand for all the weighted vectors; the different vectors if they are few.
+
+    The cell with the greatest squared error is halved again and again, so a lone outlier soon has a cell of its own,
+    and a tight crowd takes few however large it is.
+    """
+    vectors, copy_of = np.unique(vectors, axis=0, return_inverse=True)
+    weights = np.bincount(copy_of, weights)
+    if len(vectors) <= size:
+        return vectors, weights
+
+    def cell(members: np.ndarray) -> tuple:
+        own, weight = vectors[members], weights[members]
+        mean = weight @ own / weight.sum()
+        errors = weight @ (own - mean) ** 2
+        upper = own[:, errors.argmax()] > mean[errors.argmax()]
+        return -errors.sum() if 0 < upper.sum() < len(upper) else 0.0, members[0], members, upper, mean
+
+    cells = [cell(np.arange(len(vectors)))]
+    while len(cells) < size and cells[0][0] < 0:
+        _, _, members, upper, _ = heapq.heappop(cells)
+        heapq.heappush(cells, cell(members[upper]))
+        heapq.heappush(cells, cell(members[~upper]))
+    return np.array([mean for *_, mean in cells]), np.array([weights[members].sum() for _, _, members, *_ in cells])
+
+
 @dataclass(frozen=True)
 class LandmarkMap:
     """Weighted vectors with fitted places, against which any other vector can be placed on its own."""
@@ -48,15 +75,17 @@ class LandmarkMap:
         return cls(vectors, weights, places, norm)
 
     def place(self, vectors: np.ndarray) -> np.ndarray:
-        """A place for each vector, found by moving it alone while the landmarks stay put."""
+        """A place for each vector: a landmark's own, or one found by moving it alone while the landmarks stay put."""
         placed = np.empty((len(vectors), 2))
         for start in range(0, len(vectors), ROWS_AT_ONCE):
-            rows = slice(start, start + ROWS_AT_ONCE)
-            targets = _distances(vectors[rows], self.vectors, self.norm)
-            places = self._first_guess(vectors[rows], targets.argmin(axis=1))
-            for _ in range(PLACE_STEPS):
-                places = _step(places, self.places, self.weights, targets, _distances(places, self.places, 2))
-            placed[rows] = places
+            targets = _distances(vectors[start : start + ROWS_AT_ONCE], self.vectors, self.norm)
+            nearest, new = targets.argmin(axis=1), np.flatnonzero(targets.min(axis=1))
+            placed[start : start + ROWS_AT_ONCE] = self.places[nearest]
+            if len(new):
+                places, targets = self._first_guess(vectors[start + new], nearest[new]), targets[new]
+                for _ in range(PLACE_STEPS):
+                    places = _step(places, self.places, self.weights, targets, _distances(places, self.places, 2))
+                placed[start + new] = places
         return placed
 
     def _first_guess(self, vectors: np.ndarray, nearest: np.ndarray) -> np.ndarray:

@@ -13,10 +13,15 @@ from footfall.sources.catalog import publish
 from footfall.sources.datasets import table_path
 
 
-def similarity_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A titled map of the published gold table that reflects Euclidean distances between profiles."""
-    publish(spark, "gold", table_path(data_dir, "gold_profiles"))
-    return embed(valid_profiles(spark.table("gold")), "euclidean").select("doc_id", "title", "x", "y")
+def similarity_map(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """A titled map of a published gold ``table`` that reflects Euclidean distances between profiles.
+
+    By default the folder's own profiles are published for it, as ``gold_profiles``.
+    """
+    if table is None:
+        table = "gold_profiles"
+        publish(spark, table, table_path(data_dir, table))
+    return embed(valid_profiles(spark.table(table)), "euclidean").select("doc_id", "title", "x", "y")
 
 
 def embed_manhattan(spark: SparkSession, data_dir: str) -> DataFrame:

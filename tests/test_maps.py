@@ -5,6 +5,7 @@ import pytest
 
 from footfall.functions.meter import FEET
 from footfall.operators.maps import Projection, embed, embed_groups, project
+from footfall.operators.scaling import condense
 from footfall.queries import inputs, maps
 from tests import brute_force
 from tests.support import distance_matrix, gold_rows, rows_of
@@ -109,3 +110,19 @@ def test_maps_do_not_depend_on_partitioning(spark, scale):
 def test_no_profiles_give_no_map(spark, empty_dir, query):
     result = query(spark, empty_dir)
     assert result.columns[-2:] == ["x", "y"] and result.isEmpty()
+
+
+def test_every_vector_counts_in_the_landmarks():
+    random = np.random.default_rng(0)
+    vectors, weights = random.normal(size=(3000, 5)), random.uniform(1, 2, 3000)
+    landmarks, totals = condense(vectors, weights, 50)
+    assert len(landmarks) == 50 and np.isclose(totals.sum(), weights.sum())
+    assert np.allclose(totals @ landmarks, weights @ vectors)
+
+
+def test_summaries_are_merged_in_as_many_steps_as_a_group_needs(spark, monkeypatch):
+    monkeypatch.setattr("footfall.operators.maps.PARCEL_ROWS", 100)
+    monkeypatch.setattr("footfall.operators.maps.MERGED_AT_ONCE", 3)
+    vectors, batches = np.random.default_rng(0).normal(0.2, 0.05, (1500, 5)), ["large"] * 1480 + ["small"] * 20
+    places = matrix_of(embed_groups(gold_rows(spark, vectors, batches), landmarks=64), "x", "y")
+    assert_batch_maps_beat_projections(vectors, batches, places)
