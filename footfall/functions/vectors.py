@@ -53,6 +53,6 @@ def both_distances(a: Vector, b: Vector) -> list[Column]:
     return [manhattan(a, b).alias("manhattan"), euclidean(a, b).alias("euclidean")]
 
 
-def comparable(distance: str) -> Column:
+def comparable(distance: Column | str) -> Column:
     """A distance cut to ``DECIMALS``, half up, for ordering and for comparison with a radius."""
-    return F.floor(F.col(distance) * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS
+    return F.floor(F.abs(distance) * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS

@@ -5,32 +5,40 @@ All three take *points*: one row per ``doc_id`` with the array ``features``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.vectors import comparable
+from footfall.functions.vectors import comparable, euclidean
+from footfall.operators.blocks import SLACK
 from footfall.operators.components import connected_components
 from footfall.operators.joins import lookup
 from footfall.operators.ordering import running, top_per_group
-from footfall.operators.proximity import nearest_candidates, pairs_within
+from footfall.operators.proximity import CANDIDATE_SCHEMA, nearest_candidates, pairs_within
 from footfall.scratch import materialize, measure
+from footfall.sources.formats import no_rows
 
 # How many vectors of a grid box are compared with other boxes at first.
 BOX_DELEGATES = 3
 
+# The side of the grid boxes in which crowds of nearly equal vectors are sought, and how many of their ids lead them.
+CROWD_BOX = 1e-7
+LEADERS_PER_NEIGHBOUR = 24
+
 
 def nearest(points: DataFrame, k: int = 5, thoroughness: float = 1.0, cell_points: int | None = None) -> DataFrame:
     """Each point's ``k`` nearest others: ``doc_id, neighbour_rank, neighbour_id`` and Euclidean ``distance``.
 
     At full ``thoroughness`` the result is exact, and distances that agree to nine decimals are ranked by id.
     Of the documents that share a vector only the first ``k + 1`` can be anyone's neighbours, and one search
-    serves them all, so a crowd of copies costs no more than a single text.
+    serves them all, so a crowd of copies costs no more than a single text. Nearly equal vectors are settled among
+    the first ids of their crowd, and search no further.
     """
     points = materialize(points.select("doc_id", "features"))
     eligible = top_per_group(points, ["features"], ["doc_id"], k + 1)
     eligible = materialize(eligible.select("doc_id", "features", (F.col("rank") == 1).alias("asks")))
 
-    candidates = nearest_candidates(eligible, k + 1, thoroughness, cell_points)
+    searching, settled = _settle_crowds(eligible, k + 1)
+    candidates = nearest_candidates(searching, k + 1, thoroughness, cell_points).unionByName(settled)
     closeness = comparable("distance") if thoroughness >= 1 else F.col("distance")
     best = top_per_group(candidates, ["doc_id"], [closeness, "neighbour_id"], k + 1)
     lists = best.groupBy("doc_id").agg(
@@ -87,6 +95,45 @@ def families(points: DataFrame, radius: float, cell_points: int | None = None) -
     return lookup(members, summary, ["node"], "inner").select("doc_id", "family_id", "family_size")
 
 
+def _settle_crowds(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The points without the questions that crowds answer, and those answers as ``doc_id, neighbour_id, distance``.
+
+    Distances that round to zero are ranked by id alone, so no distance can prune them. Each small grid box has
+    *leaders*, the least ids in or next to it. A point with ``k`` leaders at such a distance has its exact answer.
+    """
+    n_leaders = LEADERS_PER_NEIGHBOUR * k
+
+    def box(shift: float) -> Column:
+        return F.transform("features", lambda x: F.floor((x + shift) / CROWD_BOX + 0.5))
+
+    boxed = points.withColumn("box", box(0))
+    crowded = boxed.groupBy("box").count().where(F.col("count") > n_leaders).select("box")
+    crowded, n_crowded = measure(crowded, F.count("*"))
+    if not n_crowded:
+        return points, no_rows(points.sparkSession, CANDIDATE_SCHEMA)
+
+    def extend(boxes: Column, sides: Column) -> Column:
+        return F.flatten(F.transform(boxes, lambda start: F.transform(sides, lambda side: F.array_append(start, side))))
+
+    sides = F.zip_with(box(-SLACK), box(SLACK), lambda low, high: F.sequence(low, high))
+    no_sides = F.array(F.array()).cast("ARRAY<ARRAY<BIGINT>>")
+    touched = points.withColumn("box", F.explode(F.aggregate(sides, no_sides, extend)))
+    first = top_per_group(lookup(touched, crowded, ["box"], "inner"), ["box"], ["doc_id"], n_leaders)
+    leaders = first.groupBy("box").agg(F.sort_array(F.collect_list(F.struct("doc_id", "features"))).alias("leaders"))
+
+    dimensions = range(len(points.first()["features"]))
+
+    def measured(leader: Column) -> Column:
+        distance = euclidean(*[[vector[i] for i in dimensions] for vector in (F.col("features"), leader["features"])])
+        return F.struct(leader["doc_id"].alias("neighbour_id"), distance.alias("distance"))
+
+    tied = F.filter(F.transform("leaders", measured), lambda neighbour: comparable(neighbour["distance"]) == 0)
+    asking = lookup(boxed.where("asks"), leaders, ["box"], "inner")
+    answers = materialize(asking.select("doc_id", F.slice(tied, 1, k).alias("found"))).where(F.size("found") == k)
+    searching = points.join(answers, "doc_id", "left").withColumn("asks", F.col("asks") & F.isnull("found"))
+    return materialize(searching.drop("found")), answers.select("doc_id", F.inline("found"))
+
+
 def _merge(members: DataFrame, links: DataFrame) -> DataFrame:
     """Give the members of all linked nodes one ``node``."""
     components = connected_components(links.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))

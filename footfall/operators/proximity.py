@@ -28,16 +28,22 @@ CELLS_PER_TASK = 4
 SAMPLE_PER_CELL = 32
 MIN_SAMPLE_POINTS = 256
 MAX_SAMPLE_VALUES = 8_000_000
+CANDIDATE_SCHEMA = "doc_id BIGINT, neighbour_id BIGINT, distance DOUBLE"
 
 Rows = pa.Table | pa.RecordBatch
 
 
 @dataclass(frozen=True)
 class Space:
-    """Cells over the points' coordinates on the given axes."""
+    """Cells over the points' coordinates on the given axes.
+
+    A bounded sample can place only so many cuts. Where that leaves the tree's leaves too full, each is hashed into
+    ``parts`` cells, and a visitor goes to all of them.
+    """
 
     cells: Cells
     axes: np.ndarray
+    parts: int
 
     @classmethod
     def fit(cls, points: DataFrame, rotate: bool, cell_points: int | None = None) -> Space | None:
@@ -56,7 +62,8 @@ class Space:
         centred = features - features.mean(axis=0)
         axes = np.linalg.eigh(centred.T @ centred)[1] if rotate else np.eye(dimensions)
         per_cell = max(cell_points * len(sample) / n, min(cell_points, SAMPLE_PER_CELL / 2))
-        return cls(Cells.fit(_coordinates(sample, axes), per_cell), axes)
+        parts = max(round(per_cell * n / len(sample) / cell_points), 1)
+        return cls(Cells.fit(_coordinates(sample, axes), per_cell), axes, parts)
 
     def vectors(self, points: Rows) -> np.ndarray:
         """The points' features on this space's axes; rotation changes no Euclidean distance."""
@@ -64,12 +71,14 @@ class Space:
 
     def home(self, points: Rows) -> np.ndarray:
         """The cell of each point."""
-        return self.cells.home(_coordinates(points, self.axes)).astype(np.int32)
+        part = (_scattered(points) * self.parts).astype(np.int64) % self.parts
+        return (self.cells.home(_coordinates(points, self.axes)) * self.parts + part).astype(np.int32)
 
     def visits(self, points: Rows, reach: np.ndarray, norm: int) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers, and the cells within the reach of those rows."""
         rows, cells = self.cells.within(_coordinates(points, self.axes), reach + SLACK, norm)
-        return rows, cells.astype(np.int32)
+        cells = cells[:, None] * self.parts + np.arange(self.parts)
+        return rows.repeat(self.parts), cells.ravel().astype(np.int32)
 
     def settle(self, points: DataFrame) -> DataFrame:
         """Add the ``cell`` that each point lies in."""
@@ -93,7 +102,7 @@ def pairs_within(
     space = Space.fit(points, rotate=False, cell_points=cell_points)
     if space is None:
         return points.sparkSession.createDataFrame([], schema)
-    highest_id = np.full(len(space.cells.cut), np.iinfo(np.int64).max)
+    highest_id = np.full(len(space.cells.cut) * space.parts, np.iinfo(np.int64).max)
     if shared_ids:
         for cell, doc_id in space.settle(points).groupBy("cell").agg(F.max("doc_id")).collect():
             highest_id[cell] = doc_id
@@ -126,10 +135,9 @@ def nearest_candidates(
     which bounds how far away better ones can be, and then visits every cell within that bound. With
     ``thoroughness`` below 1 it goes only that part of the way, and may miss some.
     """
-    schema = "doc_id BIGINT, neighbour_id BIGINT, distance DOUBLE"
     space = Space.fit(points, rotate=True, cell_points=cell_points)
     if space is None:
-        return points.sparkSession.createDataFrame([], schema)
+        return points.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
 
     def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         residents = pa.Table.from_batches(batches).drop_columns("cell").sort_by("doc_id")
@@ -150,7 +158,7 @@ def nearest_candidates(
 
     settled = space.settle(points)
     travelling = _by_cell(settled).applyInArrow(set_out, _plus(points.schema, "bound DOUBLE, cell INT"))
-    return _by_cell(travelling).cogroup(_by_cell(settled)).applyInArrow(search, schema)
+    return _by_cell(travelling).cogroup(_by_cell(settled)).applyInArrow(search, CANDIDATE_SCHEMA)
 
 
 def _rotated(points: Rows, axes: np.ndarray) -> np.ndarray:
@@ -160,9 +168,12 @@ def _rotated(points: Rows, axes: np.ndarray) -> np.ndarray:
 
 def _coordinates(points: Rows, axes: np.ndarray) -> np.ndarray:
     """The rotated features and a vanishingly short coordinate hashed from the id, to cut between equal vectors."""
-    # Multiplying by the golden ratio's share of 2**64 scatters consecutive ids.
-    scattered = points["doc_id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return np.column_stack([_rotated(points, axes), scattered / 2.0**64 * SLACK / 100])
+    return np.column_stack([_rotated(points, axes), _scattered(points) * SLACK / 100])
+
+
+def _scattered(points: Rows) -> np.ndarray:
+    """A number from 0 to 1 for each id. Multiplying by the golden ratio's share of 2**64 scatters consecutive ids."""
+    return points["doc_id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) / 2.0**64
 
 
 def _plus(schema: StructType, fields: str) -> StructType:

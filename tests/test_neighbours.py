@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from footfall.operators import distances, neighbours
+from footfall.operators import distances, neighbours, proximity
 from footfall.operators.cells import Cells
 from footfall.operators.joins import BROADCAST_SETTING
 from footfall.operators.profiles import distinct_documents, with_features
@@ -53,8 +53,7 @@ def test_cells_within_reach_hold_every_point_within_reach(cloud, norm):
     assert set(zip(rows, cells.home(cloud)[others])) <= visited
 
 
-@pytest.mark.parametrize("cell_points", [None, 40, 3])
-def test_nearest_is_exact(points, vectors, cell_points):
+def assert_nearest_is_exact(points, vectors, cell_points):
     matrix = distance_matrix(vectors, 2)
     np.fill_diagonal(matrix, np.inf)
     order = np.argsort(matrix.round(9), axis=1, kind="stable")[:, :5].tolist()
@@ -62,6 +61,33 @@ def test_nearest_is_exact(points, vectors, cell_points):
     assert_same_rows(rows_of(neighbours.nearest(points, 5, cell_points=cell_points)), expected)
 
 
+@pytest.mark.parametrize("cell_points", [None, 40, 3])
+def test_nearest_is_exact(points, vectors, cell_points):
+    assert_nearest_is_exact(points, vectors, cell_points)
+
+
+def test_cells_that_the_sample_leaves_too_full_are_split_again(points, vectors, monkeypatch):
+    monkeypatch.setattr(proximity, "MAX_SAMPLE_VALUES", 500)
+    sizes = proximity.Space.fit(points, rotate=True, cell_points=40).settle(points).groupBy("cell").count()
+    assert max(size for _, size in sizes.collect()) < 100
+    assert_nearest_is_exact(points, vectors, 40)
+
+
+def test_a_crowd_of_nearly_equal_vectors_is_exact_without_searching(spark, monkeypatch):
+    random, searching = np.random.default_rng(0), []
+    on_a_wall = 0.1 + neighbours.CROWD_BOX / 2 * np.eye(5)[0]
+    crowds = [0.2 + random.uniform(0, 4e-10, (1000, 5)), on_a_wall + random.uniform(-3e-10, 3e-10, (1000, 5))]
+    vectors = random.permutation(np.vstack([*crowds, random.uniform(0, 0.3, (50, 5))]))
+
+    def count_and_search(points, *arguments):
+        searching.append(points.where("asks").count())
+        return proximity.nearest_candidates(points, *arguments)
+
+    monkeypatch.setattr(neighbours, "nearest_candidates", count_and_search)
+    assert_nearest_is_exact(with_features(gold_rows(spark, vectors)), vectors, None)
+    assert searching == [50]
+
+
 @pytest.mark.parametrize("n", [1, 3])
 def test_fewer_points_than_neighbours(spark, n):
     found = neighbours.nearest(with_features(gold_rows(spark, np.eye(5)[:n])), 5)
