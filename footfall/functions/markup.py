@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 
 # Elements whose content is not part of the work, and tags that start a new line.
 RAW_TEXT_ELEMENTS = "script|style"
-PAGE_FURNITURE = "head|nav|footer"
-LINE_BREAKING_TAGS = "br|p|div|li|article|h[1-6]"
+PAGE_FURNITURE = ("head", "nav", "footer")
+LINE_BREAKING_TAGS = frozenset("br p div li article h1 h2 h3 h4 h5 h6".split())
+
+# From the HTML standard: the elements that may stand in a head, and those that have no end tag.
+HEAD_ELEMENTS = frozenset("base link meta noscript template title".split())
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Quantifiers are possessive so that long pages neither backtrack nor exhaust the stack.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -24,6 +29,7 @@ _MARKUP = "(?is)" + "|".join(
         rf"(</?[a-z][^\s/>]*+){_ATTRIBUTES}(>)",
     ]
 )
+_BARE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)>", re.ASCII)
 _LONG_NUMBER = re.compile("&#([0-9]{9,})")
 
 
@@ -35,24 +41,36 @@ def _bare_tags(page: Column | str) -> Column:
     return F.regexp_replace(page, _MARKUP, "$2$3")
 
 
-def _without_furniture(page: Column) -> Column:
-    """Drop head, navigation and footer elements, however they are nested."""
-    opening, closing = f"<(?:{PAGE_FURNITURE})>", f"</(?:{PAGE_FURNITURE})>"
-
-    def advance(state: Column, piece: Column) -> Column:
-        tag = F.regexp_extract(piece, r"\A<[^>]*>", 0)
-        depth = (
-            F.when(tag.rlike(f"(?i){opening}"), state["depth"] + 1)
-            .when(tag.rlike(f"(?i){closing}"), F.greatest(state["depth"] - 1, F.lit(0)))
-            .otherwise(0)
-        )
-        kept = F.when(depth == 0, F.concat(state["kept"], piece)).otherwise(state["kept"])
-        return F.struct(depth.alias("depth"), kept.alias("kept"))
+def _readable(page: str) -> str:
+    """The text outside furniture of a page with bare tags, with a line feed for each tag that breaks the line.
 
-    # The body also starts a piece, because it ends a head whose closing tag was left out.
-    pieces = F.split(page, f"(?i)(?={opening}|{closing}|<body>)")
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
-    return F.aggregate(pieces, start, advance, lambda state: state["kept"])
+    An end tag closes the nearest open element of its name and all inside that. A head without an end tag lasts
+    until the first element or text that cannot stand in a head.
+    """
+    pieces = _BARE_TAG.split(page)
+    head_is_closed = "</head>" in page.lower().partition("<body>")[0]
+    kept, stack, n_open = pieces[:1], [], Counter()
+
+    def close(name: str) -> None:
+        closed = None
+        while n_open[name] and closed != name:
+            n_open[closed := stack.pop()] -= 1
+
+    for slash, name, text in zip(pieces[1::3], map(str.lower, pieces[2::3]), pieces[3::3]):
+        in_loose_head = not head_is_closed and stack[-1:] == ["head"]
+        if slash:
+            close(name)
+        else:
+            if name == "body" or (in_loose_head and name not in HEAD_ELEMENTS):
+                close("head")
+            if name not in VOID_ELEMENTS:
+                stack.append(name)
+                n_open[name] += 1
+        if not head_is_closed and stack[-1:] == ["head"] and text.strip():
+            close("head")
+        if not any(map(n_open.get, PAGE_FURNITURE)):
+            kept.append("\n" + text if name in LINE_BREAKING_TAGS else text)
+    return decode_references("".join(kept))
 
 
 def decode_references(text: str) -> str:
@@ -60,18 +78,16 @@ def decode_references(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(lambda number: "&#" + (number[1].lstrip("0")[:8] or "0"), text))
 
 
-def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array([text and decode_references(text) for text in texts.to_pylist()], pa.string())
+def _read_pages(pages: pa.Array) -> pa.Array:
+    return pa.array([page and _readable(page) for page in pages.to_pylist()], pa.string())
 
 
 def html_to_text(page: Column | str) -> Column:
     """The page's trimmed, non-empty lines joined by line feeds; null for a null page.
 
-    Markup is removed in the JVM. Only character references go to Python, which knows all their names.
+    The JVM reduces the markup to bare tags. Python follows their nesting, and knows all character references.
     """
-    body = F.regexp_replace(_without_furniture(_bare_tags(page)), r"[\r\n\t]", " ")
-    broken = F.regexp_replace(body, f"(?i)</?(?:{LINE_BREAKING_TAGS})>", "\n")
-    plain = F.regexp_replace(broken, r"(?i)</?[a-z][^\s/>]*+>", "")
-    decoded = F.arrow_udf(_unescape, "string")(plain)
+    bare = F.regexp_replace(_bare_tags(F.make_valid_utf8(page)), r"[\r\n\t]", " ")
+    decoded = F.arrow_udf(_read_pages, "string")(bare)
     spaced = F.regexp_replace(decoded, r"[ \u00a0]{2,}|\u00a0", " ")
     return F.btrim(F.regexp_replace(spaced, " ?\n[ \n]*", "\n"), F.lit(" \n"))
