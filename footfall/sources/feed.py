@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import re
+from itertools import chain
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +18,9 @@ RECORD_FIELDS = ("name", "text")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 JSON_SPACE = r"[ \t\r\n]*+"
 
+_VERDICT = ("status", *RECORD_FIELDS)
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([][{}])')
+
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Add ``status`` (``ok``, ``blank``, ``bad_json`` or ``bad_fields``), ``name`` and ``text`` to each ``line``.
@@ -21,6 +29,9 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     read as variants and their type is checked. And it stops after the first value, so the line is
     parsed inside an array that ends with a seal: the line is exactly one value only if the seal comes
     second. The seal is the line's own hash, which the line cannot contain.
+
+    It is also too strict, about very long numbers and keys, deep nesting and repeated keys. So the lines that it
+    refuses, and only those, are judged again in Python.
     """
     seal = F.xxhash64("line").cast("string")
     sealed = F.concat(F.lit('{"values":['), "line", F.lit(',{"name":"'), seal, F.lit('"}]}'))
@@ -41,5 +52,42 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         .when(is_object, "bad_fields")
         .otherwise("bad_json")
     )
-    values = {name: F.when(F.col("status") == "ok", record[name].cast("string")) for name in RECORD_FIELDS}
-    return lines.withColumn("parsed", parsed).withColumn("status", status).withColumns(values).drop("parsed")
+    values = [F.when(F.col("status") == "ok", record[name].cast("string")).alias(name) for name in RECORD_FIELDS]
+    judge_again = F.arrow_udf(_judge_again, ", ".join(f"{name} STRING" for name in _VERDICT))
+    verdict = F.coalesce(judge_again(F.when(F.col("status") == "bad_json", F.col("line"))), F.struct("status", *values))
+    judged = lines.withColumn("parsed", parsed).withColumn("status", status)
+    return judged.withColumns({name: verdict[name] for name in _VERDICT}).drop("parsed")
+
+
+def _judge_again(lines: pa.Array) -> pa.Array:
+    verdicts = [line and _verdict(line.decode(errors="replace")) for line in lines.cast(pa.large_binary()).to_pylist()]
+    return pa.array(verdicts, pa.struct(dict.fromkeys(_VERDICT, pa.string())))
+
+
+def _verdict(line: str) -> dict[str, str] | None:
+    """The status and fields of a line that is one JSON object after all. Half a surrogate pair becomes ``?``."""
+    try:
+        record = _top_level(line)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(record, dict):
+        return None
+    if not all(isinstance(record.get(name), str) for name in RECORD_FIELDS):
+        return {"status": "bad_fields"}
+    return {"status": "ok"} | {name: record[name].encode(errors="replace").decode() for name in RECORD_FIELDS}
+
+
+def _top_level(line: str) -> object:
+    """A line's value. Each nested value is checked on its own and then read as null, so no depth is too great."""
+    decoder = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int)
+    levels, start = [[]], 0
+    for token in _STRING_OR_BRACKET.finditer(line):
+        if token[1] in ("[", "{"):
+            levels[-1].append(line[start : token.start()])
+            levels.append([])
+            start = token.start()
+        elif token[1] and len(levels) > 2:
+            decoder.decode("".join([*levels.pop(), line[start : token.end()]]))
+            levels[-1].append(" null ")
+            start = token.end()
+    return decoder.decode("".join(chain(*levels, [line[start:]])))
