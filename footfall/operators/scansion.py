@@ -11,13 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.meter import BARRIER, FEET, Patterns, rate_columns
+from footfall.functions.meter import BARRIER, FEET, Patterns, pattern_rate, rate_columns
 from footfall.functions.names import title_of
 from footfall.functions.text import LINE_MARKER, bare_word, lines_of, tokens_in, tokens_of
-from footfall.functions.vectors import manhattan, rates
+from footfall.functions.vectors import manhattan
 from footfall.operators.dictionary import WRITTEN_FORMS, by_bare_word, entries, is_guess
 from footfall.operators.joins import broadcast_limit, lookup
-from footfall.session import input_bytes
+from footfall.session import input_bytes, spread
 
 DOCUMENT_KEY = ("doc_id",)
 PASSAGE_TOKENS = 4096
@@ -63,21 +63,28 @@ def look_up_tokens(
 
 
 def to_silver(
-    documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUMENT_KEY, line_barriers: bool = True
+    documents: DataFrame,
+    dictionary: DataFrame,
+    key: Sequence[str] = DOCUMENT_KEY,
+    line_barriers: bool = True,
+    piece: Column | None = None,
 ) -> DataFrame:
     """Each document with its clean ``text``, its ``stress`` string and its ``n_guessed`` tokens.
 
-    Other columns pass through. A document without tokens gives no row.
+    Other columns pass through. A document without tokens gives no row. ``piece``, an expression over a looked-up
+    token, may put something else than the token's plain stress into the string.
     """
 
     def split(rows: DataFrame) -> DataFrame:
-        return _explode_with_heading(rows.dropDuplicates(list(key)), tokens_of("text", line_barriers), key)
+        return _explode_with_heading(_cleaned_once(rows, key, line_barriers), F.split("text", " "), key)
 
-    scanned = _assemble(look_up_tokens(documents, dictionary, split, key), key, n_guessed="guess")
+    scanned = _assemble(look_up_tokens(documents, dictionary, split, key), key, piece, n_guessed="guess")
     return scanned.select(*key, "heading.*", "stress", "n_guessed")
 
 
-def to_lines(documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
+def to_lines(
+    documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUMENT_KEY, piece: Column | None = None
+) -> DataFrame:
     """Each line that has tokens: ``line_no`` from 1, ``line_text``, ``stress`` and ``n_unresolved``.
 
     Lines cannot be recovered from a stored stress string, where an unresolved word looks like a break.
@@ -89,7 +96,7 @@ def to_lines(documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = D
         return _explode_with_heading(lines, tokens_in("text"), line_key)
 
     tokens = look_up_tokens(documents, dictionary, split, key)
-    return _assemble(tokens, line_key, n_unresolved="unresolved").select(
+    return _assemble(tokens, line_key, piece, n_unresolved="unresolved").select(
         *key,
         (F.col("index") + 1).alias("line_no"),
         F.col("heading.text").alias("line_text"),
@@ -98,16 +105,28 @@ def to_lines(documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = D
     )
 
 
-def guess_sensitivity(documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
-    """Each document's ``n_guessed`` tokens, and the Manhattan ``shift`` of its profile if they stayed unresolved."""
+def unbracketed(piece: Column | str) -> Column:
+    """A piece of a stress string in which any stray angle bracket has become a barrier."""
+    return F.translate(piece, "<>", 2 * BARRIER)
+
 
-    def profiles(known: DataFrame, name: str) -> DataFrame:
-        scanned = to_silver(documents.select(*key, "text"), known, key)
-        return scanned.select(*key, "n_guessed", F.struct(*rate_columns("stress")).alias(name))
+def bracketed(piece: Column | str) -> Column:
+    """A piece between angle brackets, by which it can be found again in the assembled string."""
+    return F.concat(F.lit("<"), unbracketed(piece), F.lit(">"))
 
-    unaided = profiles(dictionary.where(~is_guess(dictionary)), "unaided").drop("n_guessed")
-    both = profiles(dictionary, "aided").join(unaided, list(key))
-    return both.select(*key, "n_guessed", manhattan(rates("aided."), rates("unaided.")).alias("shift"))
+
+def without_brackets(stress: Column | str) -> Column:
+    """The plain form of a stress string with bracketed pieces."""
+    return F.replace(F.replace(stress, F.lit("<")), F.lit(">"))
+
+
+def guess_sensitivity(documents: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
+    """Each document's ``n_guessed`` tokens, and the Manhattan ``shift`` of its profile if they stayed unresolved."""
+    piece = F.when(F.col("resolved_by") == "guess", bracketed("stress")).otherwise(unbracketed("stress"))
+    scanned = to_silver(documents.select(*key, "text"), dictionary, key, piece=piece)
+    readings = {"aided": without_brackets("stress"), "unaided": F.regexp_replace("stress", "<[^>]*+>", BARRIER)}
+    shift = manhattan(*[[pattern_rate(reading, foot) for foot in FEET.values()] for reading in readings])
+    return scanned.withColumns(readings).select(*key, "n_guessed", shift.alias("shift"))
 
 
 def rescan(silver: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
@@ -120,7 +139,7 @@ def rescan(silver: DataFrame, dictionary: DataFrame, key: Sequence[str] = DOCUME
     words = _join_words(silver, split, entries(dictionary).select("word", "stress"), key)
     # Empty pieces add nothing, but keep a text without words in the result.
     stress = F.coalesce(F.when(F.col("word") == "", ""), F.expr(RULES["marker"]), "stress", F.lit(BARRIER))
-    return _assemble(words.withColumn("stress", stress), key).drop("heading")
+    return _assemble(words, key, stress).drop("heading")
 
 
 def to_gold(silver: DataFrame, key: Sequence[str] = DOCUMENT_KEY, patterns: Patterns = FEET) -> DataFrame:
@@ -129,6 +148,16 @@ def to_gold(silver: DataFrame, key: Sequence[str] = DOCUMENT_KEY, patterns: Patt
     return silver.select(*key, "batch_id", title, *rate_columns("stress", patterns))
 
 
+def _cleaned_once(documents: DataFrame, key: Sequence[str], line_barriers: bool) -> DataFrame:
+    """Each document once, its ``text`` reduced to its tokens between single spaces, or to null if it has none.
+
+    The cleaning is done before the shuffle, so the two branches of a large lookup share it.
+    """
+    joined = F.array_join(tokens_of("text", line_barriers), " ")
+    cleaned = spread(documents).withColumn("text", joined).dropDuplicates(list(key))
+    return cleaned.withColumn("text", F.nullif("text", F.lit("")))
+
+
 def _relevant_rows(dictionary: DataFrame, documents: DataFrame, split: Splitter) -> DataFrame:
     """Cut a dictionary that outweighs the documents down to their words, so that a small batch stays cheap."""
     size = input_bytes(dictionary)
@@ -160,8 +189,8 @@ def _explode_with_heading(rows: DataFrame, tokens: Column, key: Sequence[str]) -
     )
 
 
-def _assemble(tokens: DataFrame, key: Sequence[str], **tallies: str) -> DataFrame:
-    """One row per key with its ``heading`` and its tokens' ``stress`` in the order of ``pos``.
+def _assemble(tokens: DataFrame, key: Sequence[str], piece: Column | None, **tallies: str) -> DataFrame:
+    """One row per key with its ``heading`` and its tokens' ``stress``, or their ``piece``, in the order of ``pos``.
 
     Each of ``tallies`` counts the tokens that a rule resolved. Tokens are first joined into passages,
     so no list of tokens grows with the length of a book.
@@ -177,6 +206,7 @@ def _assemble(tokens: DataFrame, key: Sequence[str], **tallies: str) -> DataFram
         )
 
     counted = {name: (F.col("resolved_by") == rule).cast("int") for name, rule in tallies.items()}
-    pieces = tokens.withColumns({"stress": F.when(F.isnull("heading"), F.col("stress")), **counted})
+    own = F.when(F.isnull("heading"), F.col("stress") if piece is None else piece)
+    pieces = tokens.withColumns({"stress": own, **counted})
     passages = join_pieces(pieces, *key, F.expr(f"pos div {PASSAGE_TOKENS}").alias("passage"))
     return join_pieces(passages.withColumnRenamed("passage", "pos"), *key)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions import text
-from footfall.operators import rhythm, scansion
+from footfall.operators import prosody, rhythm, scansion
 from footfall.operators.profiles import distinct_documents
 from footfall.queries import inputs
 from footfall.queries.definitions import TEXTS
@@ -84,3 +84,39 @@ DOMINANT_METER_SQL = f"""{TEXTS}, meters(foot, syllables, pattern) AS (
 SELECT doc_id, n_lines, foot, n_feet, coalesce(n / n_lines, 0) AS share
 FROM (SELECT doc_id, count(*) AS n_lines FROM lines GROUP BY doc_id) LEFT JOIN best USING (doc_id)
 """
+
+
+def stress_from_meter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stresses for the words that the dictionary lacks, voted for by the places they fill in metered verse."""
+    return prosody.stress_from_meter(inputs.bronze(spark, data_dir), inputs.dictionary(spark, data_dir))
+
+
+METER_VOTES_SQL = f"""{TEXTS}, beats AS (
+    SELECT *, min(pos) FILTER (beat IS NULL) OVER (PARTITION BY doc_id, line_no) AS gap
+    FROM (SELECT doc_id, pos, word, if(resolved_by IN ('guess', 'unresolved'), NULL, replace(stress, '2', '1')) AS beat,
+                 count(*) FILTER (word = 'nnn') OVER (PARTITION BY doc_id ORDER BY pos) AS line_no
+          FROM resolved)
+    WHERE word <> 'nnn'
+), verses AS (
+    SELECT doc_id, count(*) - count(beat) AS n_gaps, min(word) FILTER (beat IS NULL) AS word,
+           string_agg(beat, '' ORDER BY pos) AS known,
+           string_agg(if(pos < gap, beat, ''), '' ORDER BY pos) AS head,
+           string_agg(if(pos > gap, beat, ''), '' ORDER BY pos) AS tail
+    FROM beats GROUP BY doc_id, line_no
+), meters AS (
+    SELECT doc_id, known AS meter FROM verses WHERE n_gaps = 0 AND regexp_full_match(known, '[01]+')
+    GROUP BY doc_id, known QUALIFY count(*) >= 3 AND 2 * count(*) > sum(count(*)) OVER (PARTITION BY doc_id)
+), votes AS (
+    SELECT word, meter[length(head) + 1 : length(meter) - length(tail)] AS piece, count(*) AS n
+    FROM verses JOIN meters USING (doc_id)
+    WHERE n_gaps = 1 AND length(meter) > length(head || tail) AND starts_with(meter, head) AND ends_with(meter, tail)
+    GROUP BY ALL
+)
+SELECT word, first(piece ORDER BY n DESC, piece) AS stress, CAST(sum(n) AS BIGINT) AS n_votes, max(n) AS n_agree
+FROM votes GROUP BY word
+"""
+
+
+def rhythm_against_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's foot rates beside those that its own words would give in random order."""
+    return prosody.rhythm_against_chance(inputs.bronze(spark, data_dir), inputs.dictionary_and_guesses(spark, data_dir))

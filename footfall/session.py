@@ -22,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     ),
     # A stream runs the same plans for every arrival, and they need more than the default hundred classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Java matches a repeated group with alternatives, such as (01|001)+, by recursion as deep as the run is long.
+    "spark.driver.defaultJavaOptions": "-Xss256m",
+    "spark.executor.defaultJavaOptions": "-Xss256m",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
