@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import shlex
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -13,11 +12,13 @@ from footfall.models.stress import StressModel
 from footfall.operators.dictionary import from_pronunciations
 from footfall.plans.batch import FILE_FORMATS, TABLE_FORMATS, run_batch
 from footfall.plans.maintenance import store_dictionary
+from footfall.plans.takeover import import_stores
 from footfall.plans.warehouse import FILE_KEY_FIELDS, Intake, Warehouse
 from footfall.session import build_session
 from footfall.sources.datasets import SCHEMAS
 from footfall.sources.dictionary import read_dictionary
-from footfall.sources.formats import SAVE_MODES, read_rows
+from footfall.sources.formats import SAVE_MODES, column_list, read_rows
+from footfall.sources.tables import BY_BATCH, BY_PERIOD
 from footfall.streaming.inbox import Inbox
 from footfall.streaming.texts import profile_uploads
 
@@ -51,20 +52,31 @@ def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
         predictor=_predictor(spark, options),
         reader_options=dict(options.reader_option),
         writer_options=dict(options.writer_option),
+        layout=options.layout,
+        partition_by=options.partition_by,
+        silver_table=options.silver_table,
+        gold_table=options.gold_table,
+        permanent=True,
     )
 
 
+def _import_stores(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse.under(spark, options.root, partition_by=options.layout)
+    import_stores(warehouse, options.old_silver, options.old_gold).groupBy("status").count().show()
+
+
 def _follow_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     root, predictor = options.root, _predictor(spark, options)
-    intake = Intake.under(spark, root)
-    warehouse = Warehouse.at(spark, options.dictionary, f"{root}/silver", f"{root}/gold", FILE_KEY_FIELDS)
+    intake = Intake.under(spark, root, options.layout)
+    places = options.dictionary, f"{root}/silver", f"{root}/gold"
+    warehouse = Warehouse.at(spark, *places, FILE_KEY_FIELDS, partition_by=options.layout)
     inbox = Inbox(spark, options.inbox, f"{root}/progress", options.every)
     profile_uploads(inbox, intake, warehouse, predictor).awaitTermination()
 
 
 def _predictor(spark: SparkSession, options: argparse.Namespace) -> Predictor | None:
     if options.predictor:
-        return from_program(shlex.split(options.predictor))
+        return from_program(options.predictor)
     return StressModel.load(spark, options.model).predict if options.model else None
 
 
@@ -79,10 +91,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="Measure the rhythm of texts.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, summary: str, guesses: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, summary: str, words: bool = True, guesses: bool = False, layout: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
-        added.add_argument("--dictionary", required=True, help="location of the word-to-stress table")
+        if words:
+            added.add_argument("--dictionary", required=True, help="location of the word-to-stress table")
+        if layout:
+            added.add_argument("--layout", default=layout, type=column_list, help="partition columns of new tables")
         if guesses:
             guesser = added.add_mutually_exclusive_group()
             guesser.add_argument("--model", help="a trained stress model that guesses unknown words")
@@ -95,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "learn a stress model from a dictionary")
     train.add_argument("--model", required=True, help="where to store the model")
 
-    batch = command("run-batch", _run_batch, "analyze the files of one upload batch", guesses=True)
+    batch = command("run-batch", _run_batch, "analyze the files of one upload batch", guesses=True, layout=BY_BATCH)
     batch.add_argument("batch_id", help="the batch, which is also the name of its folder")
     batch.add_argument("--source", required=True, help="the folder that holds the batch folders")
     batch.add_argument("--silver", required=True, help="location of clean texts and stress strings")
@@ -105,8 +122,16 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--save-mode", default="append", type=str.lower, choices=SAVE_MODES)
     for flag in ("--reader-option", "--writer-option"):
         batch.add_argument(flag, action="append", default=[], type=_pair, metavar="NAME=VALUE")
+    batch.add_argument("--partition-by", default=(), help="partition columns of gold, such as batch_month,title")
+    for zone in ("silver", "gold"):
+        batch.add_argument(f"--{zone}-table", help=f"publish {zone} under this name in the session's catalog")
+
+    takeover = command("import", _import_stores, "take over flat silver and keyless gold", False, layout=BY_PERIOD)
+    takeover.add_argument("--old-silver", required=True, help="Parquet with filename, text and stress")
+    takeover.add_argument("--old-gold", required=True, help="Parquet with title and the rates 11, 100, 001, 10 and 01")
+    takeover.add_argument("--root", required=True, help="the folder that holds silver and gold")
 
-    follow = command("follow-uploads", _follow_uploads, "take arriving uploads all the way to gold", guesses=True)
+    follow = command("follow-uploads", _follow_uploads, "take new uploads to gold", guesses=True, layout=BY_PERIOD)
     follow.add_argument("--inbox", required=True, help="the folder in which Parquet files of uploads arrive")
     follow.add_argument("--root", required=True, help="the folder for all zones and the saved progress")
     follow.add_argument("--every", help="keep watching at this interval, such as '1 minute'")

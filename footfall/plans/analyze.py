@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.text import tokens_of
 from footfall.models.predictors import Predictor
 from footfall.operators.dictionary import GUESSED
 from footfall.operators.joins import lookup
@@ -37,7 +36,7 @@ def write_silver(
     documents: DataFrame, warehouse: Warehouse, predictor: Predictor | None = None, line_barriers: bool = True
 ) -> DataFrame:
     """Grow the dictionary, replace the documents' batches in silver, and return their silver rows."""
-    return warehouse.silver.replace_batches(_scan(documents, warehouse, predictor, line_barriers))
+    return warehouse.silver.replace_batches(_scan(documents, warehouse, predictor, line_barriers), documents)
 
 
 def analyze(
@@ -45,7 +44,7 @@ def analyze(
 ) -> None:
     """Analyze whole batches, replacing what silver and gold hold of them."""
     silver = write_silver(documents, warehouse, predictor, line_barriers)
-    warehouse.gold.replace_batches(to_gold(silver, warehouse.key))
+    warehouse.gold.replace_batches(to_gold(silver, warehouse.key), documents)
 
 
 def catch_up(
@@ -62,23 +61,22 @@ def catch_up(
         analyze(documents, warehouse, predictor, line_barriers)
         return
     keys = documents.select(*key, "batch_id")
+    in_silver, in_gold = keys.agg(silver.extent(), gold.extent()).first()
+    stored = silver.within(in_silver)
     unfinished = (
         keys.dropDuplicates(key)
-        .join(gold.near(keys).select(key), key, "left_anti")
-        .join(silver.near(keys).select(*key, F.lit(True).alias("in_silver")), key, "left")
+        .join(gold.within(in_gold).select(key), key, "left_anti")
+        .join(stored.select(*key, F.lit(True).alias("in_silver")), key, "left")
     )
     unfinished, n_unfinished, n_in_silver = measure(unfinished, F.count("*"), F.count("in_silver"))
     if n_in_silver:
-        halfway = unfinished.where("in_silver")
-        gold.append(to_gold(lookup(silver.near(halfway), halfway.select(key), key, "inner"), key))
-    if n_unfinished == n_in_silver:
-        return
-    fresh = lookup(documents, unfinished.where(F.isnull("in_silver")).select(key), key, "inner")
-    # Texts without tokens never reach gold, so they look unfinished on every restart.
-    if not fresh.where(F.size(tokens_of("text", line_barriers)) > 0).isEmpty():
-        scanned = materialize(_scan(fresh, warehouse, predictor, line_barriers))
-        silver.append(scanned)
-        gold.append(to_gold(scanned, key))
+        gold.append(to_gold(lookup(stored, unfinished.where("in_silver").select(key), key, "inner"), key))
+    if n_unfinished > n_in_silver:
+        fresh = lookup(documents, unfinished.where(F.isnull("in_silver")).select(key), key, "inner")
+        scanned, n_scanned = measure(_scan(fresh, warehouse, predictor, line_barriers), F.count("*"))
+        if n_scanned:
+            silver.append(scanned)
+            gold.append(to_gold(scanned, key))
 
 
 def analyze_uploads(

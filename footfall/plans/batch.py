@@ -1,21 +1,22 @@
-"""The entry point for one upload batch that lies as files in its own folder."""
+"""The entry points: from a batch's files, or from any documents, to stored and published tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.markup import html_to_text
 from footfall.functions.names import object_key
-from footfall.models.predictors import Predictor
+from footfall.models.predictors import Predictor, from_program
 from footfall.operators.scansion import to_gold
 from footfall.plans.analyze import write_silver
 from footfall.plans.warehouse import Warehouse
-from footfall.scratch import measure
-from footfall.sources.files import lower_keys, read_documents, read_texts
-from footfall.sources.formats import check_save_mode, exists, no_rows
+from footfall.scratch import materialize
+from footfall.sources.files import read_documents, read_texts
+from footfall.sources.formats import check_save_mode, column_list, exists, lower_keys, no_rows
+from footfall.sources.tables import BY_BATCH, BY_PERIOD
 
 FILE_FORMATS = ("text", "html")
 TABLE_FORMATS = ("csv", "json", "parquet")
@@ -31,44 +32,80 @@ def run_batch(
     silver: str,
     gold: str,
     input_format: str = "text",
-    output_format: str = "parquet",
-    save_mode: str = "append",
-    predictor: Predictor | None = None,
     reader_options: Mapping[str, str] | None = None,
-    writer_options: Mapping[str, str] | None = None,
+    layout: str | Sequence[str] = BY_BATCH,
+    **job: object,
 ) -> Warehouse:
-    """Analyze the files in ``<source>/<batch_id>`` into the dictionary, silver and gold.
+    """Analyze the files in ``<source>/<batch_id>``. Further arguments are those of :func:`run_documents`.
 
     ``text`` and ``html`` files are one document each; ``csv``, ``json`` and ``parquet`` files hold rows of
     ``doc_id, file_path, text``. The reader option ``wholetext=false`` selects line mode, in which line
-    breaks are no barriers.
+    breaks are no barriers. New tables get a folder for each batch, so a rerun touches no other batch's files.
+    """
+    _require(batch_id=batch_id, source=source, input_format=input_format)
+    options = lower_keys(reader_options)
+    whole_files = str(options.pop("wholetext", True)).lower() == "true"
+    # The texts are read twice, and opening many small files is the slow part.
+    documents = materialize(read_batch(spark, source, batch_id, input_format, options))
+    places = {"dictionary": dictionary, "silver": silver, "gold": gold}
+    return run_documents(documents, **places, layout=layout, line_barriers=whole_files, **job)
 
-    Silver is always Parquet, and a rerun replaces the batch in it. Gold follows ``save_mode``: ``append``
-    adds or replaces this batch alone, ``overwrite`` replaces the whole table, ``ignore`` leaves an
-    existing table as it is, and ``error`` refuses one. A batch without files changes nothing, so
-    results outlive their source files.
+
+def run_documents(
+    documents: DataFrame,
+    *,
+    dictionary: str,
+    silver: str,
+    gold: str,
+    predictor: Predictor | Sequence[str] | None = None,
+    line_barriers: bool = True,
+    output_format: str = "parquet",
+    save_mode: str = "append",
+    writer_options: Mapping[str, str] | None = None,
+    layout: str | Sequence[str] = BY_PERIOD,
+    partition_by: str | Sequence[str] = (),
+    silver_table: str | None = None,
+    gold_table: str | None = None,
+    permanent: bool = False,
+) -> Warehouse:
+    """Analyze whole batches of ``doc_id, batch_id, file_path, text`` into the dictionary, silver and gold.
+
+    The ``predictor`` for unknown words may be the command line of an outside program. Silver is always Parquet, and
+    a rerun replaces its batches there. Gold follows ``save_mode``: ``append`` adds or replaces these batches alone,
+    ``overwrite`` replaces the whole table, ``ignore`` leaves an existing table as it is, and ``error`` refuses one.
+    A run without documents changes nothing, so results outlive their source files.
+
+    ``layout`` names the partition columns of new tables, and ``partition_by`` others for a new gold table. Afterwards
+    ``silver_table`` and ``gold_table`` name all rows stored so far, in this session or, if ``permanent``, its catalog.
     """
-    required = {"batch_id": batch_id, "source": source, "dictionary": dictionary, "silver": silver, "gold": gold}
-    required |= {"input_format": input_format, "output_format": output_format}
-    if lacking := [name for name, value in required.items() if not value]:
-        raise ValueError(f"missing required argument: {', '.join(lacking)}")
+    _require(dictionary=dictionary, silver=silver, gold=gold, output_format=output_format)
     save_mode = check_save_mode(save_mode)
-    warehouse = Warehouse.at(spark, dictionary, silver, gold, gold_format=output_format, gold_options=writer_options)
-    gold_is_new = warehouse.gold.is_new()
+    warehouse = Warehouse.at(
+        documents.sparkSession,
+        dictionary,
+        silver,
+        gold,
+        gold_format=output_format,
+        gold_options=writer_options,
+        partition_by=column_list(layout),
+        gold_partition_by=column_list(partition_by),
+    )
+    gold_is_new = warehouse.gold.is_new() or (save_mode != "append" and warehouse.gold.read().isEmpty())
     if save_mode.startswith("error") and not gold_is_new:
         raise FileExistsError(f"{gold} already holds profiles")
+    if partition_by and warehouse.gold.layout() != column_list(partition_by):
+        raise ValueError(f"{gold} is already partitioned by {', '.join(warehouse.gold.layout())}")
 
-    options = lower_keys(reader_options)
-    whole_files = str(options.pop("wholetext", True)).lower() == "true"
-    # The texts are read twice, and opening many small files is the slow part.
-    documents, n_documents = measure(read_batch(spark, source, batch_id, input_format, options), F.count("*"))
-    if not n_documents:
-        return warehouse
-    profiles = to_gold(write_silver(documents, warehouse, predictor, whole_files))
-    if save_mode == "overwrite":
-        warehouse.gold.overwrite(profiles)
-    elif save_mode == "append" or gold_is_new:
-        warehouse.gold.replace_batches(profiles)
+    if not documents.isEmpty():
+        guesser = predictor if predictor is None or callable(predictor) else from_program(predictor)
+        profiles = to_gold(write_silver(documents, warehouse, guesser, line_barriers))
+        if save_mode == "overwrite":
+            warehouse.gold.overwrite(profiles)
+        elif save_mode == "append" or gold_is_new:
+            warehouse.gold.replace_batches(profiles, documents)
+    for name, table in ((silver_table, warehouse.silver), (gold_table, warehouse.gold)):
+        if name:
+            table.publish(name, permanent)
     return warehouse
 
 
@@ -91,3 +128,8 @@ def read_batch(
         doc_id = F.when(on_top, F.col("doc_id")).otherwise(F.xxhash64("path"))
         documents = files.select(doc_id.alias("doc_id"), F.col("path").alias("file_path"), text.alias("text"))
     return documents.withColumn("batch_id", F.lit(batch_id))
+
+
+def _require(**arguments: str) -> None:
+    if lacking := [name for name, value in arguments.items() if not value]:
+        raise ValueError(f"missing required argument: {', '.join(lacking)}")

@@ -7,44 +7,67 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.plans.warehouse import FILE_FIELDS, Intake
-from footfall.scratch import materialize
+from footfall.functions.names import batch_id_of
+from footfall.operators.joins import lookup
+from footfall.plans.warehouse import CHUNK_FIELDS, CHUNK_KEY, CONTENT_FIELDS, FILE_FIELDS, Intake
+from footfall.scratch import materialize, measure
 from footfall.session import side_by_side
+from footfall.sources.archives import max_row_bytes
 from footfall.sources.feed import parse_feed
 from footfall.sources.tables import BatchTable, KeyedTable
-from footfall.sources.uploads import BAD_ARCHIVE, FILE_KEY, archive_members, screen, text_files, unreadable_archives
+from footfall.sources.uploads import (
+    ARCHIVE,
+    BAD_ARCHIVE,
+    FILE_KEY,
+    archive_chunks,
+    archive_members,
+    screen,
+    text_files,
+    unreadable_archives,
+)
 
 OBJECT_NAME = ["batch_id", "file_name"]
 
 
 def land(uploads: DataFrame, intake: Intake) -> DataFrame:
-    """Keep the exact bytes of accepted uploads, quarantine the others, and return the accepted ones."""
-    screened = materialize(screen(uploads))
-    accepted, refused = screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason"))
+    """Keep the exact bytes of accepted uploads, quarantine the others, and return the accepted ones as stored."""
+    screened, keys, is_first = screen(uploads), _keys(uploads), intake.landing.is_new()
     side_by_side(
         uploads.sparkSession,
-        lambda: intake.landing.append_missing(accepted),
-        lambda: intake.quarantine.append_missing(refused),
+        lambda: intake.landing.append_missing(screened.where(F.isnull("reason")), keys),
+        lambda: intake.quarantine.append_missing(screened.where(F.isnotnull("reason")), keys),
     )
-    return accepted
+    return intake.landing.read() if is_first else _stored_part(intake.landing, keys)
 
 
 def ingest(uploads: DataFrame, intake: Intake) -> DataFrame:
-    """Take uploads through landing into bronze, quarantine unreadable archives, and return the files.
+    """Take uploads through landing into bronze, quarantine unreadable archives, and return the files as stored.
 
-    Every zone skips what it already holds, so a rerun adds nothing and completes an interrupted run.
+    Each zone is written once, from the one before. Every zone skips what it already holds, so a rerun adds nothing
+    and completes an interrupted run.
     """
-    accepted = land(uploads, intake)
-    members = materialize(archive_members(accepted))
-    files = text_files(accepted, members)
-    side_by_side(
-        uploads.sparkSession,
-        lambda: intake.bronze.append_missing(files),
-        lambda: intake.quarantine.append_missing(unreadable_archives(members)),
-    )
+    accepted, keys, is_first = land(uploads, intake), _keys(uploads), intake.bronze.is_new()
+    intake.bronze.append_missing(text_files(accepted, archive_members(accepted)), keys)
+    files = intake.bronze.read() if is_first else _stored_part(intake.bronze, keys)
+
+    # Only the few archives that left no file, or one without content, are opened a second time.
+    def quarantine_unreadable() -> None:
+        archives = accepted.where(F.col("content_type") == ARCHIVE).select("upload_id")
+        barren = lookup(accepted, archives.subtract(files.select("upload_id").distinct()), ["upload_id"], "inner")
+        intake.quarantine.append_missing(unreadable_archives(archive_members(barren, with_content=False)), keys)
+
+    side_by_side(uploads.sparkSession, quarantine_unreadable, lambda: store_chunks(accepted, files, intake.chunks))
     return files
 
 
+def store_chunks(accepted: DataFrame, files: DataFrame, chunks: BatchTable) -> None:
+    """Store the bytes of those of the uploads' files that were too large to have a content of their own."""
+    large = files.where(F.col("n_bytes") > max_row_bytes(files.sparkSession)).select("upload_id", "batch_id")
+    large, n_large = measure(large.distinct(), F.count("*"))
+    if n_large:
+        chunks.append_missing(archive_chunks(lookup(accepted, large, large.columns, "inner")), large)
+
+
 def intake_summary(intake: Intake) -> DataFrame:
     """What each batch left in the zones: ``n_landed, n_refused, n_files, n_bytes``."""
     one = F.lit(1)
@@ -64,19 +87,25 @@ class NamedBronze:
 
     objects: BatchTable
     writes: BatchTable
+    chunks: BatchTable
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> NamedBronze:
-        """The two tables as folders of one root."""
-        logged = f"{FILE_FIELDS}, sha256 STRING"
+        """The tables as folders of one root."""
         return cls(
-            BatchTable(spark, f"{root}/objects", f"{logged}, content BINARY", OBJECT_NAME),
-            BatchTable(spark, f"{root}/writes", logged, FILE_KEY),
+            BatchTable(spark, f"{root}/objects", f"{FILE_FIELDS}, {CONTENT_FIELDS}", OBJECT_NAME),
+            BatchTable(spark, f"{root}/writes", f"{FILE_FIELDS}, sha256 STRING", FILE_KEY),
+            BatchTable(spark, f"{root}/chunks", CHUNK_FIELDS, CHUNK_KEY),
         )
 
+    def take(self, accepted: DataFrame) -> None:
+        """Store the files of accepted uploads."""
+        files = materialize(text_files(accepted, archive_members(accepted)))
+        store_chunks(accepted, files, self.chunks)
+        self.upsert(files)
+
     def upsert(self, files: DataFrame) -> None:
-        """Store each file unless a later one of the same name is stored or among them."""
-        files = materialize(files.withColumn("sha256", F.sha2("content", 256)))
+        """Store each file unless a later one of the same name is stored or among them. The files are read thrice."""
         self.writes.append_missing(files)
         last = files.groupBy(OBJECT_NAME).agg(F.max_by(F.struct("*"), _write_order()).alias("file"))
         stored = self.objects.near(files).select(*OBJECT_NAME, _write_order().alias("stored"))
@@ -99,5 +128,14 @@ def take_feed(lines: DataFrame, quarantine_path: str) -> DataFrame:
     return parsed.drop("line")
 
 
+def _keys(uploads: DataFrame) -> DataFrame:
+    return uploads.select("upload_id", batch_id_of("received_at").alias("batch_id"))
+
+
+def _stored_part(zone: BatchTable, keys: DataFrame) -> DataFrame:
+    """What a zone holds of some uploads."""
+    return lookup(zone.near(keys), keys.select("upload_id").distinct(), ["upload_id"], "inner")
+
+
 def _write_order() -> Column:
     return F.struct("received_at", *FILE_KEY)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from footfall.plans.warehouse import DOCUMENT_KEY_FIELDS, GOLD_FIELDS, Warehouse
 from footfall.scratch import materialize, measure
 from footfall.sources.dictionary import DictionaryTable, read_dictionary
 from footfall.sources.formats import exists, read_rows
-from footfall.sources.tables import KeyedTable
+from footfall.sources.tables import VersionedTable
+
+VERSION_COLUMNS = ("batch_id", "doc_id")
 
 
 def store_dictionary(rows: DataFrame, target: str) -> DataFrame:
@@ -58,18 +62,18 @@ def backfill(warehouse: Warehouse, dictionary: DataFrame) -> DataFrame:
     return changed.select(*key, "old_stress")
 
 
-def title_table(spark: SparkSession, path: str, extra_fields: str = "") -> KeyedTable:
-    """A gold table that holds one profile per title."""
-    fields = filter(None, [DOCUMENT_KEY_FIELDS, GOLD_FIELDS, extra_fields])
-    return KeyedTable(spark, path, ", ".join(fields), ["title"])
+def title_table(spark: SparkSession, path: str, counters: Sequence[str] = ()) -> VersionedTable:
+    """A gold table that holds the latest profile of each title, and any ``counters`` that only ever grow."""
+    schema = ", ".join([DOCUMENT_KEY_FIELDS, GOLD_FIELDS, *[f"{name} BIGINT" for name in counters]])
+    return VersionedTable(spark, path, schema, ["title"], version=[*VERSION_COLUMNS, *counters])
 
 
 def version_order() -> Column:
     """Which of two profiles with the same title is the later."""
-    return F.struct("batch_id", "doc_id")
+    return F.struct(*VERSION_COLUMNS)
 
 
-def upsert_latest(table: KeyedTable, profiles: DataFrame) -> DataFrame:
+def upsert_latest(table: VersionedTable, profiles: DataFrame) -> DataFrame:
     """Keep each title's latest profile; return ``title, action`` for those ``inserted`` or ``updated``."""
     latest = profiles.groupBy("title").agg(F.max_by(F.struct("*"), version_order()).alias("latest"))
     stored = table.near(profiles).select("title", version_order().alias("stored"))

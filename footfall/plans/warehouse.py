@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.sources.catalog import publish
 from footfall.sources.datasets import RATE_FIELDS
 from footfall.sources.dictionary import DictionaryTable
-from footfall.sources.tables import BatchTable
+from footfall.sources.tables import BY_PERIOD, BatchTable
 from footfall.sources.uploads import FILE_KEY
 
 DOCUMENT_KEY_FIELDS = "doc_id BIGINT"
@@ -19,25 +19,37 @@ FILE_KEY_FIELDS = "upload_id BIGINT, member_no INT"
 
 UPLOAD_FIELDS = "upload_id BIGINT, batch_id STRING, received_at TIMESTAMP, file_name STRING, content_type STRING"
 FILE_FIELDS = f"{FILE_KEY_FIELDS}, batch_id STRING, received_at TIMESTAMP, file_name STRING"
+CONTENT_FIELDS = "sha256 STRING, content BINARY"
+CHUNK_FIELDS = f"{FILE_KEY_FIELDS}, chunk_no INT, batch_id STRING, content BINARY"
+CHUNK_KEY = (*FILE_KEY, "chunk_no")
 SILVER_FIELDS = "batch_id STRING, file_path STRING, text STRING, stress STRING"
 GOLD_FIELDS = f"batch_id STRING, title STRING, {RATE_FIELDS}"
 
 
 @dataclass(frozen=True)
 class Intake:
-    """Where uploads go: exact copies to landing, single files to bronze, failures to quarantine."""
+    """Where uploads go: exact copies to landing, single files to bronze, failures to quarantine.
+
+    A file too large for one row has a null ``content`` in bronze, and its bytes in ``chunks``.
+    """
 
     landing: BatchTable
     bronze: BatchTable
+    chunks: BatchTable
     quarantine: BatchTable
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> Intake:
-        """The three zones as folders of one root."""
+    def under(cls, spark: SparkSession, root: str, partition_by: Sequence[str] = BY_PERIOD) -> Intake:
+        """The zones as folders of one root."""
+
+        def zone(name: str, schema: str, key: Sequence[str]) -> BatchTable:
+            return BatchTable(spark, f"{root}/{name}", schema, key, partition_by=partition_by)
+
         return cls(
-            BatchTable(spark, f"{root}/landing", f"{UPLOAD_FIELDS}, content BINARY", ["upload_id"]),
-            BatchTable(spark, f"{root}/bronze", f"{FILE_FIELDS}, member_path STRING, content BINARY", FILE_KEY),
-            BatchTable(spark, f"{root}/quarantine", f"{UPLOAD_FIELDS}, reason STRING, body STRING", ["upload_id"]),
+            zone("landing", f"{UPLOAD_FIELDS}, content BINARY", ["upload_id"]),
+            zone("bronze", f"{FILE_FIELDS}, member_path STRING, n_bytes BIGINT, {CONTENT_FIELDS}", FILE_KEY),
+            zone("chunks", CHUNK_FIELDS, CHUNK_KEY),
+            zone("quarantine", f"{UPLOAD_FIELDS}, reason STRING, body STRING", ["upload_id"]),
         )
 
 
@@ -59,19 +71,32 @@ class Warehouse:
         key_fields: str = DOCUMENT_KEY_FIELDS,
         gold_format: str = "parquet",
         gold_options: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = BY_PERIOD,
+        gold_partition_by: Sequence[str] = (),
     ) -> Warehouse:
-        """The three tables at their own locations; ``key_fields`` declares what identifies a document."""
+        """The three tables at their own locations; ``key_fields`` declares what identifies a document.
+
+        ``partition_by`` lays out a new silver table, and a new gold one unless that has a layout of its own.
+        """
         key = StructType.fromDDL(key_fields).names
+        gold_storage = gold_format, gold_options or {}, gold_partition_by or partition_by
         return cls(
             DictionaryTable(spark, dictionary),
-            BatchTable(spark, silver, f"{key_fields}, {SILVER_FIELDS}", key),
-            BatchTable(spark, gold, f"{key_fields}, {GOLD_FIELDS}", key, gold_format, gold_options or {}),
+            BatchTable(spark, silver, f"{key_fields}, {SILVER_FIELDS}", key, partition_by=partition_by),
+            BatchTable(spark, gold, f"{key_fields}, {GOLD_FIELDS}", key, *gold_storage),
         )
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, key_fields: str = DOCUMENT_KEY_FIELDS) -> Warehouse:
+    def under(
+        cls,
+        spark: SparkSession,
+        root: str,
+        key_fields: str = DOCUMENT_KEY_FIELDS,
+        partition_by: Sequence[str] = BY_PERIOD,
+    ) -> Warehouse:
         """The three tables as folders of one root."""
-        return cls.at(spark, f"{root}/dictionary", f"{root}/silver", f"{root}/gold", key_fields)
+        places = [f"{root}/{name}" for name in ("dictionary", "silver", "gold")]
+        return cls.at(spark, *places, key_fields, partition_by=partition_by)
 
     def counting_guesses(self) -> Warehouse:
         """The same warehouse, with silver also recording how many tokens of each text were guessed."""
@@ -84,10 +109,11 @@ class Warehouse:
 
     def read(self) -> DataFrame:
         """Each finished document with its silver and its gold columns."""
-        return self.silver.read().join(self.gold.read(), [*self.key, "batch_id"])
+        # Imported documents may have no batch, and unlike a bare null a struct of one equals itself.
+        silver, gold = (table.read().withColumn("batch", F.struct("batch_id")) for table in (self.silver, self.gold))
+        return silver.join(gold.drop("batch_id"), [*self.key, "batch"]).drop("batch")
 
     def publish(self, silver_name: str = "silver", gold_name: str = "gold", permanent: bool = False) -> None:
         """Make silver and gold queryable by name."""
-        for name, table in ((silver_name, self.silver), (gold_name, self.gold)):
-            table.create()
-            publish(table.spark, name, table.path, table.format, permanent)
+        self.silver.publish(silver_name, permanent)
+        self.gold.publish(gold_name, permanent)

@@ -12,12 +12,20 @@ from footfall.functions.names import title_of
 from footfall.models.stress import SuffixModel
 from footfall.operators.scansion import to_silver
 from footfall.plans.analyze import analyze, analyze_pages, analyze_uploads, batch_summary, catch_up, write_silver
+from footfall.plans.batch import run_documents
 from footfall.plans.warehouse import FILE_KEY_FIELDS, Intake, Warehouse
 from footfall.queries import inputs
 from footfall.queries.definitions import TEXTS, rates_of, texts
 from footfall.scratch import fresh_folder
 from footfall.sources.datasets import read_table
 
+# An outside guesser that stresses the last vowel group. It skips words with an apostrophe and answers only at the end.
+LAST_SYLLABLE_PROGRAM = [
+    "awk",
+    """!/'/ { stress[$0] = ""; for (n = gsub(/[aeiouy]+/, "&"); n > 0; n--) stress[$0] = stress[$0] (n == 1) }
+       END { for (word in stress) print word "," stress[word] }""",
+]
+
 
 def analyze_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every text's stress string and five foot rates, and add the guessed words to the dictionary."""
@@ -86,6 +94,39 @@ FROM (SELECT batch_id, stress, {rates_of("stress")} FROM scanned) GROUP BY batch
 """
 
 
+def run_and_publish(spark: SparkSession, data_dir: str, second_run_from: str = "202407") -> DataFrame:
+    """Run the job twice with an outside guesser and CSV gold by month, and read both tables by their names."""
+    warehouse, documents = inputs.new_warehouse(spark, data_dir), inputs.bronze(spark, data_dir)
+    is_second = F.col("batch_id") >= second_run_from
+    for run in (documents.where(~is_second), documents.where(is_second)):
+        run_documents(
+            run,
+            dictionary=warehouse.dictionary.path,
+            silver=warehouse.silver.path,
+            gold=warehouse.gold.path,
+            predictor=LAST_SYLLABLE_PROGRAM,
+            output_format="csv",
+            partition_by="batch_month",
+            silver_table="published_silver",
+            gold_table="published_gold",
+        )
+    both = spark.table("published_gold").join(spark.table("published_silver").select("doc_id", "stress"), "doc_id")
+    return both.select("doc_id", "batch_id", "batch_month", "title", "stress", *FEET)
+
+
+LAST_SYLLABLE_PROFILES_SQL = f"""{TEXTS}, piped AS (
+    SELECT doc_id, string_agg(CASE WHEN resolved_by NOT IN ('guess', 'unresolved') THEN stress
+                                   WHEN contains(word, chr(39)) THEN '9'
+                                   ELSE lpad('1', CAST(len(regexp_extract_all(word, '[aeiouy]+')) AS INT), '0')
+                              END, '' ORDER BY pos) AS stress
+    FROM resolved GROUP BY doc_id
+)
+SELECT doc_id, batch_id, coalesce(nullif(batch_id[:6], ''), 'unknown') AS batch_month, title, p.stress,
+       {rates_of("p.stress")}
+FROM piped p JOIN scanned USING (doc_id)
+"""
+
+
 def uploads_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole path in one run: from base64 uploads through landing, bronze and silver to gold."""
     intake = Intake.under(spark, fresh_folder(spark, "intake"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from footfall.functions.names import object_key
 from footfall.plans.ingest import NamedBronze, ingest, land, take_feed
 from footfall.plans.warehouse import Intake
-from footfall.scratch import fresh_folder, materialize
+from footfall.scratch import fresh_folder
 from footfall.session import spread
 from footfall.sources.datasets import read_table
-from footfall.sources.uploads import FILE_KEY, archive_members, describe_content, screen, text_files
+from footfall.sources.uploads import FILE_KEY, archive_members, describe_content, screen
 from footfall.sources.web import page_texts
 
 
@@ -62,9 +62,8 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_upsert_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one file per batch and base name, the last write winning; show what was overwritten."""
-    accepted = materialize(_accepted(spark, data_dir))
     bronze = NamedBronze.under(spark, fresh_folder(spark, "bronze"))
-    bronze.upsert(text_files(accepted, archive_members(accepted)))
+    bronze.take(_accepted(spark, data_dir))
     return bronze.report()
 
 

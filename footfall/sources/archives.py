@@ -3,28 +3,36 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import tarfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 MEMBER_SCHEMA = pa.schema(
-    [("member_no", pa.int32()), ("member_path", pa.string()), ("n_bytes", pa.int64()), ("content", pa.binary())]
+    {
+        "member_no": pa.int32(),
+        "member_path": pa.string(),
+        "n_bytes": pa.int64(),
+        "sha256": pa.string(),
+        "content": pa.binary(),
+    }
 )
-UNREADABLE = (0, None, None, None)
+CHUNK_SCHEMA = pa.schema({"member_no": pa.int32(), "chunk_no": pa.int32(), "content": pa.binary()})
+UNREADABLE = (0, None, None, None, None)
 
-# A larger file fits in no Spark row, so its archive is set aside rather than left to fail the job.
-MAX_MEMBER_BYTES = 2**31 - 2**26
+# The largest file that is kept in one row, by default about the most that Spark allows. A larger one is kept in chunks.
+ROW_BYTES_SETTING = "spark.footfall.maxRowBytes"
+DEFAULT_ROW_BYTES = 2**31 - 2**26
 BATCH_BYTES = 16 << 20
 BATCH_ROWS = 10_000
 
-Member = tuple[int, str | None, int | None, bytes | None]
-
 
 class _StrictHeader(tarfile.TarInfo):
     """Reports a damaged or missing header, which :mod:`tarfile` would take for the end of the archive."""
@@ -40,58 +48,89 @@ class _StrictHeader(tarfile.TarInfo):
 
 
 def expand_archives(archives: DataFrame, with_content: bool = True) -> DataFrame:
-    """Replace each archive's ``content`` by its regular files: ``member_no, member_path, n_bytes, content``.
+    """Replace each archive's ``content`` by its regular files: ``member_no, member_path, n_bytes, sha256, content``.
 
-    Files are numbered from 1 in archive order. Anything but an intact gzip-compressed tar gives one
-    row with ``member_no`` 0 and nulls. Nothing is extracted to disk, and a task holds one batch of
-    files at a time, however far an archive expands.
+    Files are numbered from 1 in archive order. One too large for a row has its size and digest but a null content;
+    see :func:`chunk_large_members`. Anything but an intact gzip-compressed tar gives one row with ``member_no`` 0
+    and nulls. Nothing is extracted to disk, and a task holds one batch of files at a time.
     """
+    members = partial(_members, with_content=with_content, row_bytes=max_row_bytes(archives.sparkSession))
+    return _replace_content(archives, members, MEMBER_SCHEMA)
+
+
+def chunk_large_members(archives: DataFrame) -> DataFrame:
+    """Replace each archive's ``content`` by ``member_no, chunk_no, content`` of its files too large for a row."""
+    return _replace_content(archives, partial(_chunks, row_bytes=max_row_bytes(archives.sparkSession)), CHUNK_SCHEMA)
+
+
+def max_row_bytes(spark: SparkSession) -> int:
+    """The size of the largest file that is kept in one row."""
+    return int(spark.conf.get(ROW_BYTES_SETTING, str(DEFAULT_ROW_BYTES)))
+
+
+def _replace_content(archives: DataFrame, unpack: Callable[[bytes], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
     carried = [field for field in archives.schema if field.name != "content"]
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (
-                (row, *member)
-                for row, content in enumerate(batch["content"])
-                for member in _members(content.as_py(), with_content)
-            )
-            for chunk in _in_chunks(found):
-                rows, *columns = zip(*chunk)
+            found = ((row, *part) for row, content in enumerate(batch["content"]) for part in unpack(content.as_py()))
+            for group in _in_groups(found):
+                rows, *columns = zip(*group)
                 expanded = batch.drop_columns("content").take(pa.array(rows))
-                for field, values in zip(MEMBER_SCHEMA, columns):
+                for field, values in zip(schema, columns):
                     expanded = expanded.append_column(field, pa.array(values, field.type))
                 yield expanded
 
-    return archives.mapInArrow(expand, StructType([*carried, *from_arrow_schema(MEMBER_SCHEMA)]))
+    return archives.mapInArrow(expand, StructType([*carried, *from_arrow_schema(schema)]))
 
 
-def _members(content: bytes, with_content: bool) -> Iterator[Member]:
-    """The files of one archive. All of it is checked first, so a cut-off archive gives none of them."""
+def _open(content: bytes) -> tarfile.TarFile | None:
+    """The archive, if it is intact. All of it is checked first, so a cut-off archive gives none of its files."""
     stream = gzip.GzipFile(fileobj=io.BytesIO(content))
     try:
         archive = tarfile.open(fileobj=stream, mode="r:", tarinfo=_StrictHeader, encoding="utf-8", errors="replace")
-        files = [member for member in archive if member.isfile()]
+        archive.getmembers()
         # Reading to the end makes gzip verify its checksum.
         while stream.read(1 << 16):
             pass
-        readable = all(member.size <= MAX_MEMBER_BYTES for member in files)
     except (tarfile.TarError, zlib.error, OSError, EOFError, ValueError, OverflowError, RecursionError):
-        readable = False
-    if not readable:
+        return None
+    return archive
+
+
+def _numbered_files(archive: tarfile.TarFile | None) -> Iterator[tuple[int, tarfile.TarInfo]]:
+    return enumerate((member for member in archive or () if member.isfile()), start=1)
+
+
+def _members(content: bytes, with_content: bool, row_bytes: int) -> Iterator[tuple]:
+    if (archive := _open(content)) is None:
         yield UNREADABLE
-        return
-    for number, member in enumerate(files, start=1):
-        yield number, member.name, member.size, archive.extractfile(member).read() if with_content else None
+    for number, member in _numbered_files(archive):
+        digest = data = None
+        if with_content and member.size <= row_bytes:
+            data = archive.extractfile(member).read()
+            digest = hashlib.sha256(data).hexdigest()
+        elif with_content:
+            digest = hashlib.file_digest(archive.extractfile(member), "sha256").hexdigest()
+        yield number, member.name, member.size, digest, data
+
+
+def _chunks(content: bytes, row_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+    archive = _open(content)
+    for number, member in _numbered_files(archive):
+        if member.size > row_bytes:
+            chunks = iter(partial(archive.extractfile(member).read, min(row_bytes, BATCH_BYTES)), b"")
+            yield from ((number, chunk_no, chunk) for chunk_no, chunk in enumerate(chunks))
 
 
-def _in_chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+def _in_groups(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     """Group rows whose last value is a file's content into lists of bounded size."""
-    chunk, size = [], 0
+    group, size = [], 0
     for row in rows:
-        chunk.append(row)
+        group.append(row)
         size += len(row[-1] or b"")
-        if size >= BATCH_BYTES or len(chunk) >= BATCH_ROWS:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
+        if size >= BATCH_BYTES or len(group) >= BATCH_ROWS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

@@ -2,22 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from footfall.sources.formats import qualified, read_rows, reader_options
+
+SELF_DESCRIBING = ("parquet", "orc")
 
 
 def publish(
-    spark: SparkSession, name: str, path: str, format: str = "parquet", permanent: bool = False
+    spark: SparkSession,
+    name: str,
+    path: str,
+    format: str = "parquet",
+    permanent: bool = False,
+    text_partitions: Sequence[str] = (),
 ) -> None:
     """Make the files at a path queryable by name, with the schema that they themselves hold.
 
     The name is a view that lists the files anew for every query, so batches stored later appear
     without a crawl or a refresh. A permanent view is kept in the session's catalog for other users.
+    ``text_partitions`` are partition columns that stay strings even where they look like numbers.
     """
-    if format.lower() not in ("parquet", "orc"):
-        raise ValueError(f"{format} files do not carry their schema; publish Parquet or ORC")
+    if format.lower() not in SELF_DESCRIBING:
+        raise ValueError(f"{format} files do not carry their schema; declare it with publish_declared")
     kind = "VIEW" if permanent else "TEMPORARY VIEW"
-    identifier = ".".join(map(_quoted, name.split(".")))
-    spark.sql(f"CREATE OR REPLACE {kind} {identifier} AS SELECT * FROM {format}.{_quoted(path)}")
+    texts = list(map(_quoted, text_partitions))
+    columns = f"* EXCEPT ({', '.join(texts)})" + "".join(f", string({t}) AS {t}" for t in texts) if texts else "*"
+    spark.sql(f"CREATE OR REPLACE {kind} {_identifier(name)} AS SELECT {columns} FROM {format}.{_quoted(path)}")
+
+
+def publish_declared(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    format: str,
+    options: Mapping[str, str] | None = None,
+    permanent: bool = False,
+) -> None:
+    """Make files that do not hold their whole schema, such as CSV and JSON, queryable by name.
+
+    Spark lists such files once for each session, so publish again after writing. A permanent name is an external
+    table; one that already stands for another location is refused rather than dropped.
+    """
+    name = _identifier(name)
+    if not permanent:
+        read_rows(spark, path, schema, format, options).select(schema.names).createOrReplaceTempView(name)
+    elif not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, format, schema, **reader_options(format, options))
+    else:
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        if qualified(spark, details.get("Location", "/")) != qualified(spark, path):
+            raise ValueError(f"{name} already names something other than {path}")
+        spark.catalog.refreshTable(name)
+
+
+def _identifier(name: str) -> str:
+    return ".".join(map(_quoted, name.split(".")))
 
 
 def _quoted(identifier: str) -> str:

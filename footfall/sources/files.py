@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.sources.formats import read_rows
+from footfall.functions.names import base_name
+from footfall.scratch import fresh_folder
+from footfall.sources.formats import copy_file, hidden_files, lower_keys, read_rows
 
 LINE_ENDING = r"\r\n|\n|\r"
-COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
+# Hidden names that hold no text: macOS sidecars and folder data, checksums, and what job committers and git leave.
+BOOKKEEPING = re.compile(r"\._.*|__MACOSX|\.DS_Store|\..*\.crc|_SUCCESS|_temporary|_spark_metadata|\.git")
 
 
 def read_texts(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -19,19 +26,14 @@ def read_texts(spark: SparkSession, path: str, options: Mapping[str, str] | None
 
     A file named ``<number>.txt`` has that number as its id, any other a hash of its URI. Compressed files
     are unpacked. Options go to Spark's file sources, except that ``encoding`` decodes the text
-    and ``lineSep`` names a separator to turn into line feeds.
+    and ``lineSep`` names a separator to turn into line feeds. Names that start with ``_`` or ``.`` are read too,
+    unless they are ``BOOKKEEPING``.
     """
     options = {"recursivefilelookup": "true", **lower_keys(options), "wholetext": "true"}
-    encoding, separator = options.pop("encoding", None), options.pop("linesep", None)
-    name, uri, content = F.col("_metadata.file_name"), F.col("_metadata.file_path"), F.col("content")
-
-    def files(format: str, column: str, wanted: Column) -> DataFrame:
-        listed = spark.read.format(format).options(**options).load(path).where(wanted)
-        return listed.select(name, uri.alias("path"), F.col(column).cast("binary").alias("content"))
-
-    # Only the text source unpacks, but the binary one opens a small file three times as fast.
-    compressed = name.rlike(COMPRESSED_NAME)
-    found = files("binaryFile", "content", ~compressed).unionByName(files("text", "value", compressed))
+    encoding, separator, content = options.pop("encoding", None), options.pop("linesep", None), F.col("content")
+    found = _read_files(spark, path, options)
+    if (hidden := _read_hidden_files(spark, path, options)) is not None:
+        found = found.unionByName(hidden)
     number = F.regexp_extract("file_name", r"\A(0|-?[1-9][0-9]*)\.txt\z", 1).try_cast("bigint")
     text = F.decode(content, encoding) if encoding else content.cast("string")
     return found.select(
@@ -72,6 +74,30 @@ def read_documents(
     return rows.withColumnsRenamed({id_column: "doc_id", text_column: "text"})
 
 
-def lower_keys(options: Mapping[str, str] | None) -> dict[str, str]:
-    """A copy of reader options under lower-case names, since Spark ignores their case."""
-    return {name.lower(): value for name, value in (options or {}).items()}
+def _read_files(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
+    """``file_name, path, content``."""
+    name, uri = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+
+    def files(format: str, column: str, wanted: Column) -> DataFrame:
+        listed = spark.read.format(format).options(**options).load(path).where(wanted)
+        return listed.select(name, uri.alias("path"), F.col(column).cast("binary").alias("content"))
+
+    # Only the text source unpacks, but the binary one opens a small file three times as fast.
+    compressed = name.rlike(COMPRESSED_NAME)
+    return files("binaryFile", "content", ~compressed).unionByName(files("text", "value", compressed))
+
+
+def _read_hidden_files(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame | None:
+    """No Spark source opens a hidden name, so such files are read from numbered copies in the shared folder."""
+    recursive, pattern = str(options["recursivefilelookup"]).lower() == "true", options.get("pathglobfilter", "*")
+    hidden = hidden_files(spark, path, lambda name: not BOOKKEEPING.fullmatch(name), recursive)
+    uris = [uri for uri in hidden if fnmatchcase(unquote(uri.rpartition("/")[2]), pattern)]
+    if not uris:
+        return None
+    folder = fresh_folder(spark, "hidden-files")
+    copies = [(".".join([str(number), *re.findall(COMPRESSED_NAME, uri)]), uri) for number, uri in enumerate(uris)]
+    for name, uri in copies:
+        copy_file(spark, uri, f"{folder}/{name}")
+    contents = _read_files(spark, folder, {"wholetext": "true"}).drop("path")
+    named = contents.join(spark.createDataFrame(copies, "file_name STRING, path STRING"), "file_name")
+    return named.withColumn("file_name", base_name("path"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def check_save_mode(mode: str) -> str:
     return mode.lower()
 
 
+def column_list(columns: str | Sequence[str]) -> list[str]:
+    """Column names, given as a list or as one comma-separated string."""
+    return [name.strip() for name in (columns.split(",") if isinstance(columns, str) else columns) if name.strip()]
+
+
 def write_rows(
     rows: DataFrame,
     path: str,
@@ -43,13 +48,12 @@ def write_rows(
     A partitioned write is rebalanced first: a small folder gets one file, a large one many writers.
     """
     mode = check_save_mode(mode)
-    if isinstance(partition_by, str):
-        partition_by = [name.strip() for name in partition_by.split(",") if name.strip()]
+    partition_by = column_list(partition_by)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
     dialect = CSV_DIALECT if format.lower() == "csv" else {}
     writer = rows.write.format(format).mode(mode).options(**dialect).options(**(options or {}))
-    writer.save(path, partitionBy=list(partition_by) or None)
+    writer.save(path, partitionBy=partition_by or None)
 
 
 def read_rows(
@@ -60,12 +64,20 @@ def read_rows(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read rows under a declared schema, which also keeps digit-only partition values as strings."""
-    reader = spark.read.format(format).schema(schema)
-    if format.lower() == "csv":
-        # Spark reads any field equal to nullValue as null. With a value that no field has,
-        # only an unquoted empty field is null, and "" stays the empty string.
-        reader = reader.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex)
-    return reader.options(**(options or {})).load(path)
+    return spark.read.format(format).schema(schema).options(**reader_options(format, options)).load(path)
+
+
+def reader_options(format: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The options that undo :func:`write_rows` in a format, overridden by the caller's."""
+    # Spark reads any field equal to nullValue as null. With a value that no field has,
+    # only an unquoted empty field is null, and "" stays the empty string.
+    dialect = {**CSV_DIALECT, "nullValue": uuid.uuid4().hex} if format.lower() == "csv" else {}
+    return lower_keys(dialect) | lower_keys(options)
+
+
+def lower_keys(options: Mapping[str, str] | None) -> dict[str, str]:
+    """A copy of reader options under lower-case names, since Spark ignores their case."""
+    return {name.lower(): value for name, value in (options or {}).items()}
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -80,13 +92,57 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder, without the hidden ones that Spark skips."""
+def list_names(spark: SparkSession, path: str, limit: int | None = None) -> list[str]:
+    """The names directly inside a folder, or any ``limit`` of them, without the hidden ones that Spark skips."""
     location, file_system = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    names, entries = [], file_system.listStatusIterator(location)
+    while len(names) != limit and entries.hasNext():
+        if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+            names.append(name)
+    return sorted(names)
+
+
+def hidden_files(spark: SparkSession, path: str, is_wanted: Callable[[str], bool], recursive: bool) -> Iterator[str]:
+    """The URIs of the files under a folder that Spark skips, as their name or a folder's starts with ``_`` or ``.``."""
+    _, file_system = _locate(spark, path)
+
+    def glob(pattern: str) -> Sequence:
+        return file_system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+
+    level = path
+    while True:
+        waiting = list(glob(f"{level}/[_.]*"))
+        for status in waiting:
+            if is_wanted(status.getPath().getName()):
+                if status.isFile():
+                    yield status.getPath().toUri().toString()
+                else:
+                    waiting.extend(file_system.listStatus(status.getPath()) if recursive else [])
+        level += "/[^_.]*"
+        if not recursive or not glob(f"{level}/*"):
+            return
+
+
+def copy_file(spark: SparkSession, uri: str, target: str) -> None:
+    """Stream one file to a new location, which may be on another file system."""
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    source, (location, file_system) = hadoop.Path(spark._jvm.java.net.URI(uri)), _locate(spark, target)
+    hadoop.FileUtil.copy(source.getFileSystem(settings), source, file_system, location, False, False, settings)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority of the file system that Spark would use for it."""
+    location, file_system = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def folder_name(spark: SparkSession, column: str, value: str | None) -> str:
+    """The name that Spark gives to the folder of a partition value."""
+    if value and value.isalnum():
+        return f"{column}={value}"
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:

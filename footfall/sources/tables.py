@@ -1,41 +1,47 @@
 """Stored tables: plain partitioned folders that are changed only through Spark's own writer.
 
 New rows are appended. Changed rows cost a dynamic overwrite of just the folders they lie in.
-A table has one writer at a time. Its layout is chosen when it is first written and is afterwards
-read off its folder names, so a session with other settings cannot mix two layouts, and a location
-that holds anything else is refused.
+A table has one writer at a time. ``partition_by`` lays out a new table; an existing one keeps the layout that its
+folder names show, so no job can mix two layouts, and a location that holds anything else is refused.
+
+A layout names columns of the table, or these derived ones, which are strings:
+
+- ``batch_month``, ``batch_day``, ``batch_hour``: the first 6, 8 or 10 characters of the batch id;
+- ``batch``: the whole batch id, which this way also stays in the files;
+- ``bucket_of_N``: one of N hash buckets of the batch id, or of the key in a table without batches.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.joins import lookup
-from footfall.scratch import measure
-from footfall.sources.formats import list_names, no_rows, read_rows, write_rows
-
-PERIOD_SETTING = "spark.footfall.layout.period"
-BUCKETS_SETTING = "spark.footfall.layout.buckets"
+from footfall.scratch import materialize, measure
+from footfall.sources import catalog
+from footfall.sources.formats import exists, folder_name, list_names, no_rows, read_rows, write_rows
 
-# How many leading digits of a batch id name its folder.
-PERIOD_DIGITS = {"month": 6, "day": 8, "hour": 10, "second": 14}
-UNDATED = "undated"
-FOLDER_NAME = re.compile(rf"(batch_({'|'.join(PERIOD_DIGITS)})|bucket_of_\d+)=(\d+|{UNDATED})")
+# One folder for each batch, for jobs that write batch by batch: a rerun then touches no other batch's files.
+BY_BATCH = ("batch_month", "batch")
+# Shared folders for loads of many batches at once, which would otherwise leave a tiny file for each of them.
+BY_PERIOD = ("batch_month", "bucket_of_2")
+BY_KEY = ("bucket_of_8",)
 
-# From this many cores on, a session is taken to handle enough data to fill a folder per day.
-DAILY_FROM_CORES = 64
+UNKNOWN = "unknown"
+BATCH_CHARACTERS = {"batch_month": 6, "batch_day": 8, "batch_hour": 10, "batch": 1 << 30}
+BUCKETS = re.compile("bucket_of_([1-9][0-9]*)")
 
 
 @dataclass(frozen=True)
-class Table(ABC):
-    """Rows with a unique ``key`` in one level of partition folders."""
+class KeyedTable:
+    """Rows with a unique ``key``. A *folder* is named here by the JSON list of its partition values."""
 
     spark: SparkSession
     path: str
@@ -43,171 +49,240 @@ class Table(ABC):
     key: Sequence[str]
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = BY_KEY
 
-    def is_new(self) -> bool:
-        """Whether no row has been written yet."""
-        return not self._folder_names()
+    def __post_init__(self) -> None:
+        if not self.partition_by or not all(map(self._can_partition_by, self.partition_by)):
+            raise ValueError(f"cannot partition {self.path} by {list(self.partition_by)}")
 
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows stored now, or only those in the folders with the given partition values."""
-        names = [name for name in self._folder_names() if folders is None or name.split("=")[1] in folders]
-        if not names:
-            return no_rows(self.spark, self.schema)
-        paths = [f"{self.path}/{name}" for name in names]
-        return read_rows(self.spark, paths, self.schema, self.format, self.options)
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._top_folders()
+
+    def layout(self) -> list[str]:
+        """The partition columns of the stored folders, or of those to come."""
+        layout, folder, names = [], self.path, self._top_folders()
+        while names and "=" in names[0]:
+            layout.append(names[0].partition("=")[0])
+            folder = f"{folder}/{names[0]}"
+            names = list_names(self.spark, folder, limit=1)
+        return layout or list(self.partition_by)
+
+    def read(self) -> DataFrame:
+        """The rows stored now."""
+        return self._read_paths([f"{self.path}/{name}" for name in self._top_folders()])
+
+    def extent(self) -> Column:
+        """An aggregate that tells :meth:`within` where rows with the same keys would be stored."""
+        return F.struct(F.collect_set(self._home()).alias("folders"))
+
+    def within(self, extent: Mapping) -> DataFrame:
+        """The stored rows in an extent; other folders are not even listed."""
+        return self._read_folders(extent["folders"])
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``rows``; other folders are not even listed."""
+        """The stored rows that could share a key with ``rows``."""
+        return self.read() if self.is_new() else self.within(rows.agg(self.extent()).first()[0])
+
+    def create(self) -> None:
+        """Give a table without rows one empty file, so that other tools can find its schema."""
         if self.is_new():
-            return self.read()
-        return self.read({row[0] for row in rows.select(self._folder()).distinct().collect()})
+            self._empty(json.dumps([UNKNOWN] * len(self.partition_by)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be new."""
         self._write(rows, "append")
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored, so that repeating the call adds nothing."""
-        self.append(rows.join(self.near(rows).select(*self.key), list(self.key), "left_anti"))
+    def append_missing(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Add the rows whose key is not stored. ``keys`` may say more cheaply than the rows where they belong."""
+        stored = self.near(rows if keys is None else keys).select(*self.key)
+        self.append(rows.join(stored, list(self.key), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows, replacing those with the same key."""
         if self.is_new():
             self.append(rows)
             return
-        rows, folders = measure(self._conform(rows), F.collect_set(self._folder()))
+        rows, folders = measure(self._conform(rows), F.collect_set(self._home()))
         if folders:
-            kept = self.read(folders).join(rows.select(*self.key), list(self.key), "left_anti")
-            self._write(kept.unionByName(rows), "overwrite")
+            stored = self._read_folders(folders)
+            self._rewrite(stored, stored.join(rows.select(*self.key), list(self.key), "left_anti").unionByName(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
         self._write(rows, "overwrite", scope="static")
 
-    def compact(self, folders: Collection[str] | None = None) -> None:
-        """Merge the small files that many appends leave, in all folders or in the given ones."""
-        self._write(self.read(folders), "overwrite")
-
-    @abstractmethod
-    def _new_layout(self) -> str:
-        """The name of the partition column for a table that does not exist yet."""
-
-    @abstractmethod
-    def _folder_in(self, layout: str) -> Column:
-        """Each row's partition value, as a string, under the layout."""
-
-    def _sort_order(self) -> list[str]:
-        return list(self.key)
-
-    def _folder_names(self) -> list[str]:
+    def compact(self, *values: str) -> None:
+        """Merge the small files that many appends leave, everywhere or under the given leading partition values."""
+        self._write(self._read_folders([json.dumps(values)]), "overwrite")
+
+    def publish(self, name: str, permanent: bool = False) -> None:
+        """Make the stored files queryable by name, with the derived partition columns after the table's own."""
+        self.create()
+        layout, schema = self.layout(), self._fields()
+        derived = [column for column in layout if column not in schema.names]
+        if self.format.lower() in catalog.SELF_DESCRIBING and derived == layout:
+            catalog.publish(self.spark, name, self.path, self.format, permanent, derived)
+        else:
+            for column in derived:
+                schema.add(column, "string")
+            catalog.publish_declared(self.spark, name, self.path, schema, self.format, self.options, permanent)
+
+    def _hashed(self) -> Sequence[str]:
+        """The columns that decide a row's bucket."""
+        return self.key
+
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _can_partition_by(self, column: str) -> bool:
+        return bool(BUCKETS.fullmatch(column)) or column in BATCH_CHARACTERS or column in self._fields().names
+
+    def _partition_value(self, column: str) -> Column:
+        if buckets := BUCKETS.fullmatch(column):
+            return F.pmod(F.xxhash64(*self._hashed()), int(buckets[1])).cast("string")
+        if column in BATCH_CHARACTERS:
+            start = F.substring("batch_id", 1, BATCH_CHARACTERS[column])
+            return F.when(start != "", start).otherwise(UNKNOWN)
+        return F.col(column)
+
+    def _folder(self, layout: Iterable[str]) -> Column:
+        return F.to_json(F.array(*[self._partition_value(column).cast("string") for column in layout]))
+
+    def _home(self) -> Column:
+        """The deepest folder that a row cannot leave by changing its values."""
+
+        def is_fixed(column: str) -> bool:
+            source = "batch_id" if column in BATCH_CHARACTERS else column
+            return bool(BUCKETS.fullmatch(column)) or source in self._hashed()
+
+        return self._folder(takewhile(is_fixed, self.layout()))
+
+    def _top_folders(self) -> list[str]:
         names = list_names(self.spark, self.path)
-        if not all(map(FOLDER_NAME.fullmatch, names)):
+        columns = {name.partition("=")[0] if "=" in name else "" for name in names}
+        if len(columns) > 1 or not all(map(self._can_partition_by, columns)):
             raise ValueError(f"{self.path} holds files that are not part of such a table")
         return names
 
-    def _layout(self) -> str:
-        names = self._folder_names()
-        return names[0].split("=")[0] if names else self._new_layout()
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        layout = self.layout()
+        levels = (zip(layout, json.loads(folder)) for folder in folders)
+        return ["/".join([self.path, *(folder_name(self.spark, *level) for level in folder)]) for folder in levels]
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = self._paths(folders)
+        return self.read() if self.path in paths else self._read_paths([p for p in paths if exists(self.spark, p)])
 
-    def _folder(self) -> Column:
-        return self._folder_in(self._layout())
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        rows = read_rows(self.spark, paths, self.schema, self.format, {**self.options, "basePath": self.path})
+        # A folder name cannot tell the empty string from null, and these tables' names are never null.
+        return rows.fillna("", self.layout()).select(self._fields().names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromDDL(self.schema)
+        schema = self._fields()
         return rows.select(schema.names).to(schema)
 
+    def _sort_order(self) -> list[str]:
+        return list(self.key)
+
     def _write(self, rows: DataFrame, mode: str, scope: str = "dynamic") -> None:
-        layout, options = self._layout(), {**self.options, "partitionOverwriteMode": scope}
-        placed = self._conform(rows).withColumn(layout, self._folder_in(layout))
-        write_rows(placed, self.path, self.format, mode, [layout], options, self._sort_order())
+        layout, options = self.layout(), {**self.options, "partitionOverwriteMode": scope}
+        placed = self._conform(rows).withColumns({column: self._partition_value(column) for column in layout})
+        write_rows(placed, self.path, self.format, mode, layout, options, self._sort_order())
 
+    def _rewrite(self, old: DataFrame, new: DataFrame) -> None:
+        """Put rows in place of all that some folders hold. A dynamic overwrite alone would skip an emptied folder."""
+        folder = self._folder(self.layout())
+        emptied = old.select(folder).distinct().subtract(new.select(folder).distinct()).collect()
+        self._write(new, "overwrite")
+        for (name,) in emptied:
+            self._empty(name)
 
-class KeyedTable(Table):
-    """A table hashed by its key into a fixed number of folders, for rows that belong to no period."""
+    def _empty(self, folder: str) -> None:
+        nothing = no_rows(self.spark, self.schema).drop(*self.layout())
+        write_rows(nothing, self._paths([folder])[0], self.format, "overwrite", options=self.options)
 
-    def _new_layout(self) -> str:
-        cores = self.spark.sparkContext.defaultParallelism
-        return f"bucket_of_{int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))}"
 
-    def _folder_in(self, layout: str) -> Column:
-        return F.pmod(F.xxhash64(*self.key), int(layout.removeprefix("bucket_of_"))).cast("string")
+@dataclass(frozen=True)
+class VersionedTable(KeyedTable):
+    """A table of often changing rows that is only appended to: of a key's rows, the greatest ``version`` counts.
 
+    Reading resolves the versions, and :meth:`compact` drops the outdated ones.
+    """
 
-class BatchTable(Table):
-    """A table with a ``batch_id`` column and one folder per period of upload time.
+    version: Sequence[str] = field(kw_only=True)
 
-    A batch id counts seconds, so a folder per batch would mean millions of tiny files a year. Within a
-    folder, files are sorted by batch, which lets Parquet statistics skip the other batches.
-    """
+    def upsert(self, rows: DataFrame) -> None:
+        """Store the rows without rewriting any file. A row older than the stored one has no effect."""
+        self.append(rows)
 
-    def create(self) -> None:
-        """Give a table without rows one empty file, so that other tools can find its schema."""
-        if self.is_new():
-            folder = f"{self.path}/{self._layout()}={UNDATED}"
-            write_rows(no_rows(self.spark, self.schema), folder, self.format, options=self.options)
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        latest = F.max_by(F.struct("*"), F.struct(*self.version)).alias("latest")
+        return super()._read_paths(paths).groupBy(*self.key).agg(latest).select("latest.*")
+
+
+@dataclass(frozen=True)
+class BatchTable(KeyedTable):
+    """A table with a ``batch_id`` column. Files are sorted by batch, which lets Parquet statistics skip the others."""
+
+    partition_by: Sequence[str] = BY_PERIOD
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The stored rows of one batch."""
         return self.near(self.spark.range(1, numPartitions=1).select(F.lit(batch_id).alias("batch_id")))
 
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the folders, and in the range of batches, that ``rows`` touch."""
-        return self.read() if self.is_new() else self._read_extent(*rows.agg(*self._extent()).first())
+    def extent(self) -> Column:
+        """An aggregate for the folders and the range of batches that rows touch."""
+        batches = [F.min("batch_id").alias("first"), F.max("batch_id").alias("last")]
+        unbatched = F.bool_or(F.isnull("batch_id")).alias("unbatched")
+        return F.struct(F.collect_set(self._home()).alias("folders"), *batches, unbatched)
 
-    def replace_batches(self, rows: DataFrame) -> DataFrame:
+    def within(self, extent: Mapping) -> DataFrame:
+        """The stored rows in an extent's folders and range of batches."""
+        in_range = F.col("batch_id").between(extent["first"], extent["last"])
+        return super().within(extent).where(in_range | F.isnull("batch_id") if extent["unbatched"] else in_range)
+
+    def replace_batches(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Make the rows the whole content of their batches, and return them without their lineage.
 
-        A new batch is appended and one that is already stored just so is skipped; only a batch that
-        changed has its folder written again. A batch that is not among the rows is never touched.
+        If the rows were made from a ``source``, its batches are the ones replaced, so one that gave no rows is emptied.
+        A new batch is appended and one that is already stored just so is skipped; only a batch that changed has its
+        folder written again.
         """
         if self.is_new():
             self.append(rows)
             return self.read()
-        folder = self._folder()
-        rows, *extent = measure(self._conform(rows), *self._extent())
-        compared = _digests(rows, "wanted").join(_digests(self._read_extent(*extent), "stored"), "batch_id", "left")
-        changes, touched, stale = measure(
-            compared.where(~F.col("wanted").eqNullSafe(F.col("stored"))),
-            F.collect_set(folder),
-            F.collect_set(F.when(F.isnotnull("stored"), folder)),
-        )
-        if not touched:
+        rows, folder = materialize(self._conform(rows)), self._folder(self.layout())
+        wanted = rows.groupBy("batch_id").agg(_digest(rows).alias("wanted"))
+        if source is not None:
+            wanted = source.select("batch_id").distinct().join(wanted, "batch_id", "left")
+        stored = self.near(rows if source is None else source).groupBy("batch_id")
+        stored = stored.agg(_digest(rows).alias("stored"), F.collect_set(folder).alias("folders"))
+        changes = wanted.join(stored, "batch_id", "left").where(~F.col("wanted").eqNullSafe(F.col("stored")))
+        changes, n_changes, stale = measure(changes, F.count("*"), F.flatten(F.collect_set("folders")))
+        if not n_changes:
             return rows
 
         batches = changes.select("batch_id", F.lit(True).alias("changed"))
-        incoming = lookup(rows, batches, ["batch_id"], "inner")
+        incoming = lookup(rows, batches, ["batch_id"], "inner").drop("changed")
         if stale:
-            kept = lookup(self.read(stale), batches, ["batch_id"]).where(F.isnull("changed"))
-            self._write(kept.unionByName(incoming.where(folder.isin(stale))), "overwrite")
-        if len(stale) < len(touched):
-            self.append(incoming.where(~folder.isin(stale)))
+            old = self._read_folders(set(stale))
+            kept = lookup(old, batches, ["batch_id"]).where(F.isnull("changed")).drop("changed")
+            self._rewrite(old, kept.unionByName(incoming.where(folder.isin(stale))))
+        self.append(incoming.where(~folder.isin(stale)))
         return rows
 
-    def _extent(self) -> list[Column]:
-        """Aggregates for the folders, of which the calendar allows only so many, and the first and last batch."""
-        return [F.collect_set(self._folder()), F.min("batch_id"), F.max("batch_id")]
-
-    def _read_extent(self, folders: Collection[str], first: str | None, last: str | None) -> DataFrame:
-        return self.read(folders).where(F.col("batch_id").between(first, last))
-
-    def _new_layout(self) -> str:
-        usual = "day" if self.spark.sparkContext.defaultParallelism >= DAILY_FROM_CORES else "month"
-        period = self.spark.conf.get(PERIOD_SETTING, usual)
-        if period not in PERIOD_DIGITS:
-            raise ValueError(f"{PERIOD_SETTING} must be one of {', '.join(PERIOD_DIGITS)}")
-        return f"batch_{period}"
-
-    def _folder_in(self, layout: str) -> Column:
-        digits = PERIOD_DIGITS[layout.removeprefix("batch_")]
-        period = F.regexp_substr("batch_id", F.lit(f"^[0-9]{{{digits}}}"))
-        return F.coalesce(period, F.lit(UNDATED))
+    def _hashed(self) -> Sequence[str]:
+        return ["batch_id"]
 
     def _sort_order(self) -> list[str]:
         return ["batch_id", *self.key]
 
 
-def _digests(rows: DataFrame, name: str) -> DataFrame:
-    """A digest of each batch that does not depend on row order. Hashing skips nulls, so they are flagged."""
+def _digest(rows: DataFrame) -> Column:
+    """An aggregate of the rows that does not depend on their order. Hashing skips nulls, so they are flagged."""
     row_hash = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns])
-    digest = F.struct(F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(28, 0)")).alias("hashes"))
-    return rows.groupBy("batch_id").agg(digest.alias(name))
+    return F.struct(F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(28, 0)")).alias("hashes"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.names import base_name, batch_id_of, is_sidecar, object_key
 from footfall.functions.text import decode_utf8, matches_whole
-from footfall.sources.archives import expand_archives
+from footfall.sources.archives import chunk_large_members, expand_archives
 
 # The only content types that are accepted, compared exactly.
 PLAIN_TEXT = "text/plain"
@@ -50,6 +50,12 @@ def archive_members(accepted: DataFrame, with_content: bool = True) -> DataFrame
     return members.withColumn("file_name", base_name("member_path")).withColumn("status", status)
 
 
+def archive_chunks(accepted: DataFrame) -> DataFrame:
+    """The bytes of the archives' files that are too large for one row, in numbered chunks."""
+    archives = accepted.where(F.col("content_type") == ARCHIVE)
+    return chunk_large_members(archives.select("upload_id", "batch_id", "content"))
+
+
 def unreadable_archives(members: DataFrame) -> DataFrame:
     """The archives among ``members`` that could not be read, described like refused uploads."""
     return members.where(F.col("status") == BAD_ARCHIVE).select(
@@ -65,16 +71,15 @@ def unreadable_archives(members: DataFrame) -> DataFrame:
 
 def text_files(accepted: DataFrame, members: DataFrame) -> DataFrame:
     """Plain uploads, as member 0, and archive members in one table, without sidecars."""
-    plain = accepted.where(F.col("content_type") == PLAIN_TEXT).withColumns(
-        {"member_no": F.lit(0), "member_path": F.col("file_name"), "file_name": base_name("file_name")}
-    )
-    columns = [*FILE_KEY, "batch_id", "received_at", "file_name", "member_path", "content"]
+    named = {"member_no": F.lit(0), "member_path": F.col("file_name"), "file_name": base_name("file_name")}
+    plain = accepted.where(F.col("content_type") == PLAIN_TEXT).select("*", *describe_content()).withColumns(named)
+    columns = [*FILE_KEY, "batch_id", "received_at", "file_name", "member_path", "n_bytes", "sha256", "content"]
     extracted = members.where(F.col("status") == "ok").select(columns)
     return plain.where(~is_sidecar("file_name")).select(columns).unionByName(extracted)
 
 
 def as_documents(files: DataFrame) -> DataFrame:
-    """Bronze files as documents, read as UTF-8 whatever their extension."""
+    """Bronze files as documents, read as UTF-8 whatever their extension. One kept in chunks has a null text."""
     return files.select(
         *FILE_KEY,
         "batch_id",

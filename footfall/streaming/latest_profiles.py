@@ -14,16 +14,16 @@ from footfall.functions.meter import FEET
 from footfall.plans.maintenance import title_table, version_order
 from footfall.session import setting, shuffle_partitions
 from footfall.sources.datasets import SCHEMAS
-from footfall.sources.tables import KeyedTable
+from footfall.sources.tables import VersionedTable
 from footfall.streaming.inbox import Inbox
 
 
-def latest_profile_table(spark: SparkSession, path: str) -> KeyedTable:
+def latest_profile_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that :func:`follow_titles` maintains: a gold row and ``n_versions`` for each title."""
-    return title_table(spark, path, "n_versions BIGINT")
+    return title_table(spark, path, ["n_versions"])
 
 
-def follow_titles(inbox: Inbox, table: KeyedTable, state_partitions: int | None = None) -> StreamingQuery:
+def follow_titles(inbox: Inbox, table: VersionedTable, state_partitions: int | None = None) -> StreamingQuery:
     """Upsert the titles that each arrival changes.
 
     Spark's state store holds the ids seen and one row per title. It emits totals rather than increments,

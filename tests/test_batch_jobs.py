@@ -167,3 +167,30 @@ def test_commands_from_lexicon_to_gold(spark, awkward_dir, tmp_path):
 
     with pytest.raises(SystemExit):
         command(f"run-batch {FIRST} --source {{tmp}}")
+
+
+def test_a_changed_or_emptied_batch_touches_no_file_of_another(run, warehouse, tmp_path):
+    run(FIRST, {"1.txt": "the cat"})
+    first = data_files(tmp_path)
+    for text in ("happy", "upon", "1234"):
+        run(SECOND, {"2.txt": text})
+        assert data_files(tmp_path) > first
+    assert rows_of(warehouse.silver.read(), "doc_id") == rows_of(warehouse.gold.read(), "doc_id") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    "output_format, partition_by, permanent",
+    [("parquet", "batch_month", False), ("json", "batch_month,title", False), ("csv", "batch_month", True)],
+)
+def test_each_run_publishes_all_rows_stored_so_far(spark, run, output_format, partition_by, permanent):
+    names = {"silver_table": f"texts_{output_format}", "gold_table": f"rates_{output_format}", "permanent": permanent}
+    options = {"output_format": output_format, "partition_by": partition_by, "predictor": "sed s/$/,01/", **names}
+    question = "SELECT batch_month, title, iamb FROM {gold_table} SEMI JOIN {silver_table} USING (doc_id)"
+    question = question.format(**names)
+    run(FIRST, {"007.txt": "snarf"}, **options)
+    assert rows_of(spark.sql(question)) == [("202403", "007", 0.5)]
+    stored = run("20240401000000", {"_preface.txt": "hmm"}, **options)
+    assert rows_of(spark.sql(question)) == [("202403", "007", 0.5), ("202404", "_preface", None)]
+    assert stored.gold.layout() == partition_by.split(",")
+    with pytest.raises(ValueError, match="already partitioned"):
+        run(FIRST, {}, **{**options, "partition_by": "batch_day"})

@@ -13,13 +13,13 @@ from footfall.plans.warehouse import FILE_FIELDS, FILE_KEY_FIELDS, Intake
 from footfall.queries import analysis, ingestion, inputs
 from footfall.session import setting
 from footfall.sources import archives
-from footfall.sources.datasets import read_table
+from footfall.sources.datasets import SCHEMAS, read_table
 from footfall.sources.feed import parse_feed
-from footfall.sources.uploads import screen
+from footfall.sources.uploads import describe_content, screen
 from footfall.sources.web import page_texts
 from tests import brute_force
 from tests.awkward_tables import BOOKS, FEED, NOON, PAGES
-from tests.support import archive_bytes, assert_same_rows, data_files, rows_of, tar_bytes
+from tests.support import archive_bytes, assert_same_rows, data_files, encoded, rows_of, tar_bytes
 
 
 def digest(file):
@@ -121,7 +121,8 @@ def test_an_earlier_write_that_arrives_late_does_not_win(spark, tmp_path):
 
     def write(upload_id, microseconds, content):
         row = (upload_id, 0, "20240315120000", NOON - timedelta(microseconds=microseconds), "a.txt", content)
-        bronze.upsert(spark.createDataFrame([row], f"{FILE_FIELDS}, content BINARY"))
+        file = spark.createDataFrame([row], f"{FILE_FIELDS}, content BINARY")
+        bronze.upsert(file.select("*", *describe_content()))
 
     write(1, 5, b"first")
     write(2, 0, b"last")
@@ -195,3 +196,43 @@ def test_latest_fetch_of_each_url_reaches_gold(spark, data_dir):
         if brute_force.tokens(text):
             expected.append((url, page["page_id"], scanner.stress(text), *brute_force.rates(scanner.stress(text))))
     assert_same_rows(rows_of(analysis.web_to_gold(spark, data_dir)), expected)
+
+
+def test_a_file_too_large_for_a_row_is_listed_and_stored_in_chunks(spark, tmp_path):
+    book, intake = random.Random(0).randbytes(2500), Intake.under(spark, str(tmp_path))
+    body = encoded(archive_bytes([("book.txt", book), ("poem.txt", b"cat")]))
+    uploads = spark.createDataFrame([(1, "a.tgz", "application/x-gzip", body, NOON)], SCHEMAS["uploads"])
+    with setting(spark, archives.ROW_BYTES_SETTING, 1000):
+        for _ in range(2):
+            ingest(uploads, intake)
+    assert rows_of(intake.bronze.read(), "member_no", "n_bytes", "sha256", "content") == [
+        (1, 2500, hashlib.sha256(book).hexdigest(), None),
+        (2, 3, hashlib.sha256(b"cat").hexdigest(), b"cat"),
+    ]
+    assert b"".join(chunk for _, chunk in rows_of(intake.chunks.read(), "chunk_no", "content")) == book
+    assert intake.quarantine.read().isEmpty()
+
+
+def test_no_parser_limit_decides_a_verdict(spark):
+    deep = "[" * 50_000 + "]" * 50_000
+    extras = ['"n":' + "7" * 5_000, f'"deep":{deep}', f'"{"k" * 60_000}":1', f'"deep":[{deep},]']
+    lines = [f'{{"name":"a",{extra},"text":"b\\n"}}' for extra in extras] + ['{"name":{"a":1,"a":2},"text":"b"}']
+    parsed = parse_feed(spark.createDataFrame(enumerate(lines), "record_id BIGINT, line STRING"))
+    assert [row[1:] for row in rows_of(parsed, "record_id", "status", "name", "text")] == [
+        *[("ok", "a", "b\n")] * 3,
+        ("bad_json", None, None),
+        ("bad_fields", None, None),
+    ]
+
+
+def test_end_tags_may_be_missing_or_stray_and_numbers_overlong(spark):
+    texts = {
+        "<p>&#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";": "A \ufffd",
+        "<head><title>t</title><p>poem line</p>": "poem line",
+        "<head><meta><title>t</title> bare words": "bare words",
+        "<nav>a</footer>menu</nav>poem": "poem",
+        "<div><nav>menu</div><p>poem</p>": "poem",
+        "<nav><nav>a</nav>b</nav>poem": "poem",
+    }
+    pages = spark.createDataFrame(enumerate(texts), "page_id BIGINT, html STRING")
+    assert rows_of(page_texts(pages), "page_id", "text") == list(enumerate(texts.values()))

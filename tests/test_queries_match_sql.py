@@ -24,6 +24,7 @@ SPECIFIED = {
     analysis.analyze_by_lines: analysis.UNWRAPPED_PROFILES_SQL,
     analysis.sink_silver: analysis.SILVER_ROWS_SQL,
     analysis.resume_batch: analysis.BATCH_TOTALS_SQL,
+    analysis.run_and_publish: analysis.LAST_SYLLABLE_PROFILES_SQL,
     ingestion.land_uploads: ingestion.LANDED_UPLOADS_SQL,
     scansion.clean_text: scansion.CLEAN_TEXTS_SQL,
     scansion.tokenize: scansion.TOKENS_SQL,
@@ -31,6 +32,7 @@ SPECIFIED = {
     scansion.line_scansion: scansion.SCANNED_LINES_SQL,
     scansion.find_lines: scansion.PENTAMETER_LINES_SQL,
     scansion.dominant_meter: scansion.DOMINANT_METER_SQL,
+    scansion.stress_from_meter: scansion.METER_VOTES_SQL,
     dictionaries.phonemes_to_stress: dictionaries.ALL_READINGS_SQL,
     dictionaries.build_dictionary: dictionaries.LEXICON_STRESSES_SQL,
     dictionaries.compact_dictionary: dictionaries.ENTRIES_SQL,

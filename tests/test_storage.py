@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 
 from footfall.operators.dictionary import entries
 from footfall.plans import maintenance
+from footfall.plans.takeover import import_stores
 from footfall.plans.warehouse import Warehouse
-from footfall.queries import inputs
-from footfall.session import setting
+from footfall.queries import inputs, maps, storage
 from footfall.sources.datasets import read_table
 from footfall.sources.dictionary import DictionaryTable, read_dictionary
 from footfall.sources.files import read_documents, read_lines, read_texts
 from footfall.sources.formats import read_rows, write_rows
-from footfall.sources.tables import BUCKETS_SETTING, PERIOD_SETTING, BatchTable, KeyedTable
+from footfall.sources.tables import BY_BATCH, BatchTable, KeyedTable
 from tests.support import assert_same_rows, data_files, plan_of, rows_of
 
 SCHEMA = "doc_id BIGINT, batch_id STRING, stress STRING"
@@ -30,7 +31,7 @@ def frame(spark, *rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), SCHEMA, ["doc_id"])
+    stored = BatchTable(spark, str(tmp_path), SCHEMA, ["doc_id"], partition_by=["batch_month"])
     stored.append(frame(spark, (1, MARCH, "01"), (2, MARCH, "001"), (3, MARCH_LATER, "1"), (4, APRIL, "")))
     return stored
 
@@ -53,7 +54,7 @@ def test_a_new_batch_is_appended_and_an_unchanged_one_is_not_written(spark, tabl
 def test_compaction_merges_files_and_keeps_rows(spark, table):
     table.append(frame(spark, (5, MARCH, "0"), (6, APRIL, "0")))
     before = rows_of(table.read())
-    table.compact(["202403"])
+    table.compact("202403")
     assert rows_of(table.read()) == before
     assert sorted(path.parent.name[-2:] for path in data_files(table.path)) == ["03", "04", "04"]
 
@@ -80,14 +81,13 @@ def test_reading_one_batch_prunes_folders_and_pushes_the_filter_down(table):
 def test_a_table_keeps_the_layout_it_was_created_with(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path / "batches"), SCHEMA, ["doc_id"])
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["doc_id"])
-    with setting(spark, PERIOD_SETTING, "second"), setting(spark, BUCKETS_SETTING, 3):
-        for stored in (batches, keyed):
-            stored.append(frame(spark, *[(i, MARCH, "0") for i in range(9)]))
+    for stored, layout in ((batches, ["batch"]), (keyed, ["bucket_of_3"])):
+        replace(stored, partition_by=layout).append(frame(spark, *[(i, MARCH, "0") for i in range(9)]))
     for stored in (batches, keyed):
         stored.upsert(frame(spark, (8, MARCH, "1"), (9, APRIL, "1")))
         stored.append_missing(frame(spark, (0, MARCH, "2")))
         assert rows_of(stored.read(), "doc_id", "stress") == [(i, "1" if i > 7 else "0") for i in range(10)]
-    assert {path.parent.name.split("=")[0] for path in data_files(tmp_path)} == {"batch_second", "bucket_of_3"}
+    assert {path.parent.name.split("=")[0] for path in data_files(tmp_path)} == {"batch", "bucket_of_3"}
 
 
 @pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
@@ -206,3 +206,62 @@ def test_batches_stored_later_appear_under_the_published_names(spark, tmp_path,
         silver = spark.createDataFrame([(doc_id, batch_id, "a", "upon", "01")], warehouse.silver.schema)
         maintenance.restore(warehouse, silver)
     assert rows_of(spark.sql(question)) == [(MARCH, "01", 0.5), (APRIL, "01", 0.5)]
+
+
+@pytest.mark.parametrize("layout", [BY_BATCH, ["batch_id"], ["batch_month", "stress"]])
+def test_folders_that_a_change_leaves_without_rows_are_emptied(spark, tmp_path, layout):
+    stored = BatchTable(spark, str(tmp_path), SCHEMA, ["doc_id"], partition_by=layout)
+    stored.append(frame(spark, (1, MARCH, "01"), (2, "0/7 =", ""), (3, APRIL, "001"), (4, "", "")))
+    stored.replace_batches(frame(spark, (1, MARCH, "10")), frame(spark, (1, MARCH, ""), (2, "0/7 =", "")))
+    stored.upsert(frame(spark, (3, APRIL, "0")))
+    assert rows_of(stored.read()) == [(1, MARCH, "10"), (3, APRIL, "0"), (4, "", "")]
+
+
+def test_new_and_changed_titles_rewrite_no_file_until_compaction(spark, tmp_path):
+    titles = maintenance.title_table(spark, str(tmp_path))
+
+    def merge(*rows):
+        maintenance.upsert_latest(titles, spark.createDataFrame([(*row, *[0.0] * 5) for row in rows], titles.schema))
+
+    merge((1, MARCH, "ode"), (2, MARCH, "elegy"))
+    before = data_files(tmp_path)
+    merge((3, APRIL, "ode"), (4, MARCH, "sonnet"), (0, MARCH, "elegy"))
+    assert data_files(tmp_path) > before and rows_of(titles.read(), "doc_id") == [(2,), (3,), (4,)]
+    titles.compact()
+    assert rows_of(spark.read.parquet(str(tmp_path)), "doc_id") == [(2,), (3,), (4,)]
+
+
+def test_hidden_names_are_read_but_sidecars_are_not(spark, tmp_path):
+    wanted = ["_pre face.txt", ".ode.txt", "odes/_1.txt", "_drafts/a.txt", "plain.txt"]
+    for name in [*wanted, "._plain.txt", "_SUCCESS", "__MACOSX/b.txt", "odes/.DS_Store"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    (tmp_path / "_packed.txt.gz").write_bytes(gzip.compress(b"_packed.txt.gz"))
+    found = rows_of(read_texts(spark, str(tmp_path)), "text", "path")
+    assert [text for text, _ in found] == sorted([*wanted, "_packed.txt.gz"])
+    assert all(path.endswith(f"{tmp_path}/{text.replace(' ', '%20')}") for text, path in found)
+
+
+def test_drawing_a_map_leaves_the_dashboard_alone(spark, sample_dir):
+    before = rows_of(storage.catalog_sql(spark, sample_dir))
+    maps.similarity_map(spark, sample_dir)
+    assert before
+    assert_same_rows(rows_of(spark.sql(storage.MONTHLY_DASHBOARD)), before)
+
+
+def test_flat_silver_and_keyless_gold_are_imported_once(spark, tmp_path):
+    texts = [("s/7/a.txt", "upon", "01")] * 2 + [("s/7/a.txt", "happy", "10"), ("b.txt", "hmm", "")]
+    rates = [("a", 0.0, 0.0, 0.0, -0.0, 0.5), ("b", *[float("nan")] * 5), ("b", *[None] * 5), ("c", *[0.1] * 5)]
+    spark.createDataFrame(texts, ["filename", "text", "stress"]).write.parquet(f"{tmp_path}/old-silver")
+    spark.createDataFrame(rates, ["title", "11", "100", "001", "10", "01"]).write.parquet(f"{tmp_path}/old-gold")
+    warehouse, files = Warehouse.under(spark, str(tmp_path)), []
+    for _ in range(2):
+        statuses = import_stores(warehouse, f"{tmp_path}/old-silver", f"{tmp_path}/old-gold")
+        files.append(data_files(tmp_path))
+    assert files[0] == files[1] and warehouse.read().count() == 3
+    assert rows_of(warehouse.gold.read().join(statuses, "doc_id"), "title", "status", "batch_id", "iamb") == [
+        ("a", "matched", "7", 0.5),
+        ("a", "rebuilt", "7", 0.0),
+        ("b", "matched", None, None),
+        ("c", "gold_only", None, 0.1),
+    ]

@@ -5,14 +5,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall.plans.ingest import ingest, intake_summary
-from footfall.plans.warehouse import Intake
+from footfall.plans.warehouse import FILE_KEY_FIELDS, Intake
 from footfall.queries import analysis, dictionaries, inputs
 from footfall.sources.datasets import read_table
 from footfall.sources.tables import BatchTable
 from footfall.streaming.daily_rates import DailyRates
 from footfall.streaming.inbox import Inbox
 from footfall.streaming.latest_profiles import follow_titles, latest_profile_table
-from footfall.streaming.texts import ingest_arrivals, learn_from_arrivals, profile_arrivals
+from footfall.streaming.texts import ingest_arrivals, learn_from_arrivals, profile_arrivals, profile_uploads
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -64,6 +64,15 @@ def test_texts_are_profiled_exactly_once(spark, sample_dir, inbox):
     assert_matches_sql(warehouse.read().select(columns), analysis.CORPUS_PROFILES_SQL, sample_dir)
 
 
+def test_uploads_reach_gold_exactly_once(spark, awkward_dir, inbox, tmp_path):
+    warehouse = inputs.new_warehouse(spark, awkward_dir, FILE_KEY_FIELDS)
+    zones = Intake.under(spark, str(tmp_path)), warehouse, inputs.outside_predictor(spark, awkward_dir)
+    deliver(read_table(spark, awkward_dir, "uploads"), "upload_id", inbox, lambda box: profile_uploads(box, *zones))
+    expected = rows_of(analysis.uploads_to_gold(spark, awkward_dir))
+    assert_same_rows(rows_of(warehouse.gold.read()), expected)
+    assert warehouse.silver.read().count() == len(expected) > 0
+
+
 def test_a_crash_between_silver_and_gold_is_made_good(spark, awkward_dir, inbox, monkeypatch):
     warehouse, append = inputs.new_warehouse(spark, awkward_dir), BatchTable.append
 
