@@ -27,9 +27,11 @@ MAX_HARMLESS = 100_000
 MAX_TERM_LETTERS = 40
 STEM_LETTERS = range(3, 9)
 
-# A term must be in toxic documents for this share of its uses, and clearly so by this many standard errors.
-MIN_TOXIC_SHARE = 0.8
-CAUTION = 1.3
+# A term must be in so many toxic documents, and in them for this share of its uses. Its weight is the share that is
+# left after taking off this many standard errors.
+MIN_TOXIC_USES = 3
+MIN_TOXIC_SHARE = 0.65
+CAUTION = 1.0
 
 # The letters that a term needs to be matched with one edit and with two, and what each edit leaves of its weight.
 LETTERS_FOR_EDITS = (4, 8)
@@ -92,7 +94,7 @@ def _learn_terms(words: DataFrame, base_share: float, max_terms: int) -> list[Te
     candidates = words.withColumn("is_stem", F.lit(False)).unionByName(stemmed.withColumn("is_stem", F.lit(True)))
 
     sure_share = _lower_bound(F.col("n_toxic"), F.col("n"))
-    frequent = F.col("n_toxic") >= F.greatest(MIN_TOXIC_SHARE * F.col("n"), F.lit(1))
+    frequent = F.col("n_toxic") >= F.greatest(MIN_TOXIC_SHARE * F.col("n"), F.lit(MIN_TOXIC_USES))
     weighted = candidates.where(frequent).withColumn("weight", (sure_share - base_share) / (1 - base_share))
     best = weighted.where(F.col("weight") >= 0.5).orderBy(F.desc("weight"), "word", "is_stem").limit(max_terms)
     return [
