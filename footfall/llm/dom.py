@@ -7,10 +7,9 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-from footfall.functions.markup import decode_references
+from footfall.functions.markup import VOID_ELEMENTS, decode_references
 
 # Groups of elements from the HTML standard.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | set("address caption dd dt figcaption hr legend li p pre summary".split())
 CONTAINERS = set(
@@ -76,7 +75,7 @@ class Page(HTMLParser):
             self._paragraph += not self._n_unread
         if tag == "br":
             self.handle_data(" ")
-        if tag not in VOID and tag not in ("html", "head", "body"):
+        if tag not in VOID_ELEMENTS and tag not in ("html", "head", "body"):
             parent, number = self._open[-1], len(self.elements)
             block = number if tag in BLOCKS else parent.block
             self.elements.append(Element(tag, number, parent.number, block, dict(attrs)))

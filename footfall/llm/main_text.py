@@ -109,7 +109,8 @@ def _measure(page: Page) -> list[_Tally]:
     for element, tally, parent in family:
         remark = has_story and element.tag == "article" and not tally.has_title
         tally.article = element.number if element.tag == "article" and parent.article is None else parent.article
-        tally.furniture = parent.furniture or remark or _is_furniture(element, tally, body.chars)
+        in_listing = elements[element.block].tag == "pre"
+        tally.furniture = parent.furniture or remark or (not in_listing and _is_furniture(element, tally, body.chars))
         tally.linked = parent.linked or tally.furniture or (element.tag == "a" and "href" in element.attributes)
 
     for _, tally, parent in reversed(family):
@@ -142,7 +143,7 @@ def _is_furniture(element: Element, tally: _Tally, page_chars: int) -> bool:
         return False
     if element.tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
         return True
-    wraps_page = tally.has_title and 2 * tally.chars > page_chars
+    wraps_page = tally.has_title and (element.tag in ("article", "main") or 2 * tally.chars > page_chars)
     return (bool(marks) or element.tag == "form") and not wraps_page
 
 

@@ -49,7 +49,8 @@ def test_matches_brute_force_with_one_automaton_or_several(spark, max_bytes):
 
 
 def test_questions_and_answers_are_located_in_the_original_text(spark):
-    benchmark = spark.createDataFrame([("q1", "what is two plus two?", "It is four")], "item_id question answer".split())
+    item = ("q1", "what is two plus two?", "It is four")
+    benchmark = spark.createDataFrame([item], ["item_id", "question", "answer"])
     text = "😀 " + "filler " * 500_000 + "Quiz: WHAT is -- two plus two?! Hm... it is\nfour."
     spans = find_contamination(documents_of(spark, [(1, text)]), benchmark, ["question", "answer"]).first().hit_spans
     assert [text[span.start : span.stop] for span in spans] == ["WHAT is -- two plus two", "it is\nfour"]

@@ -75,7 +75,8 @@ def test_odd_rows(spark, model):
     rows = [*ODD_ROWS, (1, "123 456 !?"), (2, "züxi qo"), (3, "difo ce")]
     found = rows_of(identify_languages(documents_of(spark, rows), model), "doc_id", "lang_pred", "score")
     assert len(found) == len(rows) and all(0 <= score <= 1 for _, _, score in found)
-    assert [(doc_id, score) for doc_id, lang, score in found if lang == "und"] == [(n, 0) for n in (1, 9001, 9002, 9003)]
+    undetermined = {doc_id: score for doc_id, lang, score in found if lang == "und"}
+    assert undetermined == dict.fromkeys([1, 9001, 9002, 9003], 0)
     assert [lang for doc_id, lang, _ in found if doc_id in (2, 3)] == ["bb", "aa"]
 
 
@@ -103,5 +104,6 @@ def test_other_columns_and_plan(spark, model):
 def test_held_out_accuracy(spark, larger_dir):
     tested = queries.language_id(spark, larger_dir).where("held_out")
     right = (F.col("lang") == F.col("lang_pred")).cast("int")
-    n, accuracy = tested.join(read_table(spark, larger_dir, "documents"), "doc_id").agg(F.count("*"), F.avg(right)).first()
+    judged = tested.join(read_table(spark, larger_dir, "documents"), "doc_id")
+    n, accuracy = judged.agg(F.count("*"), F.avg(right)).first()
     assert 200 < n < 300 and accuracy > 0.97

@@ -27,6 +27,7 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><main><article>{STORY}</article><aside>{CHATTER}</aside></main>",
     "long comments": f'<div>{STORY}</div><div id="commentList"><p>{CHATTER}</p><p>{CHATTER}</p></div>',
     "comments as articles": f"<article>{STORY}</article><section><article><p>{CHATTER}</p></article></section>",
+    "misleading class": f'<article class="comments-open">{STORY}</article><aside>{CHATTER}</aside>',
     "furniture inside": f'<article>{STORY}<div class="ad">Buy</div><form>Mail <input></form>{LINKS}</article>',
     "page in a form": f'<form><div class="page has-sidebar"><nav>{LINKS}</nav><div>{STORY}</div></div></form>',
     "title apart": f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{ONE}<p>Yes.<p>{TWO}</div></div>",
@@ -52,8 +53,9 @@ def test_links_and_tags_lower_the_density():
 
 
 def test_references_white_space_and_inline_markup():
-    page = f"<p> 1 &lt;b&gt; 2 &amp;amp;\n\t<b>bo</b>ld&nbsp;<a href=/>link</a><br>&#{'0' * 5000}65; &bogus; </p><p> </p>"
+    page = f"<p> 1 &lt;b&gt; 2 &amp;amp;\n\t<b>bo</b>ld&nbsp;<a href=/>link</a><br>&#{'0' * 5000}65; &bogus; <p> </p>"
     assert main_text(page) == "1 <b> 2 &amp; bold link A &bogus;"
+    assert main_text('<pre>x = 1 <span class="comment"># one</span></pre>') == "x = 1 # one"
 
 
 @given(st.lists(st.sampled_from("< > </ <! <![ <!-- <? <p> </p> <a <div> </div> <svg> <li> ' \" = & &# x".split())))

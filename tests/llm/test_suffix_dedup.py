@@ -77,5 +77,6 @@ def test_empty_table_and_other_columns(spark):
 
 def test_query_matches_brute_force(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table(sample_dir, "documents")]
-    expected = [(*sizes, len(spans), hashlib.sha256(kept).hexdigest()) for *sizes, spans, kept in brute_force(rows, 200)]
+    results = brute_force(rows, 200)
+    expected = [(*sizes, len(spans), hashlib.sha256(kept).hexdigest()) for *sizes, spans, kept in results]
     assert_same_rows(rows_of(queries.repeated_passages(spark, sample_dir)), expected)
