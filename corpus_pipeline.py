@@ -36,8 +36,10 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A document goes if that leaves nothing but white space of it. Texts that were null or blank before stay.
     """
     cleaned = drop_recurring_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"), keep_first=True)
-    kept = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
-    revised = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
+    untouched = F.size("dropped_lines") == 0
+    kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
+    n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.char_length("text"))
+    revised = {"text": F.col("text"), "n_chars": n_chars}
     return kept.select([revised.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
