@@ -21,10 +21,17 @@ def top_per_group(
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies the limit in every task before the shuffle, so a hot group sends ``n`` rows per task.
-    It does so for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
+    Beyond the ``n`` up to which it does that, each group is first dealt into strips that are cut separately.
     """
-    window = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)
+
+    def first(some: DataFrame, *strip: Column) -> DataFrame:
+        window = Window.partitionBy(*group, *strip).orderBy(*order)
+        return some.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)
+
+    spark = rows.sparkSession
+    if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows, F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(spark))))
+    return first(rows)
 
 
 def running(

@@ -15,7 +15,7 @@ from footfall.functions.meter import BARRIER, FEET, Patterns, pattern_rate, rate
 from footfall.functions.names import title_of
 from footfall.functions.text import LINE_MARKER, bare_word, lines_of, tokens_in, tokens_of
 from footfall.functions.vectors import manhattan
-from footfall.operators.dictionary import WRITTEN_FORMS, by_bare_word, entries, is_guess
+from footfall.operators.dictionary import WRITTEN_FORMS, by_bare_word, entries
 from footfall.operators.joins import broadcast_limit, lookup
 from footfall.session import input_bytes, spread
 

@@ -80,3 +80,11 @@ def test_components_of_a_chain_a_star_and_pairs(spark, task_edges):
     for node in sorted({node for edge in chain + star + pairs for node in edge}):
         components.setdefault(labels.get(node, node), []).append(node)
     assert sorted(components.values()) == [list(range(300)), list(range(1000, 1101)), *map(list, pairs)]
+
+
+def test_a_long_top_list_is_first_cut_in_strips(spark):
+    top = top_per_group(skewed(spark, 30_000), ["key"], ["id"], 1_200)
+    assert plan_of(top).count("Exchange") == 2
+    assert rows_of(top.where("key = 0"), "rank", "id") == list(
+        enumerate([i for i in range(30_000) if i % 2 == 0 or i % 97 == 0][:1_200], start=1)
+    )
