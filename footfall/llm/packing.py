@@ -50,8 +50,9 @@ def cut_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["data"])):
-            ids, bounds = encoder.value.encode(rows["data"])
-            ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
+            encoded = [encoder.value.encode(text.decode(errors="replace")) for text in rows["data"].to_pylist()]
+            sizes = np.array([len(ids) + 1 for ids in encoded])
+            ids = np.insert(np.concatenate(encoded, dtype="<u4"), np.cumsum(sizes - 1), end_id)
             n_pieces = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(rows)), n_pieces)
             piece = np.arange(len(owner)) - (np.cumsum(n_pieces) - n_pieces)[owner]

@@ -1,90 +1,90 @@
-"""Token ids from a ``tokenizers`` definition, asking it about each different word only once."""
+"""Token ids from a ``tokenizers`` definition, in bounded memory and by a faster route where that gives the same."""
 
 from __future__ import annotations
 
 import json
-import os
-import string
-from array import array
+import re
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from footfall.llm.tasks import flatten, unflatten
+STRETCH_CHARS = 4096
 
-CACHED_WORDS = 400_000
-CACHED_WORD_BYTES = 64
+# How a byte-level tokenizer cuts text into words before it merges anything.
+BYTE_LEVEL_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A byte-level tokenizer never joins one of these to a letter or digit before it.
-_WORD_ENDS = " \n.,"
-_ENDS_WORD = np.isin(np.arange(256), list(_WORD_ENDS.encode()))
-_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+_WORD_END = re.compile(r"(?<=\S) |\Z")
+# Anything but Latin, Greek, Cyrillic, symbols, kana, common Han, Hangul and emoji, on which all Unicode versions agree.
+_UNSETTLED = re.compile("[^\x00-ԯḀ-⯿　-ヿ一-龥가-힣\U0001f300-\U0001faff]")
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level tokenizer cuts text into words before it merges anything, so its answer for a word can be reused.
-    Any other kind is given each text whole.
+    A plain byte-level BPE tokenizer is given a text in stretches that end where a word does. ``tiktoken`` applies the
+    same vocabulary four times as fast, and takes each stretch without a special token, a very long word or a character
+    that the two libraries might class differently. Any other kind of tokenizer is given each text whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self.by_word = _works_by_word(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds between texts."""
-        data, bounds = flatten(texts)
-        cuts = _word_bounds(data, bounds) if self.by_word else np.unique(bounds)
-        words = unflatten(data, cuts).dictionary_encode()
-        ids, id_bounds = flatten(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
-        return ids.view(np.uint32), id_bounds[np.searchsorted(cuts, bounds)] // 4
-
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self.known.get, words))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for first in range(0, len(new), 4096):
-            some = new[first : first + 4096]
-            asked = [words[index].decode(errors="replace") for index in some]
-            for index, encoding in zip(some, self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
-                found[index] = array("I", encoding.ids).tobytes()
-                if len(words[index]) <= CACHED_WORD_BYTES:
-                    self.known[words[index]] = found[index]
-        return pa.array(found, pa.large_binary())
-
-
-def _works_by_word(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
+    def encode(self, text: str) -> np.ndarray:
+        """The text's ids."""
+        return np.concatenate([np.empty(0, np.uint32), *self._encode_stretches(text)])
+
+    def _encode_stretches(self, text: str) -> Iterator[np.ndarray]:
+        start = 0
+        while start < len(text):
+            stop = _WORD_END.search(text, start + STRETCH_CHARS).start() if self._shortcut else len(text)
+            stretch, start = text[start:stop], stop
+            ordinary = self._shortcut and len(stretch) <= 2 * STRETCH_CHARS and not _UNSETTLED.search(stretch)
+            if ordinary and not any(token in stretch for token in self._special_tokens):
+                yield self._shortcut.encode_to_numpy(stretch, disallowed_special=())
+            else:
+                yield np.array(self.tokenizer.encode(stretch, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _special_tokens(self) -> list[str]:
+        return [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def _shortcut(self) -> tiktoken.Encoding | None:
+        """The same tokenizer for ``tiktoken``, which merges in the order of the ids; None if there is none."""
+        definition = json.loads(self.tokenizer.to_str())
+        if not _is_plain_byte_level(definition):
+            return None
+        ids, merged = definition["model"]["vocab"], list(map("".join, definition["model"]["merges"]))
+        byte_of = _bytes_by_character()
+        if merged != sorted(set(merged), key=ids.get) or not all(chr(code) in ids for code in byte_of):
+            return None
+        ranks = {token.translate(byte_of).encode("latin-1"): ids[token] for token in [*map(chr, byte_of), *merged]}
+        return tiktoken.Encoding("own", pat_str=BYTE_LEVEL_WORD, mergeable_ranks=ranks, special_tokens={})
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    extras = ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(_WORD_ENDS) for token in added)
+        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and splitter["use_regex"]
+        and not (splitter["add_prefix_space"] or definition["normalizer"] or any(map(model.get, extras)))
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     )
 
 
-def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places where the tokenizer is sure to cut: between texts, after a word, and before the space that leads one."""
-    alphanumeric = np.append(_ALPHANUMERIC[data], False)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = alphanumeric[:-2] & _ENDS_WORD[data[1:]]
-    alphanumeric[bounds] = False
-    cut[:-1] |= (data == ord(" ")) & alphanumeric[1:]
-    cut[bounds] = True
-    return np.flatnonzero(cut)
+def _bytes_by_character() -> dict[int, int]:
+    """A byte-level vocabulary writes visible bytes as themselves, and the others as the characters from 256 on."""
+    visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return dict(zip(visible, visible)) | dict(enumerate(hidden, start=256))

@@ -7,8 +7,8 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
+from unittest.mock import patch
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,11 +38,16 @@ def assert_gapless(pieces, capacity):
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
-def test_reusing_words_changes_no_id(encoder, texts):
-    ids, bounds = encoder.encode(pa.array([text.encode() for text in texts], pa.binary()))
-    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])] == expected
+@given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join))
+def test_stretches_and_the_shortcut_change_no_id(encoder, text):
+    with patch("footfall.llm.tokens.STRETCH_CHARS", 8):
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_characters_of_every_script_get_the_tokenizers_own_ids(encoder):
+    codes = [*range(0x3100), *range(0x3100, 0xD800, 97), *range(0x1F300, 0x1FB00, 7)]
+    for text in (f"a{chr(code)}1 {chr(code)}. {chr(code)} s" for code in codes):
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @given(st.lists(st.integers(1, 12), max_size=9), st.integers(0, 40))
