@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import identity, unused_name, with_facts
+from footfall.llm.skew import salted_join
 from footfall.llm.staging import Stash, workspace
 from footfall.operators.joins import lookup
 from footfall.scratch import materialize
@@ -78,13 +79,17 @@ def _recurring_lines(
     busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     candidates = stash(lookup(lines, busy_leaves, ["leaf"], "inner"))
 
-    templates = _templates(candidates.where(F.col("shape") != "").select("leaf", "shape").distinct(), similarity)
+    shapes = candidates.where(F.col("shape") != "").groupBy("leaf", "shape").agg(F.count("*").alias("n_rows"))
+    templates = stash(_templates(shapes, similarity).withColumn("template_id", F.xxhash64("template")))
     parsed = candidates.select("document", "line_no", "leaf", F.xxhash64("shape").alias("shape_id"))
-    parsed = stash(lookup(parsed, templates, ["leaf", "shape_id"], "inner").drop("leaf", "shape_id").distinct())
-
-    uses = parsed.select("template", "document").distinct().groupBy("template")
-    reach = uses.agg(F.count("*").alias("n_documents"), F.min("document").alias("first"))
-    recurring = lookup(parsed, reach.where(F.col("n_documents") >= min_documents), ["template"], "inner")
+    parsed = stash(salted_join(parsed, templates.drop("template"), ["leaf", "shape_id"]).drop("shape_id").distinct())
+
+    node = ["leaf", "template_id"]
+    uses = parsed.groupBy(*node, "document").count().groupBy(node)
+    reach = uses.agg(F.count("*"), F.min("document"), F.sum("count")).toDF(*node, "n_documents", "first", "n_rows")
+    wordings = templates.select(*node, "template").distinct()
+    common = stash(reach.where(F.col("n_documents") >= min_documents).join(wordings, node))
+    recurring = salted_join(parsed, common, node)
     is_first = (F.col("document") == F.col("first")).alias("is_first")
     return recurring.select("document", "line_no", "template", "n_documents", is_first)
 
@@ -108,17 +113,18 @@ def _shape(line: Column) -> Column:
 
 
 def _templates(shapes: DataFrame, similarity: float) -> DataFrame:
-    """``leaf, shape_id, template`` for each different shape.
+    """``leaf, shape_id, n_rows, template`` for each different shape.
 
     A token's support is the number of the leaf's shapes that have it in the same place. The best supported share
     ``similarity`` of a shape's tokens is its constant part. A token with at most half their least support is variable.
     """
-    tokens = shapes.select("leaf", F.xxhash64("shape").alias("shape_id"), F.split("shape", " ").alias("tokens"))
-    tokens = tokens.select("leaf", "shape_id", F.posexplode("tokens").alias("place", "token"))
+    own = ["leaf", "shape_id", "n_rows"]
+    tokens = shapes.withColumns({"shape_id": F.xxhash64("shape"), "tokens": F.split("shape", " ")})
+    tokens = tokens.select(*own, F.posexplode("tokens").alias("place", "token"))
     shared = tokens.groupBy("leaf", "place", "token").count().where(F.col("count") > 1)
     supported = tokens.join(shared, ["leaf", "place", "token"], "left")
     fields = F.collect_list(F.struct("place", "token", F.coalesce("count", F.lit(1)).alias("support")))
-    shapes = supported.groupBy("leaf", "shape_id").agg(F.sort_array(fields).alias("fields"))
+    shapes = supported.groupBy(own).agg(F.sort_array(fields).alias("fields"))
 
     n_constant = F.ceil(F.round(F.size("fields") * similarity, 9)).cast("int")
     least = F.element_at(F.sort_array("fields.support", asc=False), F.greatest(n_constant, F.lit(1)))
@@ -129,4 +135,4 @@ def _templates(shapes: DataFrame, similarity: float) -> DataFrame:
 
         return F.array_join(F.transform("fields", token), " ")
 
-    return shapes.select("leaf", "shape_id", F.transform(F.array(least), generalised)[0].alias("template"))
+    return shapes.select(*own, F.transform(F.array(least), generalised)[0].alias("template"))
