@@ -21,13 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.corpus import text_bytes
 from footfall.llm.patricia import Trie
+from footfall.llm.skew import PART_ROWS, heavy_keys
 from footfall.llm.tasks import slices
 from footfall.scratch import materialize
-from footfall.session import shuffle_partitions
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SUBTREES = 256
-PART_ROWS = 128
+ROW_OVERHEAD_BYTES = 64
 
 _MEMBER = pa.schema(
     {
@@ -90,12 +90,11 @@ def _with_address(rows: DataFrame) -> DataFrame:
 
 
 def _in_parts(rows: DataFrame, part_rows: int) -> DataFrame:
-    """Number the ``part`` of each row of the heaviest groups. Any other is under a quarter of a task's fair share."""
-    most = 4 * shuffle_partitions(rows.sparkSession)
-    large = rows.groupBy("n_bytes", "hash").count().where(F.col("count") > part_rows)
-    heaviest = large.orderBy(F.desc(F.col("count") * (F.col("n_bytes") + 64)), "hash").limit(most)
-    parts = heaviest.withColumn("n_parts", F.least(F.ceil(F.col("count") / part_rows), F.lit(most)).cast("int"))
-    dealt = rows.join(F.broadcast(parts), ["n_bytes", "hash"], "left")
+    """Number the ``part`` of each row of the heaviest groups; it is null for all others."""
+    address = ["n_bytes", "hash"]
+    counts = rows.groupBy(address).agg(F.count("*").alias("n_rows"))
+    weight = F.col("n_rows") * (F.col("n_bytes") + ROW_OVERHEAD_BYTES)
+    dealt = rows.join(heavy_keys(counts, address, weight, part_rows), address, "left")
     return dealt.withColumn("part", F.pmod(F.hash("doc_id", "n_chars"), "n_parts"))
 
 
