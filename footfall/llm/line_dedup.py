@@ -33,7 +33,7 @@ def recurring_lines(
 
     Lines end at line feeds and count from 0; blank ones have no template. At least the share ``similarity`` of a
     line's tokens stay as they are. ``document`` is the row's identity, so a repeated row counts and is listed once,
-    and ``is_first`` marks the lines of the template's first document.
+    and ``is_first`` marks the lines of the template's first document and of its exact copies.
     """
     with workspace(documents.sparkSession, "templates") as stash:
         return materialize(_recurring_lines(documents, min_documents, leading_tokens, similarity, stash))
@@ -48,9 +48,10 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Take the ``recurring_lines`` out of ``text``, and add their numbers as ``dropped_lines`` and the old ``n_lines``.
 
-    With ``keep_first`` a template stays in its first document, so that a much-copied work survives once. All other
-    lines stay exactly as they were, blank ones too. A null text stays null and has no lines; a text that loses
-    every line becomes empty. Repeated rows count as one document and each gets the same result.
+    With ``keep_first`` a template stays in its first document, so that a much-copied work survives. Equal texts always
+    get equal results, so a later search for duplicates still finds them. All other lines stay exactly as they were,
+    blank ones too. A null text stays null and has no lines, and a text that loses every line becomes empty. Repeated
+    rows count as one document, no rows give none, and the new columns replace any of the same name.
     """
     with workspace(documents.sparkSession, "templates") as stash:
         recurring = _recurring_lines(documents, min_documents, leading_tokens, similarity, stash)
@@ -90,7 +91,7 @@ def _recurring_lines(
     wordings = templates.select(*node, "template").distinct()
     common = stash(reach.where(F.col("n_documents") >= min_documents).join(wordings, node))
     recurring = salted_join(parsed, common, node)
-    is_first = (F.col("document") == F.col("first")).alias("is_first")
+    is_first = (F.col("document.check") == F.col("first.check")).alias("is_first")
     return recurring.select("document", "line_no", "template", "n_documents", is_first)
 
 

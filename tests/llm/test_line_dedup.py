@@ -41,7 +41,7 @@ def brute_force(rows, min_documents=5, keep_first=False):
         dropped = [
             number
             for number, group in enumerate(own)
-            if len(group) >= min_documents and not (keep_first and min(group)[1:] == (doc_id, text))
+            if len(group) >= min_documents and not (keep_first and min(group)[2] == text)
         ]
         kept = "\n".join(line for number, line in enumerate(lines) if number not in dropped)
         results.append((doc_id, text and kept, len(lines), dropped))
@@ -71,7 +71,7 @@ def test_matches_brute_force(spark, keep_first, broadcast_bytes):
         return rng.choice([" ", "\t"]).join(rng.choices(["a", "a", "b", "c", "x1", "22", "é"], k=rng.randint(0, 6)))
 
     rows = [(n, "\n".join(line() for _ in range(rng.randint(1, 6)))) for n in range(150)]
-    rows += [*ODD_ROWS, *[(700, "only in one repeated row")] * 6, (None, "a a")]
+    rows += [*ODD_ROWS, *[(700, "only in one repeated row")] * 6, (None, "a a"), (701, rows[0][1])]
     with setting(spark, BROADCAST_SETTING, broadcast_bytes):
         cleaned = drop_recurring_lines(documents_of(spark, rows), 3, keep_first=keep_first)
     assert_same_rows(rows_of(cleaned, "doc_id", "text", "n_lines", "dropped_lines"), brute_force(rows, 3, keep_first))
