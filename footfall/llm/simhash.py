@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 
 from footfall.llm.corpus import identity, text_bytes, unused_name
 from footfall.llm.gray_index import GrayIndex, gray_rank
+from footfall.llm.skew import salted_join
 from footfall.llm.staging import Stash, workspace
 from footfall.llm.tasks import by_text, whole_groups
 from footfall.operators.components import connected_components, spanning_stars
@@ -74,20 +75,22 @@ def drop_near_duplicates(
 
 
 def _classes(documents: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int) -> DataFrame:
-    """``document, doc_id, fingerprint``, and the first two of its component's ``first`` row."""
+    """``document, doc_id, fingerprint``, and in ``first`` the identity and id of the component's first row."""
     prints = documents.select(identity().alias("document"), "doc_id", fingerprint("text", shingle_words))
     prints = materialize(prints.toDF("document", "doc_id", "fingerprint"))
     with workspace(documents.sparkSession, "fingerprints") as stash:
-        nodes = stash(prints.groupBy("fingerprint").agg(F.min(F.struct("document", "doc_id")).alias("first")))
+        first = F.min(F.struct("document", "doc_id")).alias("first")
+        nodes = stash(prints.groupBy("fingerprint").agg(first, F.count("*").alias("n_rows")))
         buckets = _buckets(nodes.select("fingerprint"), max_distance, max(bucket_rows, 2**max_distance), stash)
         ordered = buckets.repartition("bucket").sortWithinPartitions("bucket", gray_rank(F.col("fingerprint")))
         links = ordered.mapInArrow(partial(_link_buckets, max_distance=max_distance), "a BIGINT, b BIGINT")
 
         labels = connected_components(links).withColumnRenamed("node", "fingerprint")
-        nodes = lookup(nodes, labels, ["fingerprint"]).withColumn("component", F.coalesce("component", "fingerprint"))
-        firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
-        nodes = lookup(nodes.drop("first"), firsts, ["component"], "inner").drop("component")
-        return lookup(prints, nodes, ["fingerprint"], "inner")
+        nodes = nodes.join(labels, "fingerprint", "left")
+        nodes = stash(nodes.withColumn("component", F.coalesce("component", "fingerprint")))
+        firsts = stash(nodes.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("n_rows")))
+        classes = materialize(salted_join(nodes.drop("first"), firsts, ["component"]).drop("component"))
+    return salted_join(prints, classes, ["fingerprint"])
 
 
 def _buckets(fingerprints: DataFrame, max_distance: int, bucket_rows: int, stash: Stash) -> DataFrame:
