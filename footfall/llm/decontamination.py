@@ -76,7 +76,8 @@ def find_contamination(
     ``benchmark`` has an ``item_id`` and the text columns ``fields``, such as a question and an answer. ``item_ids``
     lists the items that occur, once each, sorted as strings; an item with a null id hits words but is not listed.
     ``hit_spans`` are the maximal runs of hit words, with ``start`` and ``stop`` in characters of the original text.
-    A null or empty text or item has no words, an empty benchmark hits nothing, and each row is judged on its own.
+    A null or empty text or item has no words, an empty benchmark hits nothing, and each row is judged on its own,
+    however long. No rows give none, and the new columns replace any of the same name.
 
     Documents are scanned in place. The automaton is measured before it is built; a benchmark that would take over
     ``max_automaton_bytes`` is dealt to several, which scan in turn and give the same result.

@@ -60,7 +60,7 @@ def find_owners(documents: DataFrame, ignored: str = WHITE_SPACE, part_rows: int
     rows: the one with the most characters in its original text, then the smallest ``doc_id``, null coming last.
 
     A group large enough to unbalance a task is dealt into parts of at least about ``part_rows`` rows, whose owners
-    then meet in a second trie.
+    then meet in a second trie. Texts of any length are compared whole, and no rows give none.
     """
     bare = reduce(lambda text, character: F.replace(text, F.lit(character)), ignored, F.col("text"))
     keyed = documents.select(

@@ -122,7 +122,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with a score of 0 and null bits, as is every text if the model
     knows no language. Equal code lengths go to the language that sorts first. Only ``text`` is read, each row is
-    scored on its own however long it is, and nothing is shuffled.
+    scored on its own however long it is, and nothing is shuffled. No rows give none, and the new columns replace any
+    of the same name.
     """
     shared = share(documents.sparkSession, model)
 

@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page
     order by an empty line. A null or empty page, or one of furniture alone, gives the empty text. Broken or deeply
     nested markup is read as far as it goes, and of equally dense subtrees the first is the heart. Each row is
-    handled on its own and nothing is shuffled.
+    handled on its own and nothing is shuffled. No rows give none, and the new columns replace any of the same name.
     """
     text = by_text(lambda html: main_text(html.decode(errors="replace")), "STRING", text_bytes("html"))
     return pages.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("bigint")).drop("html")

@@ -73,6 +73,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     The pieces are stored once in the shared folder and shuffled once; drop ``ids`` first if only the layout is wanted.
     Equal lengths are placed in an order that depends on the pieces and the number of shuffle partitions alone, so a
     retried task agrees with its first attempt. Repeated pieces each get a place, and no pieces give no sequences.
+    The new columns replace any of the same name.
     """
     spark = pieces.sparkSession
     pieces = store(pieces, fresh_folder(spark, "pieces"))

@@ -29,7 +29,7 @@ def assign_shards(
     No shard holds over ``max_bytes`` of text, except that rows which are equal in ``key`` cannot be parted: one
     overlong text, or one row repeated past the limit, gets a shard to itself. A null text weighs nothing, and nulls
     in the key are hashed like values. The result does not depend on the order or partitioning of the rows, and
-    adding rows only ever splits shards.
+    adding rows only ever splits shards. No rows give none, and the new columns replace any of the same name.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")

@@ -58,6 +58,7 @@ def near_duplicates(
     Rows are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the smallest
     ``doc_id`` that links reach; it is null only if they reach none. Texts without words are linked like any other.
     Copies are folded into one fingerprint before the search, and no task holds over ``bucket_rows`` of one bucket.
+    Repeated rows are copies like any other, a text of any length is hashed whole, and no rows give none.
     """
     classes = _classes(documents, shingle_words, max_distance, bucket_rows)
     return classes.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

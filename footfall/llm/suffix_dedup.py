@@ -44,7 +44,8 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_BYTES, block_piece
     That place may overlap or be in the same text, and every occurrence goes. Adds ``kept`` (the remaining bytes),
     ``removed`` (maximal byte ranges), ``n_bytes`` and ``n_removed``; ``text`` becomes the characters that remain whole.
     A null text has no bytes and becomes empty, and a text shorter than ``length`` loses nothing. Repeated rows are
-    occurrences like any other, so they remove each other. At most ``block_pieces`` pieces of an anchor go to one task.
+    occurrences like any other, so they remove each other. No rows give none, and the new columns replace any of the
+    same name. At most ``block_pieces`` pieces of an anchor go to one task, however long or common a text is.
     """
     if length < 1:
         raise ValueError("length must be positive")

@@ -134,7 +134,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """Add ``score`` (0 to 1), ``hits``, and ``predicted``, which is 1 from ``threshold`` on.
 
     A null or empty text scores as any text without hits does. Only ``text`` is read, each row is scored on its own
-    however long it is, and nothing is shuffled.
+    however long it is, and nothing is shuffled. No rows give none, and the new columns replace any of the same name.
     """
     shared = share(documents.sparkSession, model)
     result_type = f"score DOUBLE, hits {HITS}"
