@@ -1,11 +1,10 @@
-"""A page as a flat tree of elements and runs of text, read in one pass that no markup can make fail."""
+"""A page as a flat tree of elements and runs of text, read in one pass that no markup can stall or make fail."""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 from footfall.functions.markup import VOID_ELEMENTS, decode_references
 
@@ -17,7 +16,8 @@ CONTAINERS = set(
     nav ol section table tbody td tfoot th thead tr ul""".split()
 )
 BLOCKS = PARAGRAPHS | CONTAINERS
-UNREAD = set("audio canvas iframe noscript object script style svg template textarea title video".split())
+RAW_TEXT = set("iframe noscript script style textarea title".split())
+UNREAD = set("audio canvas object svg template video".split())
 
 # Elements whose end tag may be left out: the open elements that each ends, unless one of the second set is nearer.
 IMPLIED_ENDS = {
@@ -30,6 +30,18 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
+# A comment, a declaration or a tag. One that is never closed runs to the end of the page, so nothing is read twice.
+_MARKUP = re.compile(
+    r"""
+    <!--(?:-?>|.*?(?:-->|\Z))
+    | <(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+    | <[!?/][^>]*+>?
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -39,7 +51,7 @@ class Element:
     number: int
     parent: int
     block: int
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(slots=True)
@@ -51,19 +63,28 @@ class Run:
     text: str
 
 
-class Page(HTMLParser):
+class Page:
     """``elements`` and ``runs`` in page order. Element 0 is the body, whether the page names one or not."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.elements, self.runs = [Element("body", 0, 0, 0)], []
         self._open, self._paragraph, self._n_unread = self.elements[:], 0, 0
         self._open_by_tag: dict[str, list[int]] = defaultdict(list)
-        # The parser fails on overlong character references and on unknown marked sections, so it sees neither.
-        self.feed(re.sub(r"<!\[", "<! [", html).replace("&", "&amp;"))
-        self.close()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        at = int(html.startswith("\ufeff"))
+        while markup := _MARKUP.search(html, at):
+            self._text(html[at : markup.start()])
+            at, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["slash"]:
+                self._end(tag)
+            elif tag in RAW_TEXT:
+                at = at if markup[0].endswith("/>") else _RAW_TEXT_ENDS[tag].search(html, at).start()
+            elif tag and not (tag in UNREAD and markup[0].endswith("/>")):
+                pairs = _ATTRIBUTE.findall(markup["attributes"])
+                self._start(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
+        self._text(html[at:])
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in IMPLIED_ENDS:
             ended, fences = map(self._nearest, IMPLIED_ENDS[tag])
             if ended > fences and (tag in BLOCKS or ended > self._open[-1].block):
@@ -74,24 +95,24 @@ class Page(HTMLParser):
                 self._close(around.number)
             self._paragraph += not self._n_unread
         if tag == "br":
-            self.handle_data(" ")
+            self._text(" ")
         if tag not in VOID_ELEMENTS and tag not in ("html", "head", "body"):
             parent, number = self._open[-1], len(self.elements)
             block = number if tag in BLOCKS else parent.block
-            self.elements.append(Element(tag, number, parent.number, block, dict(attrs)))
+            self.elements.append(Element(tag, number, parent.number, block, attributes))
             self._open.append(self.elements[-1])
             self._open_by_tag[tag].append(number)
             self._n_unread += tag in UNREAD
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         ended = self._nearest(HEADINGS if tag in HEADINGS else [tag])
         if ended and (tag in BLOCKS or tag in UNREAD or ended > self._open[-1].block):
             self._close(ended)
         self._paragraph += tag in BLOCKS and not self._n_unread
 
-    def handle_data(self, data: str) -> None:
-        if not self._n_unread:
-            self.runs.append(Run(self._open[-1].number, self._paragraph, decode_references(data)))
+    def _text(self, text: str) -> None:
+        if text and not self._n_unread:
+            self.runs.append(Run(self._open[-1].number, self._paragraph, decode_references(text)))
 
     def _nearest(self, tags: set[str] | list[str]) -> int:
         """The innermost open element with one of the tags, or 0."""

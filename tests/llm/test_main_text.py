@@ -20,7 +20,7 @@ BLOCKS = ["Title", ONE, "Yes.", TWO]
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(8)) + "</ul>"
 
 LAYOUTS = {
-    "bare": STORY,
+    "bare": "\ufeff" + STORY,
     "unnamed": f"<div>{LINKS}</div><div><div>{STORY}</div><div>More:{LINKS}</div></div><div>(c) <a href=/>Us</a></div>",
     "unnamed notice": f"<div>{LINKS}</div><div>We use cookies on this site.</div><div>{STORY}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a> | <a href=/a>About</a></table>",
@@ -68,6 +68,11 @@ def test_very_long_and_very_deep_pages():
     assert main_text("<div><b>" * 20_000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--", '<p a="', "</", "<![", "<script>"])
+def test_markup_that_is_never_closed_is_read_once(unclosed):
+    assert main_text("<p>story</p>" + unclosed * 200_000) == "story"
+
+
 def test_odd_rows_empty_table_other_columns_and_plan(spark):
     rows = [(1, None, None), (2, "u", ""), (None, "u", "<nav>menu</nav>"), (3, "u", "<p>é😀"), (3, "u", "<p>é😀")]
     pages = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING").coalesce(2)
