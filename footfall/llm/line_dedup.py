@@ -119,21 +119,25 @@ def _templates(shapes: DataFrame, similarity: float) -> DataFrame:
     A token's support is the number of the leaf's shapes that have it in the same place. The best supported share
     ``similarity`` of a shape's tokens is its constant part. A token with at most half their least support is variable.
     """
-    own = ["leaf", "shape_id", "n_rows"]
-    tokens = shapes.withColumns({"shape_id": F.xxhash64("shape"), "tokens": F.split("shape", " ")})
-    tokens = tokens.select(*own, F.posexplode("tokens").alias("place", "token"))
-    shared = tokens.groupBy("leaf", "place", "token").count().where(F.col("count") > 1)
-    supported = tokens.join(shared, ["leaf", "place", "token"], "left")
-    fields = F.collect_list(F.struct("place", "token", F.coalesce("count", F.lit(1)).alias("support")))
-    shapes = supported.groupBy(own).agg(F.sort_array(fields).alias("fields"))
-
-    n_constant = F.ceil(F.round(F.size("fields") * similarity, 9)).cast("int")
-    least = F.element_at(F.sort_array("fields.support", asc=False), F.greatest(n_constant, F.lit(1)))
-
-    def generalised(least: Column) -> Column:
-        def token(field: Column) -> Column:
-            return F.when(2 * field["support"] <= least, VARIABLE).otherwise(field["token"])
-
-        return F.array_join(F.transform("fields", token), " ")
-
-    return shapes.select(*own, F.transform(F.array(least), generalised)[0].alias("template"))
+    shapes = shapes.withColumn("shape_id", F.xxhash64("shape"))
+    fields = shapes.withColumn("tokens", F.split("shape", " ")).select("leaf", "shape_id", F.posexplode("tokens"))
+    fields = fields.select("shape_id", F.col("pos").alias("place"), F.xxhash64("leaf", "pos", "col").alias("field"))
+    shared = fields.groupBy("field").agg(F.count("*").alias("support")).where(F.col("support") > 1)
+    by_shape = fields.join(shared, "field").repartition("shape_id").groupBy("shape_id")
+    shapes = shapes.join(by_shape.agg(F.collect_list(F.struct("place", "support")).alias("shared")), "shape_id", "left")
+
+    n_constant = F.greatest(F.ceil(F.round(F.size("tokens") * similarity, 9)), F.lit(1)).cast("int")
+    least = F.try_element_at(F.sort_array("shared.support", asc=False), n_constant)
+    shapes = shapes.withColumn("tokens", F.split("shape", " ")).withColumn("least", least)
+
+    places = F.sequence(F.lit(0), F.size("tokens") - 1)
+    constant = F.filter("shared", lambda field: 2 * field["support"] > F.col("least"))["place"]
+    kept = F.transform(F.array_intersect(places, constant), lambda place: _field(place, F.col("tokens")[place]))
+    masked = F.transform(F.array_except(places, constant), lambda place: _field(place, F.lit(VARIABLE)))
+    generalised = F.array_join(F.sort_array(F.concat(kept, masked))["token"], " ")
+    template = F.when(F.isnull("least"), F.col("shape")).otherwise(generalised)
+    return shapes.select("leaf", "shape_id", "n_rows", template.alias("template"))
+
+
+def _field(place: Column, token: Column) -> Column:
+    return F.struct(place.alias("place"), token.alias("token"))
