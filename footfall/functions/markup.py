@@ -27,6 +27,7 @@ _MARKUP = "(?is)" + "|".join(
         rf"<({RAW_TEXT_ELEMENTS})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+>|\z)",
         r"<[!?][^>]*+>",
         rf"(</?[a-z][^\s/>]*+){_ATTRIBUTES}(>)",
+        r"(<(?:[!?]|/?[a-z])[^>]*+\z)",
     ]
 )
 _BARE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)>", re.ASCII)
@@ -37,8 +38,9 @@ def _bare_tags(page: Column | str) -> Column:
     """Drop comments, scripts, styles, declarations and attributes.
 
     They go in one pass from the left, so what looks like a tag inside one of them is never taken for one.
+    Markup that is never closed stays as text, and is passed over at once.
     """
-    return F.regexp_replace(page, _MARKUP, "$2$3")
+    return F.regexp_replace(page, _MARKUP, "$2$3$4")
 
 
 def _readable(page: str) -> str:

@@ -233,6 +233,7 @@ def test_end_tags_may_be_missing_or_stray_and_numbers_overlong(spark):
         "<nav>a</footer>menu</nav>poem": "poem",
         "<div><nav>menu</div><p>poem</p>": "poem",
         "<nav><nav>a</nav>b</nav>poem": "poem",
+        "<p>poem" + " <a" * 200_000: "poem" + " <a" * 200_000,
     }
     pages = spark.createDataFrame(enumerate(texts), "page_id BIGINT, html STRING")
     assert rows_of(page_texts(pages), "page_id", "text") == list(enumerate(texts.values()))
