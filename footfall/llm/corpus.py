@@ -51,7 +51,7 @@ def text_bytes(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def keep_if(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
-    """The documents, with their own columns untouched, for which the columns that ``judge`` adds meet ``verdict``."""
-    judged = judge(documents.select(F.struct("*").alias("row"), "text"))
-    return judged.where(verdict).select("row.*")
+def keep_if(documents: DataFrame, describe: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The documents, their own columns untouched, for which the columns that ``describe`` adds meet the condition."""
+    described = describe(documents.select(F.struct("*").alias("row"), "text"))
+    return described.where(condition).select("row.*")

@@ -63,8 +63,8 @@ def fit_toxicity(
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``data, toxic``. Of texts that share their least substring hash, as near copies mostly do, one is taken."""
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = lookup(documents.select("doc_id", text_bytes().alias("data")), verdicts, ["doc_id"], "inner")
+    marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    labelled = lookup(documents.select("doc_id", text_bytes().alias("data")), marks, ["doc_id"], "inner")
     family = by_text(lambda text: int(substring_hashes(text.ljust(32), 32).min() >> 1), "BIGINT", F.col("data"))
     chosen = top_per_group(labelled.withColumn("family", family), ["family", "toxic"], ["doc_id", "data"], 1)
     return chosen.select("data", "toxic")
