@@ -26,8 +26,8 @@ from footfall.session import spread
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model learned from the folder's labelled documents calls toxic. Null and empty texts stay."""
-    judge = partial(score_toxicity, model=toxicity_model(spark, sf_dir))
-    return keep_if(docs, judge, (F.col("predicted") == 0) | (F.coalesce("text", F.lit("")) == ""))
+    describe = partial(score_toxicity, model=toxicity_model(spark, sf_dir))
+    return keep_if(docs, describe, (F.col("predicted") == 0) | (F.coalesce("text", F.lit("")) == ""))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a window of a benchmark item. Null and empty texts hold none."""
-    judge = partial(find_contamination, benchmark=read_table(spark, sf_dir, "benchmark"))
-    return keep_if(docs, judge, F.col("n_hit") == 0)
+    describe = partial(find_contamination, benchmark=read_table(spark, sf_dir, "benchmark"))
+    return keep_if(docs, describe, F.col("n_hit") == 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
