@@ -51,7 +51,7 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take uploads into bronze, archives expanded and sidecars removed; list the stored files."""
     intake = Intake.under(spark, fresh_folder(spark, "intake"))
     ingest(read_table(spark, data_dir, "uploads"), intake)
-    return intake.bronze.read().select(*FILE_KEY, "batch_id", "file_name", *describe_content())
+    return intake.bronze.read().select(*FILE_KEY, "batch_id", "file_name", "n_bytes", "sha256")
 
 
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:

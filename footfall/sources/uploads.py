@@ -28,9 +28,10 @@ def screen(uploads: DataFrame) -> DataFrame:
         .when(~F.coalesce("content_type", F.lit("")).isin(PLAIN_TEXT, ARCHIVE), "bad_type")
     )
     accepted = F.col("reason").isNull()
+    # Copies have the same reason. Naming it lets a filter on it run before the bodies are shuffled.
     return (
-        uploads.dropDuplicates(["upload_id"])
-        .withColumns({"batch_id": batch_id_of("received_at"), "reason": reason})
+        uploads.withColumns({"batch_id": batch_id_of("received_at"), "reason": reason})
+        .dropDuplicates(["upload_id", "reason"])
         .withColumns(
             {"content": F.when(accepted, F.unbase64(_unwrapped("body"))), "body": F.when(~accepted, F.col("body"))}
         )

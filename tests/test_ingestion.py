@@ -34,6 +34,11 @@ def test_bronze_holds_every_plain_and_extracted_file(spark, data_dir):
     assert_same_rows(rows_of(ingestion.ingest_uploads(spark, data_dir)), expected)
 
 
+def test_files_kept_in_chunks_are_described_like_any_other(spark, awkward_dir):
+    with setting(spark, archives.ROW_BYTES_SETTING, 4):
+        test_bronze_holds_every_plain_and_extracted_file(spark, awkward_dir)
+
+
 def test_archive_listing(spark, data_dir):
     expected = []
     for upload in brute_force.uploads(data_dir):
