@@ -18,6 +18,7 @@ from footfall.operators.vocabulary import unknown_words
 from footfall.plans.ingest import ingest
 from footfall.plans.warehouse import Intake, Warehouse
 from footfall.scratch import materialize, measure
+from footfall.session import spread
 from footfall.sources import uploads as upload_source
 from footfall.sources import web
 from footfall.sources.dictionary import DictionaryTable
@@ -72,7 +73,7 @@ def catch_up(
     if n_in_silver:
         gold.append(to_gold(lookup(stored, unfinished.where("in_silver").select(key), key, "inner"), key))
     if n_unfinished > n_in_silver:
-        fresh = lookup(documents, unfinished.where(F.isnull("in_silver")).select(key), key, "inner")
+        fresh = lookup(spread(documents), unfinished.where(F.isnull("in_silver")).select(key), key, "inner")
         scanned, n_scanned = measure(_scan(fresh, warehouse, predictor, line_barriers), F.count("*"))
         if n_scanned:
             silver.append(scanned)
