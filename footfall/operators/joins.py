@@ -39,6 +39,7 @@ def lookup(
     how: str = "left",
     sample: Callable[[float], DataFrame] | None = None,
     home: Sequence[str] = (),
+    reusable: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Join many rows to a table that has one row per key; ``how`` is ``left`` or ``inner``.
 
@@ -49,6 +50,7 @@ def lookup(
     Frequencies are counted on a small share of the rows, which ``sample`` may supply more cheaply. They
     decide only which way a row takes, never its result. If the rows are partitioned by the columns
     ``home``, the shuffled ones are sent back there, so that grouping the result moves no others.
+    Each of the two ways reads the rows; ``reusable`` may supply them in a form that makes this cheap.
     """
     on = list(on)
     limit = broadcast_limit(rows.sparkSession)
@@ -61,6 +63,7 @@ def lookup(
     frequent = sampled.groupBy(on).count().orderBy(F.desc("count")).limit(limit // allowance)
     head = frequent.select(on).join(table, on, how)
     head = materialize(head.where(row_bytes(head) <= allowance))
+    rows = reusable() if reusable else rows
     common = rows.join(F.broadcast(head), on)
     rare = rows.join(F.broadcast(head.select(on)), on, "left_anti").join(table, on, how)
     return common.unionByName(rare.repartition(*home) if home else rare)

@@ -47,15 +47,20 @@ def explode_tokens(rows: DataFrame, tokens: Column) -> DataFrame:
 
 
 def look_up_tokens(
-    documents: DataFrame, dictionary: DataFrame, split: Splitter = tokenize, regroup_by: Sequence[str] = ()
+    documents: DataFrame,
+    dictionary: DataFrame,
+    split: Splitter = tokenize,
+    regroup_by: Sequence[str] = (),
+    reusable: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """The documents' tokens with their ``stress`` and the rule that gave it, ``resolved_by``.
 
     The rule is ``marker`` for a line break, ``exact`` for the token as written, ``bare`` for its word,
     ``guess`` or ``unresolved``. Pass the document key as ``regroup_by`` if the tokens will be grouped by it.
+    ``reusable`` may give the same tokens in a form that is cheap to read twice, as a large dictionary requires.
     """
     table = by_bare_word(_relevant_rows(dictionary, documents, split))
-    joined = _join_words(documents, split, table, regroup_by)
+    joined = _join_words(documents, split, table, regroup_by, reusable)
     applied = " ".join(f"WHEN {stress} IS NOT NULL THEN '{rule}'" for rule, stress in RULES.items())
     return joined.selectExpr(
         "*", f"coalesce({', '.join(RULES.values())}) AS stress", f"CASE {applied} END AS resolved_by"
@@ -76,9 +81,12 @@ def to_silver(
     """
 
     def split(rows: DataFrame) -> DataFrame:
-        return _explode_with_heading(_cleaned_once(rows, key, line_barriers), F.split("text", " "), key)
+        return _explode_with_heading(rows.dropDuplicates(list(key)), tokens_of("text", line_barriers), key)
 
-    scanned = _assemble(look_up_tokens(documents, dictionary, split, key), key, piece, n_guessed="guess")
+    def reusable() -> DataFrame:
+        return _explode_with_heading(_cleaned_once(documents, key, line_barriers), F.split("text", " "), key)
+
+    scanned = _assemble(look_up_tokens(documents, dictionary, split, key, reusable), key, piece, n_guessed="guess")
     return scanned.select(*key, "heading.*", "stress", "n_guessed")
 
 
@@ -167,9 +175,19 @@ def _relevant_rows(dictionary: DataFrame, documents: DataFrame, split: Splitter)
     return lookup(dictionary, spellings, ["word"], "inner")
 
 
-def _join_words(documents: DataFrame, split: Splitter, table: DataFrame, home: Sequence[str]) -> DataFrame:
+def _join_words(
+    documents: DataFrame,
+    split: Splitter,
+    table: DataFrame,
+    home: Sequence[str],
+    reusable: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """Join tokens to a table of words. Sampling documents, not tokens, finds the frequent words cheaply."""
-    return lookup(split(documents), table, ["word"], "left", lambda share: split(documents.sample(share, 0)), home)
+
+    def sample(share: float) -> DataFrame:
+        return split(documents.sample(share, 0))
+
+    return lookup(split(documents), table, ["word"], "left", sample, home, reusable)
 
 
 def _explode_with_heading(rows: DataFrame, tokens: Column, key: Sequence[str]) -> DataFrame:
