@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from footfall.llm.corpus import identity, text_bytes, with_facts
 from footfall.llm.difference_cover import repeated_prefixes
 from footfall.llm.hashing import sliding_minimum, substring_hashes
+from footfall.llm.skew import salted_join
 from footfall.llm.staging import Stash, workspace
 from footfall.llm.tasks import by_slice, by_text, flatten, whole_groups, with_fields
 from footfall.scratch import materialize, measure
@@ -53,11 +54,16 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_BYTES, block_piece
     n_choices = min(-(-length * 2 // 3), _STRETCH)
     with workspace(documents.sparkSession, "suffixes") as stash:
         spans = _repeated_spans(texts, length, n_choices, block_pieces, stash)
-        ranges = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("removed")
-        found = materialize(spans.groupBy(F.col("owner").alias("document")).agg(ranges))
+        found = materialize(_by_owner(spans, "document"))
     return with_fields(with_facts(documents, found), by_text(_remainder, _REMAINDER, text_bytes(), F.col("removed")))
 
 
+def _by_owner(spans: DataFrame, key: str) -> DataFrame:
+    """Each text's owner as ``key``, and its spans in order as ``removed``."""
+    ranges = F.sort_array(F.collect_set(F.struct("start", "stop")))
+    return spans.groupBy(F.col("owner").alias(key)).agg(ranges.alias("removed"))
+
+
 def _repeated_spans(texts: DataFrame, length: int, n_choices: int, block_pieces: int, stash: Stash) -> DataFrame:
     """``owner, start, stop``: ranges that together cover exactly the repeated windows of the texts ``owner, data``.
 
@@ -65,12 +71,13 @@ def _repeated_spans(texts: DataFrame, length: int, n_choices: int, block_pieces:
     """
     cut = by_slice(partial(_cut_texts, length=length, n_choices=n_choices), _CUT, F.col("data"))
     cuts = stash(texts.select("owner", cut.alias("cuts"))).select("owner", F.inline("cuts"))
-    shared = cuts.groupBy("anchor").agg(F.count("*").alias("n_pieces"), F.sum("n_anchors").alias("n_anchors"))
-    shared = shared.where(F.col("n_anchors") > 1).select("anchor", (F.col("n_pieces") > block_pieces).alias("crowded"))
-    shared, any_crowded = measure(shared, F.max("crowded"))
+    shared = cuts.groupBy("anchor").agg(F.count("*").alias("n_rows"), F.sum("n_anchors").alias("n_anchors"))
+    crowded = F.col("n_rows") > block_pieces
+    shared, any_crowded = measure(shared.where(F.col("n_anchors") > 1).drop("n_anchors"), F.max(crowded))
 
     wanted = F.collect_set(F.struct("start", "n_bytes", "anchor", "crowded")).alias("wanted")
-    orders = cuts.join(shared, "anchor").groupBy("owner").agg(wanted).join(texts, "owner")
+    candidates = salted_join(cuts.drop("n_anchors"), shared.withColumn("crowded", crowded), ["anchor"])
+    orders = candidates.groupBy("owner").agg(wanted).join(texts, "owner")
     # Binding the text to a lambda variable keeps Spark from copying it anew for each of its pieces.
     pieces = stash(orders.select("owner", F.inline(F.transform(F.array("data"), _wanted_pieces)[0])))
 
@@ -91,16 +98,20 @@ def _wanted_pieces(data: Column) -> Column:
 
 
 def _crowded_spans(pieces: DataFrame, length: int, n_choices: int, block_pieces: int, stash: Stash) -> DataFrame:
-    """Search one copy of each different piece with longer anchors, and hand its spans to all its copies."""
+    """A piece with copies repeats whole. The rest are searched with longer anchors, among one piece of each kind."""
     kind = F.unhex(F.sha2("data", 256)).alias("kind")
-    kinds = stash(pieces.groupBy("data").count().select(kind, "data", "count"))
-    spans = kinds.where(F.col("count") > 1).select("kind", F.lit(0), F.octet_length("data"))
+    kinds = stash(pieces.groupBy("data").agg(F.count("*").alias("n_rows")).select(kind, "data", "n_rows"))
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("data").alias("stop")))
+    found = kinds.where(F.col("n_rows") > 1).select("kind", "n_rows", whole.alias("removed"))
     if n_choices > 1:
         texts = kinds.select(F.col("kind").alias("owner"), "data")
-        spans = spans.union(_repeated_spans(texts, length, max(n_choices // 4, 1), block_pieces, stash))
-    placed = pieces.select("owner", "start", kind).join(spans.toDF("kind", "first", "last"), "kind")
-    start = F.col("start")
-    return placed.select("owner", (start + F.col("first")).alias("start"), (start + F.col("last")).alias("stop"))
+        spans = _repeated_spans(texts, length, max(n_choices // 4, 1), block_pieces, stash)
+        single = kinds.where(F.col("n_rows") == 1).drop("data")
+        found = stash(found.unionByName(single.join(_by_owner(spans, "kind"), "kind")))
+
+    copies = salted_join(pieces.select("owner", F.col("start").alias("shift"), kind), found, ["kind"])
+    placed = copies.select("owner", "shift", F.inline("removed"))
+    return placed.select("owner", *[(F.col("shift") + F.col(end)).alias(end) for end in ("start", "stop")])
 
 
 def _cut_texts(texts: pa.Array, length: int, n_choices: int) -> pa.Array:

@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from footfall.llm import queries
 from footfall.llm.difference_cover import suffix_array
 from footfall.llm.hashing import sliding_minimum, substring_hashes
+from footfall.llm.skew import PART_ROWS
 from footfall.llm.suffix_dedup import remove_repeats
+from footfall.session import setting
 from tests.brute_force import table
 from tests.llm.support import ODD_ROWS, assert_ignores_clashes, documents_of, prose
 from tests.support import assert_same_rows, rows_of
@@ -58,6 +60,16 @@ def test_matches_brute_force_however_crowded_the_anchors(spark, length, block_pi
     assert_same_rows(found, list(brute_force(rows, length)))
 
 
+def test_a_passage_in_a_third_of_the_documents(spark):
+    rng = random.Random(8)
+    passage = prose(rng, 20)
+    rows = [(n, f"{prose(rng, 6)} {'' if n % 3 else passage} {prose(rng, 6)}") for n in range(9 * PART_ROWS)]
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        removed = remove_repeats(documents_of(spark, rows), 24, PART_ROWS)
+    found = rows_of(removed, "doc_id", "n_bytes", "n_removed", "removed", "kept")
+    assert_same_rows(found, list(brute_force(rows, 24)))
+
+
 def test_text_keeps_only_whole_characters(spark):
     removed = remove_repeats(documents_of(spark, [(1, "1 shared é!"), (2, "2 shared è?")]), 8)
     assert rows_of(removed, "text", "kept") == [("1!", b"1\xa9!"), ("2?", b"2\xa8?")]
