@@ -81,7 +81,7 @@ def _recurring_lines(
     candidates = stash(lookup(lines, busy_leaves, ["leaf"], "inner"))
 
     shapes = candidates.where(F.col("shape") != "").groupBy("leaf", "shape").agg(F.count("*").alias("n_rows"))
-    templates = stash(_templates(shapes, similarity).withColumn("template_id", F.xxhash64("template")))
+    templates = stash(_templates(shapes, similarity, stash).withColumn("template_id", F.xxhash64("template")))
     parsed = candidates.select("document", "line_no", "leaf", F.xxhash64("shape").alias("shape_id"))
     parsed = stash(salted_join(parsed, templates.drop("template"), ["leaf", "shape_id"]).drop("shape_id").distinct())
 
@@ -113,17 +113,18 @@ def _shape(line: Column) -> Column:
     return F.when(plain, F.trim(line)).when(line.rlike(r"(?<!\S)[^\s0-9]++(?!\S)"), masked).otherwise(spaced)
 
 
-def _templates(shapes: DataFrame, similarity: float) -> DataFrame:
+def _templates(shapes: DataFrame, similarity: float, stash: Stash) -> DataFrame:
     """``leaf, shape_id, n_rows, template`` for each different shape.
 
     A token's support is the number of the leaf's shapes that have it in the same place. The best supported share
     ``similarity`` of a shape's tokens is its constant part. A token with at most half their least support is variable.
     """
-    shapes = shapes.withColumn("shape_id", F.xxhash64("shape"))
+    shapes = stash(shapes.withColumn("shape_id", F.xxhash64("shape")))
     fields = shapes.withColumn("tokens", F.split("shape", " ")).select("leaf", "shape_id", F.posexplode("tokens"))
     fields = fields.select("shape_id", F.col("pos").alias("place"), F.xxhash64("leaf", "pos", "col").alias("field"))
-    shared = fields.groupBy("field").agg(F.count("*").alias("support")).where(F.col("support") > 1)
-    by_shape = fields.join(shared, "field").repartition("shape_id").groupBy("shape_id")
+    shared = stash(fields.groupBy("field").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
+    supported = salted_join(fields, shared.withColumn("support", F.col("n_rows")), ["field"])
+    by_shape = supported.repartition("shape_id").groupBy("shape_id")
     shapes = shapes.join(by_shape.agg(F.collect_list(F.struct("place", "support")).alias("shared")), "shape_id", "left")
 
     n_constant = F.greatest(F.ceil(F.round(F.size("tokens") * similarity, 9)), F.lit(1)).cast("int")

@@ -9,6 +9,7 @@ import pytest
 
 from footfall.llm import queries
 from footfall.llm.line_dedup import drop_recurring_lines, recurring_lines
+from footfall.llm.skew import PART_ROWS
 from footfall.operators.joins import BROADCAST_SETTING
 from footfall.session import setting
 from tests.brute_force import table
@@ -77,6 +78,15 @@ def test_matches_brute_force(spark, keep_first, broadcast_bytes):
     assert_same_rows(rows_of(cleaned, "doc_id", "text", "n_lines", "dropped_lines"), brute_force(rows, 3, keep_first))
 
 
+def test_a_leaf_with_a_third_of_the_lines_all_different(spark):
+    rng = random.Random(5)
+    bodies = [f"{prose(rng, 12)}\n{prose(rng, 13)}" for _ in range(3 * PART_ROWS)]
+    rows = [(n, f"{body}\nPosted by {prose(rng, 6).replace(' ', '')} in the forum") for n, body in enumerate(bodies)]
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        cleaned = drop_recurring_lines(documents_of(spark, rows))
+    assert_same_rows(rows_of(cleaned, "doc_id", "text"), list(enumerate(bodies)))
+
+
 def test_very_long_texts_and_lines(spark):
     wide = "word " * 100_000
     rows = [(1, "menu\nown\n" * 100_000 + wide), (2, f"{wide}\nmenu\nmine")]
