@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +47,8 @@ def lookup(
 
     The table is computed once and measured. If it is within the broadcast limit, no row moves.
     Otherwise the most frequent keys, as many as fit the limit, are answered by broadcast, and only
-    the rows of the rare keys are shuffled, among which no key can be hot.
+    the rows of the rare keys are shuffled, among which no key can be hot. That also holds for frequent
+    keys that the table lacks, and rows with a null key never move.
 
     Frequencies are counted on a small share of the rows, which ``sample`` may supply more cheaply. They
     decide only which way a row takes, never its result. If the rows are partitioned by the columns
@@ -61,11 +64,15 @@ def lookup(
     allowance = HOT_ROW_ALLOWANCE * size // n_rows
     sampled = sample(HOT_KEY_SAMPLE) if sample else rows.sample(HOT_KEY_SAMPLE, seed=0)
     frequent = sampled.groupBy(on).count().orderBy(F.desc("count")).limit(limit // allowance)
-    head = frequent.select(on).join(table, on, how)
-    head = materialize(head.where(row_bytes(head) <= allowance))
     rows = reusable() if reusable else rows
-    common = rows.join(F.broadcast(head), on)
-    rare = rows.join(F.broadcast(head.select(on)), on, "left_anti").join(table, on, how)
+    found = "_" * (max(map(len, rows.columns + table.columns)) + 1)
+    head = frequent.select(on).join(table.withColumn(found, F.lit(True)), on, "left").fillna({found: False})
+    head = materialize(head.where(row_bytes(table) <= allowance))
+
+    keyless = reduce(or_, map(F.isnull, on))
+    answered = F.col(found) if how == "inner" else F.col(found).isNotNull() | keyless
+    common = rows.join(F.broadcast(head), on, "left").where(answered).drop(found)
+    rare = rows.where(~keyless).join(F.broadcast(head.select(on)), on, "left_anti").join(table, on, how)
     return common.unionByName(rare.repartition(*home) if home else rare)
 
 

@@ -18,6 +18,13 @@ def skewed(spark, n):
     return spark.range(n).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 97))
 
 
+def shuffled_rows(node):
+    """How many rows the shuffles of a finished plan wrote."""
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(shuffled_rows(children.apply(index)) for index in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 600, 0])
 def test_lookup_equals_a_plain_join(spark, how, broadcast_bytes):
@@ -36,6 +43,21 @@ def test_lookup_beyond_the_broadcast_limit_leaves_a_hot_key_where_it_is(spark):
     assert sum(sizes) == 40_000 and len([size for size in sizes if size > 1000]) >= 8
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_lookup_does_not_shuffle_a_hot_key_that_the_table_lacks(spark, how, hot_key):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot_key))
+    table = spark.range(1000).select(F.col("id").alias("key"), F.col("id").alias("value"))
+    with (
+        setting(spark, BROADCAST_SETTING, 1000),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        joined = lookup(rows, table, ["key"], how)
+        assert set(joined.collect()) == set(rows.join(table, "key", how).collect())
+    assert 19_000 < shuffled_rows(joined._jdf.queryExecution().executedPlan()) <= 20_000 + 1000
+
+
 @pytest.mark.parametrize("adaptive", [True, False])
 def test_lookup_in_a_table_derived_from_the_same_rows(spark, sample_dir, adaptive):
     profiles = inputs.profiles(spark, sample_dir)
