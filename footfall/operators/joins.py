@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from footfall.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.footfall.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+SLOT_BYTES = 8
 TILE_ROWS = 1024
 HOT_KEY_SAMPLE = 0.01
 
@@ -22,6 +24,14 @@ HOT_KEY_SAMPLE = 0.01
 HOT_ROW_ALLOWANCE = 4
 
 
+class Measured(NamedTuple):
+    """Rows that are cheap to read again, with upper bounds on their ``row_bytes`` and their number."""
+
+    rows: DataFrame
+    n_bytes: int
+    n_rows: int
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of row data that are ever sent to every executor."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -31,12 +41,18 @@ def row_bytes(rows: DataFrame) -> Column:
     """The size of each row: a slot per column, and the content of those that vary in length."""
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
     contents = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]
-    return F.expr(" + ".join([f"{8 * len(rows.columns)}L", *contents]))
+    return F.expr(" + ".join([f"{SLOT_BYTES * len(rows.columns)}L", *contents]))
+
+
+def measured(rows: DataFrame) -> Measured:
+    """Compute the rows once, and take their size in the same pass."""
+    rows, n_bytes, n_rows = measure(rows, F.sum(row_bytes(rows)), F.count("*"))
+    return Measured(rows, n_bytes or 0, n_rows)
 
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     on: Sequence[str],
     how: str = "left",
     sample: Callable[[float], DataFrame] | None = None,
@@ -45,7 +61,7 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a table that has one row per key; ``how`` is ``left`` or ``inner``.
 
-    The table is computed once and measured. If it is within the broadcast limit, no row moves.
+    The table is computed and measured, unless it has been. If it is within the broadcast limit, no row moves.
     Otherwise the most frequent keys, as many as fit the limit, are answered by broadcast, and only
     the rows of the rare keys are shuffled, among which no key can be hot. That also holds for frequent
     keys that the table lacks, and rows with a null key never move.
@@ -57,8 +73,8 @@ def lookup(
     """
     on = list(on)
     limit = broadcast_limit(rows.sparkSession)
-    table, size, n_rows = measure(table, F.sum(row_bytes(table)), F.count("*"))
-    if (size or 0) <= limit:
+    table, size, n_rows = table if isinstance(table, Measured) else measured(table)
+    if size <= limit:
         return rows.join(F.broadcast(table), on, how)
 
     allowance = HOT_ROW_ALLOWANCE * size // n_rows

@@ -16,7 +16,7 @@ from footfall.functions.names import title_of
 from footfall.functions.text import LINE_MARKER, bare_word, lines_of, tokens_in, tokens_of
 from footfall.functions.vectors import manhattan
 from footfall.operators.dictionary import WRITTEN_FORMS, by_bare_word, entries
-from footfall.operators.joins import broadcast_limit, lookup
+from footfall.operators.joins import SLOT_BYTES, Measured, broadcast_limit, lookup, measured
 from footfall.session import input_bytes, spread
 
 DOCUMENT_KEY = ("doc_id",)
@@ -46,9 +46,28 @@ def explode_tokens(rows: DataFrame, tokens: Column) -> DataFrame:
     return exploded.withColumn("word", bare_word(F.col("raw")))
 
 
+def keyed_dictionary(dictionary: DataFrame, documents: DataFrame) -> Measured:
+    """The dictionary made ready once for any number of lookups of these documents' tokens."""
+
+    def split(rows: DataFrame) -> DataFrame:
+        return explode_tokens(spread(rows.select("text")), tokens_of("text"))
+
+    return measured(by_bare_word(_relevant_rows(dictionary, documents, split)))
+
+
+def add_guesses(keyed: Measured, guesses: Measured) -> Measured:
+    """A keyed dictionary with further guesses, ``word, stress``. Its size is bounded without another pass."""
+    bare = guesses.rows.where(F.col("word") == bare_word(F.col("word")))
+    added = bare.select("word", F.col("stress").alias("guess")).dropna()
+    stresses = [F.min(name).alias(name) for name in (*WRITTEN_FORMS, "guess")]
+    merged = keyed.rows.unionByName(added, allowMissingColumns=True).groupBy("word").agg(*stresses)
+    empty_slots = SLOT_BYTES * len(WRITTEN_FORMS) * guesses.n_rows
+    return Measured(merged, keyed.n_bytes + guesses.n_bytes + empty_slots, keyed.n_rows + guesses.n_rows)
+
+
 def look_up_tokens(
     documents: DataFrame,
-    dictionary: DataFrame,
+    dictionary: DataFrame | Measured,
     split: Splitter = tokenize,
     regroup_by: Sequence[str] = (),
     reusable: Callable[[], DataFrame] | None = None,
@@ -58,9 +77,11 @@ def look_up_tokens(
     The rule is ``marker`` for a line break, ``exact`` for the token as written, ``bare`` for its word,
     ``guess`` or ``unresolved``. Pass the document key as ``regroup_by`` if the tokens will be grouped by it.
     ``reusable`` may give the same tokens in a form that is cheap to read twice, as a large dictionary requires.
+    In place of a dictionary, pass these documents' ``keyed_dictionary`` if several lookups are to share it.
     """
-    table = by_bare_word(_relevant_rows(dictionary, documents, split))
-    joined = _join_words(documents, split, table, regroup_by, reusable)
+    if not isinstance(dictionary, Measured):
+        dictionary = by_bare_word(_relevant_rows(dictionary, documents, split))
+    joined = _join_words(documents, split, dictionary, regroup_by, reusable)
     applied = " ".join(f"WHEN {stress} IS NOT NULL THEN '{rule}'" for rule, stress in RULES.items())
     return joined.selectExpr(
         "*", f"coalesce({', '.join(RULES.values())}) AS stress", f"CASE {applied} END AS resolved_by"
@@ -69,7 +90,7 @@ def look_up_tokens(
 
 def to_silver(
     documents: DataFrame,
-    dictionary: DataFrame,
+    dictionary: DataFrame | Measured,
     key: Sequence[str] = DOCUMENT_KEY,
     line_barriers: bool = True,
     piece: Column | None = None,
@@ -178,7 +199,7 @@ def _relevant_rows(dictionary: DataFrame, documents: DataFrame, split: Splitter)
 def _join_words(
     documents: DataFrame,
     split: Splitter,
-    table: DataFrame,
+    table: DataFrame | Measured,
     home: Sequence[str],
     reusable: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:

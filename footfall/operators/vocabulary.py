@@ -14,7 +14,7 @@ from footfall.functions.names import batch_day, batch_month
 from footfall.functions.text import bare_word, matches_whole, tokens_of
 from footfall.functions.vectors import total
 from footfall.operators.dictionary import conflicts
-from footfall.operators.joins import lookup
+from footfall.operators.joins import Measured, lookup
 from footfall.operators.ordering import running
 from footfall.operators.scansion import DOCUMENT_KEY, explode_tokens, look_up_tokens, tokenize
 from footfall.scratch import materialize, measure
@@ -30,7 +30,7 @@ def unknown_tokens(documents: DataFrame, dictionary: DataFrame, key: Sequence[st
     return tokens.where(F.col("resolved_by") == "unresolved").drop("stress", "resolved_by")
 
 
-def unknown_words(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
+def unknown_words(documents: DataFrame, dictionary: DataFrame | Measured) -> DataFrame:
     """Each unknown word once, with the first batch that needed it: ``word, batch_id``."""
     unknown = look_up_tokens(spread(documents), dictionary, _spellings).where(F.col("resolved_by") == "unresolved")
     return unknown.groupBy("word").agg(F.min("batch_id").alias("batch_id"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from footfall.models.predictors import Predictor
 from footfall.operators.dictionary import GUESSED
-from footfall.operators.joins import lookup
-from footfall.operators.scansion import to_gold, to_silver
+from footfall.operators.joins import Measured, lookup, measured, row_bytes
+from footfall.operators.scansion import add_guesses, keyed_dictionary, to_gold, to_silver
 from footfall.operators.vocabulary import unknown_words
 from footfall.plans.ingest import ingest
 from footfall.plans.warehouse import Intake, Warehouse
@@ -27,10 +27,7 @@ from footfall.sources.dictionary import DictionaryTable
 def grow_dictionary(documents: DataFrame, dictionary: DictionaryTable, predictor: Predictor | None) -> None:
     """Ask the predictor once about each word that the dictionary lacks, and append its answers."""
     if predictor is not None:
-        # Without the checkpoint, Spark could push the filter down and so run the predictor a second time.
-        answers = materialize(predictor(unknown_words(documents, dictionary.read())))
-        guessed = answers.where(F.col("stress").isNotNull())
-        dictionary.append(guessed.select("word", "stress", F.lit(GUESSED).alias("origin"), "batch_id"))
+        _grown(dictionary, documents, predictor)
 
 
 def write_silver(
@@ -69,11 +66,13 @@ def catch_up(
         .join(gold.within(in_gold).select(key), key, "left_anti")
         .join(stored.select(*key, F.lit(True).alias("in_silver")), key, "left")
     )
-    unfinished, n_unfinished, n_in_silver = measure(unfinished, F.count("*"), F.count("in_silver"))
-    if n_in_silver:
-        gold.append(to_gold(lookup(stored, unfinished.where("in_silver").select(key), key, "inner"), key))
-    if n_unfinished > n_in_silver:
-        fresh = lookup(spread(documents), unfinished.where(F.isnull("in_silver")).select(key), key, "inner")
+    is_new, size = F.isnull("in_silver"), F.sum(row_bytes(unfinished.select(key)))
+    unfinished, n_bytes, n_begun, n_new = measure(unfinished, size, F.count_if(~is_new), F.count_if(is_new))
+    if n_begun:
+        begun = Measured(unfinished.where(~is_new).select(key), n_bytes, n_begun)
+        gold.append(to_gold(lookup(stored, begun, key, "inner"), key))
+    if n_new:
+        fresh = lookup(spread(documents), Measured(unfinished.where(is_new).select(key), n_bytes, n_new), key, "inner")
         scanned, n_scanned = measure(_scan(fresh, warehouse, predictor, line_barriers), F.count("*"))
         if n_scanned:
             silver.append(scanned)
@@ -104,7 +103,19 @@ def batch_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _grown(dictionary: DictionaryTable, documents: DataFrame, predictor: Predictor | None) -> Measured:
+    """Store the predictor's guesses, and return the keyed dictionary with them. The stored table is read once."""
+    known = keyed_dictionary(dictionary.read(), documents)
+    if predictor is None:
+        return known
+    # Without the checkpoint, Spark could push the filter down and so run the predictor a second time.
+    answers = measured(predictor(unknown_words(documents, known)).select("word", "stress", "batch_id"))
+    guessed = answers.rows.where(F.col("stress").isNotNull())
+    dictionary.append(guessed.select("word", "stress", F.lit(GUESSED).alias("origin"), "batch_id"))
+    return add_guesses(known, answers)
+
+
 def _scan(documents: DataFrame, warehouse: Warehouse, predictor: Predictor | None, line_barriers: bool) -> DataFrame:
-    grow_dictionary(documents, warehouse.dictionary, predictor)
+    dictionary = _grown(warehouse.dictionary, documents, predictor)
     described = documents.select(*warehouse.key, "batch_id", "file_path", "text")
-    return to_silver(described, warehouse.dictionary.read(), warehouse.key, line_barriers)
+    return to_silver(described, dictionary, warehouse.key, line_barriers)

@@ -1,14 +1,20 @@
 """The batch entry point, dictionary growth, restarts and the command line."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from footfall import cli
 from footfall.models.predictors import from_function
+from footfall.operators.joins import BROADCAST_SETTING
+from footfall.operators.scansion import to_silver
 from footfall.plans.analyze import analyze, batch_summary, catch_up, grow_dictionary, write_silver
 from footfall.plans.batch import run_batch
 from footfall.plans.warehouse import Warehouse
+from footfall.session import setting
 from footfall.sources.datasets import read_table, table_path
+from footfall.sources.dictionary import DictionaryTable
 from tests import brute_force
 from tests.support import data_files, rows_of
 
@@ -137,6 +143,20 @@ def test_all_tables_rest_on_the_same_guesses_of_a_fickle_predictor(spark, wareho
     assert rows_of(warehouse.read(), "stress", "iamb") == [(stress, brute_force.rates(stress)[-1])]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 400])
+def test_one_reading_of_the_dictionary_serves_both_guessing_and_scanning(spark, warehouse, broadcast_bytes):
+    warehouse.dictionary.append(spark.createDataFrame([("'twas", "0")], "word STRING, stress STRING"))
+    texts = documents(spark, (FIRST, "'twas twas the 'snarf' blorp"), (FIRST, "happy snarf"))
+    with (
+        setting(spark, BROADCAST_SETTING, broadcast_bytes),
+        patch.object(DictionaryTable, "read", autospec=True, side_effect=DictionaryTable.read) as read,
+    ):
+        silver = write_silver(texts, warehouse, stress_everything)
+    assert read.call_count == 1
+    again = to_silver(texts, warehouse.dictionary.read())
+    assert rows_of(silver, "doc_id", "stress") == rows_of(again, "doc_id", "stress") == [(0, "01019"), (1, "101")]
+
+
 def test_a_restart_finishes_every_batch_and_rewrites_none(spark, warehouse, tmp_path):
     texts = documents(spark, (FIRST, "the snarf"), (SECOND, "snarf blorp"), (SECOND, "!"), ("20250101000000", "a zog"))
     analyze(texts.where(F.col("batch_id") == FIRST), warehouse, stress_everything)
