@@ -2,7 +2,8 @@
 
 Content has many characters for each tag and few of them in links. Every element gets such a density, and the container
 whose children's densities have the greatest sum is the heart of the page. The least density on the path from it to
-the body is the threshold that decides what else belongs.
+the body is the threshold that decides what else belongs. Headings, short paragraphs and lists are too thin for any
+threshold, so those that hang from that path are kept if they follow the story's title.
 
 Markup that calls itself a menu, advert, comment or the like is *furniture*: it counts as link text and is never kept.
 """
@@ -19,23 +20,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import text_bytes
-from footfall.llm.dom import CONTAINERS, PARAGRAPHS, Element, Page
+from footfall.llm.dom import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page
 from footfall.llm.tasks import by_text
 
 # Tags, ARIA roles, and words in class names and ids by which pages commonly mark what is not their content.
 FURNITURE_TAGS = set("aside button dialog footer header menu nav select".split())
 FURNITURE_ROLES = set("alert banner complementary contentinfo dialog menu menubar navigation search".split())
 FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
-    sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments consent cookie
+    cookies copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Whole headings, without counts and punctuation, that open such a box in English, German, French and Spanish.
+FURNITURE_HEADINGS = re.compile(
+    "advertisement|(reader )?comments?|leave a (comment|reply)|related (articles|posts|stories)"
+    "|anzeige|kommentare|commentaires|publicité|comentarios|publicidad"
+)
+# Blocks that say what kind of text they are, unlike a div, which may as well be a box beside the text.
+TEXT_BLOCKS = PARAGRAPHS | set("blockquote dl figure ol section table ul".split())
 
 # A subtree beside the heart of the page must reach this share of its density sum.
 SIDE_SHARE = 0.2
 # The link share that a page without links is taken to have, as the density is not defined for none.
 LEAST_LINK_SHARE = 0.05
 
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*+:\s*+none|visibility\s*+:\s*+hidden)", re.IGNORECASE)
+_LETTERS = re.compile(r"[^\W\d_]+")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAMES = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 
@@ -57,6 +67,10 @@ class _Tally:
     density_sum: float = 0.0
     heart: int | None = None
 
+    @property
+    def mostly_links(self) -> bool:
+        return 2 * self.link_chars > self.chars
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace each row's ``html`` by its main ``text`` and that text's ``n_chars``.
@@ -106,8 +120,9 @@ def _measure(page: Page) -> list[_Tally]:
 
     # Beside an article with a title, those without one are comments or teasers.
     has_story = any(element.tag == "article" and tally.has_title for element, tally, _ in family)
+    announced = _announced_boxes(page)
     for element, tally, parent in family:
-        remark = has_story and element.tag == "article" and not tally.has_title
+        remark = (element.number in announced or (has_story and element.tag == "article")) and not tally.has_title
         tally.article = element.number if element.tag == "article" and parent.article is None else parent.article
         in_listing = elements[element.block].tag == "pre"
         tally.furniture = parent.furniture or remark or (not in_listing and _is_furniture(element, tally, body.chars))
@@ -133,11 +148,23 @@ def _denser(tallies: list[_Tally], *numbers: int | None) -> int | None:
     return max((n for n in numbers if n is not None), key=lambda n: tallies[n].density_sum, default=None)
 
 
+def _announced_boxes(page: Page) -> set[int]:
+    """The elements that open with a heading such as "12 comments"."""
+    boxes = set()
+    for number, runs in groupby(page.runs, lambda run: page.elements[run.element].block):
+        block = page.elements[number]
+        if block.tag in HEADINGS and block.parent == number - 1:
+            words = _LETTERS.findall("".join(run.text for run in runs).lower())
+            if FURNITURE_HEADINGS.fullmatch(" ".join(words)):
+                boxes.add(block.parent)
+    return boxes
+
+
 def _is_furniture(element: Element, tally: _Tally, page_chars: int) -> bool:
     attributes = element.attributes
-    if "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", ""):
+    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return True
-    names = _STATE_NAMES.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+    names = _STATE_NAMES.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop")))
     marks = FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORDS.findall(names))) | {element.tag} & FURNITURE_TAGS
     if marks == {"header"} and tally.article is not None and tally.has_title:
         return False
@@ -154,11 +181,15 @@ def _select(elements: list[Element], tallies: list[_Tally]) -> list[bool]:
         path.append(elements[path[-1]].parent)
     threshold = min(tallies[number].density for number in path)
     article = _article(elements, tallies, path[0])
-    roots = {article} if article is not None else _content_roots(elements, tallies, path, threshold)
+    if article is None:
+        roots = _content_roots(elements, tallies, path, threshold)
+        roots |= _thin_parts(elements, tallies, path, max(roots))
+    else:
+        roots = {article}
 
     kept = [0 in roots]
     for element, tally in zip(elements[1:], tallies[1:]):
-        link_list = element.tag in CONTAINERS and tally.density < threshold and 2 * tally.link_chars > tally.chars
+        link_list = element.tag in CONTAINERS and tally.density < threshold and tally.mostly_links
         inherited = kept[element.parent] and not (link_list and not tally.has_title and tally.heart != path[0])
         kept.append(not tally.furniture and (element.number in roots or inherited))
     return kept
@@ -189,3 +220,28 @@ def _content_roots(elements: list[Element], tallies: list[_Tally], path: list[in
         if beside and (element.tag == "h1" or (element.tag in PARAGRAPHS and element.number in passed)):
             roots.add(element.number)
     return roots
+
+
+def _thin_parts(elements: list[Element], tallies: list[_Tally], path: list[int], last_root: int) -> set[int]:
+    """A title before the heart, and after it the text blocks that hang from the path within their common ancestor.
+
+    If that ancestor is the whole page, it has no edge to stop at, and the last dense root ends the story.
+    A heading and the block after it stay or go together.
+    """
+    heart = path[0]
+    candidates = range(heart + tallies[heart].tags, 0, -1)
+    title = next((n for n in candidates if elements[n].tag == "h1" and tallies[n].density), heart)
+    if title >= heart:
+        return set()
+    story = next(number for number in path if number <= title)
+    page_wide = tallies[story].chars == tallies[0].chars and elements[story].tag != "main"
+    last = last_root if page_wide else story + tallies[story].tags
+
+    spine, parts = set(path), {title}
+    blocks = [element for element in elements[title + 1 : last + 1] if element.parent in spine]
+    for before, block, after in zip([None, *blocks], blocks, [*blocks[1:], None]):
+        headed = before is not None and before.tag in HEADINGS and before.parent == block.parent
+        heads_links = block.tag in HEADINGS and after is not None and tallies[after.number].mostly_links
+        if (block.tag in TEXT_BLOCKS or headed) and not heads_links and not tallies[block.number].mostly_links:
+            parts.add(block.number)
+    return parts - spine

@@ -34,6 +34,22 @@ LAYOUTS = {
     "article header": f"<article><header><h1>Title</h1></header><div><p>{ONE}<p>Yes.<p>{TWO}</div></article>",
     "no head end": f"<head><title>t</title><style>p{{}}</style><script>'</p>x'</script><!-- <p>y --><div>{STORY}",
     "hidden": f'<div>{STORY}<p hidden>a</p><p style="display: none">b</p><svg><text>c</text></svg></div>',
+    "hidden by style": f'<div>{STORY}<p style="DISPLAY:\nNone">a</p><p style="visibility: hidden">b</p></div>',
+    "title wrapped": f"<div>{LINKS}</div><div><div><h1>Title</h1></div><div><p>{ONE}<p>Yes.<p>{TWO}</div></div>",
+    "site name as a link": f"<div><h1><a href=/>Site</a></h1></div><p>Our motto</p><div>{STORY}</div>",
+    "page-wide wrapper": f"<div>{LINKS}<p>Welcome!<h1>Title</h1><div><p>{ONE}<p>Yes.<p>{TWO}</div><p>(c) Us</div>",
+    "comment service": f'<div>{STORY}</div><div id="disqus_thread"><p>{CHATTER}</p></div>',
+    "comments in microdata": f'<div>{STORY}<div itemprop="comment"><p>{CHATTER}</p></div></div>',
+    "comments under a heading": f"<div>{STORY}</div><div> <h3><b>2</b> Comments</h3><p>{CHATTER}<p>{CHATTER}</div>",
+    "teasers under a heading": f"<main>{STORY}<section><h2>Related articles:</h2><p>{THREE}</p></section></main>",
+}
+
+# Stories whose densest subtree is only a part of them.
+SECTIONED = {
+    "headed divs": f"<div><h1>Title</h1><p>Lead.<div><p>{ONE}<p>{TWO}</div><h2>End</h2><div><p>Over.</div></div>",
+    "sections": f"<main><h1>Title</h1><p>Lead.<section><p>{ONE}<p>{TWO}</section><section><h2>End</h2>Over.</main>",
+    "long quotation": f"<div><h1>Title</h1><p>Lead.<blockquote><p>{ONE}<p>{TWO}</blockquote><h2>End</h2><p>Over.</div>",
+    "nested": f"<div><h1>Title</h1><div><p>Lead.<div><p>{ONE}<p>{TWO}</div></div><h2>End</h2><ul><li>Over.</ul></div>",
 }
 
 
@@ -42,6 +58,22 @@ def test_the_story_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("layout", SECTIONED)
+def test_short_parts_of_a_story_stay(layout):
+    page = f"<div>{LINKS}</div><p>We use cookies.</p>{SECTIONED[layout]}<p>(c) Us</p>"
+    assert main_text(page).split("\n\n") == ["Title", "Lead.", ONE, TWO, "End", "Over."]
+
+
+def test_thin_boxes_and_link_lists_within_a_story_go():
+    story = f"<h1>Title</h1><div>Buy now!</div><div><p>{ONE}<p>Yes.<p>{TWO}</div><h2>More</h2>{LINKS}"
+    assert main_text(f"<div>{LINKS}</div><div>{story}</div>").split("\n\n") == BLOCKS
+
+
+def test_a_heading_that_only_mentions_comments_is_content():
+    page = f"<article>{STORY}<section><h2>Comments on the method</h2><p>{THREE}</p></section></article>"
+    assert main_text(page).split("\n\n") == [*BLOCKS, "Comments on the method", THREE]
+
+
 def test_the_threshold_admits_a_second_dense_subtree():
     page = f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div><p>{THREE}</p></div>"
     assert main_text(page).split("\n\n") == [*BLOCKS, THREE]
