@@ -22,6 +22,7 @@ from footfall.llm.tasks import by_text, share, with_fields
 
 THRESHOLD = 0.3
 CONTEXT_WORDS = 5
+CONTEXT_CHARS = 200
 CACHED_WORDS = 400_000
 
 # What a hit is worth inside quotation marks, near a word that reports speech, and near a word that addresses someone.
@@ -42,6 +43,7 @@ WORD = re.compile(r"\w++(?:[@$*!]++\w++)*+")
 
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _STRETCHED = re.compile(r"(.)\1\1+")
+_SENTENCE_END = re.compile(r"[.!?…]\s|\n\s*\n")
 _QUOTATION = re.compile(
     r"""
     "[^"\n]{0,300}" | “[^”\n]{0,300}” | „[^“\n]{0,300}“ | «[^»\n]{0,300}» | ‘[^’\n]{0,300}’
@@ -103,10 +105,10 @@ class ToxicityModel:
 
         quotation_edges = [edge for quotation in _QUOTATION.finditer(text) for edge in quotation.span()]
         hits = []
-        for index, (match, place) in enumerate(zip(matches, WORD.finditer(text))):
+        for match, place in zip(matches, WORD.finditer(text)):
             if match:
                 weight, term, edits = match
-                window = words[max(index - CONTEXT_WORDS, 0) : index + CONTEXT_WORDS + 1]
+                window = context_window(text, *place.span())
                 quoted = bisect_right(quotation_edges, place.start()) % 2 == 1
                 hits.append(Hit(*place.span(), term, edits, weight * context_factor(window, quoted)))
         return hits, len(words)
@@ -117,6 +119,13 @@ class ToxicityModel:
         return 0.5 + 0.5 * math.tanh(math.sumprod(self.curve, features(hits, n_words)) / 2), hits
 
 
+def context_window(text: str, start: int, stop: int) -> list[str]:
+    """The nearest words on either side of a span, as far as its sentence goes."""
+    before = _SENTENCE_END.split(text[max(start - CONTEXT_CHARS, 0) : start])[-1]
+    after = _SENTENCE_END.split(text[stop : stop + CONTEXT_CHARS], maxsplit=1)[0]
+    return WORD.findall(before)[-CONTEXT_WORDS:] + WORD.findall(after)[:CONTEXT_WORDS]
+
+
 def context_factor(window: Iterable[str], quoted: bool) -> float:
     """How much a term counts among these words: little if it is only mentioned, and more if it is aimed at someone."""
     words = {word.lower() for word in window}

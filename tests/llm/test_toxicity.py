@@ -80,6 +80,13 @@ def test_apostrophes_are_not_quotation_marks(model):
     assert model.score("You're a nitwit and the cats' owner isn't.")[0] >= THRESHOLD
 
 
+@pytest.mark.parametrize(
+    "text", ["I read what she wrote. You nitwit!", "You nitwit! I said so.", "A last word\n\nYou are a nitwit"]
+)
+def test_speech_reported_in_another_sentence_excuses_nothing(model, text):
+    assert model.score(text)[0] >= THRESHOLD
+
+
 def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
     rows = [*ODD_ROWS, (1, "kind " * 600_000 + "nitwit")]
     found = rows_of(score_toxicity(documents_of(spark, rows), model), "doc_id", "score", "predicted", "hits")
