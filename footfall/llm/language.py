@@ -8,18 +8,21 @@ A *gram* is a context followed by one byte, held in an integer: a one, then its
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import text_bytes
+from footfall.llm.corpus import text_bytes, unused_name
+from footfall.llm.staging import in_passes, workspace
 from footfall.llm.tasks import by_slice, flatten, share, with_fields
-from footfall.operators.joins import lookup
 from footfall.scratch import measure
 
 UNDETERMINED = "und"
@@ -28,6 +31,7 @@ MAX_GRAMS = 2_000_000
 BLOCK_BYTES = 1 << 20
 
 _EMPTY_GRAM = 1
+_CELLS_PER_BLOCK = 64
 _LEADING_ONES = 256 ** np.arange(8, dtype=np.int64)
 _RESULT = "lang_pred STRING, score DOUBLE, code_bits DOUBLE"
 
@@ -37,61 +41,70 @@ class ContextTree:
 
     A context seen ``n`` times before ``d`` different bytes gives each of them its count in ``n + d``, and escapes to
     the next shorter context with the remaining ``d``. There the bytes that it ruled out take no probability.
+
+    A context holds the bits that it adds to, or saves on, the next shorter one. A code length is the sum of these, so
+    the contexts may be dealt to several partial trees whose bits add up to those of the whole.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        """``grams`` must hold the shortened form of each of its members, the empty gram aside."""
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, shorter_chances: np.ndarray) -> None:
+        """``grams`` must hold all of a context's grams or none. ``shorter_chances`` are their shortened forms'."""
         order = np.argsort(grams)
-        grams, counts = grams[order], counts[order]
-        self.contexts, node = np.unique(grams >> 8, return_inverse=True)
+        self.grams, counts, shorter_chances = grams[order], counts[order], shorter_chances[order]
+        self.contexts, node = np.unique(self.grams >> 8, return_inverse=True)
         n_different = np.bincount(node)
         mass = np.bincount(node, counts) + n_different
 
-        self.grams = np.append(_EMPTY_GRAM, grams)
-        chance = np.append(1 / 256, counts / mass[node])
-        excluded = np.bincount(node, chance[np.searchsorted(self.grams, _shortened(grams))])
-        self.gram_bits = -np.log2(chance)
-        self.escape_bits = np.log2(mass / n_different * np.maximum(1 - excluded, np.finfo(float).tiny))
+        excluded = np.bincount(node, shorter_chances)
+        raw_bits = 8 * (self.contexts == _EMPTY_GRAM)
+        self.gram_bits = raw_bits[node] - np.log2(counts / mass[node] / shorter_chances)
+        self.escape_bits = raw_bits + np.log2(mass / n_different * np.maximum(1 - excluded, np.finfo(float).tiny))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The exact code length of each gram's last byte. Leaving a context that was never seen is free."""
-        bits, waiting = np.zeros(len(grams)), np.arange(len(grams))
-        while len(waiting):
-            coded, at = _find(self.grams, grams)
-            bits[waiting[coded]] += self.gram_bits[at]
-            waiting, grams = waiting[~coded], grams[~coded]
-            escaped, at = _find(self.contexts, grams >> 8)
-            bits[waiting[escaped]] += self.escape_bits[at]
-            grams = _shortened(grams)
+        """These contexts' part of the code length of each gram's last byte. Leaving a context never seen is free."""
+        bits = np.zeros(len(grams))
+        seen, at = _find(self.contexts, grams >> 8)
+        bits[seen] = self.escape_bits[at]
+        coded, at = _find(self.grams, grams)
+        bits[coded] = self.gram_bits[at]
+        if (has_context := grams >> 8 != _EMPTY_GRAM).any():
+            different, places = _encode(_shortened(grams[has_context]))
+            bits[has_context] += self.bits(different)[places]
         return bits
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+    """Every count of the sorted ``languages`` as a stored table, and the conditions that divide it into ``blocks``."""
 
-    trees: Mapping[str, ContextTree]
+    languages: Sequence[str]
+    counts: DataFrame
+    blocks: Sequence[Column]
     max_order: int
 
+    def parts(self) -> list[LanguageModel]:
+        """A model for each block. Their code lengths add up to this one's."""
+        return [replace(self, counts=self.counts.where(block), blocks=[block]) for block in self.blocks]
+
+    @property
+    def trees(self) -> dict[str, ContextTree]:
+        """The counts collected into a tree for each language that has any. Only those of one part are bounded."""
+        table, trees = self.counts.toArrow(), {}
+        for lang in sorted(table["lang"].unique().to_pylist()):
+            own = table.filter(pc.equal(table["lang"], lang))
+            trees[lang] = ContextTree(*[own[name].to_numpy() for name in ("gram", "n", "shorter_chance")])
+        return trees
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits for each text (rows) under each language (columns)."""
-        lengths = np.zeros((len(texts), len(self.trees)))
-        for grams, sizes in _gram_blocks(texts, self.max_order):
-            encoded = pa.array(grams).dictionary_encode()
-            different, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            present = np.flatnonzero(sizes)
-            firsts = (np.cumsum(sizes) - sizes)[present]
-            for column, tree in enumerate(self.trees.values()):
-                lengths[present, column] += np.add.reduceat(tree.bits(different)[places], firsts)
-        return lengths
+        return sum(_code_lengths(texts, part.trees, self.languages, self.max_order) for part in self.parts())
 
 
 def fit_languages(documents: DataFrame, max_order: int = MAX_ORDER, max_grams: int = MAX_GRAMS) -> LanguageModel:
     """Count every byte of every ``text`` under its ``lang``, after contexts of up to ``max_order`` bytes.
 
-    Rows with a null language or no text teach nothing, and repeated rows count each time. The trees together
-    hold at most ``max_grams`` entries, which bounds what is collected and broadcast: beyond that, the branches
-    that are rarest within their language are left to shorter contexts.
+    Rows with a null language or no text teach nothing, and repeated rows count each time. Every count is kept.
+    The contexts are dealt to blocks of at most ``max_grams`` entries, which are collected and broadcast one at a time.
+    A context is never divided, so a bound of less than its entries in all languages is exceeded.
     """
     if not 0 <= max_order < len(_LEADING_ONES) - 1:
         raise ValueError("max_order must lie between 0 and 6")
@@ -109,12 +122,10 @@ def fit_languages(documents: DataFrame, max_order: int = MAX_ORDER, max_grams: i
     endings = [F.when(gram >= one, gram % one + one) for one in _LEADING_ONES[1 : max_order + 2].tolist()]
     counts = _total(longest.withColumn("gram", F.explode(F.array_compact(F.array(*endings)))))
 
-    table = _most_frequent(counts, max_grams).toArrow()
-    trees = {}
-    for lang in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy())
-    return LanguageModel(trees, max_order)
+    with workspace(documents.sparkSession, "grams") as stash:
+        counts = _with_shorter_chances(stash(counts), max_order)
+        counts, n_grams, languages = measure(counts, F.count("*"), F.collect_set("lang"))
+    return LanguageModel(sorted(languages), counts, _blocks(counts, n_grams, max_grams), max_order)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -123,39 +134,83 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with a score of 0 and null bits, as is every text if the model
     knows no language. Equal code lengths go to the language that sorts first. Only ``text`` is read, each row is
     scored on its own however long it is, and nothing is shuffled. No rows give none, and the new columns replace any
-    of the same name.
+    of the same name. Each block of the model takes one pass over the rows; their number changes nothing but rounding.
     """
-    shared = share(documents.sparkSession, model)
+    languages, max_order, spare = model.languages, model.max_order, unused_name(documents)
+
+    def score_part(number: int, part: LanguageModel, rows: DataFrame) -> DataFrame:
+        trees = share(rows.sparkSession, part.trees)
+
+        def total(texts: pa.Array, earlier: pa.Array | None = None) -> np.ndarray:
+            lengths = _code_lengths(texts, trees.value, languages, max_order)
+            return lengths if earlier is None else lengths + earlier.flatten().to_numpy().reshape(lengths.shape)
+
+        def carry(texts: pa.Array, *earlier: pa.Array) -> pa.Array:
+            bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(languages)
+            return pa.ListArray.from_arrays(bounds, total(texts, *earlier).ravel())
 
-    def identify(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
-        names = np.array([*shared.value.trees, UNDETERMINED])
-        known = has_letter.to_numpy(zero_copy_only=False) & (len(names) > 1)
-        best, score, bits = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
-        if known.any():
-            lengths = shared.value.code_lengths(texts)[known]
-            best[known], bits[known] = lengths.argmin(axis=1), lengths.min(axis=1)
-            score[known] = 1 / np.exp2(bits[known, None] - lengths).sum(axis=1)
-        columns = [pa.array(names[best]), pa.array(score), pa.array(bits, mask=~known)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "code_bits"])
+        def identify(texts: pa.Array, has_letter: pa.Array, *earlier: pa.Array) -> pa.Array:
+            names = np.array([*languages, UNDETERMINED])
+            known = has_letter.to_numpy(zero_copy_only=False) & (len(names) > 1)
+            best, score, bits = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
+            if known.any():
+                lengths = total(texts, *earlier)[known]
+                best[known], bits[known] = lengths.argmin(axis=1), lengths.min(axis=1)
+                score[known] = 1 / np.exp2(bits[known, None] - lengths).sum(axis=1)
+            columns = [pa.array(names[best]), pa.array(score), pa.array(bits, mask=~known)]
+            return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "code_bits"])
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return with_fields(documents, by_slice(identify, _RESULT, text_bytes(), has_letter))
+        carried = [F.col(spare)] if number else []
+        if number < len(model.blocks) - 1:
+            return rows.withColumn(spare, by_slice(carry, "ARRAY<DOUBLE>", text_bytes(), *carried))
+        has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+        return with_fields(rows, by_slice(identify, _RESULT, text_bytes(), has_letter, *carried)).drop(spare)
+
+    passes = [partial(score_part, number, part) for number, part in enumerate(model.parts())]
+    return in_passes(documents, passes, "languages")
 
 
 def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Cut all trees at one share of their language's bytes. A gram is never more frequent than its shortened form."""
-    counts, n_grams = measure(counts, F.count("*"))
+def _with_shorter_chances(counts: DataFrame, max_order: int) -> DataFrame:
+    """Add the chance of each gram's byte in the next shorter context. No key here has more than 256 rows."""
+    gram, context = F.col("gram"), F.shiftright("gram", 8)
+    mass = F.sum(F.col("n") + 1).over(Window.partitionBy("lang", context))
+    chances = counts.select("lang", gram.alias("shorter"), (F.col("n") / mass).alias("shorter_chance"))
+    endings = [F.when(context >= one, gram % one + one) for one in _LEADING_ONES[max_order::-1].tolist()]
+    linked = counts.withColumn("shorter", F.coalesce(*endings)).join(chances, ["lang", "shorter"], "left")
+    return linked.drop("shorter").fillna({"shorter_chance": 1 / 256})
+
+
+def _blocks(counts: DataFrame, n_grams: int, max_grams: int) -> list[Column]:
+    """Hash the contexts to small cells, and fill each block with as many neighbouring cells as fit."""
     if n_grams <= max_grams:
-        return counts
-    sizes = counts.where(F.col("gram") < 512).groupBy("lang").agg(F.sum("n").alias("n_bytes"))
-    graded = lookup(counts, sizes, ["lang"]).withColumn("rarity", F.floor(16 * F.log2(F.col("n_bytes") / F.col("n"))))
-    grades, n_graded = np.array(sorted(graded.groupBy("rarity").count().collect())).T
-    too_rare = grades[np.searchsorted(np.cumsum(n_graded), max_grams, "right")]
-    return graded.where(F.col("rarity") < int(too_rare)).select(counts.columns)
+        return [F.lit(True)]
+    n_cells = _CELLS_PER_BLOCK * math.ceil(n_grams / max_grams)
+    cell = F.pmod(F.xxhash64(F.shiftright("gram", 8)), F.lit(n_cells))
+    firsts, room = [], 0
+    for number, size in sorted(counts.groupBy(cell).count().collect()):
+        if size > room:
+            firsts.append(number)
+            room = max_grams
+        room -= size
+    return [cell.between(first, stop - 1) for first, stop in pairwise([*firsts, n_cells])]
+
+
+def _code_lengths(
+    texts: pa.Array, trees: Mapping[str, ContextTree], languages: Sequence[str], max_order: int
+) -> np.ndarray:
+    lengths = np.zeros((len(texts), len(languages)))
+    for grams, sizes in _gram_blocks(texts, max_order):
+        different, places = _encode(grams)
+        present = np.flatnonzero(sizes)
+        firsts = (np.cumsum(sizes) - sizes)[present]
+        for column, lang in enumerate(languages):
+            if lang in trees:
+                lengths[present, column] += np.add.reduceat(trees[lang].bits(different)[places], firsts)
+    return lengths
 
 
 def _gram_blocks(texts: pa.Array, max_order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -175,6 +230,12 @@ def _gram_blocks(texts: pa.Array, max_order: int) -> Iterator[tuple[np.ndarray,
         yield grams, np.diff(np.clip(bounds, start, stop))
 
 
+def _encode(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams, and the place of each gram among them."""
+    encoded = pa.array(grams).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
+
 def _shortened(grams: np.ndarray) -> np.ndarray:
     """Each gram without its oldest byte."""
     one = _LEADING_ONES[np.searchsorted(_LEADING_ONES, grams, "right") - 2]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
@@ -36,3 +36,20 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Stash]:
     finally:
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
+def in_passes(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]], purpose: str) -> DataFrame:
+    """Apply the steps in turn, storing the rows between them so that no task needs the broadcasts of two steps.
+
+    Each stored table replaces the one before it. The last step stays lazy, so a single step stores nothing.
+    """
+    spark, made = rows.sparkSession, None
+    for number, step in enumerate(steps):
+        if number:
+            folder = fresh_folder(spark, purpose)
+            rows = store(rows, folder)
+            if made is not None:
+                made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+            made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        rows = step(rows)
+    return rows

@@ -62,13 +62,31 @@ def test_code_lengths_are_exact_across_blocks(model, monkeypatch):
 
 
 @pytest.mark.parametrize("max_grams", [60, 10_000])
-def test_every_context_gives_a_whole_distribution_even_when_pruned(examples, max_grams):
-    trees = fit_languages(examples, max_grams=max_grams).trees
-    assert len(trees) == 2 and sum(len(tree.grams) - 1 for tree in trees.values()) <= max_grams
-    for tree in trees.values():
+def test_every_context_gives_a_whole_distribution_even_in_blocks(examples, max_grams):
+    blocks = [part.trees for part in fit_languages(examples, max_grams=max_grams).parts()]
+    assert {lang for trees in blocks for lang in trees} == set(SYLLABLES)
+    assert all(sum(len(tree.grams) for tree in trees.values()) <= max_grams for trees in blocks)
+    for lang in SYLLABLES:
         for context in (b"", b"b", b"ace", b" ba", b"???"):
             grams = np.array([int.from_bytes(b"\x01" + context + bytes([byte])) for byte in range(256)])
-            assert np.exp2(-tree.bits(grams)).sum() == pytest.approx(1)
+            bits = sum(trees[lang].bits(grams) for trees in blocks if lang in trees)
+            assert np.exp2(-bits).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize(("max_order", "max_grams"), [(3, 100), (6, 700)])
+def test_a_bound_below_one_languages_size_gives_the_same_bits(spark, examples, max_order, max_grams):
+    documents = documents_of(spark, [*ODD_ROWS, (1, "bace zü"), (2, "züxi qo"), (3, EXAMPLES[3][0])])
+    found = identify_languages(documents, fit_languages(examples, max_order, max_grams))
+    assert found.columns == ["doc_id", "text", "lang_pred", "score", "code_bits"]
+    rows = found.collect()
+    assert len(rows) == len(ODD_ROWS) + 3
+    assert {row.doc_id for row in rows if row.lang_pred == "und"} == {9001, 9002, 9003}
+    training = {lang: [text.encode() for text, own in EXAMPLES if own == lang and text] for lang in SYLLABLES}
+    for row in (row for row in rows if row.lang_pred != "und"):
+        bits = {lang: textbook_bits(training[lang], row.text.encode(), max_order) for lang in SYLLABLES}
+        best = min(bits, key=bits.get)
+        assert row.lang_pred == best and row.code_bits == pytest.approx(bits[best], rel=1e-9)
+        assert row.score == pytest.approx(1 / sum(2 ** (bits[best] - other) for other in bits.values()))
 
 
 def test_odd_rows(spark, model):
