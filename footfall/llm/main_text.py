@@ -36,10 +36,15 @@ FURNITURE_HEADINGS = re.compile(
     "advertisement|(reader )?comments?|leave a (comment|reply)|related (articles|posts|stories)"
     "|anzeige|kommentare|commentaires|publicité|comentarios|publicidad"
 )
+# The whole text of a div that is an advert, in the same languages.
+ADVERT_LABELS = re.compile(
+    "advertisement|(buy|order|shop|subscribe) now|anzeige|jetzt (abonnieren|bestellen|kaufen)"
+    "|publicité|(achetez|commandez) maintenant|publicidad|(compra|suscríbete) ahora"
+)
 # Blocks that say what kind of text they are, unlike a div, which may as well be a box beside the text.
 TEXT_BLOCKS = PARAGRAPHS | set("blockquote dl figure ol section table ul".split())
 
-# A subtree beside the heart of the page must reach this share of its density sum.
+# A subtree outside the story must also reach this share of the heart's density sum.
 SIDE_SHARE = 0.2
 # The link share that a page without links is taken to have, as the density is not defined for none.
 LEAST_LINK_SHARE = 0.05
@@ -120,7 +125,7 @@ def _measure(page: Page) -> list[_Tally]:
 
     # Beside an article with a title, those without one are comments or teasers.
     has_story = any(element.tag == "article" and tally.has_title for element, tally, _ in family)
-    announced = _announced_boxes(page)
+    announced = _announced_boxes(page, tallies)
     for element, tally, parent in family:
         remark = (element.number in announced or (has_story and element.tag == "article")) and not tally.has_title
         tally.article = element.number if element.tag == "article" and parent.article is None else parent.article
@@ -148,18 +153,22 @@ def _denser(tallies: list[_Tally], *numbers: int | None) -> int | None:
     return max((n for n in numbers if n is not None), key=lambda n: tallies[n].density_sum, default=None)
 
 
-def _announced_boxes(page: Page) -> set[int]:
-    """The elements that open with a heading such as "12 comments"."""
+def _announced_boxes(page: Page, tallies: list[_Tally]) -> set[int]:
+    """The elements that open with a heading such as "12 comments", and the divs that hold only an advert's label."""
     boxes = set()
     for number, runs in groupby(page.runs, lambda run: page.elements[run.element].block):
-        block = page.elements[number]
-        if block.tag in HEADINGS and block.parent == number - 1:
-            words = _LETTERS.findall("".join(run.text for run in runs).lower())
-            if FURNITURE_HEADINGS.fullmatch(" ".join(words)):
-                boxes.add(block.parent)
+        block, text = page.elements[number], "".join(run.text for run in runs)
+        if block.tag in HEADINGS and block.parent == number - 1 and _says(text, FURNITURE_HEADINGS):
+            boxes.add(block.parent)
+        elif block.tag == "div" and tallies[number].chars <= len(text) and _says(text, ADVERT_LABELS):
+            boxes.add(number)
     return boxes
 
 
+def _says(text: str, wording: re.Pattern) -> bool:
+    return bool(wording.fullmatch(" ".join(_LETTERS.findall(text.lower()))))
+
+
 def _is_furniture(element: Element, tally: _Tally, page_chars: int) -> bool:
     attributes = element.attributes
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
@@ -209,12 +218,18 @@ def _article(elements: list[Element], tallies: list[_Tally], heart: int) -> int
 
 
 def _content_roots(elements: list[Element], tallies: list[_Tally], path: list[int], threshold: float) -> set[int]:
-    """The heart, the title and dense paragraphs beside it, and the hearts of other subtrees that pass the threshold."""
-    heart, passed, roots = path[0], set(path), {path[0]}
+    """The heart, the title and dense paragraphs beside it, and the other subtrees that pass the threshold.
+
+    Within the story each of those is taken whole, however small. Outside it, only the heart of a large one is.
+    """
+    heart, spine, story = path[0], set(path), _story(elements, tallies, path)
+    passed, roots = set(path), {heart}
     for element, tally in zip(elements[1:], tallies[1:]):
         beside = element.parent == elements[heart].parent
         if element.parent in passed and tally.density >= threshold and tally.density:
             passed.add(element.number)
+            if element.number in story and element.number not in spine:
+                roots.add(element.number)
             if tally.heart is not None and tallies[tally.heart].density_sum >= SIDE_SHARE * tallies[heart].density_sum:
                 roots.add(tally.heart)
         if beside and (element.tag == "h1" or (element.tag in PARAGRAPHS and element.number in passed)):
@@ -222,16 +237,35 @@ def _content_roots(elements: list[Element], tallies: list[_Tally], path: list[in
     return roots
 
 
+def _title(elements: list[Element], tallies: list[_Tally], heart: int) -> int | None:
+    """The last ``h1`` in or before the heart that is neither a link nor furniture."""
+    candidates = range(heart + tallies[heart].tags, 0, -1)
+    return next((n for n in candidates if elements[n].tag == "h1" and tallies[n].density), None)
+
+
+def _story(elements: list[Element], tallies: list[_Tally], path: list[int]) -> range:
+    """The elements of the heart's nearest ancestor that adds unlinked text to it and holds the title, if there is one.
+
+    If that ancestor is the whole page, the story begins at the part that has the title.
+    """
+    heart, title = tallies[path[0]], _title(elements, tallies, path[0])
+    wider = (n for n in path if tallies[n].chars - tallies[n].link_chars > heart.chars - heart.link_chars)
+    first = story = next((n for n in wider if title is None or n <= title), 0)
+    if title is not None and tallies[story].chars == tallies[0].chars and elements[story].tag != "main":
+        first = title
+        while elements[first].parent > story:
+            first = elements[first].parent
+    return range(first, story + tallies[story].tags + 1)
+
+
 def _thin_parts(elements: list[Element], tallies: list[_Tally], path: list[int], last_root: int) -> set[int]:
     """A title before the heart, and after it the text blocks that hang from the path within their common ancestor.
 
     If that ancestor is the whole page, it has no edge to stop at, and the last dense root ends the story.
     A heading and the block after it stay or go together.
     """
-    heart = path[0]
-    candidates = range(heart + tallies[heart].tags, 0, -1)
-    title = next((n for n in candidates if elements[n].tag == "h1" and tallies[n].density), heart)
-    if title >= heart:
+    title = _title(elements, tallies, path[0])
+    if title is None or title >= path[0]:
         return set()
     story = next(number for number in path if number <= title)
     page_wide = tallies[story].chars == tallies[0].chars and elements[story].tag != "main"

@@ -64,6 +64,29 @@ def test_short_parts_of_a_story_stay(layout):
     assert main_text(page).split("\n\n") == ["Title", "Lead.", ONE, TWO, "End", "Over."]
 
 
+@pytest.mark.parametrize("n_paragraphs", [12, 60])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>Title</h1><div>{long}</div>{ad}<div>{short}</div></div>",
+        "<div><div><h1>Title</h1>{long}</div>{ad}<div>{short}</div></div>",
+        "<div><div><h1>Title</h1>{short}</div>{ad}<div>{long}</div></div>",
+        "<div><h1>Title</h1><div>{long}</div>{ad}<div><div>{short}</div><div>{short}</div></div></div>",
+        "<div><div>{short}</div>{ad}<div><div>{long}</div></div>{ad}<div>{short}</div></div>",
+        "<h1>Title</h1><div>{long}</div>{ad}<div>{short}</div>",
+    ],
+)
+def test_a_story_split_over_unequal_divs_stays_whole(layout, n_paragraphs):
+    paragraphs = [f"<p>{prose(random.Random(n), 70)}</p>" for n in range(n_paragraphs + 2)]
+    story = layout.format(long="".join(paragraphs[2:]), short="".join(paragraphs[:2]), ad='<div class="ad">Buy</div>')
+    assert main_text(f"<div>{LINKS * 4}</div>{story}").split("\n\n") == re.findall("<(?:h1|p)>([^<]*)", story)
+
+
+def test_a_small_dense_box_outside_the_story_goes():
+    page = f"<div>{LINKS * 4}</div><div><h1>Title</h1><div>{f'<p>{ONE}' * 12}</div></div><div><p>{THREE}</div>"
+    assert main_text(page).split("\n\n") == ["Title", *[ONE] * 12]
+
+
 def test_thin_boxes_and_link_lists_within_a_story_go():
     story = f"<h1>Title</h1><div>Buy now!</div><div><p>{ONE}<p>Yes.<p>{TWO}</div><h2>More</h2>{LINKS}"
     assert main_text(f"<div>{LINKS}</div><div>{story}</div>").split("\n\n") == BLOCKS
