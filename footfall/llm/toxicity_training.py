@@ -22,8 +22,6 @@ from footfall.operators.joins import lookup
 from footfall.operators.ordering import top_per_group
 from footfall.scratch import materialize
 
-MAX_TERMS = 5_000
-MAX_HARMLESS = 100_000
 MAX_TERM_LETTERS = 40
 STEM_LETTERS = range(3, 9)
 
@@ -39,15 +37,13 @@ EDIT_DISCOUNT = 0.8
 MIN_WEIGHT = 0.4
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, seed_terms: Iterable[str] = (), max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, seed_terms: Iterable[str] = ()) -> ToxicityModel:
     """Learn from the documents for which ``labels`` (``doc_id, toxic``) gives 0 or 1.
 
-    The terms are the ``seed_terms`` and the ``max_terms`` words and stems most clearly confined to toxic documents.
+    The terms are the ``seed_terms`` and all words and stems that are clearly confined to toxic documents.
     Each tolerates misspelling only as far as its near spellings in the examples are toxic too. Null labels are ignored,
     a document labelled both ways is toxic, and copies and most near copies count once. Without examples of both kinds
-    the model has the seed terms alone. Nothing but the model's bounded parts is collected.
+    the model has the seed terms alone. Only the model is collected, with every term and every harmless look-alike.
     """
     seeds = [Term(fold(word), _edit_weights(word, 1.0)) for word in seed_terms]
     with workspace(documents.sparkSession, "toxicity") as stash:
@@ -57,7 +53,7 @@ def fit_toxicity(
         base_share = words.select(F.try_divide(F.sum("n_toxic"), F.sum("n"))).first()[0]
         if base_share in (None, 0, 1):
             return ToxicityModel(seeds)
-        terms, harmless = _check_spellings(words, seeds + _learn_terms(words, base_share, max_terms), base_share)
+        terms, harmless = _check_spellings(words, seeds + _learn_terms(words, base_share), base_share)
         return ToxicityModel(terms, harmless, _fit_curve(examples, ToxicityModel(terms, harmless)))
 
 
@@ -85,8 +81,8 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(words, pa.string()), *counts], names=["word", "n_toxic", "n"])
 
 
-def _learn_terms(words: DataFrame, base_share: float, max_terms: int) -> list[Term]:
-    """The best words and stems. A stem is judged without its commonest toxic word, so that it needs several."""
+def _learn_terms(words: DataFrame, base_share: float) -> list[Term]:
+    """All telling words and stems. A stem is judged without its commonest toxic word, so that it needs several."""
     word = F.col("word")
     stems = F.array_compact(F.array(*[F.when(F.length(word) > n, word.substr(1, n)) for n in STEM_LETTERS]))
     besides_commonest = [(F.sum(name) - F.max("n_toxic")).alias(name) for name in ("n_toxic", "n")]
@@ -96,7 +92,7 @@ def _learn_terms(words: DataFrame, base_share: float, max_terms: int) -> list[Te
     sure_share = _lower_bound(F.col("n_toxic"), F.col("n"))
     frequent = F.col("n_toxic") >= F.greatest(MIN_TOXIC_SHARE * F.col("n"), F.lit(MIN_TOXIC_USES))
     weighted = candidates.where(frequent).withColumn("weight", (sure_share - base_share) / (1 - base_share))
-    best = weighted.where(F.col("weight") >= 0.5).orderBy(F.desc("weight"), "word", "is_stem").limit(max_terms)
+    best = weighted.where(F.col("weight") >= 0.5).orderBy(F.desc("weight"), "word", "is_stem")
     return [
         Term(row.word, (row.weight,) if row.is_stem else _edit_weights(row.word, row.weight), row.is_stem)
         for row in best.collect()
@@ -124,9 +120,9 @@ def _check_spellings(words: DataFrame, terms: list[Term], base_share: float) ->
     matches = by_text(match, "ARRAY<STRUCT<term: STRING, edits: INT>>", text_bytes("word"))
     matched = materialize(words.withColumn("matches", F.explode(F.filter(F.array(matches), lambda m: F.size(m) > 0))))
     clean = F.col("n") - 2 * F.col("n_toxic") >= 2
-    harmless = matched.where(clean).orderBy(F.desc("n"), "word").limit(MAX_HARMLESS).select("word")
+    harmless = matched.where(clean).select("word")
 
-    misspelt = matched.join(harmless, "word", "left_anti").where(F.array_min("matches.edits") > 0)
+    misspelt = matched.where(~clean & (F.array_min("matches.edits") > 0))
     outcomes = misspelt.select("n_toxic", "n", F.inline("matches")).groupBy("term", "edits").sum("n_toxic", "n")
     seen = {(term, edits): (n_toxic, n) for term, edits, n_toxic, n in outcomes.collect()}
 

@@ -1,6 +1,7 @@
 """The automata against the edit-distance table, contexts by hand, and accuracy on held-out documents."""
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -100,6 +101,18 @@ def test_seed_terms_work_without_any_label(spark):
     assert score_toxicity(documents_of(spark, []), seeded).collect() == []
 
 
+def test_no_term_and_no_lookalike_is_left_out_of_a_large_lexicon(spark):
+    # Made-up words: 5,625 that only toxic texts have, 102,400 clean ones that start like those, and some that do not.
+    abuse = ["zzy" + "".join(letters) for letters in product("bcdfghjklmnpqrs", "aeiou", repeat=2)]
+    clean = ["zzy" + "".join(letters) for letters in product(*["bcdfghjk", "aeiou"] * 2, "bcdfghjklmnpqrst", "aeio")]
+    rows = [(n, " ".join([str(n), *(abuse if n < 200 else clean)])) for n in range(202)]
+    rows += [(n, f"{n} {' '.join(abuse)[::-1]}") for n in range(202, 500)]
+    labels = spark.createDataFrame([(n, int(n < 200)) for n, _ in rows], LABELS)
+    large = fit_toxicity(documents_of(spark, rows), labels)
+    assert len(set(abuse) - {term.spelling for term in large.terms if term.weights}) == 0
+    assert len(set(clean) - large.harmless) == 0
+
+
 def test_other_columns_and_plan(spark, model):
     assert_ignores_clashes(lambda rows: score_toxicity(rows, model), documents_of(spark, [*ODD_ROWS, (1, "clown")]))
     assert_runs_in_place(score_toxicity(documents_of(spark, ODD_ROWS), model))
