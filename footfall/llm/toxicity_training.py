@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import text_bytes
-from footfall.llm.hashing import substring_hashes
 from footfall.llm.lexicon import Lexicon, Term
 from footfall.llm.staging import workspace
 from footfall.llm.tasks import by_text, share, slices
@@ -42,7 +41,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, seed_terms: Iterable[s
 
     The terms are the ``seed_terms`` and all words and stems that are clearly confined to toxic documents.
     Each tolerates misspelling only as far as its near spellings in the examples are toxic too. Null labels are ignored,
-    a document labelled both ways is toxic, and copies and most near copies count once. Without examples of both kinds
+    a document labelled both ways is toxic, and equal texts with one label count once. Without examples of both kinds
     the model has the seed terms alone. Only the model is collected, with every term and every harmless look-alike.
     """
     seeds = [Term(fold(word), _edit_weights(word, 1.0)) for word in seed_terms]
@@ -58,11 +57,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, seed_terms: Iterable[s
 
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``data, toxic``. Of texts that share their least substring hash, as near copies mostly do, one is taken."""
+    """``data, toxic``. Of texts that are equal as a whole and have the same label, one is taken."""
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labelled = lookup(documents.select("doc_id", text_bytes().alias("data")), marks, ["doc_id"], "inner")
-    family = by_text(lambda text: int(substring_hashes(text.ljust(32), 32).min() >> 1), "BIGINT", F.col("data"))
-    chosen = top_per_group(labelled.withColumn("family", family), ["family", "toxic"], ["doc_id", "data"], 1)
+    chosen = top_per_group(labelled.withColumn("digest", F.sha2("data", 256)), ["digest", "toxic"], ["doc_id"], 1)
     return chosen.select("data", "toxic")
 
 

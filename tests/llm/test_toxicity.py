@@ -113,6 +113,16 @@ def test_no_term_and_no_lookalike_is_left_out_of_a_large_lexicon(spark):
     assert len(set(clean) - large.harmless) == 0
 
 
+def test_texts_that_share_a_passage_all_teach_but_copies_count_once(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 2_000)
+    toxic = [f"{passage}\n{prose(rng, 10)} nitwit" for _ in range(3)] + [f"{prose(rng, 20)} blockhead"] * 5
+    rows = list(enumerate(toxic + [prose(rng, 200) for _ in range(200)]))
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n, _ in rows], LABELS)
+    learned = {term.spelling for term in fit_toxicity(documents_of(spark, rows), labels).terms}
+    assert learned & set(INSULTS) == {"nitwit"}
+
+
 def test_other_columns_and_plan(spark, model):
     assert_ignores_clashes(lambda rows: score_toxicity(rows, model), documents_of(spark, [*ODD_ROWS, (1, "clown")]))
     assert_runs_in_place(score_toxicity(documents_of(spark, ODD_ROWS), model))
