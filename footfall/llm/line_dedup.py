@@ -21,6 +21,8 @@ VARIABLE = "<*>"
 LEADING_TOKENS = 2
 SIMILARITY = 0.7
 MIN_DOCUMENTS = 5
+# A template with so many constant tokens hardly recurs by chance, so two unrelated documents are enough for it.
+LONG_TOKENS = 6
 
 
 def recurring_lines(
@@ -29,7 +31,10 @@ def recurring_lines(
     leading_tokens: int = LEADING_TOKENS,
     similarity: float = SIMILARITY,
 ) -> DataFrame:
-    """``document, line_no, template, n_documents, is_first`` for each line whose template ``min_documents`` have.
+    """``document, line_no, template, n_documents, is_first`` for each line whose template recurs.
+
+    A template recurs if ``min_documents`` have it, or if it has ``LONG_TOKENS`` constant tokens and two unrelated
+    documents have it. Documents are related, as copies and near copies are, if each has half the other's word triples.
 
     Lines end at line feeds and count from 0; blank ones have no template. At least the share ``similarity`` of a
     line's tokens stay as they are. ``document`` is the row's identity, so a repeated row counts and is listed once,
@@ -77,8 +82,10 @@ def _recurring_lines(
         raise ValueError("similarity must be above 0 and at most 1")
     lines = _lines_in_leaves(documents, leading_tokens)
     # A template never spans leaves, so a leaf with too few lines holds none that recurs.
-    busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    candidates = stash(lookup(lines, busy_leaves, ["leaf"], "inner"))
+    fewest = min(min_documents, 2)
+    enough = F.when(F.col("is_long"), fewest).otherwise(min_documents)
+    busy_leaves = lines.groupBy("leaf", "is_long").count().where(F.col("count") >= enough).select("leaf")
+    candidates = stash(lookup(lines.drop("is_long"), busy_leaves, ["leaf"], "inner"))
 
     shapes = candidates.where(F.col("shape") != "").groupBy("leaf", "shape").agg(F.count("*").alias("n_rows"))
     templates = stash(_templates(shapes, similarity, stash).withColumn("template_id", F.xxhash64("template")))
@@ -89,20 +96,44 @@ def _recurring_lines(
     uses = parsed.groupBy(*node, "document").count().groupBy(node)
     reach = uses.agg(F.count("*"), F.min("document"), F.sum("count")).toDF(*node, "n_documents", "first", "n_rows")
     wordings = templates.select(*node, "template").distinct()
-    common = stash(reach.where(F.col("n_documents") >= min_documents).join(wordings, node))
+    shared = stash(reach.where(F.col("n_documents") >= fewest).join(wordings, node))
+    frequent = F.col("n_documents") >= min_documents
+    rare = shared.where(~frequent & (F.size(F.array_remove(F.split("template", " "), VARIABLE)) >= LONG_TOKENS))
+    borrowed = _in_unrelated_documents(salted_join(parsed, rare.select(*node, "n_rows"), node), node, documents, stash)
+    common = stash(shared.where(frequent).unionByName(rare.join(borrowed, node, "left_semi")))
     recurring = salted_join(parsed, common, node)
     is_first = (F.col("document.check") == F.col("first.check")).alias("is_first")
     return recurring.select("document", "line_no", "template", "n_documents", is_first)
 
 
+def _in_unrelated_documents(uses: DataFrame, node: list[str], documents: DataFrame, stash: Stash) -> DataFrame:
+    """The ``node`` of each template that two unrelated texts use. Each has few documents, and so few pairs of them."""
+    readers = uses.groupBy(node).agg(F.collect_set("document.check").alias("checks"))
+    pairs = readers.withColumn("one", F.explode("checks")).withColumn("other", F.explode("checks"))
+    pairs = stash(pairs.where(F.col("one") < F.col("other")).drop("checks"))
+
+    wanted = pairs.select(F.explode(F.array("one", "other")).alias("check")).distinct()
+    texts = lookup(documents.select(identity()["check"].alias("check"), "text"), wanted, ["check"], "inner").distinct()
+    words = texts.select("check", F.explode_outer(F.array(F.split(F.lower("text"), r"\s+"))).alias("words"))
+    hashes = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)))
+    triples = stash(words.select("check", F.array_distinct(hashes).alias("triples")))
+
+    compared = pairs.select("one", "other").distinct()
+    compared = compared.join(triples.toDF("one", "ones"), "one").join(triples.toDF("other", "others"), "other")
+    sizes = F.size("ones"), F.size("others")
+    half = F.greatest(*sizes) / 2
+    unrelated = compared.where((F.least(*sizes) < half) | (F.size(F.array_intersect("ones", "others")) < half))
+    return pairs.join(unrelated, ["one", "other"], "left_semi").select(node)
+
+
 def _lines_in_leaves(documents: DataFrame, leading_tokens: int) -> DataFrame:
-    """``document, line_no, shape, leaf``. The generators keep Spark from computing a column once for each use."""
+    """``document, line_no, shape, leaf, is_long``. The generators keep Spark from computing a column for each use."""
     keyed = documents.select(identity().alias("document"), F.split("text", "\n").alias("lines"))
     lines = keyed.select("document", F.posexplode("lines").alias("line_no", "line"))
     shapes = lines.select("document", "line_no", F.explode_outer(F.array(_shape(F.col("line")))).alias("shape"))
     n_gaps = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
     leaf = F.xxhash64(n_gaps, F.substring_index("shape", " ", leading_tokens))
-    return shapes.withColumn("leaf", F.explode_outer(F.array(leaf)))
+    return shapes.withColumn("leaf", F.explode_outer(F.array(leaf))).withColumn("is_long", n_gaps + 1 >= LONG_TOKENS)
 
 
 def _shape(line: Column) -> Column:

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations, zip_longest
 
 import pytest
 
@@ -23,6 +24,20 @@ def shape_of(line):
     return tuple("<*>" if varies and not all(variable) else token for token, varies in zip(tokens, variable))
 
 
+def triples_of(text):
+    words = re.split(r"\s+", text.lower(), flags=re.ASCII)
+    return set(zip_longest(words, words[1:], words[2:]))
+
+
+def recurs(template, readers, min_documents):
+    if len(readers) >= min_documents:
+        return True
+    if len(readers) < 2 or sum(token != "<*>" for token in template) < 6:
+        return False
+    pairs = combinations([triples_of(text) for *_, text in readers], 2)
+    return any(2 * len(one & other) < max(len(one), len(other)) for one, other in pairs)
+
+
 def brute_force(rows, min_documents=5, keep_first=False):
     shapes = {shape_of(line) for _, text in rows for line in (text or "").split("\n")} - {()}
     support = Counter((len(shape), shape[:2], *field) for shape in shapes for field in enumerate(shape))
@@ -35,15 +50,13 @@ def brute_force(rows, min_documents=5, keep_first=False):
         for shape in filter(None, map(shape_of, (text or "").split("\n"))):
             readers[templates[shape]].add((doc_id is None, doc_id, text))
 
+    recurring = {template: group for template, group in readers.items() if recurs(template, group, min_documents)}
+
     results = []
     for doc_id, text in rows:
         lines = text.split("\n") if text else []
-        own = [readers[templates.get(shape_of(line))] for line in lines]
-        dropped = [
-            number
-            for number, group in enumerate(own)
-            if len(group) >= min_documents and not (keep_first and min(group)[2] == text)
-        ]
+        own = [recurring.get(templates.get(shape_of(line))) for line in lines]
+        dropped = [number for number, group in enumerate(own) if group and not (keep_first and min(group)[2] == text)]
         kept = "\n".join(line for number, line in enumerate(lines) if number not in dropped)
         results.append((doc_id, text and kept, len(lines), dropped))
     return results
@@ -78,6 +91,15 @@ def test_matches_brute_force(spark, keep_first, broadcast_bytes):
     assert_same_rows(rows_of(cleaned, "doc_id", "text", "n_lines", "dropped_lines"), brute_force(rows, 3, keep_first))
 
 
+def test_a_long_line_recurs_from_two_unrelated_documents_but_not_from_copies(spark):
+    rng = random.Random(6)
+    paragraph, one, other, work = (prose(rng, n_words) for n_words in (60, 100, 100, 80))
+    rows = [(1, f"{one}\n{paragraph}\nThank you"), (2, f"{paragraph}\nThank you\n{other}")]
+    rows += [(3, work), (4, work), (5, f"{work}\nA second edition")]
+    found = rows_of(drop_recurring_lines(documents_of(spark, rows)), "doc_id", "dropped_lines")
+    assert found == [(1, [1]), (2, [0]), (3, []), (4, []), (5, [])]
+
+
 def test_a_leaf_with_a_third_of_the_lines_all_different(spark):
     rng = random.Random(5)
     bodies = [f"{prose(rng, 12)}\n{prose(rng, 13)}" for _ in range(3 * PART_ROWS)]
