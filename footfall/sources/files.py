@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.names import base_name
 from footfall.scratch import fresh_folder
-from footfall.sources.formats import copy_file, hidden_files, lower_keys, read_rows
+from footfall.sources.formats import copy_files, hidden_files, lower_keys, read_rows
 
 LINE_ENDING = r"\r\n|\n|\r"
 COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
@@ -96,8 +96,7 @@ def _read_hidden_files(spark: SparkSession, path: str, options: Mapping[str, str
         return None
     folder = fresh_folder(spark, "hidden-files")
     copies = [(".".join([str(number), *re.findall(COMPRESSED_NAME, uri)]), uri) for number, uri in enumerate(uris)]
-    for name, uri in copies:
-        copy_file(spark, uri, f"{folder}/{name}")
+    files = spark.createDataFrame(copies, "file_name STRING, path STRING")
+    copy_files(files, folder)
     contents = _read_files(spark, folder, {"wholetext": "true"}).drop("path")
-    named = contents.join(spark.createDataFrame(copies, "file_name STRING, path STRING"), "file_name")
-    return named.withColumn("file_name", base_name("path"))
+    return contents.join(files, "file_name").withColumn("file_name", base_name("path"))

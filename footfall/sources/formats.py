@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -125,11 +129,41 @@ def hidden_files(spark: SparkSession, path: str, is_wanted: Callable[[str], bool
             return
 
 
+def copy_files(files: DataFrame, folder: str) -> None:
+    """Have tasks stream each URI in ``path`` to its ``file_name`` in a new folder. A retry writes the same bytes.
+
+    Arrow does not reach every store that Hadoop does. What the tasks cannot copy goes through :func:`copy_file`.
+    """
+    spark = files.sparkSession
+    location, file_system = _locate(spark, folder)
+    file_system.mkdirs(location)
+    folder_uri = quote(qualified(spark, folder), safe=":/@")
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_copied = 0
+            try:
+                target_store, root = fs.FileSystem.from_uri(folder_uri)
+                for row in batch.to_pylist():
+                    source_store, path = fs.FileSystem.from_uri(quote(row["path"], safe=":/@%"))
+                    with (
+                        source_store.open_input_stream(path, compression=None) as source,
+                        target_store.open_output_stream(f"{root}/{row['file_name']}", compression=None) as target,
+                    ):
+                        shutil.copyfileobj(source, target)
+                    n_copied += 1
+            except (OSError, pa.ArrowException):
+                yield batch[n_copied:]
+
+    for row in files.repartition(spark.sparkContext.defaultParallelism).mapInArrow(copy, files.schema).collect():
+        copy_file(spark, row.path, f"{folder}/{row.file_name}")
+
+
 def copy_file(spark: SparkSession, uri: str, target: str) -> None:
-    """Stream one file to a new location, which may be on another file system."""
+    """Stream one file through this process to a location on any file system, in place of an unfinished copy."""
     hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
     source, (location, file_system) = hadoop.Path(spark._jvm.java.net.URI(uri)), _locate(spark, target)
-    hadoop.FileUtil.copy(source.getFileSystem(settings), source, file_system, location, False, False, settings)
+    hadoop.FileUtil.copy(source.getFileSystem(settings), source, file_system, location, False, True, settings)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -242,6 +242,22 @@ def test_hidden_names_are_read_but_sidecars_are_not(spark, tmp_path):
     assert all(path.endswith(f"{tmp_path}/{text.replace(' ', '%20')}") for text, path in found)
 
 
+def test_hidden_files_are_copied_by_tasks(spark, tmp_path, monkeypatch):
+    # Copying through this process does nothing here, under whichever name it was imported.
+    monkeypatch.setattr("footfall.sources.formats.copy_file.__code__", (lambda *_: None).__code__)
+    names = sorted(["é 100%.txt", "a+b#c.txt", *[f"{n}.txt" for n in range(20)]])
+    (tmp_path / "_drafts").mkdir()
+    for name in names:
+        (tmp_path / "_drafts" / name).write_text(name)
+    assert rows_of(read_texts(spark, str(tmp_path)), "text") == [(name,) for name in names]
+
+
+def test_hidden_files_are_read_from_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    (tmp_path / "_ode.txt").write_text("ode")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drafts.link./in", tmp_path.as_uri())
+    assert rows_of(read_texts(spark, "viewfs://drafts/in"), "file_name", "text") == [("_ode.txt", "ode")]
+
+
 def test_drawing_a_map_leaves_the_dashboard_alone(spark, sample_dir):
     before = rows_of(storage.catalog_sql(spark, sample_dir))
     maps.similarity_map(spark, sample_dir)
