@@ -58,6 +58,7 @@ def lookup(
     sample: Callable[[float], DataFrame] | None = None,
     home: Sequence[str] = (),
     reusable: Callable[[], DataFrame] | None = None,
+    home_tasks: int | None = None,
 ) -> DataFrame:
     """Join many rows to a table that has one row per key; ``how`` is ``left`` or ``inner``.
 
@@ -67,8 +68,8 @@ def lookup(
     keys that the table lacks, and rows with a null key never move.
 
     Frequencies are counted on a small share of the rows, which ``sample`` may supply more cheaply. They
-    decide only which way a row takes, never its result. If the rows are partitioned by the columns
-    ``home``, the shuffled ones are sent back there, so that grouping the result moves no others.
+    decide only which way a row takes, never its result. If the rows are partitioned by the columns ``home``,
+    in ``home_tasks`` parts if given, the shuffled ones are sent back there, so that grouping moves no others.
     Each of the two ways reads the rows; ``reusable`` may supply them in a form that makes this cheap.
     """
     on = list(on)
@@ -89,7 +90,9 @@ def lookup(
     answered = F.col(found) if how == "inner" else F.col(found).isNotNull() | keyless
     common = rows.join(F.broadcast(head), on, "left").where(answered).drop(found)
     rare = rows.where(~keyless).join(F.broadcast(head.select(on)), on, "left_anti").join(table, on, how)
-    return common.unionByName(rare.repartition(*home) if home else rare)
+    if home:
+        rare = rare.repartition(home_tasks, *home) if home_tasks else rare.repartition(*home)
+    return common.unionByName(rare)
 
 
 def tiled_pairs(rows: DataFrame, group: str, identity: str, tile_rows: int = TILE_ROWS) -> DataFrame:

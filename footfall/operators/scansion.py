@@ -2,11 +2,14 @@
 
 *Documents* have a ``text`` column and a key, by default ``doc_id``. Rows with the same key are copies
 and count once. Dropping them is the only shuffle: tokens stay in the task that holds their document.
+Where tokens are put together again, that shuffle is sized by the amount of text, so that they fit a task's memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,10 @@ from footfall.session import input_bytes, spread
 DOCUMENT_KEY = ("doc_id",)
 PASSAGE_TOKENS = 4096
 
+# Spark sorts a task's tokens to group them, and as rows they take some forty times the room of their text.
+TASK_TEXT_SETTING = "spark.footfall.taskTextBytes"
+DEFAULT_TASK_TEXT_BYTES = 2 << 20
+
 # The stress that each rule gives a token, or null. The first rule that gives one applies.
 RULES = {
     "marker": f"if(word = '{LINE_MARKER}', '{BARRIER}', NULL)",
@@ -70,13 +77,14 @@ def look_up_tokens(
     dictionary: DataFrame | Measured,
     split: Splitter = tokenize,
     regroup_by: Sequence[str] = (),
-    reusable: Callable[[], DataFrame] | None = None,
+    reusable: Callable[[int], DataFrame] | None = None,
 ) -> DataFrame:
     """The documents' tokens with their ``stress`` and the rule that gave it, ``resolved_by``.
 
     The rule is ``marker`` for a line break, ``exact`` for the token as written, ``bare`` for its word,
     ``guess`` or ``unresolved``. Pass the document key as ``regroup_by`` if the tokens will be grouped by it.
-    ``reusable`` may give the same tokens in a form that is cheap to read twice, as a large dictionary requires.
+    ``reusable`` may then give the same tokens, dealt by that key to a given number of tasks, in a form that is cheap
+    to read twice, as a large dictionary requires.
     In place of a dictionary, pass these documents' ``keyed_dictionary`` if several lookups are to share it.
     """
     if not isinstance(dictionary, Measured):
@@ -104,8 +112,8 @@ def to_silver(
     def split(rows: DataFrame) -> DataFrame:
         return _explode_with_heading(rows.dropDuplicates(list(key)), tokens_of("text", line_barriers), key)
 
-    def reusable() -> DataFrame:
-        return _explode_with_heading(_cleaned_once(documents, key, line_barriers), F.split("text", " "), key)
+    def reusable(tasks: int) -> DataFrame:
+        return _explode_with_heading(_cleaned_once(documents, key, line_barriers, tasks), F.split("text", " "), key)
 
     scanned = _assemble(look_up_tokens(documents, dictionary, split, key, reusable), key, piece, n_guessed="guess")
     return scanned.select(*key, "heading.*", "stress", "n_guessed")
@@ -177,20 +185,38 @@ def to_gold(silver: DataFrame, key: Sequence[str] = DOCUMENT_KEY, patterns: Patt
     return silver.select(*key, "batch_id", title, *rate_columns("stress", patterns))
 
 
-def _cleaned_once(documents: DataFrame, key: Sequence[str], line_barriers: bool) -> DataFrame:
+def _cleaned_once(documents: DataFrame, key: Sequence[str], line_barriers: bool, tasks: int) -> DataFrame:
     """Each document once, its ``text`` reduced to its tokens between single spaces, or to null if it has none.
 
     The cleaning is done before the shuffle, so the two branches of a large lookup share it.
     """
     joined = F.array_join(tokens_of("text", line_barriers), " ")
-    cleaned = spread(documents).withColumn("text", joined).dropDuplicates(list(key))
+    cleaned = spread(documents).withColumn("text", joined).repartition(tasks, *key).dropDuplicates(list(key))
     return cleaned.withColumn("text", F.nullif("text", F.lit("")))
 
 
+def _text_bytes(documents: DataFrame) -> int:
+    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _task_count(documents: DataFrame) -> int:
+    """Enough tasks, a whole number for each core, to give each a bounded share of the text.
+
+    Spark would size them by compressed shuffle bytes, which hide how many tokens are to come.
+    """
+    spark = documents.sparkSession
+    cores = max(2, spark.sparkContext.defaultParallelism)
+    share = int(spark.conf.get(TASK_TEXT_SETTING, str(DEFAULT_TASK_TEXT_BYTES)))
+    return cores * max(1, ceil(_text_bytes(documents) / (cores * share)))
+
+
 def _relevant_rows(dictionary: DataFrame, documents: DataFrame, split: Splitter) -> DataFrame:
     """Cut a dictionary that outweighs the documents down to their words, so that a small batch stays cheap."""
     size = input_bytes(dictionary)
-    if size <= broadcast_limit(documents.sparkSession) or size <= input_bytes(documents):
+    if size <= broadcast_limit(documents.sparkSession):
+        return dictionary
+    # Spark takes an input that it cannot estimate to be huge.
+    if size <= input_bytes(documents) and size <= _text_bytes(documents):
         return dictionary
     spellings = split(documents).select(F.explode(F.array("raw", "word")).alias("word")).distinct()
     return lookup(dictionary, spellings, ["word"], "inner")
@@ -201,14 +227,18 @@ def _join_words(
     split: Splitter,
     table: DataFrame | Measured,
     home: Sequence[str],
-    reusable: Callable[[], DataFrame] | None = None,
+    reusable: Callable[[int], DataFrame] | None = None,
 ) -> DataFrame:
     """Join tokens to a table of words. Sampling documents, not tokens, finds the frequent words cheaply."""
 
     def sample(share: float) -> DataFrame:
         return split(documents.sample(share, 0))
 
-    return lookup(split(documents), table, ["word"], "left", sample, home, reusable)
+    if not home:
+        return lookup(split(documents), table, ["word"], "left", sample)
+    tasks = _task_count(documents)
+    tokens = split(documents.repartition(tasks, *home))
+    return lookup(tokens, table, ["word"], "left", sample, home, reusable and partial(reusable, tasks), tasks)
 
 
 def _explode_with_heading(rows: DataFrame, tokens: Column, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,9 @@ import io
 import math
 import os
 import tarfile
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -59,6 +61,21 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block has ended, the number of tasks of each stage that it started."""
+    context, tag, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(tag) for stage in status.getJobInfo(job).stageIds]
+    sizes.extend(info.numTasks for info in map(status.getStageInfo, stages) if info)
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The data files under a folder, to tell whether a run wrote or rewrote any."""
     return set(Path(folder).rglob("part-*"))
