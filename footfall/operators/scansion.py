@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.meter import BARRIER, FEET, Patterns, pattern_rate, rate_columns
 from footfall.functions.names import title_of
-from footfall.functions.text import LINE_MARKER, bare_word, lines_of, tokens_in, tokens_of
+from footfall.functions.text import LINE_MARKER, MARKER_TOKEN, bare_word, lines_of, tokens_in, tokens_of
 from footfall.functions.vectors import manhattan
 from footfall.operators.dictionary import WRITTEN_FORMS, by_bare_word, entries
 from footfall.operators.joins import SLOT_BYTES, Measured, broadcast_limit, lookup, measured
@@ -113,7 +113,8 @@ def to_silver(
         return _explode_with_heading(rows.dropDuplicates(list(key)), tokens_of("text", line_barriers), key)
 
     def reusable(tasks: int) -> DataFrame:
-        return _explode_with_heading(_cleaned_once(documents, key, line_barriers, tasks), F.split("text", " "), key)
+        cleaned = _cleaned_once(documents, key, F.array_join(tokens_of("text", line_barriers), " "), tasks)
+        return _explode_with_heading(cleaned, _spaced_tokens(F.col("text")), key)
 
     scanned = _assemble(look_up_tokens(documents, dictionary, split, key, reusable), key, piece, n_guessed="guess")
     return scanned.select(*key, "heading.*", "stress", "n_guessed")
@@ -132,7 +133,13 @@ def to_lines(
         lines = rows.dropDuplicates(list(key)).select(*key, F.posexplode(lines_of("text")).alias("index", "text"))
         return _explode_with_heading(lines, tokens_in("text"), line_key)
 
-    tokens = look_up_tokens(documents, dictionary, split, key)
+    def reusable(tasks: int) -> DataFrame:
+        wrapped = F.regexp_replace(F.array_join(tokens_of("text"), " "), f" ?{MARKER_TOKEN} ?", "\n")
+        cleaned = _cleaned_once(documents.select(*key, "text"), key, wrapped, tasks)
+        lines = cleaned.select(*key, F.posexplode(F.split("text", "\n")).alias("index", "text"))
+        return _explode_with_heading(lines, _spaced_tokens(F.col("text")), line_key)
+
+    tokens = look_up_tokens(documents, dictionary, split, key, reusable)
     return _assemble(tokens, line_key, piece, n_unresolved="unresolved").select(
         *key,
         (F.col("index") + 1).alias("line_no"),
@@ -185,14 +192,17 @@ def to_gold(silver: DataFrame, key: Sequence[str] = DOCUMENT_KEY, patterns: Patt
     return silver.select(*key, "batch_id", title, *rate_columns("stress", patterns))
 
 
-def _cleaned_once(documents: DataFrame, key: Sequence[str], line_barriers: bool, tasks: int) -> DataFrame:
-    """Each document once, its ``text`` reduced to its tokens between single spaces, or to null if it has none.
+def _cleaned_once(documents: DataFrame, key: Sequence[str], cleaned: Column, tasks: int) -> DataFrame:
+    """Each document once, with ``cleaned`` as its ``text``.
 
     The cleaning is done before the shuffle, so the two branches of a large lookup share it.
     """
-    joined = F.array_join(tokens_of("text", line_barriers), " ")
-    cleaned = spread(documents).withColumn("text", joined).repartition(tasks, *key).dropDuplicates(list(key))
-    return cleaned.withColumn("text", F.nullif("text", F.lit("")))
+    return spread(documents).withColumn("text", cleaned).repartition(tasks, *key).dropDuplicates(list(key))
+
+
+def _spaced_tokens(text: Column) -> Column:
+    """The tokens that stand between single spaces, or null if there are none."""
+    return F.when(text != "", F.split(text, " "))
 
 
 def _text_bytes(documents: DataFrame) -> int:

@@ -2,11 +2,12 @@
 
 import pytest
 
+from footfall.operators.joins import BROADCAST_SETTING
 from footfall.queries import scansion
 from footfall.session import setting
 from tests import awkward_tables
 from tests.conftest import SMALL_DICTIONARY
-from tests.support import assert_matches_sql, stage_sizes
+from tests.support import assert_matches_sql, plan_of, stage_sizes
 
 SHARE_SETTING = "spark.footfall.taskTextBytes"
 VERSE = "the cat upon the mat upon the sun\n" * 4 + "the cat upon the blorp upon the sun\n"
@@ -36,3 +37,18 @@ def assert_scanned_in_shares(spark, query, sql, data_dir):
 
 def test_lines_are_searched_in_bounded_shares(spark, verse_dir):
     assert_scanned_in_shares(spark, scansion.find_lines, scansion.PENTAMETER_LINES_SQL, verse_dir)
+
+
+def test_lines_are_scanned_in_bounded_shares_to_which_rare_words_return(spark, verse_dir):
+    with setting(spark, BROADCAST_SETTING, 250):
+        assert_scanned_in_shares(spark, scansion.line_scansion, scansion.SCANNED_LINES_SQL, verse_dir)
+        after_lookup, _ = plan_of(scansion.line_scansion(spark, verse_dir)).split("Union")
+    assert "Exchange" not in after_lookup
+
+
+def test_lines_are_cleaned_once_for_both_branches_of_a_large_lookup(spark, awkward_dir):
+    with setting(spark, BROADCAST_SETTING, 250), setting(spark, SHARE_SETTING, 1 << 20):
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            plan = plan_of(scansion.line_scansion(spark, awkward_dir))
+        assert "Union" in plan and plan.count("regexp_extract_all") == 1
+        assert_matches_sql(scansion.line_scansion(spark, awkward_dir), scansion.SCANNED_LINES_SQL, awkward_dir)
