@@ -52,3 +52,7 @@ def test_lines_are_cleaned_once_for_both_branches_of_a_large_lookup(spark, awkwa
             plan = plan_of(scansion.line_scansion(spark, awkward_dir))
         assert "Union" in plan and plan.count("regexp_extract_all") == 1
         assert_matches_sql(scansion.line_scansion(spark, awkward_dir), scansion.SCANNED_LINES_SQL, awkward_dir)
+
+
+def test_votes_are_cast_in_bounded_shares(spark, verse_dir):
+    assert_scanned_in_shares(spark, scansion.stress_from_meter, scansion.METER_VOTES_SQL, verse_dir)
