@@ -56,3 +56,7 @@ def test_lines_are_cleaned_once_for_both_branches_of_a_large_lookup(spark, awkwa
 
 def test_votes_are_cast_in_bounded_shares(spark, verse_dir):
     assert_scanned_in_shares(spark, scansion.stress_from_meter, scansion.METER_VOTES_SQL, verse_dir)
+
+
+def test_meters_are_counted_in_bounded_shares(spark, verse_dir):
+    assert_scanned_in_shares(spark, scansion.dominant_meter, scansion.DOMINANT_METER_SQL, verse_dir)
