@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.meter import FEET, beats_only, count_matches, pattern_rate
+from footfall.functions.meter import FEET, beats_only, count_matches
 from footfall.functions.text import matches_whole
 from footfall.functions.vectors import total
 from footfall.operators.scansion import DOCUMENT_KEY, bracketed, to_lines, to_silver, unbracketed, without_brackets
@@ -54,34 +54,46 @@ def rhythm_against_chance(documents: DataFrame, dictionary: DataFrame, key: Sequ
     piece = F.when(F.col("stress") != "", bracketed("stress"))
     scanned = to_silver(documents.select(*key, "text"), dictionary, key, piece=piece).where(F.col("stress") != "")
     texts = scanned.select(*key, F.col("stress").alias("tokens"), without_brackets("stress").alias("stress"))
+    found = [count_matches("stress", foot).alias(name) for name, foot in METER_FEET.items()]
+    counted = texts.select(*key, F.length("stress").alias("length"), *found, "tokens")
 
+    # A text has many tokens but few different stresses, so each is examined once. No row leaves its task.
+    text = [*key, "length", *METER_FEET]
+    tokens = counted.select(*text, F.explode(F.split(F.btrim("tokens", F.lit("<>")), "><")).alias("stress"))
+    stresses = tokens.groupBy(*text, "stress").agg(F.count("*").alias("n_tokens"))
     feet = [
         F.struct(
             F.lit(name).alias("foot"),
-            pattern_rate("stress", foot).alias("rate"),
-            (_expected_count(F.col("tokens"), foot) / F.length("stress")).alias("chance_rate"),
+            F.try_divide(name, "length").alias("rate"),
+            (_expected_count(F.col("stress"), F.col("n_tokens"), foot) / F.col("length")).alias("chance_rate"),
         )
         for name, foot in METER_FEET.items()
     ]
-    return texts.select(*key, F.inline(F.array(*feet))).withColumn("lift", F.try_divide("rate", "chance_rate"))
+    rates = stresses.groupBy(*text).agg(F.array(*feet).alias("feet")).select(*key, F.inline("feet"))
+    return rates.withColumn("lift", F.try_divide("rate", "chance_rate"))
 
 
-def _expected_count(tokens: Column, foot: str) -> Column:
-    """The mean number of a foot of two or three syllables in the bracketed tokens, shuffled.
+def _expected_count(stress: Column, n_tokens: Column, foot: str) -> Column:
+    """An aggregate over a text's stresses: the mean number of a foot of two or three syllables in its tokens, shuffled.
 
     Two given tokens follow each other in one of ``n`` orders, and three in one of ``n (n - 1)``.
     """
-    n = count_matches(tokens, "<")
+    n = F.sum(n_tokens)
+
+    def n_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, n_tokens).otherwise(0))
 
     def n_pairs(ending: str, beginning: str, taken: str = "") -> Column:
         """Ordered pairs of two tokens that end and begin so, if one token with the stress ``taken`` is set aside."""
         ends, begins = int(taken == ending), int(taken == beginning)
-        both = count_matches(tokens, f"<(?={beginning})[^>]*+(?<={ending})>") - ends * begins
-        return (count_matches(tokens, f"{ending}>") - ends) * (count_matches(tokens, f"<{beginning}") - begins) - both
+        ends_so, begins_so = stress.endswith(ending), stress.startswith(beginning)
+        both = n_with(ends_so & begins_so) - ends * begins
+        return (n_with(ends_so) - ends) * (n_with(begins_so) - begins) - both
 
-    expected = count_matches(tokens, foot) + total(n_pairs(foot[:cut], foot[cut:]) for cut in range(1, len(foot))) / n
+    within = F.sum(n_tokens * count_matches(stress, foot))
+    expected = within + total(n_pairs(foot[:cut], foot[cut:]) for cut in range(1, len(foot))) / n
     if len(foot) == 2:
         return expected
     first, middle, last = foot
-    n_triples = count_matches(tokens, f"<{middle}>").cast("double") * n_pairs(first, last, taken=middle)
+    n_triples = n_with(stress == middle).cast("double") * n_pairs(first, last, taken=middle)
     return expected + F.coalesce(F.try_divide(n_triples, n * (n - 1)), F.lit(0.0))
