@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.names import base_name
 from footfall.scratch import fresh_folder
-from footfall.sources.formats import copy_files, hidden_files, lower_keys, read_rows
+from footfall.sources.folders import can_list, list_files, read_listed
+from footfall.sources.formats import copy_files, hidden_files, lower_keys, qualified, read_rows
 
 LINE_ENDING = r"\r\n|\n|\r"
 COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
@@ -20,6 +21,12 @@ COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 # Hidden names that hold no text: macOS sidecars and folder data, checksums, and what job committers and git leave.
 BOOKKEEPING = re.compile(r"\._.*|__MACOSX|\.DS_Store|\..*\.crc|_SUCCESS|_temporary|_spark_metadata|\.git")
 
+# How Hadoop names a file that it is still copying.
+UNFINISHED_ENDING = "._COPYING_"
+
+# Glob patterns that mean the same to Python as to Hadoop.
+PLAIN_GLOB = re.compile(r"[^\[\]{}^\\]*")
+
 
 def read_texts(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Each non-empty file under a folder as one row: ``doc_id, file_name, path, text``.
@@ -28,12 +35,14 @@ def read_texts(spark: SparkSession, path: str, options: Mapping[str, str] | None
     are unpacked. Options go to Spark's file sources, except that ``encoding`` decodes the text
     and ``lineSep`` names a separator to turn into line feeds. Names that start with ``_`` or ``.`` are read too,
     unless they are ``BOOKKEEPING``.
+
+    Tasks list and open the files, however many there are. Spark's file sources, which are slow on many small files,
+    take over for compressed and hidden files, a pattern as path, stores that Arrow does not reach, and
+    options other than those two and a ``pathGlobFilter`` of ``*`` and ``?``.
     """
     options = {"recursivefilelookup": "true", **lower_keys(options), "wholetext": "true"}
     encoding, separator, content = options.pop("encoding", None), options.pop("linesep", None), F.col("content")
-    found = _read_files(spark, path, options)
-    if (hidden := _read_hidden_files(spark, path, options)) is not None:
-        found = found.unionByName(hidden)
+    found = _read_folder(spark, path, options)
     number = F.regexp_extract("file_name", r"\A(0|-?[1-9][0-9]*)\.txt\z", 1).try_cast("bigint")
     text = F.decode(content, encoding) if encoding else content.cast("string")
     return found.select(
@@ -74,6 +83,33 @@ def read_documents(
     return rows.withColumnsRenamed({id_column: "doc_id", text_column: "text"})
 
 
+def _read_folder(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
+    """``file_name, path, content``."""
+    folder, pattern = qualified(spark, path), options.get("pathglobfilter", "*")
+    recursive = str(options["recursivefilelookup"]).lower() == "true"
+    understood = options.keys() <= {"recursivefilelookup", "wholetext", "pathglobfilter"}
+    if not (recursive and understood and PLAIN_GLOB.fullmatch(pattern) and can_list(folder)):
+        return _read_by_sources(spark, path, options, F.lit(True))
+
+    def is_wanted(name: str, is_file: bool) -> bool:
+        if BOOKKEEPING.fullmatch(name) or name.endswith(UNFINISHED_ENDING):
+            return False
+        return not is_file or fnmatchcase(name, pattern)
+
+    # Hadoop spells the URIs of hidden files in more than one way, and their stored ids are hashes of that spelling.
+    listing = list_files(spark, folder, is_wanted, set_aside=F.col("name").rlike(f"/[_.]|{COMPRESSED_NAME}"))
+    found = read_listed(listing).withColumn("file_name", base_name("path"))
+    if not listing.n_set_aside:
+        return found
+    return found.unionByName(_read_by_sources(spark, path, options, F.col("file_name").rlike(COMPRESSED_NAME)))
+
+
+def _read_by_sources(spark: SparkSession, path: str, options: Mapping[str, str], wanted: Column) -> DataFrame:
+    """All hidden files, and those of the others that are ``wanted``."""
+    found, hidden = _read_files(spark, path, options).where(wanted), _read_hidden_files(spark, path, options)
+    return found if hidden is None else found.unionByName(hidden)
+
+
 def _read_files(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
     """``file_name, path, content``."""
     name, uri = F.col("_metadata.file_name"), F.col("_metadata.file_path")
