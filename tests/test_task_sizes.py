@@ -3,7 +3,7 @@
 import pytest
 
 from footfall.operators.joins import BROADCAST_SETTING
-from footfall.queries import scansion
+from footfall.queries import analysis, scansion
 from footfall.session import setting
 from tests import awkward_tables
 from tests.conftest import SMALL_DICTIONARY
@@ -60,3 +60,7 @@ def test_votes_are_cast_in_bounded_shares(spark, verse_dir):
 
 def test_meters_are_counted_in_bounded_shares(spark, verse_dir):
     assert_scanned_in_shares(spark, scansion.dominant_meter, scansion.DOMINANT_METER_SQL, verse_dir)
+
+
+def test_silver_is_made_in_bounded_shares(spark, verse_dir):
+    assert_scanned_in_shares(spark, analysis.sink_silver, analysis.SILVER_ROWS_SQL, verse_dir)
