@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from footfall.plans.batch import run_batch
 from footfall.session import shuffle_partitions
 from footfall.sources.files import read_lines, read_texts
 from tests.support import rows_of, stage_sizes
@@ -38,3 +39,13 @@ def test_tasks_find_the_same_files_under_the_same_ids_as_the_file_sources(spark,
     by_tasks = rows_of(read_texts(spark, str(folder), options))
     by_sources = rows_of(read_texts(spark, str(folder), {**options, "ignoreMissingFiles": "false"}))
     assert by_tasks == by_sources and len(by_tasks) == (6 if options else 8)
+
+
+def test_a_batch_of_many_small_files_takes_few_tasks_in_every_step(spark, dictionary, tmp_path):
+    numbers = write_many(spark, tmp_path / "20240101000000")
+    places = {name: str(tmp_path / name) for name in ("dictionary", "silver", "gold")}
+    dictionary.write.parquet(places["dictionary"])
+    with stage_sizes(spark) as tasks:
+        warehouse = run_batch(spark, "20240101000000", source=str(tmp_path), **places)
+    assert rows_of(warehouse.read(), "doc_id", "stress") == [(number, "0191") for number in numbers]
+    assert max(tasks) <= shuffle_partitions(spark)
