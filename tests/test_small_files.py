@@ -41,6 +41,14 @@ def test_tasks_find_the_same_files_under_the_same_ids_as_the_file_sources(spark,
     assert by_tasks == by_sources and len(by_tasks) == (6 if options else 8)
 
 
+def test_whole_files_are_read_without_gathering_their_names_in_one_process(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.sources.files.hidden_files", lambda *_: pytest.fail("the folder was listed here"))
+    numbers = write_many(spark, tmp_path)
+    texts = read_texts(spark, str(tmp_path))
+    assert not texts.inputFiles()
+    assert rows_of(texts) == [(n, f"{n}.txt", f"file:{tmp_path}/{n}.txt", "the cat\nsat") for n in numbers]
+
+
 def test_a_batch_of_many_small_files_takes_few_tasks_in_every_step(spark, dictionary, tmp_path):
     numbers = write_many(spark, tmp_path / "20240101000000")
     places = {name: str(tmp_path / name) for name in ("dictionary", "silver", "gold")}
