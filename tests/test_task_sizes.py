@@ -64,3 +64,7 @@ def test_meters_are_counted_in_bounded_shares(spark, verse_dir):
 
 def test_silver_is_made_in_bounded_shares(spark, verse_dir):
     assert_scanned_in_shares(spark, analysis.sink_silver, analysis.SILVER_ROWS_SQL, verse_dir)
+
+
+def test_wrapped_texts_are_profiled_in_bounded_shares(spark, verse_dir):
+    assert_scanned_in_shares(spark, analysis.analyze_by_lines, analysis.UNWRAPPED_PROFILES_SQL, verse_dir)
