@@ -2,7 +2,8 @@
 
 *Documents* have a ``text`` column and a key, by default ``doc_id``. Rows with the same key are copies
 and count once. Dropping them is the only shuffle: tokens stay in the task that holds their document.
-Where tokens are put together again, that shuffle is sized by the amount of text, so that they fit a task's memory.
+Where tokens are put together again, that shuffle is sized by the amount of text, so that they fit a task's memory,
+and copies that would overfill a task are dropped ahead of it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ PASSAGE_TOKENS = 4096
 TASK_TEXT_SETTING = "spark.footfall.taskTextBytes"
 DEFAULT_TASK_TEXT_BYTES = 2 << 20
 
+# To find much-copied texts, rows are drawn by their size, about this many from a task's share of the text.
+DRAWS_PER_TASK = 16
+
 # The stress that each rule gives a token, or null. The first rule that gives one applies.
 RULES = {
     "marker": f"if(word = '{LINE_MARKER}', '{BARRIER}', NULL)",
@@ -39,6 +43,7 @@ RULES = {
 }
 
 Splitter = Callable[[DataFrame], DataFrame]
+Dealer = Callable[[DataFrame, int], DataFrame]
 
 
 def tokenize(documents: DataFrame, key: Sequence[str] = DOCUMENT_KEY, line_barriers: bool = True) -> DataFrame:
@@ -77,7 +82,7 @@ def look_up_tokens(
     dictionary: DataFrame | Measured,
     split: Splitter = tokenize,
     regroup_by: Sequence[str] = (),
-    reusable: Callable[[int], DataFrame] | None = None,
+    reusable: Dealer | None = None,
 ) -> DataFrame:
     """The documents' tokens with their ``stress`` and the rule that gave it, ``resolved_by``.
 
@@ -112,8 +117,8 @@ def to_silver(
     def split(rows: DataFrame) -> DataFrame:
         return _explode_with_heading(rows.dropDuplicates(list(key)), tokens_of("text", line_barriers), key)
 
-    def reusable(tasks: int) -> DataFrame:
-        cleaned = _cleaned_once(documents, key, F.array_join(tokens_of("text", line_barriers), " "), tasks)
+    def reusable(rows: DataFrame, tasks: int) -> DataFrame:
+        cleaned = _cleaned_once(rows, key, F.array_join(tokens_of("text", line_barriers), " "), tasks)
         return _explode_with_heading(cleaned, _spaced_tokens(F.col("text")), key)
 
     scanned = _assemble(look_up_tokens(documents, dictionary, split, key, reusable), key, piece, n_guessed="guess")
@@ -133,9 +138,9 @@ def to_lines(
         lines = rows.dropDuplicates(list(key)).select(*key, F.posexplode(lines_of("text")).alias("index", "text"))
         return _explode_with_heading(lines, tokens_in("text"), line_key)
 
-    def reusable(tasks: int) -> DataFrame:
+    def reusable(rows: DataFrame, tasks: int) -> DataFrame:
         wrapped = F.regexp_replace(F.array_join(tokens_of("text"), " "), f" ?{MARKER_TOKEN} ?", "\n")
-        cleaned = _cleaned_once(documents.select(*key, "text"), key, wrapped, tasks)
+        cleaned = _cleaned_once(rows.select(*key, "text"), key, wrapped, tasks)
         lines = cleaned.select(*key, F.posexplode(F.split("text", "\n")).alias("index", "text"))
         return _explode_with_heading(lines, _spaced_tokens(F.col("text")), line_key)
 
@@ -209,15 +214,26 @@ def _text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _task_count(documents: DataFrame) -> int:
-    """Enough tasks, a whole number for each core, to give each a bounded share of the text.
+def _in_shares(documents: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+    """The documents, and enough tasks, a whole number for each core, to give each a bounded share of the text.
 
-    Spark would size them by compressed shuffle bytes, which hide how many tokens are to come.
+    Spark would size them by compressed shuffle bytes, which hide how many tokens are to come. No number of tasks parts
+    the copies of one text, so those that would fill a share are dropped where they are read. The draw that finds them
+    decides only where copies are dropped, never the result.
     """
     spark = documents.sparkSession
     cores = max(2, spark.sparkContext.defaultParallelism)
     share = int(spark.conf.get(TASK_TEXT_SETTING, str(DEFAULT_TASK_TEXT_BYTES)))
-    return cores * max(1, ceil(_text_bytes(documents) / (cores * share)))
+    size, identity = F.octet_length("text"), F.xxhash64(*key)
+    is_drawn = F.rand(0) * share / DRAWS_PER_TASK < size
+    drawn = documents.select(size.alias("size"), F.when(is_drawn, identity).alias("id"))
+    counted = drawn.groupBy("id").agg(F.sum("size").alias("size"), F.count("*").alias("draws"))
+    much_copied = F.collect_list(F.when(F.col("draws") >= DRAWS_PER_TASK, F.col("id")))
+    n_bytes, crowded = counted.agg(F.sum("size"), much_copied).first()
+    if crowded:
+        is_crowded = identity.isin(crowded)
+        documents = documents.where(~is_crowded).unionByName(documents.where(is_crowded).dropDuplicates(list(key)))
+    return documents, cores * max(1, ceil((n_bytes or 0) / (cores * share)))
 
 
 def _relevant_rows(dictionary: DataFrame, documents: DataFrame, split: Splitter) -> DataFrame:
@@ -237,7 +253,7 @@ def _join_words(
     split: Splitter,
     table: DataFrame | Measured,
     home: Sequence[str],
-    reusable: Callable[[int], DataFrame] | None = None,
+    reusable: Dealer | None = None,
 ) -> DataFrame:
     """Join tokens to a table of words. Sampling documents, not tokens, finds the frequent words cheaply."""
 
@@ -246,9 +262,9 @@ def _join_words(
 
     if not home:
         return lookup(split(documents), table, ["word"], "left", sample)
-    tasks = _task_count(documents)
-    tokens = split(documents.repartition(tasks, *home))
-    return lookup(tokens, table, ["word"], "left", sample, home, reusable and partial(reusable, tasks), tasks)
+    documents, tasks = _in_shares(documents, home)
+    tokens, dealt = split(documents.repartition(tasks, *home)), reusable and partial(reusable, documents, tasks)
+    return lookup(tokens, table, ["word"], "left", sample, home, dealt, tasks)
 
 
 def _explode_with_heading(rows: DataFrame, tokens: Column, key: Sequence[str]) -> DataFrame:

@@ -1,13 +1,16 @@
 """A task gets a bounded share of the text, however well it compresses. The verse here is made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.operators import prosody
 from footfall.operators.joins import BROADCAST_SETTING
 from footfall.queries import analysis, scansion
 from footfall.session import setting
 from tests import awkward_tables
 from tests.conftest import SMALL_DICTIONARY
-from tests.support import assert_matches_sql, plan_of, stage_sizes
+from tests.support import assert_matches_sql, plan_of, rows_of, stage_sizes
+from tests.test_joins_and_ordering import shuffled_rows
 
 SHARE_SETTING = "spark.footfall.taskTextBytes"
 VERSE = "the cat upon the mat upon the sun\n" * 4 + "the cat upon the blorp upon the sun\n"
@@ -58,6 +61,17 @@ def test_votes_are_cast_in_bounded_shares(spark, verse_dir):
     assert_scanned_in_shares(spark, scansion.stress_from_meter, scansion.METER_VOTES_SQL, verse_dir)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 250])
+def test_a_much_copied_text_votes_once_and_its_copies_are_not_shuffled(spark, dictionary, broadcast_bytes):
+    n_copies = 20_000
+    texts = spark.range(n_copies, numPartitions=4).select(F.least("id", F.lit(2)).alias("doc_id"))
+    with setting(spark, BROADCAST_SETTING, broadcast_bytes), setting(spark, SHARE_SETTING, 1 << 18):
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            votes = prosody.stress_from_meter(texts.withColumn("text", F.lit(VERSE)), dictionary)
+            assert rows_of(votes) == [("blorp", "1", 3, 3)]
+    assert shuffled_rows(votes._jdf.queryExecution().executedPlan()) < n_copies / 20
+
+
 def test_meters_are_counted_in_bounded_shares(spark, verse_dir):
     assert_scanned_in_shares(spark, scansion.dominant_meter, scansion.DOMINANT_METER_SQL, verse_dir)
 
