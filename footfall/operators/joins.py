@@ -83,7 +83,10 @@ def lookup(
     frequent = sampled.groupBy(on).count().orderBy(F.desc("count")).limit(limit // allowance)
     rows = reusable() if reusable else rows
     found = "_" * (max(map(len, rows.columns + table.columns)) + 1)
-    head = frequent.select(on).join(table.withColumn(found, F.lit(True)), on, "left").fillna({found: False})
+    # The keys are read twice, and ties among the counts must fall the same way both times.
+    keys = materialize(frequent.select(on).where(row_bytes(table.select(on)) <= allowance))
+    answers = table.join(F.broadcast(keys), on, "left_semi").withColumn(found, F.lit(True))
+    head = keys.join(answers, on, "left").fillna({found: False})
     head = materialize(head.where(row_bytes(table) <= allowance))
 
     keyless = reduce(or_, map(F.isnull, on))

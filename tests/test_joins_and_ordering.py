@@ -9,6 +9,7 @@ from footfall.operators.components import connected_components
 from footfall.operators.joins import BROADCAST_SETTING, lookup, tiled_pairs
 from footfall.operators.ordering import running, top_per_group
 from footfall.queries import inputs
+from footfall.scratch import materialize
 from footfall.session import setting
 from tests.support import plan_of, rows_of
 
@@ -58,6 +59,25 @@ def test_lookup_does_not_shuffle_a_hot_key_that_the_table_lacks(spark, how, hot_
     assert 19_000 < shuffled_rows(joined._jdf.queryExecution().executedPlan()) <= 20_000 + 1000
 
 
+def test_lookup_finds_the_frequent_keys_without_shuffling_the_whole_table(spark, monkeypatch):
+    moved = []
+
+    def watched(rows):
+        rows.collect()
+        moved.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return materialize(rows)
+
+    monkeypatch.setattr("footfall.operators.joins.materialize", watched)
+    rows, table = skewed(spark, 5000), spark.range(20_000).select(F.col("id").alias("key"), F.col("id").alias("value"))
+    with (
+        setting(spark, BROADCAST_SETTING, 1000),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        assert rows_of(lookup(rows, table, ["key"])) == rows_of(rows.join(table, "key", "left"))
+    assert 0 < sum(moved) < 1000
+
+
 @pytest.mark.parametrize("adaptive", [True, False])
 def test_lookup_in_a_table_derived_from_the_same_rows(spark, sample_dir, adaptive):
     profiles = inputs.profiles(spark, sample_dir)
