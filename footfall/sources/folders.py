@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import batched
 from math import ceil
@@ -63,27 +63,40 @@ def list_files(spark: SparkSession, folder: str, is_wanted: Callable[[str, bool]
     ``is_wanted`` is given each base name and whether it is a file. Files that meet ``set_aside`` are only counted.
     """
     uri = quote(folder, safe=":/@")
+    is_mounted = isinstance(fs.FileSystem.from_uri(uri)[0], fs.LocalFileSystem)
 
-    def entries(store: fs.FileSystem, path: str) -> Iterator[Sequence[fs.FileInfo]]:
-        # Arrow gives a folder's listing only as a whole, but that of a mounted folder can be streamed.
-        if isinstance(store, fs.LocalFileSystem):
-            with os.scandir(path) as found:
+    def names_inside(parents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, root = fs.FileSystem.from_uri(uri)
+        for parent in _names(parents):
+            with os.scandir(root + parent) as found:
                 for some in batched(found, LISTING_ROWS):
-                    yield store.get_file_info([entry.path for entry in some])
-        else:
-            yield from batched(store.get_file_info(fs.FileSelector(path)), LISTING_ROWS)
+                    yield pa.RecordBatch.from_pydict({"name": [f"{parent}/{entry.name}" for entry in some]})
 
-    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(names: Iterator[str]) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The status of each name in a mounted folder, or of all that lies inside each name on another store."""
         store, root = fs.FileSystem.from_uri(uri)
-        for parent in (name for batch in batches for name in batch["name"].to_pylist()):
-            for some in entries(store, root + parent):
-                rows = [
-                    {"name": f"{parent}/{entry.base_name}", "is_file": entry.is_file, "size": entry.size or 0}
-                    for entry in some
-                    if (entry.size or entry.type == fs.FileType.Directory) and is_wanted(entry.base_name, entry.is_file)
-                ]
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
+        if is_mounted:
+            for some in batched(names, LISTING_ROWS):
+                yield from zip(some, store.get_file_info([root + name for name in some]))
+        else:
+            for parent in names:
+                for entry in store.get_file_info(fs.FileSelector(root + parent)):
+                    yield f"{parent}/{entry.base_name}", entry
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            {"name": name, "is_file": entry.is_file, "size": entry.size or 0}
+            for name, entry in entries(_names(batches))
+            if (entry.size or entry.type == fs.FileType.Directory) and is_wanted(entry.base_name, entry.is_file)
+        )
+        for some in batched(rows, LISTING_ROWS):
+            yield pa.RecordBatch.from_pylist(list(some))
+
+    def children(parents: DataFrame) -> DataFrame:
+        # A mounted folder lists only names. Each status takes a request of its own, so all cores share those.
+        cores = max(2, spark.sparkContext.defaultParallelism)
+        asked = parents.mapInArrow(names_inside, "name STRING").repartition(cores, "name") if is_mounted else parents
+        return asked.mapInArrow(describe, "name STRING, is_file BOOLEAN, size BIGINT")
 
     is_file = F.col("is_file")
     kept = is_file & ~set_aside
@@ -91,8 +104,7 @@ def list_files(spark: SparkSession, folder: str, is_wanted: Callable[[str, bool]
     parents = spark.createDataFrame(spark.sparkContext.parallelize([("",)], 1), "name STRING")
     levels, totals = [], [0] * len(tallies)
     while True:
-        level = parents.mapInArrow(children, "name STRING, is_file BOOLEAN, size BIGINT")
-        level, n_folders, *counts = measure(level, F.count_if(~is_file), *tallies)
+        level, n_folders, *counts = measure(children(parents), F.count_if(~is_file), *tallies)
         levels.append(level.where(kept).select("name"))
         totals = [so_far + (count or 0) for so_far, count in zip(totals, counts)]
         if not n_folders:
@@ -107,7 +119,7 @@ def read_listed(listing: Listing) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)
         rows, n_bytes = [], 0
-        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        for name in _names(batches):
             with store.open_input_file(root + name) as file:
                 content = file.read()
             rows.append({"path": ESCAPED_IN_URI.sub(lambda found: quote(found[0]), folder + name), "content": content})
@@ -121,3 +133,7 @@ def read_listed(listing: Listing) -> DataFrame:
     cores = listing.files.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, listing.n_files), ceil((listing.n_bytes + OPEN_BYTES * listing.n_files) / TASK_BYTES))
     return listing.files.repartition(tasks).mapInArrow(read, "path STRING, content BINARY")
+
+
+def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (name for batch in batches for name in batch["name"].to_pylist())

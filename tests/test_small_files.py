@@ -3,10 +3,12 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.plans.batch import run_batch
 from footfall.session import shuffle_partitions
 from footfall.sources.files import read_lines, read_texts
+from footfall.sources.folders import list_files
 from tests.support import rows_of, stage_sizes
 
 
@@ -57,3 +59,13 @@ def test_a_batch_of_many_small_files_takes_few_tasks_in_every_step(spark, dictio
         warehouse = run_batch(spark, "20240101000000", source=str(tmp_path), **places)
     assert rows_of(warehouse.read(), "doc_id", "stress") == [(number, "0191") for number in numbers]
     assert max(tasks) <= shuffle_partitions(spark)
+
+
+def test_the_files_of_one_folder_are_examined_by_several_tasks(spark, tmp_path):
+    numbers = write_many(spark, tmp_path)
+    (tmp_path / "empty.txt").touch()
+    (tmp_path / "broken.txt").symlink_to(tmp_path / "absent.txt")
+    listing = list_files(spark, f"file:{tmp_path}", lambda *_: True, set_aside=F.lit(False))
+    assert (listing.n_files, listing.n_bytes) == (len(numbers), len("the cat\nsat") * len(numbers))
+    shares = [n for _, n in listing.files.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == len(numbers) and max(shares) < 0.6 * len(numbers)
