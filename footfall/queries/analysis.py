@@ -55,9 +55,9 @@ SELECT doc_id, title, m.stress, n_guessed, {rates_of("m.stress")} FROM modelled
 
 def analyze_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile texts with line breaks read as spaces, so that the wrapping of prose does not matter."""
-    dictionary = inputs.dictionary_and_guesses(spark, data_dir)
-    scanned = to_silver(inputs.bronze(spark, data_dir), dictionary, line_barriers=False)
-    return scanned.select("doc_id", title_of("file_path").alias("title"), "stress", *rate_columns("stress"))
+    titled = inputs.bronze(spark, data_dir).select("doc_id", title_of("file_path").alias("title"), "text")
+    scanned = to_silver(titled, inputs.dictionary_and_guesses(spark, data_dir), line_barriers=False)
+    return scanned.select("doc_id", "title", "stress", *rate_columns("stress"))
 
 
 UNWRAPPED_PROFILES_SQL = f"{texts(line_break=' ')} SELECT doc_id, title, stress, {rates_of('stress')} FROM scanned"
