@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, suppress
 from functools import reduce
 from itertools import batched
 from math import ceil
@@ -30,6 +32,9 @@ TASK_BYTES = 32 << 20
 # When files are dealt to tasks, opening one counts as reading this much.
 OPEN_BYTES = 4 << 10
 
+# A task asks for this many files before it waits for any, as a large folder fits in no cache.
+FILES_AT_ONCE = 64
+
 GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 # What Spark escapes in a file's URI: spaces, controls and most ASCII punctuation, but no letter of any script.
@@ -37,7 +42,7 @@ ESCAPED_IN_URI = re.compile(r"\s|[^A-Za-z0-9_\-!.~'()*,;:$&+=/@\xa0-\U0010ffff]"
 
 
 class Listing(NamedTuple):
-    """The ``files`` under a ``folder`` by their relative ``name``, and how many others were set aside."""
+    """The ``files`` under a ``folder`` by relative ``name`` and ``size``, and how many others were set aside."""
 
     folder: str
     files: DataFrame
@@ -105,7 +110,7 @@ def list_files(spark: SparkSession, folder: str, is_wanted: Callable[[str, bool]
     levels, totals = [], [0] * len(tallies)
     while True:
         level, n_folders, *counts = measure(children(parents), F.count_if(~is_file), *tallies)
-        levels.append(level.where(kept).select("name"))
+        levels.append(level.where(kept).select("name", "size"))
         totals = [so_far + (count or 0) for so_far, count in zip(totals, counts)]
         if not n_folders:
             return Listing(folder, reduce(DataFrame.unionByName, levels), *totals)
@@ -114,21 +119,13 @@ def list_files(spark: SparkSession, folder: str, is_wanted: Callable[[str, bool]
 
 def read_listed(listing: Listing) -> DataFrame:
     """Each listed file's URI as ``path``, spelt as Spark's file sources spell it, and its bytes as ``content``."""
-    folder, uri = listing.folder.rstrip("/"), quote(listing.folder, safe=":/@")
+    folder, uri = _escaped(listing.folder.rstrip("/")), quote(listing.folder, safe=":/@")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)
-        rows, n_bytes = [], 0
-        for name in _names(batches):
-            with store.open_input_file(root + name) as file:
-                content = file.read()
-            rows.append({"path": ESCAPED_IN_URI.sub(lambda found: quote(found[0]), folder + name), "content": content})
-            n_bytes += len(content)
-            if n_bytes >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, n_bytes = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+        for names in _portions(batches):
+            contents = _contents(store, [root + name for name in names])
+            yield pa.RecordBatch.from_pydict({"path": [folder + _escaped(name) for name in names], "content": contents})
 
     cores = listing.files.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, listing.n_files), ceil((listing.n_bytes + OPEN_BYTES * listing.n_files) / TASK_BYTES))
@@ -137,3 +134,44 @@ def read_listed(listing: Listing) -> DataFrame:
 
 def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (name for batch in batches for name in batch["name"].to_pylist())
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+    """The names of as many files as fill one batch of contents, in turn."""
+    names, n_bytes = [], 0
+    for batch in batches:
+        for name, size in zip(batch["name"].to_pylist(), batch["size"].to_pylist()):
+            names.append(name)
+            n_bytes += size
+            if n_bytes >= BATCH_BYTES:
+                yield names
+                names, n_bytes = [], 0
+    if names:
+        yield names
+
+
+def _contents(store: fs.FileSystem, paths: Sequence[str]) -> list[bytes]:
+    """The bytes of each file. A mounted folder fetches many at once by itself, which costs less CPU than threads."""
+    if isinstance(store, fs.LocalFileSystem) and hasattr(os, "posix_fadvise"):
+        return [content for some in batched(paths, FILES_AT_ONCE) for content in _read_ahead(some)]
+
+    def read(path: str) -> bytes:
+        with store.open_input_file(path) as file:
+            return file.read()
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return list(pool.map(read, paths))
+
+
+def _read_ahead(paths: Sequence[str]) -> list[bytes]:
+    with ExitStack() as opened:
+        files = [opened.enter_context(open(path.encode(), "rb", buffering=0)) for path in paths]
+        # A file system may refuse the advice; its files are then fetched as they are read.
+        with suppress(OSError):
+            for file in files:
+                os.posix_fadvise(file.fileno(), 0, BATCH_BYTES, os.POSIX_FADV_WILLNEED)
+        return [file.read() for file in files]
+
+
+def _escaped(path: str) -> str:
+    return ESCAPED_IN_URI.sub(lambda found: quote(found[0]), path)

@@ -1,6 +1,11 @@
 """Folders of many small files are listed and opened by a few tasks. The files here are made up for the tests."""
 
 import gzip
+import io
+import os
+from pathlib import Path
+from threading import Barrier
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.plans.batch import run_batch
 from footfall.session import shuffle_partitions
 from footfall.sources.files import read_lines, read_texts
-from footfall.sources.folders import list_files
+from footfall.sources.folders import list_files, read_listed
 from tests.support import rows_of, stage_sizes
 
 
@@ -20,6 +25,21 @@ def write_many(spark, folder):
     return numbers
 
 
+def reading_task(spark, folder, contents):
+    """Store the contents as files, and give the batches of a task that reads them all within this process."""
+    for number, content in enumerate(contents):
+        (folder / f"{number}.txt").write_bytes(content)
+    listing = list_files(spark, f"file:{folder}", lambda *_: True, set_aside=F.lit(False))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(listing.files), "mapInArrow", lambda rows, task, _: task(rows.toArrow().to_batches()))
+        return read_listed(listing)
+
+
+def assert_all_read(batches, folder, contents):
+    found = [(row["path"], row["content"]) for batch in batches for row in batch.to_pylist()]
+    assert sorted(found) == sorted((f"file:{folder}/{n}.txt", content) for n, content in enumerate(contents))
+
+
 def test_many_small_files_share_a_few_tasks(spark, tmp_path):
     numbers = write_many(spark, tmp_path)
     with stage_sizes(spark) as tasks:
@@ -69,3 +89,43 @@ def test_the_files_of_one_folder_are_examined_by_several_tasks(spark, tmp_path):
     assert (listing.n_files, listing.n_bytes) == (len(numbers), len("the cat\nsat") * len(numbers))
     shares = [n for _, n in listing.files.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == len(numbers) and max(shares) < 0.6 * len(numbers)
+
+
+def test_a_task_asks_a_disk_for_many_files_before_it_waits_for_one(spark, tmp_path, monkeypatch):
+    contents, asked, unread = [b"ode %d" % number for number in range(500)], set(), []
+
+    def advise(descriptor, _offset, _length, advice):
+        assert advice == os.POSIX_FADV_WILLNEED
+        asked.add(descriptor)
+        unread.append(sum(os.path.exists(f"/dev/fd/{one}") and not os.lseek(one, 0, os.SEEK_CUR) for one in asked))
+
+    batches = reading_task(spark, tmp_path, contents)
+    monkeypatch.setattr(os, "posix_fadvise", advise)
+    assert_all_read(batches, tmp_path, contents)
+    assert len(unread) == len(contents) and 16 <= max(unread) <= 128
+
+
+def test_a_disk_that_takes_no_advice_is_still_read(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise OSError("not supported")
+
+    contents = [b"the cat", b"sat"]
+    batches = reading_task(spark, tmp_path, contents)
+    monkeypatch.setattr(os, "posix_fadvise", refuse)
+    assert_all_read(batches, tmp_path, contents)
+
+
+def test_requests_to_a_remote_store_overlap_but_fetch_one_batch_at_a_time(spark, tmp_path, monkeypatch):
+    contents, together, opened = [b"ode %06d" % number for number in range(24)], Barrier(8, timeout=10), []
+
+    def open_with_seven_others(path):
+        together.wait()
+        opened.append(path)
+        return io.BytesIO(Path(path).read_bytes())
+
+    batches, store = reading_task(spark, tmp_path, contents), SimpleNamespace(open_input_file=open_with_seven_others)
+    monkeypatch.setattr("pyarrow.fs.FileSystem", SimpleNamespace(from_uri=lambda _: (store, str(tmp_path))))
+    monkeypatch.setattr("footfall.sources.folders.BATCH_BYTES", 8 * len(contents[0]))
+    first = next(batches)
+    assert len(first) == len(opened) == 8
+    assert_all_read([first, *batches], tmp_path, contents)
